@@ -11,7 +11,7 @@ from wattlake.functions.sql import exprs, literal
 from wattlake.functions.time import HOURS_PER_WEEK, day_start, hour_number, hour_start, within_days
 from wattlake.operators.quantiles import exact_quantiles
 from wattlake.operators.stretches import consecutive_runs
-from wattlake.operators.windows import past_days, past_hours, with_trailing
+from wattlake.operators.windows import Trailing, past_days, past_hours, with_trailing
 from wattlake.warehouse.staging import home_prices, value_of
 
 # A spike lies more than this many standard deviations above the mean of at least this many prices.
@@ -73,7 +73,7 @@ def last_days(observations: DataFrame, as_of: date, days: int = 30) -> DataFrame
 def flag_spikes(prices: DataFrame) -> DataFrame:
     """Keep the priced hours that have a baseline in the week before; add that baseline and `is_spike`."""
 
-    def baseline(aggregate: str):
+    def baseline(aggregate: str) -> Trailing:
         return past_hours(f"{aggregate}(price)", HOURS_PER_WEEK, 1)
 
     # Adding up a constant can land a hair below it, which would make that same constant a spike.
@@ -83,12 +83,12 @@ def flag_spikes(prices: DataFrame) -> DataFrame:
             ["area_id"],
             baseline_hours=baseline("count"),
             mean=baseline("avg"),
-            highest=baseline("max"),
+            latest=baseline("last"),
             baseline_std=baseline("stddev_samp"),
         )
         .where(f"baseline_hours >= {MIN_BASELINE_HOURS}")
         .selectExpr(
-            *prices.columns, "baseline_hours", "IF(baseline_std = 0, highest, mean) AS baseline_mean", "baseline_std"
+            *prices.columns, "baseline_hours", "IF(baseline_std = 0, latest, mean) AS baseline_mean", "baseline_std"
         )
         .selectExpr("*", f"price > baseline_mean + {SPIKE_DEVIATIONS} * baseline_std AS is_spike")
     )

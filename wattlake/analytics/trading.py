@@ -7,7 +7,7 @@ from wattlake.catalog import HOME_PRICE, Catalog
 from wattlake.functions.calendar import season
 from wattlake.functions.sql import exprs, literal
 from wattlake.functions.time import hour_of_day
-from wattlake.warehouse.marts import beside_home_price
+from wattlake.warehouse.marts import beside_hour
 from wattlake.warehouse.staging import IS_HOME_PRICE, value_of
 
 
@@ -15,8 +15,7 @@ def daily_spreads(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """Per neighbour and day: the spread's mean and extremes, and the hours of each sign."""
     zones = catalog.names("neighbour_price")
     return (
-        beside_home_price(known_values(observations, [*zones, HOME_PRICE], aligned=True), zones)
-        .where(f"NOT {IS_HOME_PRICE}")
+        _at_home_price(observations, zones)
         .selectExpr("area_id", "signal AS zone", "day", "value - home_price AS spread")
         .groupBy("area_id", "zone", "day")
         .agg(
@@ -73,9 +72,8 @@ def dearest_hours(observations: DataFrame, places: int = 3) -> DataFrame:
 
 def captured_prices(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """Each source's monthly revenue at the day-ahead price and per MWh, beside the month's mean price."""
-    sources = catalog.names("generation")
     return (
-        beside_home_price(known_values(observations, [*sources, HOME_PRICE], aligned=True), sources)
+        _at_home_price(observations, [*catalog.names("generation"), HOME_PRICE])
         .groupBy(*exprs("area_id", MONTH_START, "signal"))
         .agg(*exprs("sum(value) AS energy_mwh", "sum(value * home_price) AS revenue_eur", "avg(value) AS mean"))
         .selectExpr("*", f"max(IF({IS_HOME_PRICE}, mean, NULL)) OVER (PARTITION BY area_id, month_start) AS base")
@@ -90,3 +88,8 @@ def captured_prices(observations: DataFrame, catalog: Catalog) -> DataFrame:
             "base AS base_price",
         )
     )
+
+
+def _at_home_price(observations: DataFrame, signals: list[str]) -> DataFrame:
+    values = known_values(observations, [*signals, HOME_PRICE], aligned=True)
+    return beside_hour(values, signals, f"{value_of(HOME_PRICE)} AS home_price").where("home_price IS NOT NULL")

@@ -1,12 +1,13 @@
 """Strict reading of JSON bodies.
 
-Bodies are parsed as VARIANT and then cast to a declared schema. Unlike `from_json`, that separates
-broken syntax, which spoils the whole body, from a value of the wrong type, which spoils only itself,
-and it can tell the number 7 from the text "7".
+`from_json` is fast, but it cannot tell broken syntax, which spoils a whole body, from a value of the
+wrong type, which should spoil only itself. Parsing as VARIANT can, and also tells the number 7 from
+the text "7", but takes about four times as long. So decoders try the first and fall back on the second.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 
 _DECIMAL_TEXT = r"r'\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z'"
 _ISO_MINUTE_TEXT = r"r'\A\d{4}-\d\d-\d\dT\d\d:\d\d\z'"
@@ -18,19 +19,26 @@ _EPOCH_MS_RANGE = "-62135596800000 AND 253402300799999"
 def with_payload(rows: DataFrame, text: str, schema: str) -> DataFrame:
     """Add `payload`: the JSON object in `text` as a struct of `schema`, null if it is no complete object.
 
-    The text is parsed inside an envelope, because the parser would not notice anything after the first
-    value. Parsing in a generator keeps the optimizer from repeating it in every filter on the payload.
-    An object that repeats a key is ambiguous and counts as broken.
+    Any part that does not fit its declared type is null.
     """
-    envelope = f"""try_parse_json(concat('{{"payload":', {text}, ',"complete":true}}'))"""
-    typed = f"try_cast({envelope} AS STRUCT<payload: STRUCT<{schema}>, complete: BOOLEAN>)"
-    parsed = rows.selectExpr("*", f"inline(array({typed}))")
-    return parsed.withColumn("payload", F.expr("IF(complete, payload, NULL)")).drop("complete")
+    parsed = f"try_cast(try_parse_json({_enveloped(text)}) AS STRUCT<content: STRUCT<{schema}>, complete: BOOLEAN>)"
+    return _parse_once(rows, parsed, "IF(complete, content, NULL) AS payload")
+
+
+def with_plain_payload(rows: DataFrame, text: str, schema: str) -> DataFrame:
+    """Add `plain`: like `payload`, but quicker, and null as a whole unless everything fits `schema`."""
+    parsed = f"from_json({_enveloped(text)}, 'content STRUCT<{schema}>, complete BOOLEAN, flaw STRING', {STRICT})"
+    return _parse_once(rows, parsed, "IF(complete AND flaw IS NULL, content, NULL) AS plain")
+
+
+def _enveloped(text: str) -> str:
+    """Parsers stop after the first value; inside an envelope, whatever follows it is an error."""
+    return f"""concat('{{"content":', {text}, ',"complete":true}}')"""
 
 
-def json_integer(variant: str) -> str:
-    """The value if it is a JSON integer, else null."""
-    return f"IF(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS BIGINT), NULL)"
+def _parse_once(rows: DataFrame, parsed: str, result: str) -> DataFrame:
+    """Parsing in a generator keeps the optimizer from repeating it in every filter on the result."""
+    return rows.selectExpr("*", f"inline(array({parsed}))").selectExpr(*rows.columns, result)
 
 
 def json_number(variant: str, allow_text: bool = False) -> str:
@@ -47,8 +55,9 @@ def finite(number: str) -> str:
 
 
 def from_epoch_ms(milliseconds: str) -> str:
-    """The instant, or null if no timestamp can hold it."""
-    return f"IF({milliseconds} BETWEEN {_EPOCH_MS_RANGE}, timestamp_millis({milliseconds}), NULL)"
+    """The instant; null unless the number is whole and a timestamp can hold it."""
+    valid = f"{milliseconds} BETWEEN {_EPOCH_MS_RANGE} AND {milliseconds} = floor({milliseconds})"
+    return f"IF({valid}, timestamp_millis(floor({milliseconds})), NULL)"
 
 
 def from_iso_minute(text: str) -> str:

@@ -12,6 +12,8 @@ from wattlake.functions.sql import exprs
 
 BLOCK_LENGTH = 2048
 
+_MASK_BITS = 62
+
 
 def consecutive_runs(
     rows: DataFrame,
@@ -50,44 +52,42 @@ def consecutive_runs(
     )
 
 
-def inner_gaps(
-    rows: DataFrame, series: Sequence[str], position: str, filled: str, block_length: int = BLOCK_LENGTH
-) -> DataFrame:
+def inner_gaps(rows: DataFrame, series: Sequence[str], position: str, filled: str) -> DataFrame:
     """One row per maximal stretch of positions that lies between two `filled` rows and has none itself.
 
     `position` is an integer expression that is unique within a series. Returns `gap_start`, `gap_end`
-    and `empty_rows`, the number of rows inside the gap.
+    and `empty_rows`, the number of rows inside the gap. A block is a pair of bit masks here, so only
+    those are shuffled.
     """
-    keys = ", ".join(series)
-    in_block = f"OVER (PARTITION BY {keys}, _block ORDER BY _at)"
-    # A piece is opened by the last filled row at or before it and closed by the next one. A block that
-    # starts with a filled row gets an extra piece, which closes whatever the blocks before left open.
-    own = "struct(opened, closed, IF(_filled, 0, 1) AS empty_rows)"
-    leading = "struct(bigint(NULL) AS opened, _at AS closed, 0 AS empty_rows)"
+
+    def set_bits(mask: str) -> str:
+        return f"filter(sequence(0L, {_MASK_BITS - 1}L), bit -> getbit({mask}, int(bit)) = 1)"
+
+    bit = f"shiftleft(1L, int(pmod({position}, {_MASK_BITS})))"
+    # A piece is opened by the end of a run of filled bits and closed by the start of the next run. The
+    # first and last piece of a block lack one of the two.
+    openers = f"array_prepend({set_bits('filled & ~shiftright(filled, 1)')}, bigint(NULL))"
+    closers = set_bits("filled & ~shiftleft(filled, 1)")
+    between = f"shiftleft(1L, int(coalesce(closed, {_MASK_BITS}))) - shiftleft(1L, int(coalesce(opened, 0)))"
     pieces = (
-        rows.selectExpr(
-            *series,
-            f"bigint({position}) AS _at",
-            f"floor(({position}) / {block_length}) AS _block",
-            f"{filled} AS _filled",
-        )
+        rows.selectExpr(*series, f"floor(({position}) / {_MASK_BITS}) AS _block", f"{bit} AS bit", f"{filled} AS full")
+        .groupBy(*series, "_block")
+        .agg(*exprs("bit_or(IF(full, bit, 0)) AS filled", "bit_or(IF(full, 0, bit)) AS empty"))
+        .selectExpr("*", f"inline(arrays_zip({openers}, {closers})) AS (opened, closed)")
         .selectExpr(
-            "*",
-            f"max(IF(_filled, _at, NULL)) {in_block} AS opened",
-            f"lead(IF(_filled, _at, NULL)) {in_block} AS closed",
-            f"_filled AND row_number() {in_block} = 1 AS _leads",
+            *series,
+            "_block",
+            "IF(opened IS NULL OR closed IS NULL, NULL, _block) AS _lane",
+            f"_block * {_MASK_BITS} + opened + 1 AS first",
+            f"_block * {_MASK_BITS} + closed - 1 AS last",
+            f"bit_count(empty & ({between})) AS empty_rows",
         )
-        .where("_leads OR closed - opened IS DISTINCT FROM 1")
-        .selectExpr(*series, "_block", f"inline(IF(_leads, array({leading}, {own}), array({own})))")
-        .groupBy(*series, "_block", "opened")
-        .agg(*exprs("max(closed) AS closed", "sum(empty_rows) AS empty_rows"))
     )
-    last_opened = f"max(opened) OVER (PARTITION BY {keys}, _lane ORDER BY _block, opened NULLS FIRST)"
+    in_lane = f"OVER (PARTITION BY {', '.join(series)}, _lane ORDER BY _block, first NULLS FIRST)"
     return (
-        pieces.selectExpr("*", "IF(opened IS NULL OR closed IS NULL, NULL, _block) AS _lane")
-        .selectExpr("*", f"{last_opened} + 1 AS gap_start")
+        pieces.selectExpr("*", f"max(first) {in_lane} AS gap_start")
         .groupBy(*series, "_lane", "gap_start")
-        .agg(*exprs("max(closed) - 1 AS gap_end", "sum(empty_rows) AS empty_rows"))
+        .agg(*exprs("max(last) AS gap_end", "sum(empty_rows) AS empty_rows"))
         .where("gap_start <= gap_end")
         .drop("_lane")
     )

@@ -20,7 +20,7 @@ _HOUR_MICROS = f"{SECONDS_PER_HOUR * 1_000_000}L"
 _DAY = f"{utc_day('timestamp_micros(day_anchor)')} AS day"
 
 # While folded, a null cell means "no row"; a row with a null value holds this, which loses every tie.
-_NULL_VALUE = "double('-Infinity')"
+NULL_VALUE = "double('-Infinity')"
 
 
 def split_off_hour(rows: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def current_values(
         days = days.join(dimension, [name for name in series if name in dimension.columns])
     if align_by:
         days = days.repartition(*align_by, "day")
-    return _unfold(days, f"nullif(winner, {_NULL_VALUE}) AS value")
+    return _unfold(days, f"nullif(winner, {NULL_VALUE}) AS value")
 
 
 def winning_rows(rows: DataFrame, series: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -70,7 +70,7 @@ def winning_rows(rows: DataFrame, series: Sequence[str], precedence: Sequence[st
 
     labels = [name for name in precedence if name != "value"]
     days = _choose(_fold(rows, series, labels), series, [winner(hour) for hour in HOURS])
-    return _unfold(days, f"nullif(winner.value, {_NULL_VALUE}) AS value", *(f"winner.{name}" for name in labels))
+    return _unfold(days, f"nullif(winner.value, {NULL_VALUE}) AS value", *(f"winner.{name}" for name in labels))
 
 
 def first_and_last_versions(rows: DataFrame, series: Sequence[str], rank: str) -> DataFrame:
@@ -80,21 +80,25 @@ def first_and_last_versions(rows: DataFrame, series: Sequence[str], rank: str) -
     """
 
     def ends(hour: int) -> str:
-        version = f"(struct({rank} AS rank, h{hour} AS value)) FILTER (WHERE h{hour} IS NOT NULL)"
-        return f"IF(min{version} IS NULL, NULL, struct(min{version} AS first, max{version} AS last))"
+        loaded = f"FILTER (WHERE h{hour} IS NOT NULL)"
+        fields = ", ".join(
+            f"{extreme}({rank}) {loaded} AS {end}_rank, {extreme}_by(h{hour}, {rank}) {loaded} AS {end}_value"
+            for end, extreme in (("first", "min"), ("last", "max"))
+        )
+        return f"IF(min({rank}) {loaded} IS NULL, NULL, struct({fields}))"
 
     days = _choose(_fold(rows, series, [rank]), series, [ends(hour) for hour in HOURS])
     return _unfold(
         days,
-        *(f"winner.{end}.rank AS {end}_rank" for end in ("first", "last")),
-        *(f"nullif(winner.{end}.value, {_NULL_VALUE}) AS {end}_value" for end in ("first", "last")),
+        *(f"winner.{end}_rank" for end in ("first", "last")),
+        *(f"nullif(winner.{end}_value, {NULL_VALUE}) AS {end}_value" for end in ("first", "last")),
     )
 
 
 def _fold(rows: DataFrame, series: Sequence[str], load: Sequence[str]) -> DataFrame:
     cells = (f"max(cell) FILTER (WHERE hour_slot = {hour}) AS h{hour}" for hour in HOURS)
     return (
-        split_off_hour(rows.selectExpr(*series, *load, "ts", f"coalesce(value, {_NULL_VALUE}) AS cell"))
+        split_off_hour(rows.selectExpr(*series, *load, "ts", f"coalesce(value, {NULL_VALUE}) AS cell"))
         .groupBy("day_anchor", *series, *load)
         .agg(*exprs(*cells))
     )

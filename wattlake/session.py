@@ -11,13 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Neither setting changes a result. Hourly series shrink to a few bytes a row, so even a small file is
-# worth splitting over several tasks, and Parquet can only skip by time on 64-bit timestamps.
 TUNING = {
+    # Hourly series shrink to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A shuffled row is often a whole day or payload, and much more work than its size suggests.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Parquet can only skip row groups by time if timestamps are 64-bit integers.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # An object that repeats a key is still JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# On one machine, sharing a busy partition among the cores matters more than large files do.
+SINGLE_PROCESS_TUNING = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without `master`, spark-submit decides where it runs."""
@@ -27,8 +34,8 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of the `TUNING` settings that the session's owner has left open."""
-    for name, value in TUNING.items():
+    """Apply those of the library's settings that the session's owner has left open."""
+    for name, value in (TUNING | SINGLE_PROCESS_TUNING if _is_single_process(spark) else TUNING).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -42,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="wattlake-")
     if context.getCheckpointDir() is None:
@@ -75,3 +82,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -7,12 +7,9 @@ and a chunk is a list of `[epoch milliseconds, value]` pairs.
 from pyspark.sql import DataFrame
 
 from wattlake.catalog import Catalog
-from wattlake.functions.json import finite, from_epoch_ms, json_integer, json_number
+from wattlake.functions.json import finite, from_epoch_ms, json_number, with_plain_payload
 from wattlake.sources.responses import INDEX_REQUEST, parse_bodies
 
-INDEX_PAYLOAD = "timestamps: ARRAY<VARIANT>"
-CHUNK_PAYLOAD = "series: ARRAY<ARRAY<VARIANT>>"
-
 # How the source names its files. Prices are filed under an area's bidding zone, volumes under its grid.
 REGION_CODE = "IF(unit = 'EUR_MWH', zone_code, grid_code)"
 INDEX_PATH = "format_string('%d/%s/index_%s.json', filter_id, region_code, resolution)"
@@ -21,25 +18,40 @@ CHUNK_PATH = "format_string('%1$d/%2$s/%1$d_%2$s_%3$s_%4$d.json', filter_id, reg
 
 def parse_indexes(responses: DataFrame) -> DataFrame:
     """Add `problem` and `chunk_starts`: the listed integers, sorted, each once; empty without a list."""
-    integers = f"transform(payload.timestamps, entry -> {json_integer('entry')})"
-    starts = f"coalesce(sort_array(array_distinct(array_compact({integers}))), array())"
-    return parse_bodies(responses, INDEX_PAYLOAD).selectExpr("*", f"{starts} AS chunk_starts").drop("payload")
+    integer = "IF(schema_of_variant(entry) = 'BIGINT', try_cast(entry AS BIGINT), NULL)"
+    return (
+        _parse_list(responses, "timestamps", "BIGINT", integer)
+        .selectExpr("*", "sort_array(array_except(entries, array(bigint(NULL)))) AS chunk_starts")
+        .drop("entries")
+    )
 
 
 def parse_chunks(responses: DataFrame) -> DataFrame:
-    """Add `problem` and `pairs`: the series as `(ms, value)`, each null where it is no such thing."""
-    pair = f"struct({json_integer('get(pair, 0)')} AS ms, {json_number('get(pair, 1)', True)} AS value)"
-    pairs = f"coalesce(transform(payload.series, pair -> {pair}), array())"
-    return parse_bodies(responses, CHUNK_PAYLOAD).selectExpr("*", f"{pairs} AS pairs").drop("payload")
+    """Add `problem` and `pairs`: the series as lists of numbers, with null for whatever is no number."""
+    instant = json_number("try_variant_get(entry, '$[0]')")
+    value = json_number("try_variant_get(entry, '$[1]')", allow_text=True)
+    chunks = _parse_list(responses, "series", "ARRAY<DOUBLE>", f"array({instant}, {value})")
+    return chunks.withColumnRenamed("entries", "pairs")
+
+
+def _parse_list(responses: DataFrame, key: str, entry_type: str, odd_entry: str) -> DataFrame:
+    """Add `problem` and the `entries` under `key`. In an odd list, `odd_entry` converts each VARIANT `entry`."""
+    tried = with_plain_payload(responses, "IF(status = 200, body, NULL)", f"{key}: ARRAY<{entry_type}>")
+    return (
+        parse_bodies(tried, f"{key}: ARRAY<VARIANT>", unless="plain IS NOT NULL")
+        .selectExpr("*", f"coalesce(plain.{key}, transform(payload.{key}, entry -> {odd_entry}), array()) AS entries")
+        .drop("plain", "payload")
+    )
 
 
 def explode_pairs(chunks: DataFrame, *kept: str) -> DataFrame:
     """One row per pair that has an instant: the `kept` columns, `pos`, `ts` and `value`, which may be null."""
     return (
         chunks.selectExpr(*kept, "posexplode_outer(pairs) AS (pos, pair)")
-        .selectExpr("*", f"{from_epoch_ms('pair.ms')} AS ts", f"{finite('pair.value')} AS value")
+        .selectExpr("*", "get(pair, 0) AS ms", "get(pair, 1) AS number")
+        .selectExpr("*", f"{from_epoch_ms('ms')} AS ts", f"{finite('number')} AS value")
         .where("ts IS NOT NULL")
-        .drop("pair")
+        .drop("pair", "ms", "number")
     )
 
 

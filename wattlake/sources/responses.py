@@ -83,12 +83,15 @@ def answers_to(requests: DataFrame, responses: DataFrame, request: Sequence[str]
     return latest_answers(responses.unionByName(requests.select(*request), allowMissingColumns=True), request)
 
 
-def parse_bodies(responses: DataFrame, schema: str) -> DataFrame:
-    """Add `payload`, the body under `schema`, and `problem`, which says why there is none."""
-    return with_payload(responses, "IF(status = 200, body, NULL)", schema).selectExpr(
+def parse_bodies(responses: DataFrame, schema: str, unless: str = "FALSE") -> DataFrame:
+    """Add `payload`, the body under `schema`, and `problem`, which says why a response is unusable.
+
+    Rows for which `unless` holds are known to be sound and are not parsed.
+    """
+    return with_payload(responses, f"IF(status = 200 AND NOT ({unless}), body, NULL)", schema).selectExpr(
         "*",
-        """CASE WHEN response_id IS NULL THEN 'absent'
-                WHEN status IS NULL THEN 'no_connection'
-                WHEN status != 200 THEN 'http_error'
-                WHEN payload IS NULL THEN 'not_json' END AS problem""",
+        f"""CASE WHEN response_id IS NULL THEN 'absent'
+                 WHEN status IS NULL THEN 'no_connection'
+                 WHEN status != 200 THEN 'http_error'
+                 WHEN payload IS NULL AND NOT ({unless}) THEN 'not_json' END AS problem""",
     )

@@ -13,4 +13,4 @@ SELECT response_id, (place - 1)::INT AS pos, area_id, resolution,
             THEN try_cast(pair ->> '$[1]' AS DOUBLE) END AS value,
        signal, unit
 FROM elements
-WHERE json_type(pair, '$[0]') IN ('BIGINT', 'UBIGINT')
+WHERE json_type(pair, '$[0]') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND try_cast(pair ->> '$[0]' AS DOUBLE) % 1 = 0

@@ -1,7 +1,6 @@
 """The calendar and the fact tables, as functions of current rows.
 
-`current` is a frame of `area_id`, `signal`, `day`, `ts` and `value`, best aligned by area and day. A
-window over one area and hour holds at most one row for each catalog signal.
+`current` is a frame of `area_id`, `signal`, `day`, `ts` and `value`, best aligned by area and day.
 """
 
 from datetime import date
@@ -21,6 +20,7 @@ from wattlake.catalog import (
 from wattlake.functions.calendar import is_holiday, is_working_day, iso_weekday, season
 from wattlake.functions.sql import exprs, literal, one_of
 from wattlake.functions.time import HOURS_PER_DAY, HOURS_PER_WEEK, each_day, hour_of_day, utc_day
+from wattlake.operators.versions import NULL_VALUE
 from wattlake.operators.windows import Trailing, past_days, past_hours, with_trailing
 from wattlake.warehouse.staging import IS_HOME_PRICE, value_of
 
@@ -53,8 +53,6 @@ LAGS = {
     "spread_lag": "spread",
 }
 
-_SAME_HOUR = "OVER (PARTITION BY ts, area_id, day)"
-
 
 def calendar(observations: DataFrame, start: date = HISTORY_START) -> DataFrame:
     """Every day from `start` to the end of the last year with an observation."""
@@ -74,15 +72,35 @@ def calendar(observations: DataFrame, start: date = HISTORY_START) -> DataFrame:
     )
 
 
+def beside_hour(current: DataFrame, signals: list[str], *figures: str) -> DataFrame:
+    """The rows of some signals, each with `figures`: named aggregates over all rows of its area and hour.
+
+    An hour is gathered into one row and spread out again, which takes no sort, unlike a window.
+    """
+    cells = ", ".join(f"max(cell) FILTER (WHERE signal = {literal(signal)})" for signal in signals)
+    return (
+        current.selectExpr("*", f"coalesce(value, {NULL_VALUE}) AS cell")
+        .groupBy("area_id", "day", "ts")
+        .agg(*exprs(f"array({cells}) AS cells", *figures))
+        .selectExpr("*", "posexplode_outer(cells) AS (place, cell)")
+        .where("cell IS NOT NULL")
+        .selectExpr(
+            "*", f"array({', '.join(map(literal, signals))})[place] AS signal", f"nullif(cell, {NULL_VALUE}) AS value"
+        )
+        .drop("cells", "place", "cell")
+    )
+
+
 def energy_generation(current: DataFrame, catalog: Catalog) -> DataFrame:
     """Hourly generation by source, with each source's share of its hour."""
-    return current.where(catalog.is_in("generation")).selectExpr(
+    generation = current.where(catalog.is_in("generation"))
+    return beside_hour(generation, catalog.names("generation"), "sum(value) AS total_mw").selectExpr(
         "area_id",
         "ts",
         "signal AS source",
         "value AS generation_mw",
         f"{catalog.is_renewable} AS is_renewable",
-        f"try_divide(value, sum(value) {_SAME_HOUR}) AS share_of_hour",
+        "try_divide(value, total_mw) AS share_of_hour",
     )
 
 
@@ -100,25 +118,13 @@ def rolling_prices(prices: DataFrame, **further: Trailing) -> DataFrame:
     )
 
 
-def beside_home_price(current: DataFrame, signals: list[str]) -> DataFrame:
-    """The rows of the signals and of the home price, in hours with a home price row, with `home_price`."""
-    return (
-        current.where(one_of("signal", [*signals, HOME_PRICE]))
-        .selectExpr(
-            "*",
-            f"max(IF({IS_HOME_PRICE}, value, NULL)) {_SAME_HOUR} AS home_price",
-            f"max({IS_HOME_PRICE}) {_SAME_HOUR} AS priced",
-        )
-        .where("priced")
-        .drop("priced")
-    )
-
-
 def price_spreads(current: DataFrame, catalog: Catalog) -> DataFrame:
     """Each neighbour's price minus the home price. A positive spread means that home power is cheaper."""
+    zones = catalog.names("neighbour_price")
+    prices = current.where(one_of("signal", [*zones, HOME_PRICE]))
     return (
-        beside_home_price(current, catalog.names("neighbour_price"))
-        .where(f"NOT {IS_HOME_PRICE}")
+        beside_hour(prices, zones, f"{value_of(HOME_PRICE)} AS home_price", f"bool_or({IS_HOME_PRICE}) AS paired")
+        .where("paired")
         .selectExpr(
             "area_id", "signal AS zone", "ts", "value AS neighbour_price", "home_price", "value - home_price AS spread"
         )

@@ -11,6 +11,10 @@ WEATHER_SERIES = ["site_id", "signal_type"]
 
 IS_HOME_PRICE = f"signal = {literal(HOME_PRICE)}"
 
+# A weather row's rank is one number, which is much cheaper to compare than three columns. Its top bits
+# say that it has a value and is from the archive; the rest is the time of loading, shifted to be positive.
+_MEASURED, _ARCHIVED, _EPOCH = 2**61, 2**60, 2**59
+
 
 def value_of(signal: str) -> str:
     """SQL aggregate: one signal's value among the current rows of an area and hour."""
@@ -28,12 +32,8 @@ def current_market(observations: DataFrame, aligned: bool = False) -> DataFrame:
 
 
 def current_weather(observations: DataFrame, sites: DataFrame) -> DataFrame:
-    """The current values of listed sites, with `area_id` and `slot`, aligned by area and day.
-
-    They are chosen as in `stage_weather`; one number holds the three criteria, highest first.
-    """
-    rank = f"IF(value IS NULL, 0, {2**61}) + IF(endpoint = 'archive', {2**60}, 0) + unix_micros(ingested_at)"
-    return weather_by_area(observations.selectExpr("*", f"{rank} AS rank"), sites, "rank")
+    """The values that `stage_weather` picks for listed sites, with `area_id` and `slot`, aligned by area and day."""
+    return weather_by_area(_rank_weather(observations, "ingested_at"), sites, "rank")
 
 
 def weather_by_area(rows: DataFrame, sites: DataFrame, rank: str | None = None) -> DataFrame:
@@ -74,7 +74,14 @@ def stage_neighbour_prices(observations: DataFrame, catalog: Catalog) -> DataFra
 
 def stage_weather(observations: DataFrame, loaded_at: str = "ingested_at") -> DataFrame:
     """The best row per site, variable and hour: a real value, then the archive, then the latest load."""
-    ranked = observations.selectExpr("*", "value IS NOT NULL AS measured", "endpoint = 'archive' AS archived")
-    precedence = ["measured", "archived", loaded_at, "value", "unit", "endpoint"]
-    best = winning_rows(ranked, WEATHER_SERIES, precedence)
-    return best.select(*WEATHER_SERIES, "ts", "value", "unit", "endpoint", loaded_at)
+    best = winning_rows(_rank_weather(observations, loaded_at), WEATHER_SERIES, ["rank", "value", "unit"])
+    return best.selectExpr(
+        *(*WEATHER_SERIES, "ts", "value", "unit"),
+        f"IF(rank & {_ARCHIVED} = 0, 'forecast', 'archive') AS endpoint",
+        f"timestamp_micros(rank % {_ARCHIVED} - {_EPOCH}) AS {loaded_at}",
+    )
+
+
+def _rank_weather(observations: DataFrame, loaded_at: str) -> DataFrame:
+    flags = f"IF(value IS NULL, 0, {_MEASURED}) + IF(endpoint = 'archive', {_ARCHIVED}, 0)"
+    return observations.selectExpr("*", f"{flags} + {_EPOCH} + unix_micros({loaded_at}) AS rank")
