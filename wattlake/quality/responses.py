@@ -14,9 +14,9 @@ def judge_responses(logs: RecordedSource) -> DataFrame:
     """Every distinct response of the three feeds, with its request, body and the `reason` it is unusable."""
     # Any JSON object is a usable market payload, so their lists are left undecoded.
     feeds = {
-        "index": parse_bodies(distinct_responses(logs.index_log), "timestamps: VARIANT").drop("payload"),
-        "chunk": parse_bodies(distinct_responses(logs.chunk_log), "series: VARIANT").drop("payload"),
-        "weather": parse_weather(distinct_responses(logs.weather_log)).drop("times", "variables"),
+        "index": parse_bodies(distinct_responses(logs.log("index")), "timestamps: VARIANT").drop("payload"),
+        "chunk": parse_bodies(distinct_responses(logs.log("chunk")), "series: VARIANT").drop("payload"),
+        "weather": parse_weather(distinct_responses(logs.log("weather"))).drop("times", "variables"),
     }
     return _all_feeds(feeds).withColumnRenamed("problem", "reason")
 
@@ -35,7 +35,7 @@ def quarantine(logs: RecordedSource, root: str) -> tuple[DataFrame, DataFrame]:
 
 def daily_reliability(logs: RecordedSource) -> DataFrame:
     """Per feed and day, how many tries succeeded, were rate-limited or failed otherwise."""
-    feeds = {"index": logs.index_log, "chunk": logs.chunk_log, "weather": logs.weather_log}
+    feeds = {feed: logs.log(feed) for feed in ("index", "chunk", "weather")}
     return (
         _all_feeds(feeds)
         .selectExpr("feed", "response_id", f"{utc_day('fetched_at')} AS day", "status")

@@ -2,15 +2,26 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wattlake.sources.files import staging_folder
+
 T = TypeVar("T")
 
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The jobs repeat the same few stages; reusing their generated classes spares compiling them again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 TUNING = {
     # Hourly series shrink to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
@@ -25,11 +36,12 @@ TUNING = {
 # On one machine, sharing a busy partition among the cores matters more than large files do.
 SINGLE_PROCESS_TUNING = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
+_scopes: list[str] = []
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without `master`, spark-submit decides where it runs."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    builder = SparkSession.builder.appName("wattlake").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("wattlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -59,7 +71,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder in the shared folder."""
-    return f"{shared_folder(spark)}/wattlake-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    parent = _scopes[-1] if _scopes else f"{shared_folder(spark)}/wattlake-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made inside the block once it succeeds. Consume lazy results before leaving."""
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        _scopes.append(folder)
+        try:
+            yield
+        finally:
+            _scopes.remove(folder)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -77,6 +101,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, work_folder(rows.sparkSession, "step"))
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block, so that a long-lived stream leaves nothing behind."""
+    with staging_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
+        yield write_table(rows, folder)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once. All of them finish before the first error is raised."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:

@@ -10,7 +10,6 @@ from wattlake import schemas
 from wattlake.functions.sql import exprs
 from wattlake.functions.time import on_days, utc_day
 from wattlake.operators.versions import winning_rows
-from wattlake.sources import files
 from wattlake.sources.partitioned import PartitionedTable, days_of
 from wattlake.sources.reports import Reports
 
@@ -51,7 +50,7 @@ class RawTable(PartitionedTable):
         history = self.history.select(*self.columns)
         if days is not None:
             history = history.where(on_days(days))
-        if not files.exists(self.spark, self.path):
+        if not self._has_folder():
             return history
         written = self.written(days)
         contested = on_days(days_of(self.fingerprints(), "day"))
@@ -65,6 +64,13 @@ class RawTable(PartitionedTable):
         return written.unionByName(remaining).unionByName(history.where(f"NOT ({contested})"))
 
 
+def raw_table(spark: SparkSession, root: str, dataset: str, history: DataFrame | None = None) -> RawTable:
+    """The dataset `market` or `weather` of the lake at `root`."""
+    owner = {"market": "area_id", "weather": "site_id"}[dataset]
+    schema = schemas.BY_TABLE[f"{dataset}_observations"]
+    return RawTable(spark, f"{root}/raw/dataset={dataset}", schema, owner=owner, history=history)
+
+
 class Lake:
     """Both raw datasets under one root, which may be any URI that Spark can write to."""
 
@@ -78,20 +84,8 @@ class Lake:
         self.spark = spark
         self.root = root
         self.reports = Reports(root)
-        self.market = RawTable(
-            spark,
-            f"{root}/raw/dataset=market",
-            schemas.MARKET_OBSERVATIONS,
-            owner="area_id",
-            history=market_history,
-        )
-        self.weather = RawTable(
-            spark,
-            f"{root}/raw/dataset=weather",
-            schemas.WEATHER_OBSERVATIONS,
-            owner="site_id",
-            history=weather_history,
-        )
+        self.market = raw_table(spark, root, "market", market_history)
+        self.weather = raw_table(spark, root, "weather", weather_history)
 
     def table(self, dataset: str) -> RawTable:
         """The table of the dataset `market` or `weather`."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from wattlake.functions.sql import exprs, literal_frame
 from wattlake.functions.time import among_days, on_days, utc_day, widen
 from wattlake.schemas import column_names
-from wattlake.session import materialize, write_table
+from wattlake.session import temporary_copy, write_table
 from wattlake.sources import files
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -38,9 +38,13 @@ class Layout:
     """The first day of the partition that holds a day."""
     most_days: int
 
+    def partitions(self, days: Collection[date]) -> set[date]:
+        """The first days of the partitions that hold `days`."""
+        return {self.partition_of(day) for day in days}
+
     def whole_partitions(self, days: Collection[date]) -> set[date]:
         """Every day that shares a partition with one of `days`."""
-        partitions = {self.partition_of(day) for day in days}
+        partitions = self.partitions(days)
         nearby = widen(partitions, after=self.most_days - 1)
         return {day for day in nearby if self.partition_of(day) in partitions}
 
@@ -68,6 +72,14 @@ MONTHLY = _one_level("utc_month", "trunc({day}, 'month')", lambda day: day.repla
 YEARLY = _one_level("utc_year", "trunc({day}, 'year')", lambda day: day.replace(month=1, day=1), 366)
 
 
+def layout_at(spark: SparkSession, path: str, default: Layout) -> Layout:
+    """The one-level layout that the table at `path` already has, or `default` if it has no partition yet."""
+    for layout in (MONTHLY, DAILY):
+        if files.glob(spark, f"{path}/{layout.folder.format('*')}"):
+            return layout
+    return default
+
+
 def days_of(rows: DataFrame, day: str = utc_day()) -> set[date]:
     """The distinct days of the rows."""
     return {row[0] for row in rows.selectExpr(day).distinct().collect()}
@@ -90,11 +102,11 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether anything was ever written to the table."""
-        return files.exists(self.spark, self.path)
+        return self._has_folder()
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or the rows of some days, for which only their partitions are read."""
-        partitions = None if days is None else {self.layout.partition_of(day) for day in days}
+        partitions = None if days is None else self.layout.partitions(days)
         by_name = partitions is not None and len(partitions) <= _MAX_NAMED_PARTITIONS
         folders = map(self._folder, sorted(partitions)) if by_name else [self.path]
         found = [folder for folder in folders if files.exists(self.spark, folder)]
@@ -122,28 +134,28 @@ class PartitionedTable:
 
     def restate(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make `rows` the content of the partitions of `days`, emptying those that are left without any."""
-        partitions = {self.layout.partition_of(day) for day in days}
-        stored = {first for first in partitions if files.exists(self.spark, self._folder(first))}
-        if stored:
-            rows = materialize(rows)
-            stored -= {self.layout.partition_of(day) for day in days_of(rows, utc_day(self.ts))}
-        self.replace(rows)
-        for emptied in stored:
-            literal_frame(self.spark, self.schema).write.parquet(self._folder(emptied), mode="overwrite")
+        if not self._has_folder():
+            self.replace(rows)
+            return
+        with temporary_copy(rows) as copy:
+            filled = self.layout.partitions(days_of(copy, utc_day(self.ts)))
+            self.replace(copy)
+        for folder in map(self._folder, self.layout.partitions(days) - filled):
+            if files.exists(self.spark, folder):
+                literal_frame(self.spark, self.schema).write.parquet(folder, mode="overwrite")
 
     def upsert(self, batch: DataFrame, merge: Merge, days: Collection[date] | None = None) -> None:
-        """Merge a batch into the partitions that it touches, or into those of `days` if they are known.
+        """Merge a batch into the partitions that it touches. `days`, if given, must include all of its days.
 
         `merge` reduces stored and new rows to one per key, whatever their order or repeats.
         """
-        self.finish_rewrites()
         if days is None and not self.exists():
             self.replace(merge(batch))
-            return
-        if days is None:
-            batch = materialize(batch)
-            days = days_of(batch, utc_day(self.ts))
-        if days:
+        elif days is None:
+            with temporary_copy(batch) as copy:
+                self.upsert(copy, merge, days_of(copy, utc_day(self.ts)))
+        elif days:
+            self.finish_rewrites()
             stored = self.read(self.layout.whole_partitions(days))
             self.rewrite(merge(stored.unionByName(batch.select(*self.columns))))
 
@@ -153,7 +165,7 @@ class PartitionedTable:
         Swapping folders is not atomic, so the rows are first written aside. If the job stops during the
         swap, `finish_rewrites` completes it from that copy and nothing is lost.
         """
-        if not files.exists(self.spark, self.path):
+        if not self._has_folder():
             self.replace(rows)
             return
         with files.staging_folder(self.spark, f"{self.path}/_rewrites") as folder:
@@ -171,7 +183,7 @@ class PartitionedTable:
 
     def fingerprints(self) -> DataFrame:
         """Per partition, its first `day` and a `fingerprint` of its file names, which every write changes."""
-        if not files.exists(self.spark, self.path):
+        if not self._has_folder():
             return literal_frame(self.spark, "day DATE, fingerprint BIGINT")
         listing = self.spark.read.load(self.path, format="binaryFile", pathGlobFilter="*.parquet")
         if not set(self.layout.columns) <= set(listing.columns):
@@ -180,6 +192,9 @@ class PartitionedTable:
             *exprs("bit_xor(xxhash64(substring_index(path, '/', -1))) AS fingerprint")
         )
 
+    def _has_folder(self) -> bool:
+        return files.exists(self.spark, self.path)
+
     def _folder(self, first_day: date) -> str:
         return f"{self.path}/{self.layout.folder.format(first_day)}"
 

@@ -1,6 +1,6 @@
 """Response logs: one row per HTTP try, with `response_id`, `fetched_at`, `status` and `body`."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -35,21 +35,20 @@ class Source(Protocol):
 class RecordedSource:
     """Answers requests from responses that have landed earlier."""
 
-    index_log: DataFrame
-    chunk_log: DataFrame
-    weather_log: DataFrame
+    log: Callable[[str], DataFrame]
+    """Opens the response log of the feed `index`, `chunk` or `weather`."""
 
     def indexes(self, requests: DataFrame) -> DataFrame:
         """The logged tries of these index requests."""
-        return _tries_of(self.index_log, requests, INDEX_REQUEST)
+        return _tries_of(self.log("index"), requests, INDEX_REQUEST)
 
     def chunks(self, requests: DataFrame) -> DataFrame:
         """The logged tries of these chunk requests."""
-        return _tries_of(self.chunk_log, requests, CHUNK_REQUEST)
+        return _tries_of(self.log("chunk"), requests, CHUNK_REQUEST)
 
     def weather_ranges(self, requests: DataFrame) -> DataFrame:
         """The logged tries of exactly these weather requests."""
-        return _tries_of(self.weather_log, requests, WEATHER_REQUEST)
+        return _tries_of(self.log("weather"), requests, WEATHER_REQUEST)
 
     def weather_days(self, days: DataFrame) -> DataFrame:
         """The logged tries that reach into the span of the days wanted from their site and endpoint."""
@@ -57,7 +56,7 @@ class RecordedSource:
             *exprs("min(day) AS first_day", "max(day) AS last_day")
         )
         reaches = "site_id = site AND endpoint = route AND start_date <= last_day AND end_date >= first_day"
-        return self.weather_log.join(spans, F.expr(reaches), "left_semi")
+        return self.log("weather").join(spans, F.expr(reaches), "left_semi")
 
 
 def _tries_of(log: DataFrame, requests: DataFrame, request: list[str]) -> DataFrame:

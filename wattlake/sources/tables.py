@@ -8,7 +8,7 @@ from wattlake import schemas
 from wattlake.catalog import Catalog
 from wattlake.session import tune, work_folder
 from wattlake.sources import files
-from wattlake.sources.lake import Lake
+from wattlake.sources.lake import Lake, raw_table
 from wattlake.sources.partitioned import DAILY, MONTHLY, Layout
 from wattlake.sources.reports import Reports
 from wattlake.sources.responses import RecordedSource
@@ -22,12 +22,14 @@ def _table(name: str) -> property:
 
 
 class Tables:
-    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files."""
+    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files.
+
+    The folder may also be the root of a lake. Its observations are then those that the jobs have
+    written there, on top of the two observation tables, which may be absent.
+    """
 
     areas = _table("market_areas")
     sites = _table("weather_sites")
-    market = _table("market_observations")
-    weather = _table("weather_observations")
     index_responses = _table("index_responses")
     chunk_responses = _table("chunk_responses")
     weather_responses = _table("weather_responses")
@@ -38,6 +40,8 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = tune(spark)
         self.folder = str(folder).rstrip("/")
+        if not files.exists(spark, self.folder):
+            raise FileNotFoundError(f"There is no data folder {self.folder}.")
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -51,33 +55,46 @@ class Tables:
     def stream(self, name: str, bytes_per_batch: int = 256 * 2**30) -> DataFrame:
         """A table as a stream of the files that land in it."""
         reader = self.spark.readStream.schema(schemas.BY_TABLE[name])
+        reader = reader.options(maxBytesPerTrigger=bytes_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{self.folder}/{{{name}}}.parquet")
+        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+
+    @cached_property
+    def market(self) -> DataFrame:
+        """The raw market observations."""
+        return raw_table(self.spark, self.folder, "market", self._history("market")).read()
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        """The raw weather observations."""
+        return raw_table(self.spark, self.folder, "weather", self._history("weather")).read()
 
     @cached_property
     def catalog(self) -> Catalog:
         """The signal catalog."""
         return Catalog.from_table(self.read("signal_catalog"))
 
-    @cached_property
+    @property
     def source(self) -> RecordedSource:
         """The three response logs, answering in place of the web sources."""
-        return RecordedSource(self.index_responses, self.chunk_responses, self.weather_responses)
+        return RecordedSource(lambda feed: self.read(f"{feed}_responses"))
 
     @property
     def layout(self) -> Layout:
         """The partitioning that suits new tables derived from this much data."""
-        large = files.size(self.spark, self.path("market_observations")) >= _DAILY_LAYOUT_BYTES
-        return DAILY if large else MONTHLY
+        places = (self.path("market_observations"), self.path("weather_observations"), f"{self.folder}/raw")
+        return DAILY if sum(files.size(self.spark, place) for place in places) >= _DAILY_LAYOUT_BYTES else MONTHLY
 
     def reports(self, root: str | None = None) -> Reports:
         """Where a job without a lake files its reports; by default a new folder."""
         return Reports(root or work_folder(self.spark, "job"))
 
     def lake(self, root: str | None = None) -> Lake:
-        """A lake on top of the folder's observations, if it has any; by default a new one."""
-        market, weather = (
-            self.read(name) if files.exists(self.spark, self.path(name)) else None
-            for name in ("market_observations", "weather_observations")
-        )
-        return Lake(self.spark, root or work_folder(self.spark, "lake"), market, weather)
+        """A lake to write to, on top of the folder's observations; by default a new one."""
+        if root is not None and root.rstrip("/") == self.folder:
+            return Lake(self.spark, self.folder, self._history("market"), self._history("weather"))
+        return Lake(self.spark, root or work_folder(self.spark, "lake"), self.market, self.weather)
+
+    def _history(self, dataset: str) -> DataFrame | None:
+        name = f"{dataset}_observations"
+        return self.read(name) if files.exists(self.spark, self.path(name)) else None

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.session import work_folder
 from wattlake.sources.lake import Lake
-from wattlake.sources.partitioned import PartitionedTable
+from wattlake.sources.partitioned import PartitionedTable, layout_at
 from wattlake.sources.tables import Tables
 from wattlake.streaming.refresh import STAGED_WEATHER, refresh_market, refresh_weather
 from wattlake.streaming.views import LiveView, View, spread_view, stress_view, summary_view
@@ -26,7 +26,8 @@ def stream_weather_refresh(spark: SparkSession, data_dir: str, *, root: str | No
     """Keep staged weather current from landed payloads, replacing forecasts as archive values arrive."""
     tables = Tables(spark, data_dir)
     root = root or work_folder(spark, "staged-weather")
-    table = PartitionedTable(spark, f"{root}/result", STAGED_WEATHER, tables.layout)
+    path = f"{root}/result"
+    table = PartitionedTable(spark, path, STAGED_WEATHER, layout_at(spark, path, tables.layout))
     refresh_weather(tables.stream("weather_responses"), table, f"{root}/checkpoint").awaitTermination()
     return table.read()
 

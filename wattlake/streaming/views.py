@@ -13,7 +13,7 @@ from wattlake.catalog import HOME_PRICE, Catalog
 from wattlake.functions.sql import one_of
 from wattlake.functions.time import day_start, utc_day
 from wattlake.operators.versions import winning_rows
-from wattlake.sources.partitioned import DAILY, Layout, PartitionedTable, days_of
+from wattlake.sources.partitioned import DAILY, Layout, PartitionedTable, days_of, layout_at
 from wattlake.streaming.refresh import follow
 from wattlake.warehouse.marts import price_spreads
 from wattlake.warehouse.staging import MARKET_SERIES
@@ -69,6 +69,7 @@ class LiveView:
     """
 
     def __init__(self, spark: SparkSession, root: str, view: View, layout: Layout = DAILY):
+        layout = layout_at(spark, f"{root}/current", layout)
         self.view = view
         self.checkpoint = f"{root}/checkpoint"
         self.current = PartitionedTable(spark, f"{root}/current", _CURRENT, layout)

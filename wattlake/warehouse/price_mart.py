@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattlake.functions.time import HOURS_PER_WEEK, on_days, widen
 from wattlake.operators.versions import winning_rows
 from wattlake.operators.windows import past_hours
-from wattlake.sources.partitioned import MONTHLY, Layout, PartitionedTable, days_of
+from wattlake.sources.partitioned import MONTHLY, Layout, PartitionedTable, days_of, layout_at
 from wattlake.warehouse.marts import LOOK_BACK_DAYS, rolling_prices
 from wattlake.warehouse.staging import IS_HOME_PRICE
 
@@ -23,7 +23,7 @@ class PriceMart:
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = MONTHLY):
-        self.table = PartitionedTable(spark, path, SCHEMA, layout)
+        self.table = PartitionedTable(spark, path, SCHEMA, layout_at(spark, path, layout))
 
     def build(self, observations: DataFrame) -> None:
         """Compute the whole mart from market observations."""
