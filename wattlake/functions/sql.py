@@ -10,6 +10,9 @@ from wattlake.clock import as_utc
 
 Constant = str | bool | int | float | date | datetime | None
 
+# Spark substitutes ${name} even inside quotes, so the dollar sign is escaped too.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: Constant) -> str:
     """A Python value as a typed SQL literal. Text is escaped, and instants ignore the session's zone."""
@@ -17,7 +20,7 @@ def literal(value: Constant) -> str:
         case None:
             return "NULL"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            return f"'{value.translate(_ESCAPES)}'"
         case bool():
             return str(value).upper()
         case int():

@@ -13,7 +13,7 @@ from wattlake.sources.weather import decode_weather
 def chunk_index_scan(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """The chunks that the source offers for every series and resolution. Failed indexes are reported."""
     tables = Tables(spark, data_dir)
-    answers = parse_indexes(latest_answers(tables.catalog.tag(tables.index_responses), INDEX_REQUEST))
+    answers = parse_indexes(tables.catalog.tag(latest_answers(tables.index_responses, INDEX_REQUEST)))
     indexes = materialize(answers.drop("body"))
     failed = indexes.where("problem IS NOT NULL").drop("chunk_starts")
     tables.reports(root).file_failures("failed_indexes", failed)
