@@ -4,13 +4,16 @@ import json
 import re
 from datetime import UTC, date, datetime, timedelta
 
+import pandas as pd
 import pytest
 
-from tests.rows import at, tuples
+from tests.rows import at, hours, tuples
+from wattlake import germany
 from wattlake.cli import main
 from wattlake.deployment import Deployment
 from wattlake.forecasting.models import PRICE
 from wattlake.sources.http import Fetcher
+from wattlake.sources.lake import Lake
 from wattlake.warehouse.build import Warehouse
 
 SUNDAY, MONDAY = at("2024-01-21T06:00"), at("2024-01-22T06:00")
@@ -60,3 +63,34 @@ def test_from_an_empty_folder_to_a_forecast(spark, tmp_path, monkeypatch):
 def test_the_command_line_lists_the_queries(capsys):
     main(["queries"])
     assert re.search("^daily_summary +The overview", capsys.readouterr().out, re.MULTILINE)
+
+
+def test_reading_a_range_without_storing_it(spark, tmp_path):
+    germany.create_data_folder(spark, str(tmp_path))
+    deployment = Deployment(spark, str(tmp_path), SUNDAY, fetcher=made_up_sources())
+    start, end = at("2024-01-14T23:00"), at("2024-01-16T07:00")
+    assert tuples(deployment.read_market(start, end, "POLAND"), "ts", "unit") == [
+        (ts, "EUR_MWH") for ts in hours("2024-01-14T23:00", 33)
+    ]
+    assert tuples(deployment.read_weather(start, end).groupBy("endpoint").count()) == [
+        ("archive", 4 * 72),
+        ("forecast", 4 * 24),
+    ]
+    assert deployment.lake.inventory().isEmpty()
+
+
+def test_an_old_german_lake_gets_ids_and_a_time_of_loading(spark, tmp_path):
+    noon = at("2024-01-15T12:00")
+    old_rows = {
+        "market": {"timestamp": noon, "value": 80, "signal": "DE_LU", "unit": "EUR_MWH"},
+        "weather": {"timestamp": noon, "region": "solar_region_bawue", "signal_type": "x", "value": 0.5, "unit": "%"},
+    }
+    for dataset, row in old_rows.items():
+        month = tmp_path / dataset / "year=2024/month=01"
+        month.mkdir(parents=True)
+        pd.DataFrame([row]).to_parquet(month / f"{dataset}_2024_01_15.parquet", index=False)
+
+    lake = Lake(spark, str(tmp_path / "new"))
+    germany.adopt_single_area_lake(lake, str(tmp_path / "market"), str(tmp_path / "weather"), MONDAY)
+    assert tuples(lake.market.read()) == [(1, "HOME_PRICE", noon, 80.0, "EUR_MWH", MONDAY)]
+    assert tuples(lake.weather.read()) == [(4, "x", noon, "forecast", 0.5, "%", MONDAY)]

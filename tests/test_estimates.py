@@ -70,7 +70,9 @@ def test_days_lie_nearest_to_the_centre_of_their_own_cluster(spark, folder, tmp_
     assert np.array([centre for _, centre in stored]) == pytest.approx(centres)
 
 
-@pytest.mark.parametrize(("peaks", "clusters"), [([], 0), ([1, 1], 1), ([1, 2, 2], 2), ([1] * 40 + [1.01, 1.02, 1e6], 4)])
+@pytest.mark.parametrize(
+    ("peaks", "clusters"), [([], 0), ([1, 1], 1), ([1, 2, 2], 2), ([1] * 40 + [1.01, 1.02, 1e6], 4)]
+)
 def test_there_are_as_many_clusters_as_the_shapes_allow(spark, tmp_path, peaks, clusters):
     values = [load for peak in peaks for load in [float(peak)] + [1.0] * 23]
     observations = market(spark, market_rows(1, "TOTAL_CONSUMPTION", "2024-01-01", [*values, 1.0, 0.0]))

@@ -88,4 +88,5 @@ def test_consecutive_weather_days_share_a_request(spark, source):
         "&hourly=wind_speed_100m,wind_direction_100m,shortwave_radiation,cloud_cover,temperature_2m"
         "&timezone=UTC&utc_offset_seconds=0"
     )
-    assert urls == [(template.format(*part),) for part in [("archive", 10, 11), ("archive", 13, 13), ("forecast", 10, 10)]]
+    requests = [("archive", 10, 11), ("archive", 13, 13), ("forecast", 10, 10)]
+    assert urls == [(template.format(*request),) for request in requests]

@@ -42,7 +42,11 @@ def tables(spark, tmp_path_factory):
         signal_catalog=SIGNALS,
         market_areas=[(1, "one", "G", "Z")],
         weather_sites=[(11, 1, "wind_a", "", 0.0, 0.0), (12, 1, "wind_b", "", 0.0, 0.0)],
-        ingest_runs=[(1, 1, APRIL[5], APRIL[9], FETCHED), (2, 1, APRIL[6], APRIL[7], FETCHED), (3, 1, None, APRIL[1], FETCHED)],
+        ingest_runs=[
+            (1, 1, APRIL[5], APRIL[9], FETCHED),
+            (2, 1, APRIL[6], APRIL[7], FETCHED),
+            (3, 1, None, APRIL[1], FETCHED),
+        ],
         index_responses=[index_response(1, 1, starts), index_response(1, 2, starts)],
         chunk_responses=[
             chunk_response(1, 1, starts[0], [1.0] * 48),
@@ -144,7 +148,8 @@ def test_the_daily_increment_lands_revisions_and_erases_nothing(spark, lake, tab
         assert tuples(lake.weather.read().groupBy("site_id").count()) == [(11, 48), (12, 1)]
     changed = folders_of(before ^ data_files(lake.market.path))
     assert changed == {"year=2025/month=04/day=07", "year=2025/month=04/day=08"}
-    assert tuples(spark.read.parquet(lake.reports.path("dropped_weather_series")).select("site_id").distinct()) == [(12,)]
+    dropped = spark.read.parquet(lake.reports.path("dropped_weather_series"))
+    assert set(tuples(dropped, "site_id")) == {(12,)}
 
 
 def test_a_repair_refetches_only_incomplete_series_days(spark, lake, tables):

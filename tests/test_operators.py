@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.rows import DAY, HOUR, at, frame, tuples
+from wattlake.operators import joins
 from wattlake.operators.intervals import join_day_ranges, join_tiles
 from wattlake.operators.ordering import number_rows
 from wattlake.operators.quantiles import exact_quantiles
@@ -136,7 +137,9 @@ def test_day_ranges_may_be_open_reversed_or_huge(spark):
     ranges = [(1, first, last) for first in bounds for last in bounds]
     rows = frame(spark, "k INT, day DATE", [(key, day) for key in (1, 2) for day in days])
     joined = join_day_ranges(rows, frame(spark, "k INT, start_date DATE, end_date DATE", ranges), ["k"], rows)
-    expected = [(1, day, first, last) for _, first, last in ranges for day in days if (first or day) <= day <= (last or day)]
+    expected = [
+        (1, day, first, last) for _, first, last in ranges for day in days if (first or day) <= day <= (last or day)
+    ]
     assert tuples(joined) == sorted(expected, key=nulls_first)
 
 
@@ -151,8 +154,17 @@ def test_quantiles_are_exact(spark):
 
 
 def test_equal_rows_take_consecutive_numbers_without_sharing_a_task(spark):
-    rows = spark.range(0, 300_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id - 1000, 5) AS k", "md5(string(id)) AS pad")
+    ids = spark.range(0, 300_000, numPartitions=8)
+    rows = ids.selectExpr("IF(id % 10 = 0, id - 1000, 5) AS k", "md5(string(id)) AS pad")
     numbered = number_rows(rows, ["k"]).selectExpr("row_no", "k", "spark_partition_id() AS task").toPandas()
     assert numbered.row_no.tolist() == list(range(1, 300_001))
     assert numbered.k.is_monotonic_increasing
     assert numbered.task.value_counts().max() < 100_000
+
+
+def test_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
+    rows, few, many = spark.range(10), spark.range(30).selectExpr("id % 3 AS id"), spark.range(4)
+    assert joins.narrow_to(rows, few, count=30).count() == 3
+    assert joins.narrow_to(rows, many) is rows
+    assert joins.broadcast_if_small(many) is many

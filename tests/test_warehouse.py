@@ -54,7 +54,8 @@ def test_the_warehouse_follows_the_lake_a_partition_at_a_time(spark, sample_data
     lake.market.upsert(market(spark, late), latest_market_rows)
     lake.weather.upsert(frame(spark, lake.weather.schema, readings), latest_weather_rows)
     warehouse.catch_up(lake, FETCHED + 30 * DAY)
-    assert_tables_match(write_tables(tmp_path / "after", sample, market_observations=late, weather_observations=readings))
+    after = write_tables(tmp_path / "after", sample, market_observations=late, weather_observations=readings)
+    assert_tables_match(after)
     rewritten = {folder.rpartition("=")[2] for folder in folders_of(built ^ table_files())}
     assert rewritten == {"2025-03-01", "2025-04-01", "2026-01-01"}
     assert ("stg_prices", "fresh") in tuples(warehouse.test_results().where("NOT passed"), "table_name", "check_name")
@@ -90,8 +91,12 @@ def test_publishing_sends_changed_days_and_is_all_or_nothing(spark, tmp_path, mo
 
     second = first[:24] + market_rows(1, "it's", "2024-01-02", [None])
     execute = Database.execute
+
+    def fail_after_the_swap(self, *statements: str) -> None:
+        execute(self, *statements, *(["DROP TABLE missing"] if statements[0].startswith("DELETE") else []))
+
     with monkeypatch.context() as patch, pytest.raises(Exception, match="MISSING"):
-        patch.setattr(Database, "execute", lambda self, *sql: execute(self, *sql, *["DROP TABLE missing"] * (len(sql) > 1)))
+        patch.setattr(Database, "execute", fail_after_the_swap)
         publish(database, "facts", market(spark, second))
     assert published() == first
 

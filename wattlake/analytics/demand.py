@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from wattlake.analytics.generation import known_values
-from wattlake.catalog import RESIDUAL_LOAD, TOTAL_CONSUMPTION, Catalog
-from wattlake.functions.calendar import is_working_day, season
+from wattlake.catalog import HOME_PRICE, RESIDUAL_LOAD, TOTAL_CONSUMPTION, Catalog
+from wattlake.functions.calendar import TIME_SLOT
 from wattlake.functions.sql import exprs, literal, one_of
-from wattlake.functions.time import hour_of_day
+from wattlake.functions.time import hour_number, hour_start
+from wattlake.operators.stretches import consecutive_runs
 from wattlake.warehouse.staging import current_market, value_of
 
 # The grid counts as stressed when more than this share of demand is left to dispatchable plants.
@@ -28,10 +29,7 @@ def hourly_profile(observations: DataFrame) -> DataFrame:
     """Mean and peak load by season, kind of day and hour, with the hours ranked by their mean."""
     return (
         known_values(observations, [TOTAL_CONSUMPTION])
-        .groupBy(
-            *exprs("area_id", f"{season()} AS season", f"{is_working_day()} AS is_working_day"),
-            *exprs(f"{hour_of_day()} AS hour"),
-        )
+        .groupBy(*exprs("area_id", *TIME_SLOT))
         .agg(*exprs("count(*) AS hours", "avg(value) AS avg_mw", "max(value) AS max_mw"))
         .selectExpr(
             "*", "dense_rank() OVER (PARTITION BY area_id, season, is_working_day ORDER BY avg_mw DESC) AS peak_rank"
@@ -72,3 +70,31 @@ def stress_alerts(current: DataFrame) -> DataFrame:
         .where(_STRESSED)
         .selectExpr("*", "try_divide(residual_mw, consumption_mw) AS residual_share")
     )
+
+
+def stress_episodes(observations: DataFrame) -> DataFrame:
+    """Unbroken runs of stressed hours: the energy and peak that other plants had to cover, and the price."""
+    hours = (
+        known_values(observations, [*LOAD_SIGNALS, HOME_PRICE], aligned=True)
+        .groupBy("area_id", "day", "ts")
+        .agg(*exprs(*_LOADS, f"{value_of(HOME_PRICE)} AS price"))
+        .where(_STRESSED)
+    )
+    episodes = consecutive_runs(
+        hours,
+        ["area_id"],
+        hour_number(),
+        residual_mwh=("sum", "residual_mw"),
+        peak_residual_mw=("max", "residual_mw"),
+        price_total=("sum", "price"),
+        priced_hours=("sum", "int(price IS NOT NULL)"),
+    )
+    return episodes.selectExpr(
+        "area_id",
+        f"{hour_start('run_start')} AS start_ts",
+        f"{hour_start('run_end')} AS end_ts",
+        "run_end - run_start + 1 AS hours",
+        "residual_mwh",
+        "peak_residual_mw",
+        "try_divide(price_total, priced_hours) AS avg_price",
+    )

@@ -8,6 +8,7 @@ from wattlake.catalog import Catalog
 from wattlake.functions.sql import literal
 from wattlake.functions.time import utc_day
 from wattlake.operators.intervals import join_day_ranges
+from wattlake.operators.joins import narrow_to
 from wattlake.warehouse.marts import rolling_prices
 from wattlake.warehouse.staging import IS_HOME_PRICE, MARKET_SERIES, current_market, home_prices
 
@@ -24,7 +25,7 @@ def answer_generation_requests(requests: DataFrame, observations: DataFrame, cat
         .where(f"source IS NULL OR {upper('source')} = {upper('signal')}")
         .select("request_id", *MARKET_SERIES, "start_date", "end_date")
     )
-    generation = observations.where(catalog.is_in("generation"))
+    generation = narrow_to(observations.where(catalog.is_in("generation")), wanted.select(*MARKET_SERIES))
     return join_day_ranges(current_market(generation), wanted, MARKET_SERIES, _with_day(generation)).selectExpr(
         "request_id", "signal AS source", "ts", "value AS generation_mw"
     )
@@ -33,8 +34,9 @@ def answer_generation_requests(requests: DataFrame, observations: DataFrame, cat
 def answer_price_requests(requests: DataFrame, observations: DataFrame) -> DataFrame:
     """Hourly prices for each request's dates, with rolling means that also cover the days before them."""
     wanted = requests.where("route = 'prices'").select("request_id", "area_id", "start_date", "end_date")
-    prices = _with_day(rolling_prices(home_prices(observations)))
-    return join_day_ranges(prices, wanted, ["area_id"], _with_day(observations.where(IS_HOME_PRICE))).select(
+    loads = narrow_to(observations.where(IS_HOME_PRICE), wanted.select("area_id"))
+    prices = _with_day(rolling_prices(home_prices(loads)))
+    return join_day_ranges(prices, wanted, ["area_id"], _with_day(loads)).select(
         "request_id", "ts", "price", "avg_24h", "avg_7d"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wattlake.analytics.generation import MONTH_START, hourly_mix, known_values
 from wattlake.catalog import HOME_PRICE, Catalog
-from wattlake.functions.calendar import season
+from wattlake.functions.calendar import TIME_SLOT, season
 from wattlake.functions.sql import exprs, literal
 from wattlake.functions.time import HOURS_PER_WEEK, day_start, hour_number, hour_start, within_days
 from wattlake.operators.quantiles import exact_quantiles
@@ -99,6 +99,22 @@ def spikes(observations: DataFrame) -> DataFrame:
     return flag_spikes(home_prices(observations).drop("day")).where("is_spike").drop("is_spike")
 
 
+def spike_patterns(observations: DataFrame) -> DataFrame:
+    """By season, kind of day and hour: how often the price spikes, and by how much it then tops its baseline."""
+    return (
+        flag_spikes(home_prices(observations))
+        .groupBy(*exprs("area_id", *TIME_SLOT))
+        .agg(
+            *exprs(
+                "count(*) AS hours",
+                "count_if(is_spike) AS spike_hours",
+                "count_if(is_spike) / count(*) AS spike_rate",
+                "avg(price - baseline_mean) FILTER (WHERE is_spike) AS avg_excess",
+            )
+        )
+    )
+
+
 def level_without_spikes(observations: DataFrame) -> DataFrame:
     """Each month's mean price once spikes are removed again and again, since large ones hide smaller ones.
 

@@ -83,6 +83,11 @@ def surplus_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.renewable_balance(tables.market, tables.catalog)
 
 
+def grid_stress_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the grid stays stressed at a stretch, and what other plants must then supply."""
+    return demand.stress_episodes(Tables(spark, data_dir).market)
+
+
 def load_shape_clusters(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Group days into four typical demand shapes, and store the shapes' centres."""
     market = Tables(spark, data_dir).market
@@ -110,6 +115,11 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.spikes(Tables(spark, data_dir).market)
 
 
+def price_spike_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which seasons, kinds of day and hours the price tends to spike."""
+    return prices.spike_patterns(Tables(spark, data_dir).market)
+
+
 def spike_free_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ordinary price level, found by removing spikes until none is left."""
     return prices.level_without_spikes(Tables(spark, data_dir).market)

@@ -9,6 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattlake.catalog import RESOLUTIONS
 from wattlake.deployment import Deployment
 from wattlake.germany import create_data_folder
 from wattlake.session import create_session, work_scope
@@ -16,8 +17,12 @@ from wattlake.sources.http import Fetcher
 
 QUERY_PACKAGES = ("plans", "sources", "jobs", "quality", "warehouse", "analytics", "forecasting", "streaming")
 
+_RANGE = {bound: {"type": datetime.fromisoformat, "required": True} for bound in ("start", "end")}
+
 # Each job of a deployment, and the options that it takes besides the common ones.
 _JOB_OPTIONS = {
+    "read_market": {**_RANGE, "signal": {}, "resolution": {"choices": RESOLUTIONS, "default": "hour"}},
+    "read_weather": _RANGE,
     "ingest": {"start_date": {"type": date.fromisoformat}, "end_date": {"type": date.fromisoformat}},
     "repair": {},
     "refresh": {},

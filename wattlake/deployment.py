@@ -12,7 +12,9 @@ from wattlake.jobs.feeds import MarketFeed, WeatherFeed
 from wattlake.jobs.ingest import ingest
 from wattlake.jobs.morning import morning_run
 from wattlake.jobs.revisions import repair_market
+from wattlake.jobs.scans import scan_market, scan_weather
 from wattlake.plans.market import for_each_signal
+from wattlake.plans.weather import weather_requests
 from wattlake.sources.http import Fetcher
 from wattlake.sources.live import LiveSource
 from wattlake.sources.tables import Tables
@@ -43,6 +45,21 @@ class Deployment:
         self.warehouse = Warehouse(spark, f"{self.root}/warehouse", tables.catalog, tables.sites, tables.layout)
         self.registry = Registry(spark, f"{self.root}/models")
 
+    def read_market(
+        self, start: datetime, end: datetime, signal: str | None = None, resolution: str = "hour"
+    ) -> DataFrame:
+        """Read all signals, or one, from the source for an inclusive time range, without storing them."""
+        catalog = self.tables.catalog.only(signal) if signal else self.tables.catalog
+        scan = scan_market(self.source, for_each_signal(self._ranges(start, end), catalog, resolution), ["area_id"])
+        self.lake.reports.file_failures("dropped_market_reads", scan.failures)
+        return scan.rows.orderBy("ts", "area_id", "signal")
+
+    def read_weather(self, start: datetime, end: datetime) -> DataFrame:
+        """Read the weather of all sites from the source for the days of a time range, without storing it."""
+        scan = scan_weather(self.source, weather_requests(self._ranges(start, end), self.tables.sites), ["area_id"])
+        self.lake.reports.file_failures("dropped_weather_reads", scan.failures)
+        return scan.rows
+
     def ingest(self, start_date: date | None = None, end_date: date | None = None) -> None:
         """Backfill a range of days, or without dates refresh yesterday and today."""
         ingest(self.lake, [self.market_feed, self.weather_feed], self.tables.areas, self.now, start_date, end_date)
@@ -82,3 +99,7 @@ class Deployment:
     def publish(self, url: str) -> DataFrame:
         """Send the warehouse's changed days to the database at a JDBC URL."""
         return publish_warehouse(self.warehouse, Database(self.tables.spark, url))
+
+    def _ranges(self, start: datetime, end: datetime) -> DataFrame:
+        bounds = {"range_start": start, "range_end": end, "requested_at": self.now}
+        return self.tables.areas.selectExpr("area_id", *(f"{literal(at)} AS {name}" for name, at in bounds.items()))

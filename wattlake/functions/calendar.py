@@ -1,5 +1,7 @@
 """Seasons, weekdays and German national holidays."""
 
+from wattlake.functions.time import hour_of_day
+
 SEASONS = ("winter", "spring", "summer", "autumn")
 
 # National holidays on a fixed date, as (month, day): New Year, Labour Day, Unity Day, both Christmas days.
@@ -37,3 +39,7 @@ def is_holiday(day: str = "day") -> str:
 def is_working_day(day: str = "day") -> str:
     """The date is a Monday to Friday and no holiday."""
     return f"({iso_weekday(day)} <= 5 AND NOT {is_holiday(day)})"
+
+
+# The columns by which an hour with `day` and `ts` is compared with its likes.
+TIME_SLOT = (f"{season()} AS season", f"{is_working_day()} AS is_working_day", f"{hour_of_day()} AS hour")

@@ -1,10 +1,14 @@
 """The catalog, market area and weather sites for Germany, as the public sources know them."""
 
-from pyspark.sql import SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 
 from wattlake import schemas
 from wattlake.catalog import HOME_PRICE, Catalog, Signal
-from wattlake.functions.sql import literal_frame
+from wattlake.functions.sql import literal, literal_frame
+from wattlake.sources.lake import Lake
+from wattlake.sources.legacy import migrate
 
 # The market source's series numbers, by category. The home price is that of the zone DE-LU.
 FILTER_IDS = {
@@ -70,3 +74,24 @@ def create_data_folder(spark: SparkSession, folder: str) -> None:
     """Start a data folder for Germany. Tables that are already there are an error, never replaced."""
     for name, rows in (("signal_catalog", CATALOG.signals), ("market_areas", AREAS), ("weather_sites", SITES)):
         literal_frame(spark, schemas.BY_TABLE[name], rows).hint("rebalance").write.parquet(f"{folder}/{name}.parquet")
+
+
+def adopt_single_area_lake(lake: Lake, market_root: str, weather_root: str, loaded_at: datetime) -> None:
+    """Migrate an old lake of Germany alone, whose rows have names in place of ids and no time of loading.
+
+    Nor do they tell their weather endpoint, so they count as forecasts, which any archive value replaces.
+    """
+    common = ("timestamp AS ts", "value", "unit", f"{literal(loaded_at)} AS ingested_at")
+    signal = f"IF(signal = 'DE_LU', {literal(HOME_PRICE)}, signal) AS signal"
+    site_ids = ", ".join(f"{literal(name)}, {literal(site_id)}" for site_id, _, _, name, _, _ in SITES)
+    site = f"coalesce(map({site_ids})[region], raise_error(concat('Unknown weather site ', region))) AS site_id"
+
+    def market(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(f"{literal(AREAS[0][0])} AS area_id", signal, *common)
+
+    def weather(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(site, "signal_type", "'forecast' AS endpoint", *common)
+
+    columns = "timestamp TIMESTAMP, value DOUBLE, unit STRING"
+    migrate(market_root, lake.market, f"{columns}, signal STRING", market)
+    migrate(weather_root, lake.weather, f"{columns}, region STRING, signal_type STRING", weather)

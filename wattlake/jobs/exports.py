@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from wattlake.operators.joins import broadcast_if_small
 from wattlake.operators.ordering import number_rows
 from wattlake.session import write_table
 
@@ -17,7 +18,7 @@ def export_in_time_order(market: DataFrame, path: str) -> DataFrame:
 def all_observations(market: DataFrame, weather: DataFrame, sites: DataFrame) -> DataFrame:
     """Both datasets as one long table. Nothing is dropped: an unlisted site just has no area."""
     measured = ("ts", "value", "unit", "ingested_at")
-    located = weather.join(sites.select("site_id", "area_id"), "site_id", "left")
+    located = weather.join(broadcast_if_small(sites.select("site_id", "area_id")), "site_id", "left")
     return market.selectExpr(
         "'market' AS dataset", "area_id", "bigint(NULL) AS site_id", "signal", *measured
     ).unionByName(located.selectExpr("'weather' AS dataset", "area_id", "site_id", "signal_type AS signal", *measured))

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from wattlake.catalog import Catalog
 from wattlake.functions.sql import exprs
 from wattlake.plans.market import for_each_signal, plan_chunks
 from wattlake.plans.runs import run_ranges
 from wattlake.plans.weather import weather_requests
 from wattlake.session import run_together
-from wattlake.sources.responses import CHUNK_REQUEST, INDEX_REQUEST, WEATHER_REQUEST, Source
+from wattlake.sources.live import LiveSource
+from wattlake.sources.responses import CHUNK_REQUEST, INDEX_REQUEST, WEATHER_REQUEST
 
 
-def harvest(source: Source, runs: DataFrame, catalog: Catalog, sites: DataFrame) -> DataFrame:
+def harvest(source: LiveSource, runs: DataFrame) -> DataFrame:
     """Request each index, chunk and weather range once, however many runs need it.
 
     Returns, per feed and area, the number of `requests`, the `attempts` they took, and how many of them
@@ -20,14 +20,14 @@ def harvest(source: Source, runs: DataFrame, catalog: Catalog, sites: DataFrame)
     ranges = run_ranges(runs)
 
     def market() -> DataFrame:
-        wanted = for_each_signal(ranges, catalog)
+        wanted = for_each_signal(ranges, source.catalog)
         indexes = source.indexes(wanted)
         chunks = source.chunks(plan_chunks(wanted, indexes).where("chunk_ms IS NOT NULL"))
         return _outcomes("index", indexes, INDEX_REQUEST).unionByName(_outcomes("chunk", chunks, CHUNK_REQUEST))
 
     def weather() -> DataFrame:
-        tries = source.weather_ranges(weather_requests(ranges, sites))
-        return _outcomes("weather", tries.join(sites, "site_id"), ["area_id", *WEATHER_REQUEST])
+        tries = source.weather_ranges(weather_requests(ranges, source.sites))
+        return _outcomes("weather", tries.join(source.sites, "site_id"), ["area_id", *WEATHER_REQUEST])
 
     return DataFrame.unionByName(*run_together(runs.sparkSession, market, weather))
 

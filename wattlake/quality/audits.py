@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from wattlake.catalog import RESIDUAL_LOAD, SOLAR, TOTAL_CONSUMPTION, WIND_OFFSHORE, WIND_ONSHORE, Catalog
 from wattlake.functions.sql import exprs, literal, one_of
 from wattlake.functions.time import hour_number, hour_start
+from wattlake.operators.joins import narrow_to
 from wattlake.operators.stretches import inner_gaps
 from wattlake.operators.versions import current_values, first_and_last_versions
 from wattlake.sources.market import decode_chunks
@@ -73,6 +74,8 @@ def reconcile(
 
 def roll_up_quarter_hours(chunk_responses: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
     """The hourly means of the source's quarter-hourly values, beside the lake's value of that hour."""
+    quartered = catalog.tag(chunk_responses.where("resolution = 'quarter-hour'")).select(*MARKET_SERIES)
+    observations = narrow_to(observations, quartered)
     hours = _beside_lake(chunk_responses, observations, catalog, "quarter-hour", hour_start(hour_number()))
     return hours.selectExpr(*MARKET_SERIES, "ts", "instants AS quarters", "source_value AS mean_value", "lake_value")
 

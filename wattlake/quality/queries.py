@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake import clock
-from wattlake.quality import audits, checks, freshness, profiles, responses
+from wattlake.quality import audits, checks, freshness, plausibility, profiles, responses
 from wattlake.session import work_folder
 from wattlake.sources.tables import Tables
 
@@ -17,6 +17,13 @@ def quality_checks(spark: SparkSession, data_dir: str, *, root: str | None = Non
     return tables.reports(root).file("quality_checks", results)
 
 
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current values that are physically impossible, and so reach the warehouse and the models."""
+    tables = Tables(spark, data_dir)
+    market = plausibility.implausible_market(tables.market, tables.catalog)
+    return market.unionByName(plausibility.implausible_weather(tables.weather, tables.sites))
+
+
 def freshness_check(spark: SparkSession, data_dir: str, *, as_of: datetime = clock.FRESHNESS_CHECK) -> DataFrame:
     """Rate every market and weather series by the age of its newest value: pass, warn or fail."""
     tables = Tables(spark, data_dir)

@@ -27,6 +27,10 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     # A shuffled row is often a whole day or payload, and much more work than its size suggests.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # File sizes understate these tables some fifty times. So the planner may only broadcast tiny files,
+    # and anything larger only once a shuffle has measured it.
+    "spark.sql.autoBroadcastJoinThreshold": "512k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Parquet can only skip row groups by time if timestamps are 64-bit integers.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # An object that repeats a key is still JSON; the last value counts.

@@ -10,7 +10,8 @@ from wattlake import schemas
 from wattlake.functions.sql import exprs
 from wattlake.functions.time import on_days, utc_day
 from wattlake.operators.versions import winning_rows
-from wattlake.sources.partitioned import PartitionedTable, days_of
+from wattlake.sources import files
+from wattlake.sources.partitioned import PartitionedTable
 from wattlake.sources.reports import Reports
 
 
@@ -53,7 +54,7 @@ class RawTable(PartitionedTable):
         if not self._has_folder():
             return history
         written = self.written(days)
-        contested = on_days(days_of(self.fingerprints(), "day"))
+        contested = on_days(self._written_days() if days is None else days)
         replaced = written.selectExpr(self.owner, f"{utc_day()} AS day").distinct()
         remaining = (
             history.where(contested)
@@ -63,6 +64,10 @@ class RawTable(PartitionedTable):
         )
         return written.unionByName(remaining).unionByName(history.where(f"NOT ({contested})"))
 
+    def _written_days(self) -> list[date]:
+        folders = files.glob(self.spark, f"{self.path}/year=*/month=*/day=*")
+        return [date(*(int(level.partition("=")[2]) for level in folder.split("/")[-3:])) for folder in folders]
+
 
 def raw_table(spark: SparkSession, root: str, dataset: str, history: DataFrame | None = None) -> RawTable:
     """The dataset `market` or `weather` of the lake at `root`."""

@@ -52,9 +52,8 @@ class LiveSource:
         """Fetch the days in as few requests as their gaps and `MAX_REQUEST_DAYS` allow."""
         batches = days.selectExpr("site_id", "endpoint", "day", f"unix_date(day) DIV {MAX_REQUEST_DAYS} AS batch")
         runs = consecutive_runs(batches.distinct(), ["site_id", "endpoint", "batch"], "unix_date(day)")
-        return self.weather_ranges(
-            runs.selectExpr("*", "date_from_unix_date(run_start) AS start_date", "date_from_unix_date(run_end) AS end_date")
-        )
+        dates = (f"date_from_unix_date(run_{bound}) AS {bound}_date" for bound in ("start", "end"))
+        return self.weather_ranges(runs.selectExpr("*", *dates))
 
     def with_market_url(self, requests: DataFrame) -> DataFrame:
         """Add the `url` of index requests or, if they have `chunk_ms`, of chunk requests."""

@@ -5,18 +5,23 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattlake.functions.json import with_payload
-from wattlake.functions.sql import exprs
+from wattlake.functions.sql import exprs, literal
+from wattlake.operators.joins import narrow_to
 
 INDEX_REQUEST = ["area_id", "filter_id", "resolution"]
 CHUNK_REQUEST = [*INDEX_REQUEST, "chunk_ms"]
 WEATHER_REQUEST = ["site_id", "endpoint", "start_date", "end_date"]
 
+_LATEST = "max(struct(fetched_at, response_id, status, body)) AS answer"
+
 
 class Source(Protocol):
-    """Where scans get responses from. Request tables may repeat a request; it is answered once."""
+    """Where scans get responses from.
+
+    A request table may repeat a request, and a source may return responses to other requests too.
+    """
 
     def indexes(self, requests: DataFrame) -> DataFrame:
         """The responses to a table of index requests."""
@@ -28,39 +33,39 @@ class Source(Protocol):
         """The responses to a table of weather requests."""
 
     def weather_days(self, days: DataFrame) -> DataFrame:
-        """Responses whose ranges include the wanted `site_id`, `endpoint` and `day`; possibly more."""
+        """Responses whose ranges include each wanted `site_id`, `endpoint` and `day`."""
 
 
 @dataclass(frozen=True)
 class RecordedSource:
-    """Answers requests from responses that have landed earlier."""
+    """Answers requests from responses that have landed earlier, reading no more of a log than it must."""
 
     log: Callable[[str], DataFrame]
     """Opens the response log of the feed `index`, `chunk` or `weather`."""
 
     def indexes(self, requests: DataFrame) -> DataFrame:
         """The logged tries of these index requests."""
-        return _tries_of(self.log("index"), requests, INDEX_REQUEST)
+        return _tries_of(self.log("index"), requests.select(INDEX_REQUEST), "filter_id")
 
     def chunks(self, requests: DataFrame) -> DataFrame:
         """The logged tries of these chunk requests."""
-        return _tries_of(self.log("chunk"), requests, CHUNK_REQUEST)
+        return _tries_of(self.log("chunk"), requests.select(CHUNK_REQUEST), "chunk_ms")
 
     def weather_ranges(self, requests: DataFrame) -> DataFrame:
-        """The logged tries of exactly these weather requests."""
-        return _tries_of(self.log("weather"), requests, WEATHER_REQUEST)
+        """The logged tries of these weather requests."""
+        return _tries_of(self.log("weather"), requests.select(WEATHER_REQUEST), "start_date")
 
     def weather_days(self, days: DataFrame) -> DataFrame:
-        """The logged tries that reach into the span of the days wanted from their site and endpoint."""
-        spans = days.groupBy(*exprs("site_id AS site", "endpoint AS route")).agg(
-            *exprs("min(day) AS first_day", "max(day) AS last_day")
-        )
-        reaches = "site_id = site AND endpoint = route AND start_date <= last_day AND end_date >= first_day"
-        return self.log("weather").join(spans, F.expr(reaches), "left_semi")
+        """The logged tries of the sites and endpoints that reach into the span of the wanted days."""
+        count, first, last = days.selectExpr("count(*)", "min(day)", "max(day)").first()
+        reaching = self.log("weather").where(f"start_date <= {literal(last)} AND end_date >= {literal(first)}")
+        return narrow_to(reaching, days.select("site_id", "endpoint"), count)
 
 
-def _tries_of(log: DataFrame, requests: DataFrame, request: list[str]) -> DataFrame:
-    return log.join(requests.select(*request).distinct(), request, "left_semi")
+def _tries_of(log: DataFrame, requests: DataFrame, ranged: str) -> DataFrame:
+    """The span of the `ranged` column goes into the scan, so that a daily run skips the old weeks of a log."""
+    count, first, last = requests.selectExpr("count(*)", f"min({ranged})", f"max({ranged})").first()
+    return narrow_to(log.where(f"{ranged} >= {literal(first)} AND {ranged} <= {literal(last)}"), requests, count)
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -70,16 +75,18 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def latest_answers(responses: DataFrame, request: Sequence[str]) -> DataFrame:
     """The answer to each request: its latest response, usable or not. An older one never stands in."""
-    return (
-        responses.groupBy(*request)
-        .agg(F.expr("max(struct(fetched_at, response_id, status, body)) AS answer"))
-        .select(*request, "answer.*")
-    )
+    return responses.groupBy(*request).agg(*exprs(_LATEST)).select(*request, "answer.*")
 
 
 def answers_to(requests: DataFrame, responses: DataFrame, request: Sequence[str]) -> DataFrame:
-    """Like `latest_answers`, with a row of nulls for each request that has no response."""
-    return latest_answers(responses.unionByName(requests.select(*request), allowMissingColumns=True), request)
+    """The latest answers to just these requests, each once. A request without a response has nulls."""
+    return (
+        responses.unionByName(requests.selectExpr(*request, "TRUE AS asked"), allowMissingColumns=True)
+        .groupBy(*request)
+        .agg(*exprs(_LATEST, "bool_or(asked) AS asked"))
+        .where("asked")
+        .select(*request, "answer.*")
+    )
 
 
 def parse_bodies(responses: DataFrame, schema: str, unless: str = "FALSE") -> DataFrame:
