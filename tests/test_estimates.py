@@ -46,7 +46,7 @@ def test_distinct_estimates_are_within_five_percent_and_ignore_repeats(spark, fo
         assert row.approx_observations == pytest.approx(row.observations, rel=0.05, abs=2)
 
     tables = Tables(spark, folder)
-    doubled = sketch_by_year(tables.market.union(tables.market), tables.weather.union(tables.weather))
+    doubled = sketch_by_year(*(rows.union(rows).repartition(5) for rows in (tables.market, tables.weather)))
     counts = ["row_count", "null_values"]
     assert_same_rows(doubled.drop(*counts), estimates.drop_columns(counts))
 

@@ -56,6 +56,14 @@ def test_rewriting_a_day_replaces_only_that_day(spark, table):
     assert table.read().count() == 49
 
 
+def test_restating_a_table_empties_its_other_days_but_leaves_foreign_files(spark, table):
+    notes = Path(table.path, "_notes.txt")
+    notes.write_text("not the table's")
+    table.restate(market(spark, THREE_DAYS[:2]))
+    assert tuples(table.read()) == THREE_DAYS[:2]
+    assert notes.exists()
+
+
 def test_a_write_error_fails_the_job(spark, tmp_path):
     (tmp_path / "raw").write_text("a file where a folder should be")
     with pytest.raises(Py4JJavaError):

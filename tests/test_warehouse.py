@@ -45,20 +45,22 @@ def test_the_warehouse_follows_the_lake_a_partition_at_a_time(spark, sample_data
     assert tuples(warehouse.test_results().select("passed").distinct()) == [(True,)]
     built = table_files()
 
-    assert warehouse.catch_up(lake, FETCHED).isEmpty()
+    warehouse.catch_up(lake, FETCHED + 30 * DAY)
     assert table_files() == built
+    assert set(tuples(warehouse.test_results().where("NOT passed"), "table_name", "check_name")) == {
+        (name, "fresh") for name in warehouse.specs if name != "dim_date"
+    }
 
     late = market_rows(101, "HOME_PRICE", "2025-03-30", [500.0, None], FETCHED, "EUR_MWH")
     late += market_rows(101, "SOLAR", "2026-01-01", [1.0], FETCHED)
     readings = weather_rows(tables.sites.first().site_id, "cloud_cover", "2025-03-30", [1.0], loaded=FETCHED)
     lake.market.upsert(market(spark, late), latest_market_rows)
     lake.weather.upsert(frame(spark, lake.weather.schema, readings), latest_weather_rows)
-    warehouse.catch_up(lake, FETCHED + 30 * DAY)
+    warehouse.catch_up(lake, FETCHED)
     after = write_tables(tmp_path / "after", sample, market_observations=late, weather_observations=readings)
     assert_tables_match(after)
     rewritten = {folder.rpartition("=")[2] for folder in folders_of(built ^ table_files())}
     assert rewritten == {"2025-03-01", "2025-04-01", "2026-01-01"}
-    assert ("stg_prices", "fresh") in tuples(warehouse.test_results().where("NOT passed"), "table_name", "check_name")
 
 
 def test_violations_count_repeated_keys_not_repeated_rows(spark):

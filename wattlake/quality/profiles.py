@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from wattlake.functions.sql import exprs
 from wattlake.functions.time import utc_day
 
-# The standard error of the distinct-count sketches.
-SKETCH_ERROR = 0.01
+# The sketches have two to this power registers, which gives a standard error of 0.4 percent.
+SKETCH_BITS = 16
 
 _COUNTS = ("count(*) AS row_count", "count(*) - count(value) AS null_values")
 
@@ -39,15 +39,18 @@ def sketch_by_year(market: DataFrame, weather: DataFrame) -> DataFrame:
 
     One pass over the lake; only fixed-size sketches are shuffled.
     """
+
+    def distinct(key: str) -> str:
+        # Until it is merged, a sketch uses an estimator that depends on the order of its rows.
+        sketch = f"hll_sketch_agg({key}, {SKETCH_BITS})"
+        return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+
     rows = market.selectExpr("'market' AS dataset", "xxhash64(area_id, signal) AS series", "ts", "value").unionByName(
         weather.selectExpr("'weather' AS dataset", "xxhash64(site_id, signal_type) AS series", "ts", "value")
     )
     return rows.groupBy(*exprs("dataset", f"year({utc_day()}) AS year")).agg(
-        *exprs(
-            *_COUNTS,
-            f"approx_count_distinct(series, {SKETCH_ERROR}) AS approx_series",
-            f"approx_count_distinct(xxhash64(series, ts), {SKETCH_ERROR}) AS approx_observations",
-        )
+        *exprs(*_COUNTS, f"{distinct('series')} AS approx_series"),
+        *exprs(f"{distinct('xxhash64(series, ts)')} AS approx_observations"),
     )
 
 

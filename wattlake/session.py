@@ -37,8 +37,12 @@ TUNING = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# On one machine, sharing a busy partition among the cores matters more than large files do.
-SINGLE_PROCESS_TUNING = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+SINGLE_PROCESS_TUNING = {
+    # On one machine, sharing a busy partition among the cores matters more than large files do.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # Nor is a job to list a table's folders any quicker there than listing them directly.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
 
 _scopes: list[str] = []
 

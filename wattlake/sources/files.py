@@ -30,6 +30,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def any_match(spark: SparkSession, pattern: str) -> str | None:
+    """One path that matches the pattern, if any does."""
+    system, location = _locate(spark, pattern)
+    return next((status.getPath().toString() for status in system.globStatus(location) or []), None)
+
+
 def marked_folders(spark: SparkSession, pattern: str, marker: str) -> set[str]:
     """The folders that match the pattern and hold the marker file."""
     return {path.rpartition("/")[0] for path in glob(spark, f"{pattern}/{marker}")}

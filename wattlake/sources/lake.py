@@ -14,6 +14,8 @@ from wattlake.sources import files
 from wattlake.sources.partitioned import PartitionedTable
 from wattlake.sources.reports import Reports
 
+DATASETS = ("market", "weather")
+
 
 def latest_market_rows(rows: DataFrame) -> DataFrame:
     """One row per area, signal and hour: the latest load, even if its value is null."""
@@ -65,7 +67,7 @@ class RawTable(PartitionedTable):
         return written.unionByName(remaining).unionByName(history.where(f"NOT ({contested})"))
 
     def _written_days(self) -> list[date]:
-        folders = files.glob(self.spark, f"{self.path}/year=*/month=*/day=*")
+        folders = files.glob(self.spark, f"{self.path}/{self.layout.pattern}")
         return [date(*(int(level.partition("=")[2]) for level in folder.split("/")[-3:])) for folder in folders]
 
 
@@ -100,7 +102,7 @@ class Lake:
         """One row per dataset and stored day: its logical object key, size, missing values and span."""
         market, weather = (
             self.table(dataset).read().selectExpr(f"'{dataset}' AS dataset", f"{utc_day()} AS day", "ts", "value")
-            for dataset in ("market", "weather")
+            for dataset in DATASETS
         )
         object_key = "'raw/%1$s/year=%2$04d/month=%3$02d/%1$s_%2$04d_%3$02d_%4$02d.parquet'"
         return (

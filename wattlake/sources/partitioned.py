@@ -38,6 +38,11 @@ class Layout:
     """The first day of the partition that holds a day."""
     most_days: int
 
+    @property
+    def pattern(self) -> str:
+        """A glob that matches the folder of every partition."""
+        return "/".join(f"{name}=*" for name in self.columns)
+
     def partitions(self, days: Collection[date]) -> set[date]:
         """The first days of the partitions that hold `days`."""
         return {self.partition_of(day) for day in days}
@@ -75,7 +80,7 @@ YEARLY = _one_level("utc_year", "trunc({day}, 'year')", lambda day: day.replace(
 def layout_at(spark: SparkSession, path: str, default: Layout) -> Layout:
     """The one-level layout that the table at `path` already has, or `default` if it has no partition yet."""
     for layout in (MONTHLY, DAILY):
-        if files.glob(spark, f"{path}/{layout.folder.format('*')}"):
+        if files.any_match(spark, f"{path}/{layout.pattern}"):
             return layout
     return default
 
@@ -128,21 +133,21 @@ class PartitionedTable:
         """Replace the partitions that have a row in `rows`. Without rows, nothing changes."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
 
-    def rebuild(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
+    def restate(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Make `rows` the whole content of the table, or of the partitions of `days`.
 
-    def restate(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Make `rows` the content of the partitions of `days`, emptying those that are left without any."""
-        if not self._has_folder():
-            self.replace(rows)
-            return
-        with temporary_copy(rows) as copy:
-            filled = self.layout.partitions(days_of(copy, utc_day(self.ts)))
-            self.replace(copy)
-        for folder in map(self._folder, self.layout.partitions(days) - filled):
-            if files.exists(self.spark, folder):
-                literal_frame(self.spark, self.schema).write.parquet(folder, mode="overwrite")
+        Unlike `replace`, this empties a partition that is left without rows. It is known by an old file
+        that is still there afterwards.
+        """
+        if days is None:
+            folders = files.glob(self.spark, f"{self.path}/{self.layout.pattern}")
+        else:
+            folders = map(self._folder, self.layout.partitions(days))
+        old_files = [files.any_match(self.spark, f"{folder}/*.parquet") for folder in folders]
+        self.replace(rows)
+        for old_file in filter(None, old_files):
+            if files.exists(self.spark, old_file):
+                literal_frame(self.spark, self.schema).write.parquet(old_file.rpartition("/")[0], mode="overwrite")
 
     def upsert(self, batch: DataFrame, merge: Merge, days: Collection[date] | None = None) -> None:
         """Merge a batch into the partitions that it touches. `days`, if given, must include all of its days.

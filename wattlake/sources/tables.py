@@ -8,7 +8,7 @@ from wattlake import schemas
 from wattlake.catalog import Catalog
 from wattlake.session import tune, work_folder
 from wattlake.sources import files
-from wattlake.sources.lake import Lake, raw_table
+from wattlake.sources.lake import DATASETS, Lake, RawTable, raw_table
 from wattlake.sources.partitioned import DAILY, MONTHLY, Layout
 from wattlake.sources.reports import Reports
 from wattlake.sources.responses import RecordedSource
@@ -62,12 +62,12 @@ class Tables:
     @cached_property
     def market(self) -> DataFrame:
         """The raw market observations."""
-        return raw_table(self.spark, self.folder, "market", self._history("market")).read()
+        return self._observations("market")
 
     @cached_property
     def weather(self) -> DataFrame:
         """The raw weather observations."""
-        return raw_table(self.spark, self.folder, "weather", self._history("weather")).read()
+        return self._observations("weather")
 
     @cached_property
     def catalog(self) -> Catalog:
@@ -91,10 +91,19 @@ class Tables:
 
     def lake(self, root: str | None = None) -> Lake:
         """A lake to write to, on top of the folder's observations; by default a new one."""
+        datasets = [self._dataset(name) for name in DATASETS]
         if root is not None and root.rstrip("/") == self.folder:
-            return Lake(self.spark, self.folder, self._history("market"), self._history("weather"))
-        return Lake(self.spark, root or work_folder(self.spark, "lake"), self.market, self.weather)
+            return Lake(self.spark, self.folder, *(table.history for table in datasets))
+        history = (table.read() if table.exists() else None for table in datasets)
+        return Lake(self.spark, root or work_folder(self.spark, "lake"), *history)
 
-    def _history(self, dataset: str) -> DataFrame | None:
+    def _observations(self, dataset: str) -> DataFrame:
+        table = self._dataset(dataset)
+        if not table.exists():
+            raise FileNotFoundError(f"There are no {dataset} observations in {self.folder}.")
+        return table.read()
+
+    def _dataset(self, dataset: str) -> RawTable:
         name = f"{dataset}_observations"
-        return self.read(name) if files.exists(self.spark, self.path(name)) else None
+        history = self.read(name) if files.exists(self.spark, self.path(name)) else None
+        return raw_table(self.spark, self.folder, dataset, history)

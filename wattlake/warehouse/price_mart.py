@@ -27,7 +27,7 @@ class PriceMart:
 
     def build(self, observations: DataFrame) -> None:
         """Compute the whole mart from market observations."""
-        self.table.rebuild(_mart_rows(observations.where(IS_HOME_PRICE)))
+        self.table.restate(_mart_rows(observations.where(IS_HOME_PRICE)))
 
     def refresh(self, new_observations: DataFrame) -> None:
         """Merge new market rows, rewriting only the partitions that they or their means reach."""
