@@ -15,11 +15,11 @@ QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheS
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose zone is far from UTC and off the full hour, so that nothing can depend on it."""
+    """A session whose zone is off the full hour and changes its clocks in April, so that nothing can depend on it."""
     session = create_session(
         "local[*]",
         {
-            "spark.sql.session.timeZone": "Asia/Kolkata",
+            "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -10,6 +10,7 @@ from wattlake.analytics.queries import approx_price_distribution, load_shape_clu
 from wattlake.quality.profiles import sketch_by_year
 from wattlake.quality.queries import approx_lake_profile
 from wattlake.sources.tables import Tables
+from wattlake.statements import statement
 
 
 @pytest.fixture(scope="module")
@@ -18,11 +19,7 @@ def folder(sample_data):
 
 
 def test_approximate_quantiles_are_within_one_percent_in_rank(spark, odd_data):
-    exact = run_sql(
-        """SELECT category, year(day) AS year, season, list(value) AS prices FROM {current_market}
-           WHERE category IN ('price', 'neighbour_price') AND value IS NOT NULL GROUP BY ALL""",
-        odd_data,
-    ).to_pandas()
+    exact = run_sql(statement("seasonal_price_lists"), odd_data).to_pandas()
     found = approx_price_distribution(spark, odd_data).toPandas().merge(exact, how="outer")
     for row in found.itertuples():
         assert (row.hours, row.min_price, row.max_price) == (len(row.prices), min(row.prices), max(row.prices))
@@ -33,13 +30,7 @@ def test_approximate_quantiles_are_within_one_percent_in_rank(spark, odd_data):
 
 
 def test_distinct_estimates_are_within_five_percent_and_ignore_repeats(spark, folder):
-    exact = run_sql(
-        """SELECT dataset, year(ts) AS year, count(*) AS row_count, count(*) - count(value) AS null_values,
-                  count(DISTINCT (area_id, site_id, signal)) AS series,
-                  count(DISTINCT (area_id, site_id, signal, ts)) AS observations
-           FROM {observation_union} GROUP BY ALL""",
-        folder,
-    ).to_pandas()
+    exact = run_sql(statement("exact_lake_profile"), folder).to_pandas()
     estimates = approx_lake_profile(spark, folder).toArrow()
     for row in estimates.to_pandas().merge(exact, how="outer").itertuples():
         assert row.approx_series == pytest.approx(row.series, rel=0.05, abs=2)
@@ -52,11 +43,7 @@ def test_distinct_estimates_are_within_five_percent_and_ignore_repeats(spark, fo
 
 
 def test_days_lie_nearest_to_the_centre_of_their_own_cluster(spark, folder, tmp_path):
-    loads = run_sql(
-        """SELECT area_id, day, list(value ORDER BY ts) AS loads FROM {current_market}
-           WHERE signal = 'TOTAL_CONSUMPTION' AND value > 0 GROUP BY ALL HAVING count(*) = 24""",
-        folder,
-    ).to_pandas()
+    loads = run_sql(statement("complete_load_days"), folder).to_pandas()
     days = load_shape_clusters(spark, folder, root=str(tmp_path / "centres")).toPandas().merge(loads, how="outer")
     hourly = np.stack(days.loads)
     shapes = hourly / hourly.mean(axis=1, keepdims=True)

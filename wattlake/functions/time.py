@@ -44,6 +44,11 @@ def day_end(day: str = "day") -> str:
     return f"timestamp_seconds((unix_date({day}) + 1) * {SECONDS_PER_DAY}L - 1)"
 
 
+def plus_hours(ts: str, hours: int) -> str:
+    """The instant so many hours later. Adding an interval would count days in the session's zone."""
+    return f"timestamp_micros(unix_micros({ts}) + {literal(hours * SECONDS_PER_HOUR * 1_000_000)})"
+
+
 def local_day(zone: str, ts: str = "ts") -> str:
     """The date of an instant in a time zone."""
     return utc_day(f"from_utc_timestamp({ts}, {literal(zone)})")

@@ -1,10 +1,10 @@
 """Fill the days that the lake lacks. Stored rows are never touched, and a stopped job can start again."""
 
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, timedelta
 from functools import partial, reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -38,30 +38,28 @@ class Journal:
         earlier = files.glob(self.spark, f"{self.path}/attempt=*")
         return 1 + max((int(folder.rpartition("=")[2]) for folder in earlier), default=0)
 
-    def begin(self, attempt: int, part: int, outcome: DataFrame) -> DataFrame:
-        """Store what is about to be written, and return the stored entry."""
-        return write_table(outcome, self._entry(attempt, part))
-
-    def finish(self, attempt: int, part: int) -> None:
-        """Confirm that all rows of an entry are in the lake."""
-        files.mark(self.spark, self._entry(attempt, part), self._FINISHED)
+    @contextmanager
+    def entry(self, attempt: int, part: int, outcome: DataFrame) -> Iterator[DataFrame]:
+        """Store what the block is about to write, and mark it as finished if the block succeeds."""
+        folder = self._folder(attempt, part)
+        yield write_table(outcome, folder)
+        files.mark(self.spark, folder, self._FINISHED)
 
     def finished_days(self) -> DataFrame:
         """Each completely written area and day, with the `attempt` that finished it."""
         return self._written_days(self._entries(self._FINISHED))
 
-    def unfinished_days(self) -> DataFrame | None:
-        """The areas and days that an attempt began to write and none finished; None if none ever stopped."""
+    def unfinished_days(self) -> DataFrame:
+        """The areas and days that an attempt began to write and none has finished."""
         stopped = self._entries("_SUCCESS") - self._entries(self._FINISHED)
-        if not stopped:
-            return None
-        return self._written_days(stopped).join(self.finished_days(), AREA_DAY, "left_anti")
+        begun = self._written_days(stopped)
+        return begun.join(self.finished_days(), AREA_DAY, "left_anti") if stopped else begun
 
-    def _entry(self, attempt: int | str, part: int | str) -> str:
+    def _folder(self, attempt: int | str, part: int | str) -> str:
         return f"{self.path}/attempt={attempt}/part={part}"
 
     def _entries(self, marker: str) -> set[str]:
-        return files.marked_folders(self.spark, self._entry("*", "*"), marker)
+        return files.marked_folders(self.spark, self._folder("*", "*"), marker)
 
     def _written_days(self, entries: set[str]) -> DataFrame:
         schema = "area_id BIGINT, day DATE, row_count BIGINT, attempt INT"
@@ -74,38 +72,24 @@ def backfill(lake: Lake, feed: Feed, requested: DataFrame, commit_points: Sequen
     """Fetch and append the requested areas and days of one dataset that are not stored yet.
 
     Returns each requested day's `row_count` and `status`: skipped, failed, partial or written. Days
-    are committed in parts that begin at the `commit_points`, so a stop costs at most one part.
+    are fetched and committed in parts that begin at the `commit_points`, so a stop costs at most one.
     """
-    table = lake.table(feed.dataset)
     journal = Journal(lake, feed.dataset)
     attempt = journal.next_attempt()
     unfinished = journal.unfinished_days()
-
-    stored = feed.stored_days(table.read(days_of(requested, "day")))
-    if unfinished is not None:
-        stored = stored.join(unfinished, AREA_DAY, "left_anti")
-    days = materialize(requested.join(stored.selectExpr("*", "TRUE AS stored"), AREA_DAY, "left"))
-    scan = feed.fetch(days.where("stored IS NULL").select(*AREA_DAY))
-    outcome = _outcome(feed, days, scan)
-
-    def commit(part: int, first: date, until: date) -> DataFrame:
-        in_part = f"day >= {literal(first)}" + (f" AND day < {literal(until)}" if until else "")
-        rows = scan.rows.where(in_part).select(*table.columns)
-        if unfinished is not None:
-            rows = rows.exceptAll(table.written(days_of(unfinished.where(in_part), "day")))
-        entry = journal.begin(attempt, part, outcome.where(in_part))
-        table.append(rows)
-        journal.finish(attempt, part)
-        log.info("Backfill of %s, attempt %d: part %d is committed", feed.dataset, attempt, part)
-        return entry
-
-    parts = enumerate(pairwise([date.min, *sorted(commit_points), None]))
-    entries, _ = run_together(
-        lake.spark,
-        lambda: [commit(part, first, until) for part, (first, until) in parts],
-        lambda: lake.reports.file_failures(f"dropped_{feed.dataset}_series", scan.failures),
-    )
-    return reduce(DataFrame.unionByName, entries)
+    stored = feed.stored_days(lake.table(feed.dataset).read(days_of(requested, "day")))
+    stored = stored.join(unfinished, AREA_DAY, "left_anti").selectExpr("*", "TRUE AS stored")
+    days = materialize(requested.join(stored, AREA_DAY, "left"))
+
+    starts = [date.min, *sorted(commit_points)]
+    ends = [*(start - timedelta(1) for start in starts[1:]), date.max]
+    outcomes = []
+    for part, (start, end) in enumerate(zip(starts, ends)):
+        in_part = f"day >= {literal(start)} AND day <= {literal(end)}"
+        entry = partial(journal.entry, attempt, part)
+        outcomes.append(_fill(lake, feed, days.where(in_part), unfinished.where(in_part), entry))
+        log.info("Backfill of %s, attempt %d: part %d of %d is done", feed.dataset, attempt, part + 1, len(starts))
+    return reduce(DataFrame.unionByName, outcomes)
 
 
 def backfill_runs(
@@ -124,6 +108,23 @@ def backfill_runs(
     return reduce(DataFrame.unionByName, outcomes)
 
 
+def _fill(lake: Lake, feed: Feed, days: DataFrame, unfinished: DataFrame, journal_entry: Callable) -> DataFrame:
+    table = lake.table(feed.dataset)
+    scan = feed.fetch(days.where("stored IS NULL").select(*AREA_DAY))
+    rows = scan.rows.select(*table.columns)
+    if half_written := days_of(unfinished, "day"):
+        rows = rows.exceptAll(table.written(half_written))
+
+    def append() -> DataFrame:
+        with journal_entry(_outcome(feed, days, scan)) as outcome:
+            table.append(rows)
+        return outcome
+
+    report = partial(lake.reports.file_failures, f"dropped_{feed.dataset}_series", scan.failures)
+    outcome, _ = run_together(lake.spark, append, report)
+    return outcome
+
+
 def _outcome(feed: Feed, days: DataFrame, scan: Scan) -> DataFrame:
     series_day = [*AREA_DAY, feed.series]
     obtained = (

@@ -3,7 +3,7 @@ WITH latest AS (
     SELECT response_id, fetched_at, day
     FROM (SELECT response_id, site_id, endpoint, fetched_at,
                  unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS day
-          FROM {judged_weather}
+          FROM {validated_weather}
           WHERE reason IS NULL)
     WHERE if(endpoint = 'archive', day <= DATE '2025-04-03', day >= DATE '2025-04-03')
     QUALIFY row_number() OVER (PARTITION BY site_id, endpoint, day ORDER BY fetched_at DESC, response_id DESC) = 1

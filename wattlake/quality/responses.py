@@ -10,7 +10,7 @@ from wattlake.sources.responses import RecordedSource, distinct_responses, parse
 from wattlake.sources.weather import parse_weather
 
 
-def judge_responses(logs: RecordedSource) -> DataFrame:
+def validate_responses(logs: RecordedSource) -> DataFrame:
     """Every distinct response of the three feeds, with its request, body and the `reason` it is unusable."""
     # Any JSON object is a usable market payload, so their lists are left undecoded.
     feeds = {
@@ -26,11 +26,11 @@ def quarantine(logs: RecordedSource, root: str) -> tuple[DataFrame, DataFrame]:
 
     They are partitions of one write, so no response can land in both or in neither.
     """
-    judged = judge_responses(logs).selectExpr("*", "IF(reason IS NULL, 'accepted', 'quarantined') AS verdict")
-    judged.write.partitionBy("verdict", "feed").parquet(root)
-    stored = judged.sparkSession.read.schema(judged.schema).parquet(root)
-    accepted = stored.where("verdict = 'accepted'").drop("verdict", "reason")
-    return accepted, stored.where("verdict = 'quarantined'").drop("verdict")
+    validated = validate_responses(logs).selectExpr("*", "IF(reason IS NULL, 'accepted', 'quarantined') AS outcome")
+    validated.write.partitionBy("outcome", "feed").parquet(root)
+    stored = validated.sparkSession.read.schema(validated.schema).parquet(root)
+    accepted = stored.where("outcome = 'accepted'").drop("outcome", "reason")
+    return accepted, stored.where("outcome = 'quarantined'").drop("outcome")
 
 
 def daily_reliability(logs: RecordedSource) -> DataFrame:

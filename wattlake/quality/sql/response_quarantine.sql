@@ -5,5 +5,5 @@ FROM (SELECT 'index' AS feed, * FROM index_responses UNION BY NAME SELECT 'chunk
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'weather', response_id, fetched_at, status, reason
-FROM {judged_weather}
+FROM {validated_weather}
 WHERE reason IS NOT NULL

@@ -2,7 +2,7 @@ WITH variables AS (
     SELECT response_id, site_id, endpoint, times, payload -> '$.hourly_units' AS units,
            unnest(json_keys(payload, '$.hourly')) AS signal_type,
            unnest(json_extract(payload, '$.hourly.*')) AS readings
-    FROM {judged_weather}
+    FROM {validated_weather}
     WHERE reason IS NULL
 ), hours AS (
     SELECT response_id, signal_type, site_id, endpoint, units ->> ('$."' || signal_type || '"') AS unit,

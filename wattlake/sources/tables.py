@@ -55,6 +55,7 @@ class Tables:
     def stream(self, name: str, bytes_per_batch: int = 256 * 2**30) -> DataFrame:
         """A table as a stream of the files that land in it."""
         reader = self.spark.readStream.schema(schemas.BY_TABLE[name])
+        # By default, Spark would ignore a file that lands with a time of writing more than a week old.
         reader = reader.options(maxBytesPerTrigger=bytes_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.functions.time import HOURS_PER_WEEK, each_day, on_days, utc_day, widen
+from wattlake.functions.time import HOURS_PER_WEEK, each_day, on_days, plus_hours, utc_day, widen
 from wattlake.operators.versions import winning_rows
 from wattlake.operators.windows import past_hours
 from wattlake.sources.partitioned import MONTHLY, Layout, PartitionedTable, days_of, layout_at
@@ -33,7 +33,7 @@ class PriceMart:
         """Merge new market rows, rewriting only the partitions that they or their means reach."""
         self.table.finish_rewrites()
         new = new_observations.where(IS_HOME_PRICE).select("area_id", "ts", "value", "ingested_at")
-        reached = days_of(new, each_day(utc_day(), utc_day(f"ts + INTERVAL {HOURS_PER_WEEK - 1} HOURS")))
+        reached = days_of(new, each_day(utc_day(), utc_day(plus_hours("ts", HOURS_PER_WEEK - 1))))
         if not reached:
             return
         days = self.table.layout.whole_partitions(reached)
