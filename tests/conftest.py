@@ -10,7 +10,9 @@ from tests.rows import write_tables
 from wattlake.session import create_session
 
 # On small tables the JVM's optimizing compiler costs more time than it saves.
-QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_START = (
+    "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +25,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "4g",

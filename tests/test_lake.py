@@ -89,12 +89,14 @@ def test_a_merge_that_stops_while_swapping_folders_loses_nothing(spark, table, m
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "replace", lose_the_day)
+        patch.setattr(PartitionedTable, "_swap_in", lose_the_day)
         table.upsert(market(spark, revision), latest_market_rows)
     assert table.read([LEAP_DAY]).isEmpty()
 
+    other_area = market_rows(2, "SOLAR", "2024-02-29", [2.0])
+    table.append(market(spark, other_area))
     table.upsert(market(spark, revision), latest_market_rows)
-    assert tuples(table.read()) == THREE_DAYS[:24] + revision + THREE_DAYS[25:]
+    assert tuples(table.read()) == THREE_DAYS[:24] + revision + THREE_DAYS[25:] + other_area
 
 
 def test_an_append_ignores_what_a_killed_job_left_uncommitted(spark, table):

@@ -40,8 +40,8 @@ TUNING = {
 SINGLE_PROCESS_TUNING = {
     # On one machine, sharing a busy partition among the cores matters more than large files do.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    # Nor is a job to list a table's folders any quicker there than listing them directly.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Nor is a job worth starting there to list a few hundred folders.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 _scopes: list[str] = []

@@ -31,16 +31,16 @@ def latest_weather_rows(rows: DataFrame) -> DataFrame:
 class RawTable(PartitionedTable):
     """One dataset of the lake, optionally on top of `history`, a read-only table of earlier loads.
 
-    History is never copied or changed. It supplies the day of an `owner`, an area or a site, until the
-    lake has rows of its own for that owner and day.
+    History is never copied, and must not change. It supplies the day of an `owner`, an area or a site,
+    until the lake has rows of its own for that owner and day.
     """
 
     owner: str
     history: DataFrame | None = None
 
-    def exists(self) -> bool:
-        """Whether the table has anything to merge with."""
-        return self.history is not None or super().exists()
+    def is_blank(self) -> bool:
+        """Whether there are neither files nor history."""
+        return self.history is None and not self.exists()
 
     def written(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows in the lake's own files, without history."""
@@ -53,7 +53,7 @@ class RawTable(PartitionedTable):
         history = self.history.select(*self.columns)
         if days is not None:
             history = history.where(on_days(days))
-        if not self._has_folder():
+        if not self.exists():
             return history
         written = self.written(days)
         contested = on_days(self._written_days() if days is None else days)

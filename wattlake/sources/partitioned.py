@@ -107,7 +107,11 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether anything was ever written to the table."""
-        return self._has_folder()
+        return files.exists(self.spark, self.path)
+
+    def is_blank(self) -> bool:
+        """Whether there is nothing to read or to merge with."""
+        return not self.exists()
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or the rows of some days, for which only their partitions are read."""
@@ -125,13 +129,15 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving every stored file as it is."""
+        self.finish_rewrites()
         # With an attempt number of its own, the commit cannot adopt task output that a killed job left.
         attempt = random.SystemRandom().randrange(1, 2**31)
         self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).save(mode="append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that have a row in `rows`. Without rows, nothing changes."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        self.finish_rewrites()
+        self._swap_in(rows)
 
     def restate(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Make `rows` the whole content of the table, or of the partitions of `days`.
@@ -154,7 +160,7 @@ class PartitionedTable:
 
         `merge` reduces stored and new rows to one per key, whatever their order or repeats.
         """
-        if days is None and not self.exists():
+        if days is None and self.is_blank():
             self.replace(merge(batch))
         elif days is None:
             with temporary_copy(batch) as copy:
@@ -170,35 +176,33 @@ class PartitionedTable:
         Swapping folders is not atomic, so the rows are first written aside. If the job stops during the
         swap, `finish_rewrites` completes it from that copy and nothing is lost.
         """
-        if not self._has_folder():
+        if not self.exists():
             self.replace(rows)
             return
         with files.staging_folder(self.spark, f"{self.path}/_rewrites") as folder:
-            self.replace(write_table(rows.select(*self.columns), folder))
+            self._swap_in(write_table(rows.select(*self.columns), folder))
 
     def finish_rewrites(self) -> None:
-        """Complete a `rewrite` that an earlier job left unfinished. Call it before computing the next."""
+        """Complete a `rewrite` that an earlier job left unfinished. Call it before reading in order to write."""
         staged, applied = (
             files.marked_folders(self.spark, f"{self.path}/_rewrites/*", marker)
             for marker in ("_SUCCESS", "_APPLIED")
         )
         for folder in staged - applied:
-            self.replace(self.spark.read.schema(self.schema).parquet(folder))
+            self._swap_in(self.spark.read.schema(self.schema).parquet(folder))
             files.mark(self.spark, folder, "_APPLIED")
 
     def fingerprints(self) -> DataFrame:
         """Per partition, its first `day` and a `fingerprint` of its file names, which every write changes."""
-        if not self._has_folder():
+        if not files.any_match(self.spark, f"{self.path}/{self.layout.pattern}"):
             return literal_frame(self.spark, "day DATE, fingerprint BIGINT")
         listing = self.spark.read.load(self.path, format="binaryFile", pathGlobFilter="*.parquet")
-        if not set(self.layout.columns) <= set(listing.columns):
-            return literal_frame(self.spark, "day DATE, fingerprint BIGINT")
         return listing.groupBy(*exprs(f"{self.layout.first_day} AS day")).agg(
             *exprs("bit_xor(xxhash64(substring_index(path, '/', -1))) AS fingerprint")
         )
 
-    def _has_folder(self) -> bool:
-        return files.exists(self.spark, self.path)
+    def _swap_in(self, rows: DataFrame) -> None:
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
 
     def _folder(self, first_day: date) -> str:
         return f"{self.path}/{self.layout.folder.format(first_day)}"

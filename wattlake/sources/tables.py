@@ -95,12 +95,12 @@ class Tables:
         datasets = [self._dataset(name) for name in DATASETS]
         if root is not None and root.rstrip("/") == self.folder:
             return Lake(self.spark, self.folder, *(table.history for table in datasets))
-        history = (table.read() if table.exists() else None for table in datasets)
+        history = (None if table.is_blank() else table.read() for table in datasets)
         return Lake(self.spark, root or work_folder(self.spark, "lake"), *history)
 
     def _observations(self, dataset: str) -> DataFrame:
         table = self._dataset(dataset)
-        if not table.exists():
+        if table.is_blank():
             raise FileNotFoundError(f"There are no {dataset} observations in {self.folder}.")
         return table.read()
 
