@@ -47,7 +47,7 @@ def versions(spark):
 def test_winning_rows_and_current_values(versions):
     rows, by_key = versions
     winners = sorted((*key, *max(found, key=nulls_first)) for key, found in by_key.items())
-    assert tuples(winning_rows(rows, ["s"], ["load", "value", "unit"]), "s", "ts", "load", "value", "unit") == winners
+    assert tuples(winning_rows(rows, ["s"], "load", ["unit"]), "s", "ts", "load", "value", "unit") == winners
     current = tuples(current_values(rows, ["s"], "load", align_by=["s"]), "s", "ts", "day", "value")
     assert current == [(series, ts, ts.date(), value) for series, ts, _, value, _ in winners]
 

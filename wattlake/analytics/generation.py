@@ -46,7 +46,7 @@ def daily_mix(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """Each source's energy and share per day, with the day's total, renewable share and mean price."""
     same_day = "OVER (PARTITION BY area_id, day)"
     return (
-        known_values(observations, [*catalog.names("generation"), HOME_PRICE])
+        known_values(observations, [*catalog.names("generation"), HOME_PRICE], aligned=True)
         .groupBy("area_id", "day", "signal")
         .agg(*exprs("sum(value) AS energy_mwh", "avg(value) AS mean"))
         .selectExpr(
@@ -143,7 +143,7 @@ def share_against_season(observations: DataFrame, catalog: Catalog) -> DataFrame
     """
     earlier = "OVER (PARTITION BY area_id, season ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        daily_overview(known_values(observations, catalog.names("generation")), catalog)
+        daily_overview(known_values(observations, catalog.names("generation"), aligned=True), catalog)
         .selectExpr("*", f"{season()} AS season")
         .selectExpr(
             "area_id",

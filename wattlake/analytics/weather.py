@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from wattlake.analytics.generation import known_values
 from wattlake.catalog import SOLAR, TOTAL_CONSUMPTION, WIND_ONSHORE
-from wattlake.functions.sql import exprs, one_of
-from wattlake.warehouse.staging import current_weather, value_of
+from wattlake.functions.sql import exprs, literal, one_of
+from wattlake.operators.versions import DAY_KEY, current_days, unfold
+from wattlake.warehouse.staging import MARKET_SERIES, current_weather_days
 
 # Each weather variable and the market signal that it should explain.
 PAIRINGS = {
@@ -18,25 +18,13 @@ PAIRINGS = {
 
 def correlations(market: DataFrame, weather: DataFrame, sites: DataFrame) -> DataFrame:
     """Per site and variable: Pearson's correlation with its market signal, and the least-squares slope."""
-    signals = sorted(set(PAIRINGS.values()))
-    area_hours = (
-        known_values(market, signals, aligned=True)
-        .groupBy("area_id", "day", "ts")
-        .agg(*exprs(*(f"{value_of(signal)} AS {signal}" for signal in signals)))
-    )
-    site_hours = (
-        current_weather(weather.where(one_of("signal_type", PAIRINGS)), sites)
-        .groupBy("area_id", "day", "ts", "site_id")
-        .agg(*exprs(*(f"max(value) FILTER (WHERE signal_type = '{name}') AS {name}" for name in PAIRINGS)))
-    )
-    pairs = ", ".join(
-        f"struct('{name}' AS signal_type, '{signal}' AS signal, {name} AS x, {signal} AS y)"
-        for name, signal in PAIRINGS.items()
-    )
+    signal = f"map({', '.join(literal(name) for pairing in PAIRINGS.items() for name in pairing)})[signal_type]"
+    causes = current_weather_days(weather.where(one_of("signal_type", PAIRINGS)), sites)
+    causes = causes.withColumnRenamed("value", "x").selectExpr("*", f"{signal} AS signal")
+    effects = current_days(market.where(one_of("signal", PAIRINGS.values())), MARKET_SERIES, "ingested_at", "y")
     pearson = "greatest(-1, least(1, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))))"
     return (
-        site_hours.join(area_hours, ["area_id", "day", "ts"])
-        .selectExpr("site_id", f"inline(array({pairs}))")
+        unfold(causes.join(effects, [*MARKET_SERIES, *DAY_KEY]), "x", "y")
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("site_id", "signal_type", "signal")
         .agg(

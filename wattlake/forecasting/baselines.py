@@ -9,7 +9,7 @@ from wattlake.catalog import SOLAR, WIND_OFFSHORE, WIND_ONSHORE, Catalog
 from wattlake.functions import errors
 from wattlake.functions.sql import exprs
 from wattlake.functions.time import day_start, utc_day
-from wattlake.operators.versions import current_values
+from wattlake.operators.versions import DAY_KEY, current_days, unfold
 from wattlake.operators.windows import past_days, with_trailing
 from wattlake.warehouse.staging import WEATHER_SERIES, value_of
 
@@ -67,11 +67,12 @@ def score_published_forecasts(observations: DataFrame, catalog: Catalog) -> Data
 def score_weather_forecasts(observations: DataFrame) -> DataFrame:
     """Per site, variable and days of lead: how far forecasts lie from the archive that models train on."""
     measured = observations.where("value IS NOT NULL")
-    truths = current_values(measured.where("endpoint = 'archive'"), WEATHER_SERIES, "ingested_at")
-    forecasts = current_values(measured.where("endpoint = 'forecast'"), [*WEATHER_SERIES, "ingested_at"])
+    truths = current_days(measured.where("endpoint = 'archive'"), WEATHER_SERIES, "ingested_at", "truth")
+    forecasts = current_days(measured.where("endpoint = 'forecast'"), [*WEATHER_SERIES, "ingested_at"])
     turn = "abs(value - truth) % 360"
     return (
-        forecasts.join(truths.selectExpr(*WEATHER_SERIES, "ts", "value AS truth"), [*WEATHER_SERIES, "ts"])
+        unfold(forecasts.join(truths, [*WEATHER_SERIES, *DAY_KEY]), "value", "truth")
+        .where("truth IS NOT NULL")
         .selectExpr(
             *WEATHER_SERIES,
             f"greatest(0, datediff(day, {utc_day('ingested_at')})) AS lead_days",

@@ -16,61 +16,73 @@ from wattlake.functions.sql import exprs
 from wattlake.functions.time import HOURS_PER_DAY, SECONDS_PER_HOUR, utc_day
 
 HOURS = range(HOURS_PER_DAY)
-_HOUR_MICROS = f"{SECONDS_PER_HOUR * 1_000_000}L"
-_DAY = f"{utc_day('timestamp_micros(day_anchor)')} AS day"
+
+# Folded rows that agree in these columns hold the same 24 instants.
+DAY_KEY = ["day", "day_anchor"]
 
 # While folded, a null cell means "no row"; a row with a null value holds this, which loses every tie.
 NULL_VALUE = "double('-Infinity')"
 
+_HOUR_MICROS = f"{SECONDS_PER_HOUR * 1_000_000}L"
+_DAY = f"{utc_day('timestamp_micros(day_anchor)')} AS day"
+
 
 def split_off_hour(rows: DataFrame) -> DataFrame:
     """Split `ts` without loss into `hour_slot`, its hour of the day, and `day_anchor`, all the rest."""
-    slot = f"pmod(unix_micros(ts), {HOURS_PER_DAY} * {_HOUR_MICROS}) DIV {_HOUR_MICROS}"
+    slot = f"int(pmod(unix_micros(ts), {HOURS_PER_DAY} * {_HOUR_MICROS}) DIV {_HOUR_MICROS})"
     return rows.selectExpr("*", f"{slot} AS hour_slot").selectExpr(
         "*", f"unix_micros(ts) - hour_slot * {_HOUR_MICROS} AS day_anchor"
     )
 
 
-def current_values(
-    rows: DataFrame,
-    series: Sequence[str],
-    rank: str | None = None,
-    dimension: DataFrame | None = None,
-    align_by: Sequence[str] = (),
-) -> DataFrame:
+def current_days(rows: DataFrame, series: Sequence[str], rank: str | None = None, name: str = "value") -> DataFrame:
     """Per series and `ts`, the `value` of the row with the greatest `rank`, then the greatest value.
 
-    `rank` names a numeric or timestamp column without nulls. Returns the series columns, `day`, `ts`
-    and `value`. Two steps are cheaper while the rows are still folded, so they are offered here: an
-    inner join to `dimension` on the series columns that it shares, and partitioning by `align_by` and
-    `day`, after which aggregations and windows within those columns need no shuffle of hourly rows.
+    `rank` names a numeric or timestamp column without nulls. The result is still folded: the series
+    columns, the `DAY_KEY` columns and an array `name` of 24 cells. Joins and repartitioning move a
+    twenty-fourth of the rows in this form, so do them before `unfold`.
     """
     if rank is None:
         cells = ", ".join(f"h{hour}" for hour in HOURS)
-        days = _fold(rows, series, []).selectExpr("day_anchor", *series, f"array({cells}) AS winners", _DAY)
-    else:
-        winners = [f"max_by(h{hour}, {rank}) FILTER (WHERE h{hour} IS NOT NULL)" for hour in HOURS]
-        days = _choose(_fold(rows, series, [rank]), series, winners)
-    if dimension is not None:
-        days = days.join(dimension, [name for name in series if name in dimension.columns])
-    if align_by:
-        days = days.repartition(*align_by, "day")
-    return _unfold(days, f"nullif(winner, {NULL_VALUE}) AS value")
+        return _fold(rows, series, []).selectExpr("day_anchor", *series, f"array({cells}) AS {name}", _DAY)
+    winners = [f"max_by(h{hour}, {rank}) FILTER (WHERE h{hour} IS NOT NULL)" for hour in HOURS]
+    return _choose(_fold(rows, series, [rank]), series, winners, name)
+
+
+def unfold(days: DataFrame, name: str = "value", *beside: str) -> DataFrame:
+    """One row with `ts` for each observation in the array `name` of `current_days`.
+
+    That array, and any joined `beside` it, become their value at that instant.
+    """
+    others = (f"nullif({other}[hour_slot], {NULL_VALUE}) AS {other}" for other in beside)
+    return _unfold(days, [name, *beside], f"nullif(winner, {NULL_VALUE}) AS {name}", *others)
+
+
+def current_values(
+    rows: DataFrame, series: Sequence[str], rank: str | None = None, align_by: Sequence[str] = ()
+) -> DataFrame:
+    """The `current_days` unfolded: the series columns, `day`, `ts` and `value`.
+
+    With `align_by`, they are partitioned by those columns and `day`, so that aggregations and windows
+    within these need no shuffle of hourly rows.
+    """
+    days = current_days(rows, series, rank)
+    return unfold(days.repartition(*align_by, "day") if align_by else days)
 
 
-def winning_rows(rows: DataFrame, series: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Per series and `ts`, the row that is greatest in the `precedence` columns, nulls last.
+def winning_rows(rows: DataFrame, series: Sequence[str], rank: str, labels: Sequence[str] = ()) -> DataFrame:
+    """Per series and `ts`, the row with the greatest `rank`, then `value`, then `labels`; nulls lose.
 
-    `precedence` must include `value`. Returns the series columns, `day`, `ts` and the precedence columns.
+    Unlike `current_values`, which is quicker, it also returns the winner's `rank` and labels.
     """
 
     def winner(hour: int) -> str:
-        fields = ", ".join(f"h{hour} AS value" if name == "value" else name for name in precedence)
+        fields = ", ".join([rank, f"h{hour} AS value", *labels])
         return f"max(struct({fields})) FILTER (WHERE h{hour} IS NOT NULL)"
 
-    labels = [name for name in precedence if name != "value"]
-    days = _choose(_fold(rows, series, labels), series, [winner(hour) for hour in HOURS])
-    return _unfold(days, f"nullif(winner.value, {NULL_VALUE}) AS value", *(f"winner.{name}" for name in labels))
+    days = _choose(_fold(rows, series, [rank, *labels]), series, [winner(hour) for hour in HOURS])
+    value = f"nullif(winner.value, {NULL_VALUE}) AS value"
+    return _unfold(days, ["winners"], value, *(f"winner.{name}" for name in (rank, *labels)))
 
 
 def first_and_last_versions(rows: DataFrame, series: Sequence[str], rank: str) -> DataFrame:
@@ -90,12 +102,14 @@ def first_and_last_versions(rows: DataFrame, series: Sequence[str], rank: str) -
     days = _choose(_fold(rows, series, [rank]), series, [ends(hour) for hour in HOURS])
     return _unfold(
         days,
+        ["winners"],
         *(f"winner.{end}_rank" for end in ("first", "last")),
         *(f"nullif(winner.{end}_value, {NULL_VALUE}) AS {end}_value" for end in ("first", "last")),
     )
 
 
 def _fold(rows: DataFrame, series: Sequence[str], load: Sequence[str]) -> DataFrame:
+    """One row per series, day and load, with each hour's greatest value in the columns `h0` to `h23`."""
     cells = (f"max(cell) FILTER (WHERE hour_slot = {hour}) AS h{hour}" for hour in HOURS)
     return (
         split_off_hour(rows.selectExpr(*series, *load, "ts", f"coalesce(value, {NULL_VALUE}) AS cell"))
@@ -104,14 +118,16 @@ def _fold(rows: DataFrame, series: Sequence[str], load: Sequence[str]) -> DataFr
     )
 
 
-def _choose(loads: DataFrame, series: Sequence[str], winners: Sequence[str]) -> DataFrame:
-    return loads.groupBy("day_anchor", *series).agg(*exprs(f"array({', '.join(winners)}) AS winners", _DAY))
+def _choose(loads: DataFrame, series: Sequence[str], winners: Sequence[str], name: str = "winners") -> DataFrame:
+    """One row per series and day, with the 24 aggregates `winners` over its loads as an array."""
+    return loads.groupBy("day_anchor", *series).agg(*exprs(f"array({', '.join(winners)}) AS {name}", _DAY))
 
 
-def _unfold(days: DataFrame, *outputs: str) -> DataFrame:
+def _unfold(days: DataFrame, arrays: Sequence[str], *outputs: str) -> DataFrame:
+    """One row for each `winner` in the first of the `arrays`, with the `outputs` computed from it."""
+    kept = [column for column in days.columns if column not in ("day_anchor", *arrays)]
     return (
-        days.selectExpr("*", "posexplode_outer(winners) AS (hour_slot, winner)")
+        days.selectExpr("*", f"posexplode_outer({arrays[0]}) AS (hour_slot, winner)")
         .where("winner IS NOT NULL")
-        .selectExpr("*", f"timestamp_micros(day_anchor + hour_slot * {_HOUR_MICROS}) AS ts", *outputs)
-        .drop("day_anchor", "winners", "hour_slot", "winner")
+        .selectExpr(*kept, f"timestamp_micros(day_anchor + hour_slot * {_HOUR_MICROS}) AS ts", *outputs)
     )

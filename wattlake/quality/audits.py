@@ -7,7 +7,7 @@ from wattlake.functions.sql import exprs, literal, one_of
 from wattlake.functions.time import hour_number, hour_start
 from wattlake.operators.joins import narrow_to
 from wattlake.operators.stretches import inner_gaps
-from wattlake.operators.versions import current_values, first_and_last_versions
+from wattlake.operators.versions import DAY_KEY, current_days, first_and_last_versions, unfold
 from wattlake.sources.market import decode_chunks
 from wattlake.sources.responses import CHUNK_REQUEST, latest_answers
 from wattlake.warehouse.staging import MARKET_SERIES, current_market, value_of
@@ -61,7 +61,7 @@ def reconcile(
     chunk_responses: DataFrame, observations: DataFrame, catalog: Catalog, tolerance: float = 0.001
 ) -> DataFrame:
     """Per series and day, how many of the source's hourly values the lake matches, contradicts or lacks."""
-    instants = _beside_lake(chunk_responses, observations, catalog, "hour", "ts")
+    instants = _beside_lake(chunk_responses, observations, catalog, "hour", DAY_KEY)
     return instants.groupBy(*MARKET_SERIES, "day").agg(
         *exprs(
             "count(*) AS source_hours",
@@ -75,34 +75,24 @@ def reconcile(
 def roll_up_quarter_hours(chunk_responses: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
     """The hourly means of the source's quarter-hourly values, beside the lake's value of that hour."""
     quartered = catalog.tag(chunk_responses.where("resolution = 'quarter-hour'")).select(*MARKET_SERIES)
-    observations = narrow_to(observations, quartered)
-    hours = _beside_lake(chunk_responses, observations, catalog, "quarter-hour", hour_start(hour_number()))
-    return hours.selectExpr(*MARKET_SERIES, "ts", "instants AS quarters", "source_value AS mean_value", "lake_value")
+    hourly = narrow_to(observations, quartered).where(f"ts = {hour_start(hour_number())}")
+    return (
+        _beside_lake(chunk_responses, hourly, catalog, "quarter-hour", ["day"])
+        .groupBy(*MARKET_SERIES, *exprs(f"{hour_start(hour_number())} AS ts"))
+        .agg(*exprs("count(*) AS quarters", "avg(source_value) AS mean_value", "max(lake_value) AS lake_value"))
+    )
 
 
 def _beside_lake(
-    chunk_responses: DataFrame, observations: DataFrame, catalog: Catalog, resolution: str, period: str
+    chunk_responses: DataFrame, observations: DataFrame, catalog: Catalog, resolution: str, same: list[str]
 ) -> DataFrame:
-    """Per series and period, the values of the source's latest chunks beside the lake's current value.
+    """The greatest `source_value` of each instant in the latest chunks, with the current `lake_value`.
 
-    Both sides are folded and aligned together, which replaces a join of hourly rows. All source values
-    rank alike, so the greatest of an instant wins.
+    That comes from the same hour of the lake's folded day that agrees in the `same` columns.
     """
     answers = latest_answers(chunk_responses.where(f"resolution = {literal(resolution)}"), CHUNK_REQUEST)
-    columns = [*MARKET_SERIES, "ts", "value"]
-    published = decode_chunks(answers, catalog).where("value IS NOT NULL")
-    both = published.selectExpr(*columns, "FALSE AS in_lake", "0 AS rank").unionByName(
-        observations.where(catalog.is_in()).selectExpr(*columns, "TRUE AS in_lake", "unix_micros(ingested_at) AS rank")
-    )
-    return (
-        current_values(both, [*MARKET_SERIES, "in_lake"], "rank", align_by=MARKET_SERIES)
-        .groupBy(*MARKET_SERIES, "day", *exprs(f"{period} AS ts"))
-        .agg(
-            *exprs(
-                "count_if(NOT in_lake) AS instants",
-                "avg(value) FILTER (WHERE NOT in_lake) AS source_value",
-                "max(value) FILTER (WHERE in_lake) AS lake_value",
-            )
-        )
-        .where("instants > 0")
-    )
+    values = decode_chunks(answers, catalog).where("value IS NOT NULL")
+    published = current_days(values, MARKET_SERIES, name="source_value")
+    stored = current_days(observations.where(catalog.is_in()), MARKET_SERIES, "ingested_at", "lake_value")
+    keys = [*MARKET_SERIES, *same]
+    return unfold(published.join(stored.select(*keys, "lake_value"), keys, "left"), "source_value", "lake_value")

@@ -19,12 +19,12 @@ DATASETS = ("market", "weather")
 
 def latest_market_rows(rows: DataFrame) -> DataFrame:
     """One row per area, signal and hour: the latest load, even if its value is null."""
-    return winning_rows(rows, ["area_id", "signal"], ["ingested_at", "value", "unit"])
+    return winning_rows(rows, ["area_id", "signal"], "ingested_at", ["unit"])
 
 
 def latest_weather_rows(rows: DataFrame) -> DataFrame:
     """One row per site, variable, endpoint and hour: the latest load, even if its value is null."""
-    return winning_rows(rows, ["site_id", "signal_type", "endpoint"], ["ingested_at", "value", "unit"])
+    return winning_rows(rows, ["site_id", "signal_type", "endpoint"], "ingested_at", ["unit"])
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -85,7 +85,7 @@ class LiveView:
         days = self.current.layout.whole_partitions(days_of(batch))
         if not days:
             return
-        latest = partial(winning_rows, series=MARKET_SERIES, precedence=["ingested_at", "value"])
+        latest = partial(winning_rows, series=MARKET_SERIES, rank="ingested_at")
         self.current.upsert(batch, latest, days)
         current = self.current.read(days).selectExpr("*", f"{utc_day()} AS day")
         self.result.restate(self.view.derive(current), days)

@@ -43,5 +43,5 @@ class PriceMart:
 
 
 def _mart_rows(prices: DataFrame) -> DataFrame:
-    current = winning_rows(prices, ["area_id"], ["ingested_at", "value"]).withColumnRenamed("value", "price")
+    current = winning_rows(prices, ["area_id"], "ingested_at").withColumnRenamed("value", "price")
     return rolling_prices(current, revised_at=past_hours("max(ingested_at)", HOURS_PER_WEEK - 1))

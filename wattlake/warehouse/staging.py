@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wattlake.catalog import HOME_PRICE, Catalog
 from wattlake.functions.sql import literal
-from wattlake.operators.versions import current_values, winning_rows
+from wattlake.operators.versions import current_days, current_values, unfold, winning_rows
 
 MARKET_SERIES = ["area_id", "signal"]
 WEATHER_SERIES = ["site_id", "signal_type"]
@@ -36,9 +36,14 @@ def current_weather(observations: DataFrame, sites: DataFrame) -> DataFrame:
     return weather_by_area(_rank_weather(observations, "ingested_at"), sites, "rank")
 
 
+def current_weather_days(observations: DataFrame, sites: DataFrame) -> DataFrame:
+    """The same values as `current_weather`, but still folded into days."""
+    return _locate(current_days(_rank_weather(observations, "ingested_at"), WEATHER_SERIES, "rank"), sites)
+
+
 def weather_by_area(rows: DataFrame, sites: DataFrame, rank: str | None = None) -> DataFrame:
     """Weather values of listed sites with their `area_id` and `slot`, aligned by area and day."""
-    return current_values(rows, WEATHER_SERIES, rank, sites.select("site_id", "area_id", "slot"), ["area_id"])
+    return unfold(_locate(current_days(rows, WEATHER_SERIES, rank), sites).repartition("area_id", "day"))
 
 
 def home_prices(observations: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def stage_neighbour_prices(observations: DataFrame, catalog: Catalog) -> DataFra
 
 def stage_weather(observations: DataFrame, loaded_at: str = "ingested_at") -> DataFrame:
     """The best row per site, variable and hour: a real value, then the archive, then the latest load."""
-    best = winning_rows(_rank_weather(observations, loaded_at), WEATHER_SERIES, ["rank", "value", "unit"])
+    best = winning_rows(_rank_weather(observations, loaded_at), WEATHER_SERIES, "rank", ["unit"])
     return best.selectExpr(
         *(*WEATHER_SERIES, "ts", "value", "unit"),
         f"IF(rank & {_ARCHIVED} = 0, 'forecast', 'archive') AS endpoint",
@@ -82,6 +87,10 @@ def stage_weather(observations: DataFrame, loaded_at: str = "ingested_at") -> Da
     )
 
 
+def _locate(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    return rows.join(sites.select("site_id", "area_id", "slot"), "site_id")
+
+
 def _rank_weather(observations: DataFrame, loaded_at: str) -> DataFrame:
     flags = f"IF(value IS NULL, 0, {_MEASURED}) + IF(endpoint = 'archive', {_ARCHIVED}, 0)"
     return observations.selectExpr("*", f"{flags} + {_EPOCH} + unix_micros({loaded_at}) AS rank")
