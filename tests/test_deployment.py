@@ -7,11 +7,12 @@ from datetime import UTC, date, datetime, timedelta
 import pandas as pd
 import pytest
 
-from tests.rows import at, hours, tuples
-from wattlake import germany
+from tests.rows import at, frame, hours, tuples
+from wattlake import germany, schemas
 from wattlake.cli import main
 from wattlake.deployment import Deployment
 from wattlake.forecasting.models import PRICE
+from wattlake.jobs.harvest import harvest
 from wattlake.sources.http import Fetcher
 from wattlake.sources.lake import Lake
 from wattlake.warehouse.build import Warehouse
@@ -79,6 +80,17 @@ def test_reading_a_range_without_storing_it(spark, tmp_path):
     assert deployment.lake.inventory().isEmpty()
 
 
+def test_overlapping_runs_share_their_requests(spark, tmp_path):
+    germany.create_data_folder(spark, str(tmp_path))
+    source = Deployment(spark, str(tmp_path), SUNDAY, fetcher=made_up_sources()).source
+    runs = [(run_id, 1, date(2024, 1, 7), date(2024, 1, 8), SUNDAY) for run_id in (1, 2)]
+    assert tuples(harvest(source, frame(spark, schemas.INGEST_RUNS, runs)), "feed", "attempts", "ok") == [
+        ("chunk", 56, 56),
+        ("index", 28, 28),
+        ("weather", 4, 4),
+    ]
+
+
 def test_an_old_german_lake_gets_ids_and_a_time_of_loading(spark, tmp_path):
     noon = at("2024-01-15T12:00")
     old_rows = {

@@ -24,6 +24,7 @@ from tests.rows import (
 from wattlake import schemas
 from wattlake.catalog import Catalog, Signal
 from wattlake.jobs.exports import export_in_time_order
+from wattlake.quality.profiles import weather_by_month
 from wattlake.quality.responses import quarantine
 from wattlake.session import materialize, work_scope
 from wattlake.sources.lake import Lake, latest_market_rows
@@ -138,6 +139,7 @@ def test_an_old_lake_with_mixed_types_migrates_exactly(spark, tmp_path):
     expected = sorted(whole + fractions, key=lambda row: row[2])
     assert tuples(migrate(root, table)) == expected
     assert tuples(read_legacy(spark, root, schema, share_bytes=1000)) == expected
+    assert tuples(weather_by_month(table.read())) == [(2024, 1, "cloud_cover", 28, 8, -4, 3, 13)]
     with pytest.raises(RowsLost):
         migrate(root, table, adapt=lambda rows: rows.distinct())
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattlake.analytics.generation import known_values
 from wattlake.catalog import TOTAL_CONSUMPTION
@@ -18,6 +19,8 @@ _MAX_SEEDINGS = 8
 
 
 class Clustering(NamedTuple):
+    """The labelled days, and one row for each cluster."""
+
     days: DataFrame
     centres: DataFrame
 
@@ -46,7 +49,7 @@ def cluster_days(observations: DataFrame, centres_path: str, clusters: int = 4,
         labelled.groupBy("cluster").agg(*exprs("count(*) AS days", f"{mean_shape} AS centre")), centres_path
     )
     squares = " + ".join(f"pow(shape[{hour}] - centre[{hour}], 2)" for hour in HOURS)
-    days = labelled.join(centres, "cluster").selectExpr(
+    days = labelled.join(F.broadcast(centres), "cluster").selectExpr(
         "area_id", "day", "avg_mw", "cluster", f"sqrt({squares}) AS distance"
     )
     return Clustering(days, centres)

@@ -31,6 +31,8 @@ MAX_SIGNALS = 1000
 
 
 class Signal(NamedTuple):
+    """One kind of market series. `filter_id` is the source's number for it."""
+
     filter_id: int
     signal: str
     category: str

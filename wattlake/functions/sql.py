@@ -26,7 +26,7 @@ def literal(value: Constant) -> str:
         case int():
             return f"{value}L"
         case float():
-            return f"{value!r}D"
+            return f"double('{float(value)!r}')"
         case datetime():
             return f"TIMESTAMP '{as_utc(value).isoformat()}'"
         case date():

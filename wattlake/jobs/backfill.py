@@ -111,6 +111,7 @@ def backfill_runs(
 
 
 def _fill(lake: Lake, feed: Feed, days: DataFrame, unfinished: DataFrame, journal_entry: Callable) -> DataFrame:
+    """Fetch and append one part. Of a half-written day, only the rows that are not there yet are added."""
     table = lake.table(feed.dataset)
     scan = feed.fetch(days.where("stored IS NULL").select(*AREA_DAY))
     rows = scan.rows.select(*table.columns)
@@ -128,6 +129,7 @@ def _fill(lake: Lake, feed: Feed, days: DataFrame, unfinished: DataFrame, journa
 
 
 def _outcome(feed: Feed, days: DataFrame, scan: Scan) -> DataFrame:
+    """Each day's status and row count. An expected series starts at zero rows, which shows if it got none."""
     series_day = [*AREA_DAY, feed.series]
     obtained = (
         scan.rows.selectExpr(*series_day, "1 AS rows")
