@@ -71,3 +71,20 @@ class Adagrad:
         """Move the weights against the gradient."""
         self.squares += gradient * gradient
         self.weights -= self.rate * gradient / np.sqrt(self.squares)
+
+
+class Rprop:
+    """Full-batch descent in place, by steps that grow for each weight while its gradient keeps its sign."""
+
+    def __init__(self, weights: np.ndarray, first_step: float, max_step: float):
+        self.weights = weights
+        self.max_step = max_step
+        self.steps = np.full_like(weights, first_step)
+        self.signs = np.zeros_like(weights)
+
+    def step(self, gradient: np.ndarray) -> None:
+        """Move the weights against the gradient; one that has just overshot rests."""
+        trend = np.sign(gradient) * self.signs
+        self.steps = np.minimum(self.steps * np.select([trend > 0, trend < 0], [1.2, 0.5], 1), self.max_step)
+        self.signs = np.sign(gradient) * (trend >= 0)
+        self.weights -= self.signs * self.steps

@@ -1,9 +1,24 @@
 """Ready-made corpus queries: each applies one operator to the whole tables of a data folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import line_dedup, mixing, quality, toxicity
+from wattlake.llm import (
+    bpe,
+    embedding_dedup,
+    jaccard,
+    language_model,
+    line_dedup,
+    mixing,
+    pii,
+    quality,
+    search,
+    toxicity,
+)
+from wattlake.llm.pii_examples import weak_examples
+from wattlake.llm.pii_patterns import PATTERN_KINDS
 from wattlake.llm.sampling import is_held_out
 from wattlake.llm.tables import read_table
 
@@ -11,12 +26,32 @@ from wattlake.llm.tables import read_table
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SCALE = 1.5
 
+TOKEN_DIGESTS = ("sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+
 
 def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The labels that models may learn from: all but those of the held-out quarter of the documents."""
     return read_table(spark, sf_dir, "labels").where(~is_held_out())
 
 
+def default_tokenizer() -> str:
+    """The word-level BPE file in the folder that the environment variable `TOKENIZER_DIR` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, counts and a digest of what the patterns find, and all spans, with those that the model adds."""
+    docs = read_table(spark, sf_dir, "documents")
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    found = pii.Tagger.fit(weak_examples(docs)).find(docs).selectExpr("*", "filter(spans, s -> s.by_pattern) AS base")
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
+        f"sha2({listed.format('base')}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+    )
+
+
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many lines it loses as repeats of other documents, and a digest of the rest."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -45,3 +80,31 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     chain = toxicity.fit_chain(toxicity.split_label(examples, "toxic"), [*toxicity.SEED_WORDS, "veiled", "toxic"])
     verdict = {"predicted": (F.col("p_toxic") >= 0.5).cast("int"), "held_out": is_held_out()}
     return chain.predict(docs).withColumns(verdict)
+
+
+def duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its component, and whether it is the one to keep."""
+    return embedding_dedup.near_duplicates(read_table(spark, sf_dir, "embeddings"))
+
+
+def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood and perplexity under a model of the whole corpus."""
+    docs = read_table(spark, sf_dir, "documents")
+    return language_model.train(docs).score(docs)
+
+
+def best_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, the five others with the highest inner product at 8 bits."""
+    vectors = search.quantize(read_table(spark, sf_dir, "embeddings"), scale=256)
+    return search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 or more of five-word shingles."""
+    return jaccard.similarity_classes(read_table(spark, sf_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, sf_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
+    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), tokenizer_file or default_tokenizer(), decoded=True)
+    return encoded.selectExpr("doc_id", "n_tokens", *TOKEN_DIGESTS)

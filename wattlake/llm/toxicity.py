@@ -7,7 +7,7 @@ far the earlier links can be trusted on new texts, not how well they remember th
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -34,7 +34,9 @@ _MIN_EVIDENCE = 19.5
 _PASSAGE_WORDS = 300
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_labelled: int = 16_000) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_labelled: int = 16_000
+) -> DataFrame:
     """`doc_id`, `text` and the 0/1 `categories` of at most `max_labelled` documents, to fit a chain on.
 
     Toxic rows are rare, so up to a third of the places is reserved for those with any category. Repeated labels
@@ -152,10 +154,8 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], folds: int = 4) ->
             earlier = np.column_stack([earlier, _out_of_fold(bags, earlier, label, fold)])
 
     used = np.unique(np.concatenate([link.words for link in links.values()]))
-    return ClassifierChain(
-        pd.Index(vocabulary[used]),
-        {name: Link(used.searchsorted(link.words), link.word_weights, link.chain_weights) for name, link in links.items()},
-    )
+    links = {name: replace(link, words=used.searchsorted(link.words)) for name, link in links.items()}
+    return ClassifierChain(pd.Index(vocabulary[used]), links)
 
 
 def _out_of_fold(bags: _Bags, earlier: np.ndarray, label: np.ndarray, fold: np.ndarray) -> np.ndarray:

@@ -56,6 +56,11 @@ def utf8(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, offsets[-1]), offsets
 
 
+def lower_utf8(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `utf8`, of the lower-cased texts."""
+    return utf8(pc.utf8_lower(texts))
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of bytes, which is read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -83,7 +88,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.StringArray, alphabet: np.ndarray = NOT_SPACE) -> "Words":
         """The longest runs of the alphabet's bytes in the lower-cased texts."""
-        data, offsets = utf8(pc.utf8_lower(texts))
+        data, offsets = lower_utf8(texts)
         return cls.where(data, offsets, alphabet.take(data))
 
     @classmethod
