@@ -57,18 +57,24 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     `n_lines` and `n_dropped` are added, in place of any columns of those names. Other columns stay.
     """
     own = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_hash"))
-    stretches = F.transform("keep", lambda ones: F.slice("lines", ones["start"] + 1, ones["length"]))
-    changed = F.col("doc").withField("text", F.array_join(F.flatten(stretches), "\n"))
+    changed = F.col("doc").withField("text", _kept_text(F.col("keep"), "doc.text"))
     return (
         docs.select(F.struct("*").alias("doc"))
         # Hashing the bitmaps of a partition spares sorting its texts, which are a hundred times larger.
         .join(bitmaps.hint("shuffle_hash"), own)
-        .withColumn("lines", _lines("doc.text"))
         .select(changed.withField("n_lines", F.col("n_lines")).withField("n_dropped", F.col("n_dropped")).alias("doc"))
         .select("doc.*")
     )
 
 
+def _kept_text(keep: Column, text: str) -> Column:
+    def kept(lines: Column) -> Column:
+        return F.flatten(F.transform(keep, lambda ones: F.slice(lines, ones["start"] + 1, ones["length"])))
+
+    # As a lambda's argument, the text is split once. A column would be inlined, and split again for every run.
+    return F.array_join(F.transform(F.array(_lines(text)), kept)[0], "\n")
+
+
 def _lines(text: str) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
