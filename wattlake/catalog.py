@@ -27,8 +27,6 @@ WEATHER_VARIABLES = (
 )
 SITE_SLOTS = ("wind_a", "wind_b", "solar_a", "solar_b")
 
-MAX_SIGNALS = 1000
-
 
 class Signal(NamedTuple):
     """One kind of market series. `filter_id` is the source's number for it."""
@@ -40,6 +38,10 @@ class Signal(NamedTuple):
     is_renewable: bool
 
 
+# Gives the expressions of an empty catalog their types.
+_BLANK = Signal(0, "", "", "", False)
+
+
 @dataclass(frozen=True)
 class Catalog:
     """The kinds of market series. It is configuration: it does not grow with areas or history.
@@ -52,11 +54,8 @@ class Catalog:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Catalog":
-        """Load the catalog table, refusing one that is too large to be configuration."""
-        rows = table.select(*Signal._fields).take(MAX_SIGNALS + 1)
-        if not 0 < len(rows) <= MAX_SIGNALS:
-            raise ValueError(f"A signal catalog lists between 1 and {MAX_SIGNALS} signals.")
-        return cls(tuple(sorted(Signal(*row) for row in rows)))
+        """Load the catalog table, which may be empty."""
+        return cls(tuple(sorted(Signal(*row) for row in table.select(*Signal._fields).collect())))
 
     def names(self, *categories: str) -> list[str]:
         """The signals of the given categories, or all signals."""
@@ -85,7 +84,8 @@ class Catalog:
     def lookup(self, field: str, by: str) -> str:
         """SQL: the catalog's `field` for the row's `filter_id` or `signal`; null if that is unlisted."""
         pairs = (f"{literal(getattr(entry, by))}, {literal(getattr(entry, field))}" for entry in self.signals)
-        return f"try_element_at(map({', '.join(pairs)}), {by})"
+        unlisted = f"IF(FALSE, {literal(getattr(_BLANK, field))}, NULL)"
+        return f"try_element_at(map({', '.join(pairs)}), {by})" if self.signals else unlisted
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Keep the rows with a listed `filter_id` and add their `signal` and `unit`."""
@@ -97,6 +97,6 @@ class Catalog:
         """Repeat each row for every signal, with that signal's `fields`."""
         entries = (
             f"struct({', '.join(f'{literal(getattr(entry, field))} AS {field}' for field in fields)})"
-            for entry in self.signals
+            for entry in self.signals or [_BLANK]
         )
-        return rows.selectExpr("*", f"inline(array({', '.join(entries)}))")
+        return rows.selectExpr("*", f"inline(slice(array({', '.join(entries)}), 1, {len(self.signals)}))")

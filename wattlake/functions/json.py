@@ -15,25 +15,33 @@ _ISO_MINUTE_TEXT = r"r'\A\d{4}-\d\d-\d\dT\d\d:\d\d\z'"
 # The epoch milliseconds of the years 1 to 9999, which a timestamp can hold.
 _EPOCH_MS_RANGE = "-62135596800000 AND 253402300799999"
 
+# The key of the envelope around a body and of the entry that follows the body. No source uses it.
+_MARK = "wattlake_envelope"
+_IS_ONE_VALUE = f"array_size({_MARK}) = 2 AND get({_MARK}, 1).{_MARK}"
+
 
 def with_payload(rows: DataFrame, text: str, schema: str) -> DataFrame:
     """Add `payload`: the JSON object in `text` as a struct of `schema`, null if it is no complete object.
 
     Any part that does not fit its declared type is null.
     """
-    parsed = f"try_cast(try_parse_json({_enveloped(text)}) AS STRUCT<content: STRUCT<{schema}>, complete: BOOLEAN>)"
-    return _parse_once(rows, parsed, "IF(complete, content, NULL) AS payload")
+    parsed = f"try_cast(try_parse_json({_enveloped(text)}) AS STRUCT<{_envelope(schema)}>)"
+    return _parse_once(rows, parsed, f"IF({_IS_ONE_VALUE}, {_MARK}[0], NULL) AS payload")
 
 
 def with_plain_payload(rows: DataFrame, text: str, schema: str) -> DataFrame:
     """Add `plain`: like `payload`, but quicker, and null as a whole unless everything fits `schema`."""
-    parsed = f"from_json({_enveloped(text)}, 'content STRUCT<{schema}>, complete BOOLEAN, flaw STRING', {STRICT})"
-    return _parse_once(rows, parsed, "IF(complete AND flaw IS NULL, content, NULL) AS plain")
+    parsed = f"from_json({_enveloped(text)}, 'STRUCT<{_envelope(schema)}, flaw: STRING>', {STRICT})"
+    return _parse_once(rows, parsed, f"IF({_IS_ONE_VALUE} AND flaw IS NULL, {_MARK}[0], NULL) AS plain")
 
 
 def _enveloped(text: str) -> str:
-    """Parsers stop after the first value; inside an envelope, whatever follows it is an error."""
-    return f"""concat('{{"content":', {text}, ',"complete":true}}')"""
+    """Parsers stop after the first value. As the first of two entries in a list, a body can hide no second one."""
+    return f"""concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":true}}]}}')"""
+
+
+def _envelope(schema: str) -> str:
+    return f"{_MARK}: ARRAY<STRUCT<{schema}, {_MARK}: BOOLEAN>>"
 
 
 def _parse_once(rows: DataFrame, parsed: str, result: str) -> DataFrame:
