@@ -162,9 +162,9 @@ def test_equal_rows_take_consecutive_numbers_without_sharing_a_task(spark):
     assert numbered.task.value_counts().max() < 100_000
 
 
-def test_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch):
+def test_keys_always_narrow_the_rows_but_are_broadcast_only_up_to_the_limit(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
     rows, few, many = spark.range(10), spark.range(30).selectExpr("id % 3 AS id"), spark.range(4)
     assert joins.narrow_to(rows, few, count=30).count() == 3
-    assert joins.narrow_to(rows, many) is rows
+    assert joins.narrow_to(rows, many).count() == 4
     assert joins.broadcast_if_small(many) is many

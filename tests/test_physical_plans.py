@@ -1,19 +1,24 @@
 """Properties of the physical plans that only matter on a cluster, and so would go unnoticed on small tables."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
 
-from tests.rows import market, market_rows
+from tests.compare import assert_same_rows, run_sql
+from tests.rows import market, market_rows, tuples
 from wattlake.analytics import queries as analytics
 from wattlake.cli import all_queries
 from wattlake.functions.time import date_range
+from wattlake.operators import joins
 from wattlake.sources.lake import Lake
 from wattlake.sources.queries import series_decode, weather_unpivot
+from wattlake.statements import statement
 
 ANALYSES = [name for name, query in all_queries().items() if query.__module__ == analytics.__name__]
 TABLES = [name for name in all_queries() if name.startswith(("stg_", "fct_", "dim_"))]
+JOINED_BY_AREA = ["surplus_deficit", "published_forecast_metrics", "generation_history", "price_history"]
 
 
 @pytest.fixture
@@ -52,3 +57,29 @@ def test_reading_days_opens_only_their_partitions(spark, tmp_path, plan):
     many = table.read(date_range(date(2024, 1, 3), date(2024, 12, 31)))
     assert re.search(r"PartitionFilters: \[.*make_date", plan(many))
     assert many.count() == 24
+
+
+@pytest.fixture
+def unbroadcast(spark, monkeypatch):
+    """A session in which no side of a join counts as small."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    for setting in ("autoBroadcastJoinThreshold", "adaptive.autoBroadcastJoinThreshold"):
+        session.conf.set(f"spark.sql.{setting}", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def test_a_key_with_nearly_all_rows_is_joined_in_many_tasks(unbroadcast):
+    rows = unbroadcast.range(8000).selectExpr("id", "IF(id < 7900, 0, id) AS area_id")
+    joined = joins.join_facts(rows, rows.groupBy("area_id").count(), ["area_id"], spread_by="id")
+    tasks = Counter(tuples(joined, "spark_partition_id()"))
+    assert tasks.total() == 8000 and max(tasks.values()) < 2400
+
+
+@pytest.mark.parametrize("name", JOINED_BY_AREA)
+def test_joins_by_area_are_salted_when_nothing_can_be_broadcast(unbroadcast, odd_data, plan, name):
+    rows = all_queries()[name](unbroadcast, odd_data)
+    joins_on = re.findall(r"Left keys \[\d\]: (.*)\n.*\nJoin type: (?:Inner|LeftOuter)", plan(rows))
+    assert joins_on and all("_salt" in keys or "_bucket" in keys for keys in joins_on)
+    assert_same_rows(rows, run_sql(statement(name), odd_data))

@@ -7,6 +7,7 @@ from wattlake.catalog import HOME_PRICE, RESIDUAL_LOAD, TOTAL_CONSUMPTION, Catal
 from wattlake.functions.calendar import TIME_SLOT
 from wattlake.functions.sql import exprs, literal, one_of
 from wattlake.functions.time import hour_number, hour_start
+from wattlake.operators.joins import join_facts
 from wattlake.operators.stretches import consecutive_runs
 from wattlake.warehouse.staging import current_market, value_of
 
@@ -43,7 +44,7 @@ def renewable_balance(observations: DataFrame, catalog: Catalog) -> DataFrame:
     If one of an area's renewable sources is missing, the balance is unknown rather than too low.
     """
     renewable = f"FILTER (WHERE {catalog.is_renewable})"
-    return (
+    hours = (
         current_market(observations.where(one_of("signal", [*catalog.renewables, *LOAD_SIGNALS])), aligned=True)
         .groupBy("area_id", "day", "ts")
         .agg(
@@ -51,7 +52,9 @@ def renewable_balance(observations: DataFrame, catalog: Catalog) -> DataFrame:
             *exprs(f"sum(value) {renewable} AS output", f"count(value) {renewable} AS sources"),
         )
         .where("metered")
-        .join(published_sources(observations, catalog.renewables), "area_id", "left")
+    )
+    return (
+        join_facts(hours, published_sources(observations, catalog.renewables), ["area_id"], "day", "left")
         .selectExpr("*", "IF(sources = published, output, NULL) AS renewable_mw")
         .selectExpr("*", "renewable_mw - consumption_mw AS balance_mw")
         .selectExpr(

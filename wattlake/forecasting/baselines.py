@@ -9,6 +9,7 @@ from wattlake.catalog import SOLAR, WIND_OFFSHORE, WIND_ONSHORE, Catalog
 from wattlake.functions import errors
 from wattlake.functions.sql import exprs
 from wattlake.functions.time import day_start, utc_day
+from wattlake.operators.joins import join_facts
 from wattlake.operators.versions import DAY_KEY, current_days, unfold
 from wattlake.operators.windows import past_days, with_trailing
 from wattlake.warehouse.staging import WEATHER_SERIES, value_of
@@ -49,14 +50,16 @@ def score_published_forecasts(observations: DataFrame, catalog: Catalog) -> Data
         f"struct('{signal}' AS signal, {signal} AS predicted, {actual} AS actual)" for signal, actual in actuals.items()
     )
     measures = (measure("predicted", "actual") for measure in (errors.bias, errors.mae, errors.rmse, errors.r2))
-    return (
+    hours = (
         known_values(observations, [*sources, *actuals], aligned=True)
         .groupBy("area_id", "day", "ts")
         .agg(
             *exprs(*(f"{value_of(signal)} AS {signal}" for signal in (*weather_driven, *actuals))),
             *exprs(f"sum(value) {generation} AS total", f"count(value) {generation} AS sources"),
         )
-        .join(published_sources(observations, sources), "area_id")
+    )
+    return (
+        join_facts(hours, published_sources(observations, sources), ["area_id"], "day")
         .selectExpr("area_id", f"inline(array({pairs}))")
         .where("predicted IS NOT NULL AND actual IS NOT NULL")
         .groupBy("area_id", "signal")

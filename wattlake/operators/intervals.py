@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wattlake.functions.sql import exprs
+from wattlake.operators.joins import join_facts
 
 _BUCKET_DAYS = 8
 _MAX_TILE_BUCKETS = 64
@@ -52,7 +53,7 @@ def join_day_ranges(rows: DataFrame, ranges: DataFrame, keys: Sequence[str], kno
     spans = known_days.groupBy(*keys).agg(*exprs("min(day) AS _first", "max(day) AS _last"))
     first, last = "greatest(start_date, _first)", "least(end_date, _last)"
     probes = (
-        ranges.join(spans, list(keys))
+        join_facts(ranges, spans, keys, spread_by="*")
         .where(f"{first} <= {last}")
         .selectExpr(*ranges.columns, f"explode(sequence({bucket(first)}, {bucket(last)})) AS _bucket")
     )

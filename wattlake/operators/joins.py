@@ -1,15 +1,21 @@
-"""Broadcasts behind a count of rows.
+"""Broadcasts behind a count of rows, and the joins that take their place beyond it.
 
 Adaptive execution also broadcasts small sides, but only after it has shuffled the large one. Counting
 first spares that shuffle when the large side is a raw table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.session import materialize
+
 # Meant for frames of a few key columns: some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 500_000
 
+_SALTS = 32
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether a narrow frame may be broadcast. Counting stops at the limit."""
@@ -21,11 +27,29 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def narrow_to(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
-    """Drop the rows that match none of `keys` if the distinct keys can be broadcast; else keep all rows.
+def join_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join a narrow frame that has one row per key, although one key may have a large share of the `rows`.
 
-    This only saves work, so the next step must not depend on it. Pass the `count` of `keys` if it is known.
+    Few facts are broadcast. Many are repeated for some salts, over which the columns `spread_by` deal a key's
+    rows. They are stored first, because adaptive execution cannot split further what an aggregation feeds.
     """
+    facts = materialize(facts)
+    if is_small(facts):
+        return rows.join(F.broadcast(facts), list(keys), how)
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {_SALTS}) AS _salt")
+    repeated = facts.selectExpr("*", f"explode(sequence(0L, {_SALTS - 1})) AS _salt")
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
+    """The rows that match one of `keys`, which are broadcast if they are few. Pass their `count` if it is known."""
     keys = keys.distinct()
-    small = (count is not None and count <= MAX_BROADCAST_ROWS) or is_small(keys)
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if small else rows
+    known_small = count is not None and count <= MAX_BROADCAST_ROWS
+    return rows.join(F.broadcast(keys) if known_small else broadcast_if_small(keys), keys.columns, "left_semi")
+
+
+def split_by(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that match one of the distinct `keys`, and those that match none."""
+    known = broadcast_if_small(keys)
+    matching, others = (rows.join(known, keys.columns, how).select(*rows.columns) for how in ("semi", "anti"))
+    return matching, others
