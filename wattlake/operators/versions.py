@@ -35,18 +35,26 @@ def split_off_hour(rows: DataFrame) -> DataFrame:
     )
 
 
-def current_days(rows: DataFrame, series: Sequence[str], rank: str | None = None, name: str = "value") -> DataFrame:
+def current_days(
+    rows: DataFrame, series: Sequence[str], rank: str | None = None, name: str = "value", align_by: Sequence[str] = ()
+) -> DataFrame:
     """Per series and `ts`, the `value` of the row with the greatest `rank`, then the greatest value.
 
     `rank` names a numeric or timestamp column without nulls. The result is still folded: the series
     columns, the `DAY_KEY` columns and an array `name` of 24 cells. Joins and repartitioning move a
     twenty-fourth of the rows in this form, so do them before `unfold`.
+
+    With `align_by`, the days are partitioned by those columns and `day`. The choice among loads, and later
+    aggregations and windows within these columns, then share that one shuffle.
     """
+    loads = _fold(rows, series, [rank] if rank else [])
+    if align_by:
+        loads = loads.repartition(*align_by, "day")
     if rank is None:
         cells = ", ".join(f"h{hour}" for hour in HOURS)
-        return _fold(rows, series, []).selectExpr("day_anchor", *series, f"array({cells}) AS {name}", _DAY)
+        return loads.selectExpr("day_anchor", *series, f"array({cells}) AS {name}", "day")
     winners = [f"max_by(h{hour}, {rank}) FILTER (WHERE h{hour} IS NOT NULL)" for hour in HOURS]
-    return _choose(_fold(rows, series, [rank]), series, winners, name)
+    return _choose(loads, series, winners, name)
 
 
 def unfold(days: DataFrame, name: str = "value", *beside: str) -> DataFrame:
@@ -61,13 +69,8 @@ def unfold(days: DataFrame, name: str = "value", *beside: str) -> DataFrame:
 def current_values(
     rows: DataFrame, series: Sequence[str], rank: str | None = None, align_by: Sequence[str] = ()
 ) -> DataFrame:
-    """The `current_days` unfolded: the series columns, `day`, `ts` and `value`.
-
-    With `align_by`, they are partitioned by those columns and `day`, so that aggregations and windows
-    within these need no shuffle of hourly rows.
-    """
-    days = current_days(rows, series, rank)
-    return unfold(days.repartition(*align_by, "day") if align_by else days)
+    """The `current_days` unfolded: the series columns, `day`, `ts` and `value`."""
+    return unfold(current_days(rows, series, rank, align_by=align_by))
 
 
 def winning_rows(rows: DataFrame, series: Sequence[str], rank: str, labels: Sequence[str] = ()) -> DataFrame:
@@ -114,13 +117,13 @@ def _fold(rows: DataFrame, series: Sequence[str], load: Sequence[str]) -> DataFr
     return (
         split_off_hour(rows.selectExpr(*series, *load, "ts", f"coalesce(value, {NULL_VALUE}) AS cell"))
         .groupBy("day_anchor", *series, *load)
-        .agg(*exprs(*cells))
+        .agg(*exprs(*cells, _DAY))
     )
 
 
 def _choose(loads: DataFrame, series: Sequence[str], winners: Sequence[str], name: str = "winners") -> DataFrame:
     """One row per series and day, with the 24 aggregates `winners` over its loads as an array."""
-    return loads.groupBy("day_anchor", *series).agg(*exprs(f"array({', '.join(winners)}) AS {name}", _DAY))
+    return loads.groupBy("day_anchor", *series, "day").agg(*exprs(f"array({', '.join(winners)}) AS {name}"))
 
 
 def _unfold(days: DataFrame, arrays: Sequence[str], *outputs: str) -> DataFrame:
