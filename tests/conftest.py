@@ -12,6 +12,7 @@ from wattlake.session import create_session
 # On small tables the JVM's optimizing compiler costs more time than it saves.
 QUICK_START = (
     "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    " -Djdk.lang.Process.launchMechanism=vfork"
 )
 
 
@@ -29,6 +30,12 @@ def spark():
             "spark.sql.ui.retainedExecutions": "10",
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
+            # A local disk needs neither checksum files nor a job to list a few hundred folders.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+            # Even these small tables are to be spread over several tasks.
+            "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START,
         },
@@ -40,6 +47,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

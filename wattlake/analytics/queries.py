@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattlake import clock
 from wattlake.analytics import demand, generation, history, load_shapes, prices, trading, weather
 from wattlake.functions.time import within_days
-from wattlake.session import work_folder
+from wattlake.session import run_folder
 from wattlake.sources.tables import Tables
 
 
@@ -91,7 +91,7 @@ def grid_stress_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_shape_clusters(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Group days into four typical demand shapes, and store the shapes' centres."""
     market = Tables(spark, data_dir).market
-    return load_shapes.cluster_days(market, root or work_folder(spark, "load-shape-centres")).days
+    return load_shapes.cluster_days(market, run_folder(spark, root, "load-shape-centres")).days
 
 
 def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake import clock
 from wattlake.quality import audits, checks, freshness, plausibility, profiles, responses
-from wattlake.session import work_folder
+from wattlake.session import run_folder
 from wattlake.sources.tables import Tables
 
 
@@ -73,7 +73,7 @@ def quarter_hour_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_quarantine(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Validate every landed response, and set the unusable ones aside with a reason."""
-    _, quarantined = responses.quarantine(Tables(spark, data_dir).source, root or work_folder(spark, "responses"))
+    _, quarantined = responses.quarantine(Tables(spark, data_dir).source, run_folder(spark, root, "responses"))
     return quarantined.select("feed", "response_id", "fetched_at", "status", "reason")
 
 

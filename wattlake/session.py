@@ -23,10 +23,6 @@ STARTUP_SETTINGS = {
 }
 
 TUNING = {
-    # Hourly series shrink to a few bytes a row, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
-    # A shuffled row is often a whole day or payload, and much more work than its size suggests.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # File sizes understate these tables some fifty times. So the planner may only broadcast tiny files,
     # and anything larger only once a shuffle has measured it.
     "spark.sql.autoBroadcastJoinThreshold": "512k",
@@ -37,13 +33,6 @@ TUNING = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-SINGLE_PROCESS_TUNING = {
-    # On one machine, sharing a busy partition among the cores matters more than large files do.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    # Nor is a job worth starting there to list a few hundred folders.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
-}
-
 _scopes: list[str] = []
 
 
@@ -55,7 +44,7 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those of the library's settings that the session's owner has left open."""
-    for name, value in (TUNING | SINGLE_PROCESS_TUNING if _is_single_process(spark) else TUNING).items():
+    for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -83,6 +72,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
+def run_folder(spark: SparkSession, root: str | None, label: str) -> str:
+    """Name a new folder for one run's output: under `root`, beside those of earlier runs, or else a work folder."""
+    return f"{root.rstrip('/')}/run={uuid.uuid4().hex}" if root else work_folder(spark, label)
+
+
 @contextmanager
 def work_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the work folders made inside the block once it succeeds. Consume lazy results before leaving."""

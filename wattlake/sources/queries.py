@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.session import materialize, work_folder, write_table
+from wattlake.session import materialize, run_folder, write_table
 from wattlake.sources.market import decode_chunks, list_chunks, parse_indexes
 from wattlake.sources.responses import CHUNK_REQUEST, INDEX_REQUEST, distinct_responses, latest_answers
 from wattlake.sources.retries import replay_fetch
@@ -23,7 +23,7 @@ def chunk_index_scan(spark: SparkSession, data_dir: str, *, root: str | None = N
 def bulk_fetch(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Fetch every logged chunk request under the retry policy, and land its final body or its failure."""
     fetched = replay_fetch(Tables(spark, data_dir).chunk_responses, CHUNK_REQUEST)
-    return write_table(fetched, root or work_folder(spark, "landed-chunks")).drop("fetched_at", "body")
+    return write_table(fetched, run_folder(spark, root, "landed-chunks")).drop("fetched_at", "body")
 
 
 def series_decode(spark: SparkSession, data_dir: str) -> DataFrame:
