@@ -6,7 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.rows import (
+    DAY,
     FETCHED,
+    HOUR,
+    LOADED,
     SIGNALS,
     chunk_response,
     data_files,
@@ -16,6 +19,7 @@ from tests.rows import (
     market,
     market_rows,
     tuples,
+    weather_body,
     weather_response,
     weather_rows,
     write_tables,
@@ -23,8 +27,10 @@ from tests.rows import (
 from wattlake.jobs.backfill import Journal, backfill, backfill_runs
 from wattlake.jobs.feeds import MarketFeed, WeatherFeed
 from wattlake.jobs.ingest import ingest
+from wattlake.jobs.refetch import top_up_archive
 from wattlake.jobs.revisions import repair_market
 from wattlake.plans.runs import backfill_days
+from wattlake.quality.audits import reconcile
 from wattlake.sources.lake import Lake
 from wattlake.sources.partitioned import PartitionedTable
 from wattlake.sources.tables import Tables
@@ -33,12 +39,11 @@ APRIL = {day: date(2025, 4, day) for day in range(1, 11)}
 STORED = market_rows(1, "SOLAR", "2025-04-05", [None]) + market_rows(2, "SOLAR", "2025-04-06", [7.0])
 
 
-@pytest.fixture(scope="module")
-def tables(spark, tmp_path_factory):
+def source_tables(spark, folder: Path, fetched=FETCHED, more: float = 0) -> Tables:
     """A source with solar from 5 to 8 April; gas fails from the 7th, and so does the second site."""
     starts = ["2025-04-05", "2025-04-07"]
     folder = write_tables(
-        tmp_path_factory.mktemp("source"),
+        folder,
         signal_catalog=SIGNALS,
         market_areas=[(1, "one", "G", "Z")],
         weather_sites=[(11, 1, "wind_a", "", 0.0, 0.0), (12, 1, "wind_b", "", 0.0, 0.0)],
@@ -49,22 +54,39 @@ def tables(spark, tmp_path_factory):
         ],
         index_responses=[index_response(1, 1, starts), index_response(1, 2, starts)],
         chunk_responses=[
-            chunk_response(1, 1, starts[0], [1.0] * 48),
-            chunk_response(1, 1, starts[1], [None] + [1.0] * 47),
-            chunk_response(1, 2, starts[0], [2.0] * 48),
-            chunk_response(1, 2, starts[1], None, status=500),
+            chunk_response(1, 1, starts[0], [1.0 + more] * 48, fetched=fetched),
+            chunk_response(1, 1, starts[1], [None] + [1.0 + more] * 47, fetched=fetched),
+            chunk_response(1, 2, starts[0], [2.0 + more] * 48, fetched=fetched),
+            chunk_response(1, 2, starts[1], None, status=500, fetched=fetched),
         ],
         weather_responses=[
-            weather_response(11, "forecast", "2025-04-05", 4, 1),
-            weather_response(12, "forecast", "2025-04-05", 2, 2),
+            weather_response(11, "forecast", "2025-04-05", 4, 1 + more, fetched=fetched),
+            weather_response(12, "forecast", "2025-04-05", 2, 2 + more, fetched=fetched),
+            weather_response(11, "archive", "2025-04-01", 1, weather_body("2025-04-01", 1, None), fetched=fetched),
+            weather_response(11, "archive", "2025-04-02", 3, 5, fetched=fetched),
         ],
     )
     return Tables(spark, folder)
 
 
+def feeds_of(tables: Tables) -> list:
+    return [MarketFeed(tables.source, tables.catalog), WeatherFeed(tables.source, tables.sites, FETCHED)]
+
+
+@pytest.fixture(scope="module")
+def tables(spark, tmp_path_factory):
+    return source_tables(spark, tmp_path_factory.mktemp("source"))
+
+
+@pytest.fixture(scope="module")
+def later_tables(spark, tmp_path_factory):
+    """The same source an hour later, when it has revised all but its archive."""
+    return source_tables(spark, tmp_path_factory.mktemp("later"), FETCHED + HOUR, more=10)
+
+
 @pytest.fixture(scope="module")
 def feeds(tables):
-    return [MarketFeed(tables.source, tables.catalog), WeatherFeed(tables.source, tables.sites, FETCHED)]
+    return feeds_of(tables)
 
 
 @pytest.fixture
@@ -114,7 +136,7 @@ def test_a_restart_redoes_the_half_written_day_and_no_other(lake, tables, feeds,
         patch.setattr(PartitionedTable, "append", die_on_the_seventh)
         backfill(*arguments)
     assert lake.market.read([APRIL[7]]).count() == 9
-    survivors = data_files(lake.market.path)
+    survivors = {path for path in data_files(lake.market.path) if "day=07" not in path}
 
     backfill(*arguments)
     assert survivors < data_files(lake.market.path)
@@ -124,6 +146,75 @@ def test_a_restart_redoes_the_half_written_day_and_no_other(lake, tables, feeds,
     assert journal.unfinished_days().isEmpty()
 
 
+@pytest.mark.parametrize("stop", ["2025-04-06 12:00:00Z", "2025-04-10 00:00:00Z"], ids=["at noon", "after all rows"])
+def test_a_restart_against_a_revised_source_equals_a_clean_run(spark, lake, feeds, later_tables, stop, monkeypatch):
+    append = PartitionedTable.append
+
+    def die(self, rows):
+        append(self, rows.where(f"ts < TIMESTAMP '{stop}'"))
+        raise InterruptedError
+
+    elsewhere = weather_rows(99, "cloud_cover", "2025-04-06", [9.0])
+    lake.weather.append(frame(spark, lake.weather.schema, elsewhere))
+    arguments = (later_tables.areas, FETCHED, APRIL[6], APRIL[6])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "append", die)
+        ingest(lake, feeds, *arguments)
+
+    ingest(lake, feeds_of(later_tables), *arguments)
+    revised = {"SOLAR": 11.0, "NATURAL_GAS": 12.0}
+    solar, gas = (market_rows(1, name, "2025-04-06", [value] * 24, FETCHED + HOUR) for name, value in revised.items())
+    assert tuples(lake.market.read()) == [*gas, STORED[0], *solar, STORED[1]]
+    first, second = (
+        weather_rows(site, "cloud_cover", "2025-04-06", [site] * 24, "forecast", FETCHED + HOUR) for site in (11, 12)
+    )
+    assert tuples(lake.weather.read()) == first + second + elsewhere
+
+
+def test_overwriting_a_range_lands_revisions_and_keeps_all_other_rows(spark, lake, later_tables):
+    outdated = [market_rows(1, "SOLAR", "2025-04-06", [5.0] * 3, loaded) for loaded in (LOADED, FETCHED + DAY)]
+    failing = [market_rows(1, "NATURAL_GAS", "2025-04-07", [5.0], loaded) for loaded in (LOADED, LOADED, FETCHED)]
+    lake.market.append(market(spark, *outdated, *failing))
+    before = data_files(lake.market.path)
+    for _ in range(2):
+        ingest(lake, feeds_of(later_tables)[:1], later_tables.areas, FETCHED, APRIL[6], APRIL[7], overwrite=True)
+        stored = tuples(lake.market.read())
+        assert [row for row in stored if row[-1] != FETCHED + HOUR] == [load[0] for load in failing] + STORED
+        assert len(stored) == 3 + 2 + 72
+    assert folders_of(before & data_files(lake.market.path)) == {"year=2025/month=04/day=05"}
+    compared = reconcile(later_tables.chunk_responses, lake.market.read(), later_tables.catalog)
+    assert tuples(compared, "sum(matching)", "sum(differing)") == [(71, 0)]
+
+
+def test_the_archive_tops_up_old_forecasts_once(spark, lake, tables, later_tables):
+    site_days = [(11, 1), (11, 3), (11, 4), (12, 3), (99, 3)]
+    forecasts = [weather_rows(site, "cloud_cover", f"2025-04-0{day}", [9.0], "forecast")[0] for site, day in site_days]
+    lake.weather.append(frame(spark, lake.weather.schema, forecasts))
+    hours = top_up_archive(lake, tables.source, tables.sites, FETCHED)
+    assert tuples(hours.groupBy("site_id", "endpoint", "value", "previous_value").count()) == [
+        (11, "archive", None, None, 23),
+        (11, "archive", 5.0, None, 23),
+        (11, "archive", 5.0, 9.0, 1),
+        (11, "forecast", 9.0, 9.0, 1),
+        (12, "forecast", 9.0, 9.0, 1),
+    ]
+    assert tuples(lake.weather.read().where("endpoint = 'forecast'")) == forecasts
+    assert tuples(spark.read.parquet(lake.reports.path("missing_archive_days")), "site_id", "day") == [(12, APRIL[3])]
+    written = data_files(lake.weather.path)
+    top_up_archive(lake, later_tables.source, tables.sites, FETCHED)
+    assert data_files(lake.weather.path) == written
+
+
+def test_a_repair_keeps_every_load_of_the_other_series(spark, lake, tables):
+    loads = [market_rows(2, "SOLAR", "2025-04-05", [float(late)] * 24, LOADED + late * DAY) for late in (0, 1, 1)]
+    loads += [market_rows(1, "NATURAL_GAS", "2025-04-05", [float(late)] * 24, LOADED + late * DAY) for late in (0, 1)]
+    lake.market.append(market(spark, *loads))
+    others = "NOT (area_id = 1 AND signal = 'SOLAR')"
+    before = tuples(lake.market.read().where(others))
+    assert tuples(repair_market(lake, tables.source, tables.catalog, tables.index_responses), "repaired") == [(True,)]
+    assert tuples(lake.market.read().where(others)) == before
+
+
 def test_an_error_in_one_dataset_lets_the_other_finish(lake, tables, feeds, monkeypatch):
     monkeypatch.setattr(MarketFeed, "fetch", lambda self, days: 1 / 0)
     with pytest.raises(ZeroDivisionError):

@@ -23,6 +23,7 @@ from tests.rows import (
 )
 from wattlake import schemas
 from wattlake.catalog import Catalog, Signal
+from wattlake.cli import all_queries
 from wattlake.jobs.exports import export_in_time_order
 from wattlake.quality.profiles import weather_by_month
 from wattlake.quality.responses import quarantine
@@ -187,3 +188,20 @@ def test_a_work_scope_removes_its_own_folders_and_no_others(spark):
         assert inside.exists()
     assert not inside.exists()
     assert outside.count() == 1
+
+
+@pytest.mark.parametrize("name", ["bulk_fetch", "response_quarantine", "time_order", "load_shape_clusters"])
+def test_a_job_can_run_twice_on_one_root(spark, odd_data, tmp_path, name):
+    first, second = (all_queries()[name](spark, odd_data, root=str(tmp_path)) for _ in range(2))
+    assert first.count() == second.count() > 0
+    assert len(list(tmp_path.glob("run=*"))) == 2
+
+
+def test_emptying_many_partitions_takes_a_single_write(spark, tmp_path):
+    table = Lake(spark, str(tmp_path)).market
+    table.replace(market(spark, market_rows(1, "SOLAR", "2024-01-01", [1.0] * 24 * 40)))
+    spark.sparkContext.setJobGroup(tmp_path.name, "restate")
+    table.restate(market(spark, []))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(tmp_path.name)) < 12
+    assert table.read().isEmpty()

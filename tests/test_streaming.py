@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import DAY, LOADED, arrow_table, market_rows, tuples
+from tests.rows import DAY, FETCHED, LOADED, SIGNALS, arrow_table, chunk_response, market_rows, tuples, write_tables
 from wattlake import schemas
 from wattlake.session import run_together
 from wattlake.sources.partitioned import PartitionedTable
@@ -53,6 +53,11 @@ def test_an_alert_is_raised_updated_and_deleted_even_if_a_batch_fails_half_way(s
     def alerts() -> list[tuple]:
         return tuples(queries.stream_grid_stress(spark, str(tmp_path), root=str(tmp_path / "view")), "residual_share")
 
+    def fail_on_the_result(table: PartitionedTable, *arguments, rewrite=PartitionedTable.rewrite) -> None:
+        if table.path.endswith("/result"):
+            raise InterruptedError
+        rewrite(table, *arguments)
+
     deliver("RESIDUAL_LOAD", 90.0, 0)
     assert alerts() == []
     deliver("TOTAL_CONSUMPTION", 100.0, 0)
@@ -60,9 +65,22 @@ def test_an_alert_is_raised_updated_and_deleted_even_if_a_batch_fails_half_way(s
 
     deliver("RESIDUAL_LOAD", 95.0, 1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(PartitionedTable, "restate", lambda *_: 1 / 0)
+        patch.setattr(PartitionedTable, "rewrite", fail_on_the_result)
         alerts()
     assert alerts() == [(0.95,)]
 
     deliver("TOTAL_CONSUMPTION", None, 1)
     assert alerts() == []
+
+
+def test_streaming_one_series_onto_history_leaves_all_other_rows_as_they_were(spark, tmp_path):
+    gas = [row for late in (0, 1) for row in market_rows(1, "NATURAL_GAS", "2024-01-01", [3.0], LOADED + late * DAY)]
+    other_area = market_rows(2, "SOLAR", "2024-01-01", [4.0])
+    folder = write_tables(
+        tmp_path,
+        signal_catalog=SIGNALS,
+        market_observations=gas + market_rows(1, "SOLAR", "2024-01-01", [1.0]) + other_area,
+        chunk_responses=[chunk_response(1, 1, "2024-01-01", [2.0])],
+    )
+    streamed = market_rows(1, "SOLAR", "2024-01-01", [2.0], FETCHED)
+    assert tuples(queries.stream_market_refresh(spark, folder, root=folder)) == gas + streamed + other_area

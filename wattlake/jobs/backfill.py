@@ -1,4 +1,4 @@
-"""Fill the days that the lake lacks. Stored rows are never touched, and a stopped job can start again."""
+"""Fill the days that the lake lacks. Finished days are never touched, and a stopped job can start again."""
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
@@ -47,13 +47,14 @@ class Journal:
 
     def finished_days(self) -> DataFrame:
         """Each completely written area and day, with the `attempt` that finished it."""
-        return self._written_days(self._entries(self._FINISHED))
+        return self._days(self._entries(self._FINISHED)).where("row_count > 0").drop("row_count")
 
     def unfinished_days(self) -> DataFrame:
-        """The areas and days that an attempt began to write and none has finished."""
-        stopped = self._entries("_SUCCESS") - self._entries(self._FINISHED)
-        begun = self._written_days(stopped)
-        return begun.join(self.finished_days(), AREA_DAY, "left_anti") if stopped else begun
+        """The areas and days that an attempt began to write and no later one has dealt with."""
+        finished = self._entries(self._FINISHED)
+        begun = self._days(self._entries("_SUCCESS") - finished).where("row_count > 0").alias("begun")
+        settled = "begun.area_id = later.area_id AND begun.day = later.day AND begun.attempt < later.attempt"
+        return begun.join(self._days(finished).alias("later"), exprs(settled), "left_anti").select(*AREA_DAY).distinct()
 
     def _folder(self, attempt: int | str, part: int | str) -> str:
         return f"{self.path}/attempt={attempt}/part={part}"
@@ -61,11 +62,11 @@ class Journal:
     def _entries(self, marker: str) -> set[str]:
         return files.marked_folders(self.spark, self._folder("*", "*"), marker)
 
-    def _written_days(self, entries: set[str]) -> DataFrame:
+    def _days(self, entries: set[str]) -> DataFrame:
         schema = "area_id BIGINT, day DATE, row_count BIGINT, attempt INT"
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*entries) if entries else literal_frame(self.spark, schema)
-        return rows.where("row_count > 0").select(*AREA_DAY, "attempt")
+        return rows.select(*AREA_DAY, "row_count", "attempt")
 
 
 def backfill(lake: Lake, feed: Feed, requested: DataFrame, commit_points: Sequence[date] = ()) -> DataFrame:
@@ -73,14 +74,14 @@ def backfill(lake: Lake, feed: Feed, requested: DataFrame, commit_points: Sequen
 
     Returns each requested day's `row_count` and `status`: skipped, failed, partial or written. Days
     are fetched and committed in parts that begin at the `commit_points`, so a stop costs at most one.
+    The days of a stopped part are discarded and fetched anew, since the source may have moved on.
     """
     table = lake.table(feed.dataset)
     table.finish_rewrites()
     journal = Journal(lake, feed.dataset)
     attempt = journal.next_attempt()
-    unfinished = journal.unfinished_days()
-    stored = feed.stored_days(table.read(days_of(requested, "day")))
-    stored = stored.join(unfinished, AREA_DAY, "left_anti").selectExpr("*", "TRUE AS stored")
+    _discard(lake, feed, journal.unfinished_days().join(requested, AREA_DAY, "left_semi"))
+    stored = feed.stored_days(table.read(days_of(requested, "day"))).selectExpr("*", "TRUE AS stored")
     days = materialize(requested.join(stored, AREA_DAY, "left"))
 
     starts = [date.min, *sorted(commit_points)]
@@ -89,7 +90,7 @@ def backfill(lake: Lake, feed: Feed, requested: DataFrame, commit_points: Sequen
     for part, (start, end) in enumerate(zip(starts, ends)):
         in_part = f"day >= {literal(start)} AND day <= {literal(end)}"
         entry = partial(journal.entry, attempt, part)
-        outcomes.append(_fill(lake, feed, days.where(in_part), unfinished.where(in_part), entry))
+        outcomes.append(_fill(lake, feed, days.where(in_part), entry))
         log.info("Backfill of %s, attempt %d: part %d of %d is done", feed.dataset, attempt, part + 1, len(starts))
     return reduce(DataFrame.unionByName, outcomes)
 
@@ -110,17 +111,22 @@ def backfill_runs(
     return reduce(DataFrame.unionByName, outcomes)
 
 
-def _fill(lake: Lake, feed: Feed, days: DataFrame, unfinished: DataFrame, journal_entry: Callable) -> DataFrame:
-    """Fetch and append one part. Of a half-written day, only the rows that are not there yet are added."""
+def _discard(lake: Lake, feed: Feed, unfinished: DataFrame) -> None:
+    """Remove what a stopped attempt wrote for some areas and days. Other areas keep their rows of those days."""
+    table = lake.table(feed.dataset)
+    begun = feed.locate(table.written(days_of(unfinished, "day"))).join(unfinished, AREA_DAY, "left_semi")
+    if days := days_of(begun, "day"):
+        table.rewrite(feed.locate(table.written(days)).join(unfinished, AREA_DAY, "left_anti"), days)
+
+
+def _fill(lake: Lake, feed: Feed, days: DataFrame, journal_entry: Callable) -> DataFrame:
+    """Fetch and append one part."""
     table = lake.table(feed.dataset)
     scan = feed.fetch(days.where("stored IS NULL").select(*AREA_DAY))
-    rows = scan.rows.select(*table.columns)
-    if half_written := days_of(unfinished, "day"):
-        rows = rows.exceptAll(table.written(half_written))
 
     def append() -> DataFrame:
         with journal_entry(_outcome(feed, days, scan)) as outcome:
-            table.append(rows)
+            table.append(scan.rows)
         return outcome
 
     report = partial(lake.reports.file_failures, f"dropped_{feed.dataset}_series", scan.failures)
@@ -132,7 +138,7 @@ def _outcome(feed: Feed, days: DataFrame, scan: Scan) -> DataFrame:
     """Each day's status and row count. An expected series starts at zero rows, which shows if it got none."""
     series_day = [*AREA_DAY, feed.series]
     obtained = (
-        scan.rows.selectExpr(*series_day, "1 AS rows")
+        scan.counts.select(*series_day, "rows")
         .unionByName(feed.expected(scan).selectExpr(*series_day, "0 AS rows"))
         .groupBy(*series_day)
         .agg(*exprs("sum(rows) AS rows"))

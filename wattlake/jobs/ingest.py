@@ -10,6 +10,7 @@ from wattlake.functions.sql import literal
 from wattlake.functions.time import each_day
 from wattlake.jobs.backfill import backfill
 from wattlake.jobs.feeds import Feed
+from wattlake.jobs.refetch import refetch
 from wattlake.jobs.revisions import daily_increment
 from wattlake.session import run_together
 from wattlake.sources.lake import Lake
@@ -22,20 +23,20 @@ def ingest(
     now: datetime,
     start_date: date | None = None,
     end_date: date | None = None,
+    overwrite: bool = False,
 ) -> None:
     """Backfill the areas from `start_date` through `end_date`, or without dates refresh yesterday and today.
 
-    A backfill commits year by year and leaves each day's outcome in the lake's journal.
+    A backfill commits year by year and leaves each day's outcome in the lake's journal. It skips stored
+    days, unless `overwrite` says to fetch them again and replace their outdated rows.
     """
     if (start_date is None) != (end_date is None):
         raise ValueError("Give both start_date and end_date, or neither.")
     if start_date is None:
         job = partial(daily_increment, areas=areas, now=now)
     else:
-        requested = areas.select("area_id").distinct()
-        job = partial(
-            backfill,
-            requested=requested.selectExpr("*", f"{each_day(literal(start_date), literal(end_date))} AS day"),
-            commit_points=[date(year + 1, 1, 1) for year in range(start_date.year, end_date.year)],
-        )
+        days = f"{each_day(literal(start_date), literal(end_date))} AS day"
+        requested = areas.select("area_id").distinct().selectExpr("*", days)
+        new_years = [date(year + 1, 1, 1) for year in range(start_date.year, end_date.year)]
+        job = partial(refetch if overwrite else partial(backfill, commit_points=new_years), requested=requested)
     run_together(lake.spark, *(partial(job, lake, feed) for feed in feeds))

@@ -4,6 +4,7 @@ A job writes to the lake at `root`, by default a new one, which lies on top of t
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +17,11 @@ from wattlake.jobs import exports, revisions, scans
 from wattlake.jobs.backfill import backfill, backfill_runs
 from wattlake.jobs.feeds import MarketFeed, WeatherFeed
 from wattlake.jobs.morning import morning_run
+from wattlake.jobs.refetch import refetch, top_up_archive
 from wattlake.plans.market import for_each_signal, plan_chunks
 from wattlake.plans.runs import backfill_days, run_ranges
 from wattlake.plans.weather import weather_requests
-from wattlake.session import materialize, work_folder
+from wattlake.session import materialize, run_folder, run_together, work_folder
 from wattlake.sources.lake import Lake, latest_market_rows
 from wattlake.sources.tables import Tables
 from wattlake.warehouse.build import Warehouse
@@ -30,7 +32,8 @@ def market_range_scan(spark: SparkSession, data_dir: str, *, root: str | None =
     tables = Tables(spark, data_dir)
     scan = scans.scan_market(tables.source, for_each_signal(run_ranges(tables.runs), tables.catalog), ["run_id"])
     tables.reports(root).file_failures("dropped_signals", scan.failures)
-    return scan.rows.drop("ingested_at").orderBy("run_id", "ts", "signal")
+    # A global sort reads its input twice, the first time to choose its ranges.
+    return materialize(scan.rows.drop("ingested_at")).orderBy("run_id", "ts", "signal")
 
 
 def failure_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +132,25 @@ def partial_day_repair(spark: SparkSession, data_dir: str, *, root: str | None =
     return revisions.repair_market(tables.lake(root), tables.source, tables.catalog, tables.index_responses)
 
 
+def range_refetch(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, now: datetime = clock.DAILY_RUN
+) -> DataFrame:
+    """Fetch all requested ranges of both datasets again, stored or not, and report what each day gained and holds."""
+    tables = Tables(spark, data_dir)
+    lake, requested = tables.lake(root), backfill_days(tables.runs)
+    feeds = [MarketFeed(tables.source, tables.catalog), WeatherFeed(tables.source, tables.sites, now)]
+    market, weather = run_together(spark, *(partial(refetch, lake, feed, requested) for feed in feeds))
+    return market.unionByName(weather)
+
+
+def weather_archive_topup(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, now: datetime = clock.DAILY_RUN
+) -> DataFrame:
+    """Add archive weather to the days that still rest on forecasts; returns their hours before and after."""
+    tables = Tables(spark, data_dir)
+    return top_up_archive(tables.lake(root), tables.source, tables.sites, now)
+
+
 def daily_production_run(
     spark: SparkSession, data_dir: str, *, root: str | None = None, now: datetime = clock.DAILY_RUN
 ) -> DataFrame:
@@ -139,13 +161,13 @@ def daily_production_run(
         (MarketFeed(tables.source, tables.catalog), tables.index_responses),
         (WeatherFeed(tables.source, tables.sites, now), tables.sites),
     ]
-    warehouse = Warehouse(spark, f"{lake.root}/warehouse", tables.catalog, tables.sites, tables.layout)
+    warehouse = Warehouse(spark, f"{lake.root}/warehouse", tables.catalog, tables.sites)
     return morning_run(lake, feeds, warehouse, Registry(spark, f"{lake.root}/models"), now)
 
 
 def time_order(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Export all market observations in one global time order."""
-    return exports.export_in_time_order(Tables(spark, data_dir).market, root or work_folder(spark, "export"))
+    return exports.export_in_time_order(Tables(spark, data_dir).market, run_folder(spark, root, "export"))
 
 
 def observation_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or folder; 0 if there is none."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength() if system.exists(location) else 0
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match the pattern, sorted."""
     system, location = _locate(spark, pattern)

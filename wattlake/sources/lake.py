@@ -1,6 +1,6 @@
 """The raw lake: market and weather observations by dataset, year, month and day, and the jobs' reports."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -31,12 +31,24 @@ def latest_weather_rows(rows: DataFrame) -> DataFrame:
 class RawTable(PartitionedTable):
     """One dataset of the lake, optionally on top of `history`, a read-only table of earlier loads.
 
-    History is never copied, and must not change. It supplies the day of an `owner`, an area or a site,
-    until the lake has rows of its own for that owner and day.
+    History is never copied or written. It supplies the day of an `owner`, an area or a site, until the
+    lake has rows of its own for that owner and day.
     """
 
     owner: str
     history: DataFrame | None = None
+    history_paths: Sequence[str] = ()
+    """The files or folders that history is read from as a whole, if they are known."""
+
+    def history_fingerprint(self) -> int | None:
+        """A hash of the names, sizes and times of history's files; nothing if only its rows can tell of a change."""
+        if self.history is None:
+            return 0
+        paths = [path for path in self.history_paths if files.exists(self.spark, path)]
+        if not paths:
+            return None
+        listing = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
     def is_blank(self) -> bool:
         """Whether there are neither files nor history."""
@@ -71,11 +83,14 @@ class RawTable(PartitionedTable):
         return [date(*(int(level.partition("=")[2]) for level in folder.split("/")[-3:])) for folder in folders]
 
 
-def raw_table(spark: SparkSession, root: str, dataset: str, history: DataFrame | None = None) -> RawTable:
+def raw_table(
+    spark: SparkSession, root: str, dataset: str, history: DataFrame | None = None, history_paths: Sequence[str] = ()
+) -> RawTable:
     """The dataset `market` or `weather` of the lake at `root`."""
     owner = {"market": "area_id", "weather": "site_id"}[dataset]
     schema = schemas.BY_TABLE[f"{dataset}_observations"]
-    return RawTable(spark, f"{root}/raw/dataset={dataset}", schema, owner=owner, history=history)
+    path = f"{root}/raw/dataset={dataset}"
+    return RawTable(spark, path, schema, owner=owner, history=history, history_paths=history_paths)
 
 
 class Lake:
@@ -87,12 +102,14 @@ class Lake:
         root: str,
         market_history: DataFrame | None = None,
         weather_history: DataFrame | None = None,
+        history_paths: Mapping[str, Sequence[str]] | None = None,
     ):
+        paths = history_paths or {}
         self.spark = spark
         self.root = root
         self.reports = Reports(root)
-        self.market = raw_table(spark, root, "market", market_history)
-        self.weather = raw_table(spark, root, "weather", weather_history)
+        self.market = raw_table(spark, root, "market", market_history, paths.get("market", ()))
+        self.weather = raw_table(spark, root, "weather", weather_history, paths.get("weather", ()))
 
     def table(self, dataset: str) -> RawTable:
         """The table of the dataset `market` or `weather`."""

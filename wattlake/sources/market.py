@@ -55,6 +55,11 @@ def explode_pairs(chunks: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def count_pairs(condition: str) -> str:
+    """SQL for the number of a chunk's `pairs` whose instant `ts` meets the condition, without making rows of them."""
+    return f"array_size(filter(transform(pairs, pair -> {from_epoch_ms('get(pair, 0)')}), ts -> {condition}))"
+
+
 def decode_chunks(responses: DataFrame, catalog: Catalog) -> DataFrame:
     """Turn chunk responses of catalog signals into observations. Unusable responses give no rows."""
     return explode_pairs(

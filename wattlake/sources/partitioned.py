@@ -2,17 +2,21 @@
 
 A table has one writer at a time. Sets of days are the only thing that is brought back from the
 cluster here; the calendar bounds them, whatever the number of rows.
+
+Nothing is deleted but by Spark's partition overwrite, which needs a row. So a partition that has lost
+all its rows holds one row of nulls, which reading skips.
 """
 
 import random
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from wattlake.functions.sql import exprs, literal_frame
+from wattlake.functions.sql import exprs, literal, literal_frame
 from wattlake.functions.time import among_days, on_days, utc_day, widen
+from wattlake.operators.joins import split_by
 from wattlake.schemas import column_names
 from wattlake.session import temporary_copy, write_table
 from wattlake.sources import files
@@ -115,24 +119,21 @@ class PartitionedTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or the rows of some days, for which only their partitions are read."""
-        partitions = None if days is None else self.layout.partitions(days)
-        by_name = partitions is not None and len(partitions) <= _MAX_NAMED_PARTITIONS
-        folders = map(self._folder, sorted(partitions)) if by_name else [self.path]
-        found = [folder for folder in folders if files.exists(self.spark, folder)]
+        found = self._folders(days)
         if not found:
             return literal_frame(self.spark, self.schema)
         reader = self.spark.read.schema(f"{self.schema}, {self.layout.column_types}")
         rows = reader.option("basePath", self.path).parquet(*found)
         if days is not None:
-            rows = rows.where(among_days(self.layout.first_day, partitions)).where(on_days(days, self.ts))
-        return rows.select(*self.columns)
+            rows = rows.where(self._holds(days)).where(on_days(days, self.ts))
+        return rows.select(*self.columns).where(f"{self.ts} IS NOT NULL OR {self.columns[0]} IS NOT NULL")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving every stored file as it is."""
         self.finish_rewrites()
         # With an attempt number of its own, the commit cannot adopt task output that a killed job left.
         attempt = random.SystemRandom().randrange(1, 2**31)
-        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).save(mode="append")
+        self._writer(self._dated(rows)).option("mapreduce.job.application.attempt.id", attempt).save(mode="append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that have a row in `rows`. Without rows, nothing changes."""
@@ -142,36 +143,43 @@ class PartitionedTable:
     def restate(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Make `rows` the whole content of the table, or of the partitions of `days`.
 
-        Unlike `replace`, this empties a partition that is left without rows. It is known by an old file
-        that is still there afterwards.
+        Unlike `replace`, this empties the partitions that are left without rows.
         """
-        if days is None:
-            folders = files.glob(self.spark, f"{self.path}/{self.layout.pattern}")
-        else:
-            folders = map(self._folder, self.layout.partitions(days))
-        old_files = [files.any_match(self.spark, f"{folder}/*.parquet") for folder in folders]
-        self.replace(rows)
-        for old_file in filter(None, old_files):
-            if files.exists(self.spark, old_file):
-                literal_frame(self.spark, self.schema).write.parquet(old_file.rpartition("/")[0], mode="overwrite")
-
-    def upsert(self, batch: DataFrame, merge: Merge, days: Collection[date] | None = None) -> None:
+        self.finish_rewrites()
+        self._restate(rows, days)
+
+    def upsert(
+        self, batch: DataFrame, merge: Merge, days: Collection[date] | None = None, series: Sequence[str] = ()
+    ) -> None:
         """Merge a batch into the partitions that it touches. `days`, if given, must include all of its days.
 
-        `merge` reduces stored and new rows to one per key, whatever their order or repeats.
+        `merge` reduces stored and new rows to one per key, whatever their order or repeats. With the columns
+        of a `series`, it sees only the series and days that the batch has; all other rows stay as they are.
         """
-        if days is None and self.is_blank():
+        if self.is_blank():
             self.replace(merge(batch))
         elif days is None:
             with temporary_copy(batch) as copy:
-                self.upsert(copy, merge, days_of(copy, utc_day(self.ts)))
+                self.upsert(copy, merge, days_of(copy, utc_day(self.ts)), series)
         elif days:
             self.finish_rewrites()
-            stored = self.read(self.layout.whole_partitions(days))
-            self.rewrite(merge(stored.unionByName(batch.select(*self.columns))))
+            batch, stored = batch.select(*self.columns), self.read(self.layout.whole_partitions(days))
+            touched, others = stored, stored.limit(0)
+            if series:
+                touched, others = self.split(stored, self.series_days(batch, series))
+            self.rewrite(merge(touched.unionByName(batch)).select(*self.columns).unionByName(others))
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace partitions by rows that were computed from them.
+    def series_days(self, rows: DataFrame, series: Sequence[str]) -> DataFrame:
+        """The distinct series and days of some of the table's rows, for `split`."""
+        return self._dated(rows).select(*series, "_day").distinct()
+
+    def split(self, rows: DataFrame, series_days: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Those of the table's `rows` that belong to one of the `series_days`, and the others."""
+        touched, others = split_by(self._dated(rows), series_days)
+        return touched.drop("_day"), others.drop("_day")
+
+    def rewrite(self, rows: DataFrame, days: Collection[date] = ()) -> None:
+        """Replace partitions by rows that were computed from them. Those of `days` are emptied if they get none.
 
         Swapping folders is not atomic, so the rows are first written aside. If the job stops during the
         swap, `finish_rewrites` completes it from that copy and nothing is lost.
@@ -180,7 +188,7 @@ class PartitionedTable:
             self.replace(rows)
             return
         with files.staging_folder(self.spark, f"{self.path}/_rewrites") as folder:
-            self._swap_in(write_table(rows.select(*self.columns), folder))
+            self._restate(write_table(rows.select(*self.columns), folder), days)
 
     def finish_rewrites(self) -> None:
         """Complete a `rewrite` that an earlier job left unfinished. Call it before reading in order to write."""
@@ -192,31 +200,56 @@ class PartitionedTable:
             self._swap_in(self.spark.read.schema(self.schema).parquet(folder))
             files.mark(self.spark, folder, "_APPLIED")
 
-    def fingerprints(self) -> DataFrame:
-        """Per partition, its first `day` and a `fingerprint` of its file names, which every write changes."""
-        if not files.any_match(self.spark, f"{self.path}/{self.layout.pattern}"):
-            return literal_frame(self.spark, "day DATE, fingerprint BIGINT")
-        listing = self.spark.read.load(self.path, format="binaryFile", pathGlobFilter="*.parquet")
-        return listing.groupBy(*exprs(f"{self.layout.first_day} AS day")).agg(
-            *exprs("bit_xor(xxhash64(substring_index(path, '/', -1))) AS fingerprint")
-        )
+    def fingerprints(self, days: Collection[date] | None = None) -> dict[date, int]:
+        """For all partitions or those of `days`, by first day, a hash of their file names. Every write changes it."""
+        found = self._folders(days)
+        if not found:
+            return {}
+        reader = self.spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", basePath=self.path)
+        listing = reader.load(found)
+        if not set(self.layout.columns) <= set(listing.columns):
+            return {}
+        partitions = listing.where("TRUE" if days is None else self._holds(days)).groupBy(*exprs(self.layout.first_day))
+        return dict(partitions.agg(*exprs("bit_xor(xxhash64(substring_index(path, '/', -1)))")).collect())
+
+    def _restate(self, rows: DataFrame, days: Collection[date] | None) -> None:
+        """A partition that got no rows is known by its unchanged files. One more write empties all of those."""
+        before = self.fingerprints(days)
+        self._swap_in(rows)
+        if stale := before and before.items() & self.fingerprints(days).items():
+            blank = literal_frame(self.spark, self.schema, [[None] * len(self.columns)])
+            each = f"explode(array({', '.join(literal(day) for day, _ in stale)})) AS _day"
+            self._overwrite(blank.selectExpr("*", each))
 
     def _swap_in(self, rows: DataFrame) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        self._overwrite(self._dated(rows))
+
+    def _overwrite(self, dated: DataFrame) -> None:
+        self._writer(dated).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
 
-    def _folder(self, first_day: date) -> str:
-        return f"{self.path}/{self.layout.folder.format(first_day)}"
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.columns, f"{utc_day(self.ts)} AS _day")
+
+    def _holds(self, days: Collection[date]) -> str:
+        return among_days(self.layout.first_day, self.layout.partitions(days))
+
+    def _folders(self, days: Collection[date] | None) -> list[str]:
+        """The existing folders to open for some days: their partitions if those are few, else the whole table."""
+        partitions = None if days is None else sorted(self.layout.partitions(days))
+        by_name = partitions is not None and len(partitions) <= _MAX_NAMED_PARTITIONS
+        folders = [f"{self.path}/{self.layout.folder.format(day)}" for day in partitions] if by_name else [self.path]
+        return [folder for folder in folders if files.exists(self.spark, folder)]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, dated: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
 
         Files are sorted by the columns up to `ts`, which keeps each series together.
         """
         partitioning = list(self.layout.columns)
-        values = (f"{sql.format(day=utc_day(self.ts))} AS {name}" for name, sql in self.layout.columns.items())
+        values = (f"{sql.format(day='_day')} AS {name}" for name, sql in self.layout.columns.items())
         order = self.columns[: self.columns.index("ts") + 1] if "ts" in self.columns else self.columns[:1]
         return (
-            rows.selectExpr(*self.columns, *values)
+            dated.selectExpr(*self.columns, *values)
             .hint("rebalance", *partitioning)
             .sortWithinPartitions(*partitioning, *order)
             .write.partitionBy(*partitioning)

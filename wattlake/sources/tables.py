@@ -9,13 +9,9 @@ from wattlake.catalog import Catalog
 from wattlake.session import tune, work_folder
 from wattlake.sources import files
 from wattlake.sources.lake import DATASETS, Lake, RawTable, raw_table
-from wattlake.sources.partitioned import DAILY, MONTHLY, Layout
 from wattlake.sources.reports import Reports
 from wattlake.sources.responses import RecordedSource
 
-# Below this size, a lake of several years leaves too little in a day to be worth a file of its own.
-_DAILY_LAYOUT_BYTES = 16 * 2**30
-
 
 def _table(name: str) -> property:
     return property(lambda tables: tables.read(name), doc=f"The table `{name}`.")
@@ -80,23 +76,19 @@ class Tables:
         """The three response logs, answering in place of the web sources."""
         return RecordedSource(lambda feed: self.read(f"{feed}_responses"))
 
-    @property
-    def layout(self) -> Layout:
-        """The partitioning that suits new tables derived from this much data."""
-        places = (self.path("market_observations"), self.path("weather_observations"), f"{self.folder}/raw")
-        return DAILY if sum(files.size(self.spark, place) for place in places) >= _DAILY_LAYOUT_BYTES else MONTHLY
-
     def reports(self, root: str | None = None) -> Reports:
         """Where a job without a lake files its reports; by default a new folder."""
         return Reports(root or work_folder(self.spark, "job"))
 
     def lake(self, root: str | None = None) -> Lake:
         """A lake to write to, on top of the folder's observations; by default a new one."""
-        datasets = [self._dataset(name) for name in DATASETS]
+        datasets = {name: self._dataset(name) for name in DATASETS}
+        paths = {name: [self.path(f"{name}_observations")] for name in DATASETS}
         if root is not None and root.rstrip("/") == self.folder:
-            return Lake(self.spark, self.folder, *(table.history for table in datasets))
-        history = (None if table.is_blank() else table.read() for table in datasets)
-        return Lake(self.spark, root or work_folder(self.spark, "lake"), *history)
+            return Lake(self.spark, self.folder, *(table.history for table in datasets.values()), paths)
+        history = (None if table.is_blank() else table.read() for table in datasets.values())
+        paths = {name: [*paths[name], table.path] for name, table in datasets.items()}
+        return Lake(self.spark, root or work_folder(self.spark, "lake"), *history, paths)
 
     def _observations(self, dataset: str) -> DataFrame:
         table = self._dataset(dataset)

@@ -6,17 +6,21 @@ Called again with the same `root`, a query reads only the files that have landed
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.session import work_folder
+from wattlake.sources import files
 from wattlake.sources.lake import Lake
-from wattlake.sources.partitioned import PartitionedTable, layout_at
+from wattlake.sources.partitioned import DAILY, PartitionedTable, layout_at
 from wattlake.sources.tables import Tables
 from wattlake.streaming.refresh import STAGED_WEATHER, refresh_market, refresh_weather
 from wattlake.streaming.views import LiveView, View, spread_view, stress_view, summary_view
 
 
 def stream_market_refresh(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Keep a market lake current from landed chunk payloads, taking revisions however late they come."""
-    tables = Tables(spark, data_dir)
-    lake = Lake(spark, root or work_folder(spark, "lake"))
+    """Keep a market lake current from landed chunk payloads, taking revisions however late they come.
+
+    The lake lies on top of the observation tables that `root` itself holds; a new one starts empty.
+    """
+    tables, root = Tables(spark, data_dir), root or work_folder(spark, "lake")
+    lake = Tables(spark, root).lake(root) if files.exists(spark, root) else Lake(spark, root)
     checkpoint = f"{lake.root}/checkpoints/market"
     refresh_market(tables.stream("chunk_responses"), tables.catalog, lake.market, checkpoint).awaitTermination()
     return lake.market.read()
@@ -27,7 +31,7 @@ def stream_weather_refresh(spark: SparkSession, data_dir: str, *, root: str | No
     tables = Tables(spark, data_dir)
     root = root or work_folder(spark, "staged-weather")
     path = f"{root}/result"
-    table = PartitionedTable(spark, path, STAGED_WEATHER, layout_at(spark, path, tables.layout))
+    table = PartitionedTable(spark, path, STAGED_WEATHER, layout_at(spark, path, DAILY))
     refresh_weather(tables.stream("weather_responses"), table, f"{root}/checkpoint").awaitTermination()
     return table.read()
 
@@ -50,6 +54,6 @@ def stream_grid_stress(spark: SparkSession, data_dir: str, *, root: str | None =
 
 
 def _catch_up(tables: Tables, view: View, root: str | None) -> DataFrame:
-    live = LiveView(tables.spark, root or work_folder(tables.spark, "live-view"), view, tables.layout)
+    live = LiveView(tables.spark, root or work_folder(tables.spark, "live-view"), view)
     live.follow(tables.stream("market_observations")).awaitTermination()
     return live.result.read()

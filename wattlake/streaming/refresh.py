@@ -11,7 +11,7 @@ from wattlake.sources.lake import latest_market_rows
 from wattlake.sources.market import decode_chunks
 from wattlake.sources.partitioned import PartitionedTable
 from wattlake.sources.weather import decode_weather
-from wattlake.warehouse.staging import stage_weather
+from wattlake.warehouse.staging import MARKET_SERIES, stage_weather
 
 STAGED_WEATHER = (
     "site_id BIGINT, signal_type STRING, ts TIMESTAMP, value DOUBLE, unit STRING, endpoint STRING, "
@@ -34,9 +34,12 @@ def follow(
 def refresh_market(
     responses: DataFrame, catalog: Catalog, table: PartitionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge a stream of chunk responses into the market lake. Unusable responses erase nothing."""
+    """Merge a stream of chunk responses into the market lake. Unusable responses erase nothing.
+
+    The stored rows of series and days that a batch does not have stay as they are, earlier loads included.
+    """
     rows = decode_chunks(responses.where("resolution = 'hour'"), catalog).select(*table.columns)
-    return follow(rows, partial(table.upsert, merge=latest_market_rows), checkpoint, interval)
+    return follow(rows, partial(table.upsert, merge=latest_market_rows, series=MARKET_SERIES), checkpoint, interval)
 
 
 def refresh_weather(
@@ -45,4 +48,4 @@ def refresh_weather(
     """Merge a stream of weather responses into a `STAGED_WEATHER` table; archive values replace forecasts."""
     rows = decode_weather(responses).withColumnRenamed("ingested_at", "fetched_at").select(*table.columns)
     best = partial(stage_weather, loaded_at="fetched_at")
-    return follow(rows, partial(table.upsert, merge=best), checkpoint, interval)
+    return follow(rows, partial(table.upsert, merge=best, series=["site_id"]), checkpoint, interval)

@@ -13,6 +13,7 @@ from wattlake.catalog import HOME_PRICE, Catalog
 from wattlake.functions.sql import one_of
 from wattlake.functions.time import day_start, utc_day
 from wattlake.operators.versions import winning_rows
+from wattlake.session import temporary_copy
 from wattlake.sources.partitioned import DAILY, Layout, PartitionedTable, days_of, layout_at
 from wattlake.streaming.refresh import follow
 from wattlake.warehouse.marts import price_spreads
@@ -23,7 +24,7 @@ _CURRENT = "area_id BIGINT, signal STRING, ts TIMESTAMP, value DOUBLE, ingested_
 
 @dataclass(frozen=True)
 class View:
-    """A result whose rows of a day depend only on that day's current rows of some signals."""
+    """A result whose rows of an area and day depend only on that area and day's current rows of some signals."""
 
     signals: list[str]
     schema: str
@@ -64,8 +65,8 @@ class LiveView:
     """A view stored under `root`, beside the current rows that it is derived from.
 
     Those rows are what lets a price wait for its partner across restarts, and a revision replace its
-    earlier contribution. Touched partitions of the result are derived afresh, so rows are inserted,
-    updated and deleted alike.
+    earlier contribution. The result is derived afresh for the areas and days that a batch touches, so rows
+    are inserted, updated and deleted alike. A new view is stored in the `layout`, an old one in its own.
     """
 
     def __init__(self, spark: SparkSession, root: str, view: View, layout: Layout = DAILY):
@@ -81,11 +82,15 @@ class LiveView:
         return follow(relevant, self.apply, self.checkpoint, interval)
 
     def apply(self, batch: DataFrame) -> None:
-        """Merge one batch of observations and restate the result for its days."""
-        days = self.current.layout.whole_partitions(days_of(batch))
-        if not days:
-            return
-        latest = partial(winning_rows, series=MARKET_SERIES, rank="ingested_at")
-        self.current.upsert(batch, latest, days)
-        current = self.current.read(days).selectExpr("*", f"{utc_day()} AS day")
-        self.result.restate(self.view.derive(current), days)
+        """Merge one batch of observations and derive the result of its areas and days; others pass through."""
+        with temporary_copy(self.current.series_days(batch, ["area_id"])) as touched:
+            days = self.current.layout.whole_partitions(days_of(touched, "_day"))
+            if not days:
+                return
+            latest = partial(winning_rows, series=MARKET_SERIES, rank="ingested_at")
+            self.current.upsert(batch, latest, days, MARKET_SERIES)
+            self.result.finish_rewrites()
+            current, _ = self.current.split(self.current.read(days), touched)
+            _, unchanged = self.result.split(self.result.read(days), touched)
+            derived = self.view.derive(current.selectExpr("*", f"{utc_day()} AS day"))
+            self.result.rewrite(derived.select(*self.result.columns).unionByName(unchanged), days)
