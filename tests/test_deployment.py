@@ -44,7 +44,7 @@ def test_from_an_empty_folder_to_a_forecast(spark, tmp_path, monkeypatch):
     sunday.ingest(date(2024, 1, 13), date(2024, 1, 19))
     assert sunday.tables.chunk_responses.count() == 2 * sunday.tables.index_responses.count() == 2 * 28
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Warehouse, "build", lambda *_: 1 / 0)
+        patch.setattr(Warehouse, "_update", lambda *_: 1 / 0)
         sunday.morning()
     assert not sunday.registry.versions(PRICE)
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
@@ -9,6 +10,8 @@ from tests.rows import (
     DAY,
     FETCHED,
     LOADED,
+    SIGNALS,
+    arrow_table,
     data_files,
     folders_of,
     frame,
@@ -18,9 +21,12 @@ from tests.rows import (
     weather_rows,
     write_tables,
 )
+from wattlake.catalog import Catalog, Signal
+from wattlake.functions.time import date_range
 from wattlake.quality.checks import count_violations
+from wattlake.schemas import MARKET_OBSERVATIONS, WEATHER_SITES
 from wattlake.sources.lake import latest_market_rows, latest_weather_rows
-from wattlake.sources.partitioned import DAILY, MONTHLY
+from wattlake.sources.partitioned import MONTHLY
 from wattlake.sources.tables import Tables
 from wattlake.statements import statement
 from wattlake.warehouse.build import Warehouse
@@ -39,7 +45,7 @@ def test_the_warehouse_follows_the_lake_a_partition_at_a_time(spark, sample_data
     sample = sample_data / "sf0.001"
     tables = Tables(spark, sample)
     lake = tables.lake(str(tmp_path / "lake"))
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), tables.catalog, tables.sites, MONTHLY)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), tables.catalog, tables.sites)
     warehouse.catch_up(lake, FETCHED)
     assert_tables_match(sample)
     assert tuples(warehouse.test_results().select("passed").distinct()) == [(True,)]
@@ -56,11 +62,45 @@ def test_the_warehouse_follows_the_lake_a_partition_at_a_time(spark, sample_data
     readings = weather_rows(tables.sites.first().site_id, "cloud_cover", "2025-03-30", [1.0], loaded=FETCHED)
     lake.market.upsert(market(spark, late), latest_market_rows)
     lake.weather.upsert(frame(spark, lake.weather.schema, readings), latest_weather_rows)
-    warehouse.catch_up(lake, FETCHED)
+    summary = warehouse.catch_up(lake, FETCHED)
     after = write_tables(tmp_path / "after", sample, market_observations=late, weather_observations=readings)
     assert_tables_match(after)
+    assert_same_rows(summary, run_sql(statement("warehouse_build"), after))
     rewritten = {folder.rpartition("=")[2] for folder in folders_of(built ^ table_files())}
-    assert rewritten == {"2025-03-01", "2025-04-01", "2026-01-01"}
+    assert rewritten == {*map(str, date_range(date(2025, 3, 30), date(2025, 4, 6))), "2026-01-01"}
+
+
+def test_files_that_land_in_history_or_leave_it_reach_the_warehouse_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def land(name: str, *loads: list) -> None:
+        pq.write_table(arrow_table(MARKET_OBSERVATIONS, [row for load in loads for row in load]), history / name)
+
+    def refresh() -> dict[str, tuple]:
+        summary = warehouse.catch_up(Tables(spark, tmp_path).lake(str(tmp_path)), FETCHED)
+        return {name: tuple(rest) for name, *rest in tuples(summary, "table_name", "row_count", "string(last_day)")}
+
+    history = tmp_path / "market_observations.parquet"
+    history.mkdir()
+    catalog, sites = Catalog(tuple(Signal(*signal) for signal in SIGNALS)), frame(spark, WEATHER_SITES, [])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), catalog, sites)
+    lasting = market_rows(1, "HOME_PRICE", "2024-01-30", [1.0] * 48) + market_rows(2, "HOME_PRICE", "2024-02-02", [2.0])
+    land("lasting.parquet", lasting, market_rows(1, "SOLAR", "2024-01-30", [3.0]))
+    land("withdrawn.parquet", market_rows(1, "SOLAR", "2025-06-01", [4.0] * 48))
+    assert refresh()["stg_generation"] == (49, "2025-06-02")
+    built = data_files(warehouse.root)
+
+    (history / "withdrawn.parquet").unlink()
+    land("revised.parquet", market_rows(1, "HOME_PRICE", "2024-01-30", [49.0], FETCHED))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Warehouse, "_market_prices", lambda *_: 1 / 0)
+        refresh()
+    sizes = refresh()
+    assert sizes["stg_generation"] == sizes["fct_energy_generation"] == (1, "2024-01-30")
+    assert sizes["fct_ml_features"] == (49, "2024-02-02") and sizes["dim_date"] == (2192, "2024-12-31")
+    assert all(warehouse.table(name).read().count() == rows for name, (rows, _) in sizes.items())
+    assert tuples(warehouse.table("fct_market_prices").read().where("n_7d = 48"), "avg_7d") == [(2.0,)]
+    rewritten = folders_of(built - data_files(warehouse.root))
+    assert "stg_generation/utc_day=2024-01-30" not in rewritten
+    assert {folder.rpartition("=")[2][5:] for folder in rewritten} == {"01-30", "01-31", "06-01", "06-02", "01-01"}
 
 
 def test_violations_count_repeated_keys_not_repeated_rows(spark):
@@ -72,7 +112,7 @@ def test_violations_count_repeated_keys_not_repeated_rows(spark):
 def test_the_price_mart_rewrites_only_what_a_revision_reaches(spark, tmp_path):
     history = market_rows(1, "HOME_PRICE", "2024-01-01", [float(hour) for hour in range(24 * 20)])
     revision = market_rows(1, "HOME_PRICE", "2024-01-10", [None], LOADED + DAY)
-    mart, rebuilt = PriceMart(spark, str(tmp_path / "mart"), DAILY), PriceMart(spark, str(tmp_path / "rebuilt"))
+    mart, rebuilt = PriceMart(spark, str(tmp_path / "mart")), PriceMart(spark, str(tmp_path / "rebuilt"), MONTHLY)
     mart.build(market(spark, history))
     rebuilt.build(market(spark, history, revision))
     before = data_files(mart.table.path)
@@ -81,6 +121,10 @@ def test_the_price_mart_rewrites_only_what_a_revision_reaches(spark, tmp_path):
         assert_same_rows(mart.table.read(), rebuilt.table.read())
     assert folders_of(before ^ data_files(mart.table.path)) == {f"utc_day=2024-01-{day}" for day in range(10, 17)}
 
+    before = data_files(mart.table.path)
+    mart.refresh(market(spark, market_rows(2, "HOME_PRICE", "2024-01-03", [1.0])))
+    assert folders_of(before ^ data_files(mart.table.path)) == {"utc_day=2024-01-03"}
+
 
 def test_publishing_sends_changed_days_and_is_all_or_nothing(spark, tmp_path, monkeypatch):
     def published() -> list[tuple]:

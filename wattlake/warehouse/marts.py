@@ -3,6 +3,7 @@
 `current` is a frame of `area_id`, `signal`, `day`, `ts` and `value`, best aligned by area and day.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -53,6 +54,9 @@ LAGS = {
     "spread_lag": "spread",
 }
 
+# The sides on which an area can have a neighbouring zone, as the zones' signals name them.
+NEIGHBOUR_SIDES = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
+
 
 def calendar(observations: DataFrame, start: date = HISTORY_START) -> DataFrame:
     """Every day from `start` to the end of the last year with an observation."""
@@ -78,15 +82,14 @@ def beside_hour(current: DataFrame, signals: list[str], *figures: str) -> DataFr
     An hour is gathered into one row and spread out again, which takes no sort, unlike a window.
     """
     cells = ", ".join(f"max(cell) FILTER (WHERE signal = {literal(signal)})" for signal in signals)
+    names = f"CAST(array({', '.join(map(literal, signals))}) AS ARRAY<STRING>)"
     return (
         current.selectExpr("*", f"coalesce(value, {NULL_VALUE}) AS cell")
         .groupBy("area_id", "day", "ts")
-        .agg(*exprs(f"array({cells}) AS cells", *figures))
+        .agg(*exprs(f"CAST(array({cells}) AS ARRAY<DOUBLE>) AS cells", *figures))
         .selectExpr("*", "posexplode_outer(cells) AS (place, cell)")
         .where("cell IS NOT NULL")
-        .selectExpr(
-            "*", f"array({', '.join(map(literal, signals))})[place] AS signal", f"nullif(cell, {NULL_VALUE}) AS value"
-        )
+        .selectExpr("*", f"{names}[place] AS signal", f"nullif(cell, {NULL_VALUE}) AS value")
         .drop("cells", "place", "cell")
     )
 
@@ -182,3 +185,16 @@ def ml_features(hourly: DataFrame, weather: DataFrame) -> DataFrame:
         f"{is_holiday()} AS is_holiday",
         *("price", "wind_mw", "solar_mw", *LAGS, "price_7d", *SITE_FEATURES, "temperature"),
     )
+
+
+def spread_lags(current: DataFrame, catalog: Catalog, zones: Mapping[str, str] | None = None) -> DataFrame:
+    """For the hours of `ml_features`, each zone's price minus the home price exactly 24 hours earlier.
+
+    `zones` maps each column to its signal; by default there is a `spread_lag_<side>` for all eight sides. A
+    lag is null if either price is missing in that hour.
+    """
+    zones = zones or {f"spread_lag_{side.lower()}": f"NEIGHBOUR_{side}" for side in NEIGHBOUR_SIDES}
+    spreads = (f"{value_of(signal)} - {value_of(HOME_PRICE)} AS own_{name}" for name, signal in zones.items())
+    hourly = current.where(catalog.is_in()).groupBy("area_id", "day", "ts").agg(*exprs(*spreads))
+    lags = {name: past_hours(f"max(own_{name})", HOURS_PER_DAY, HOURS_PER_DAY) for name in zones}
+    return with_trailing(hourly, ["area_id"], **lags).select("area_id", "ts", *zones)

@@ -1,11 +1,14 @@
 """A stored price mart that takes late and revised prices without a rebuild."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wattlake.functions.sql import exprs
 from wattlake.functions.time import HOURS_PER_WEEK, each_day, on_days, plus_hours, utc_day, widen
 from wattlake.operators.versions import winning_rows
 from wattlake.operators.windows import past_hours
-from wattlake.sources.partitioned import MONTHLY, Layout, PartitionedTable, days_of, layout_at
+from wattlake.sources.partitioned import DAILY, Layout, PartitionedTable, days_of, layout_at
 from wattlake.warehouse.marts import LOOK_BACK_DAYS, rolling_prices
 from wattlake.warehouse.staging import IS_HOME_PRICE
 
@@ -22,7 +25,7 @@ class PriceMart:
     new rows. `revised_at` is the latest load among all prices that its means cover.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = MONTHLY):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = DAILY):
         self.table = PartitionedTable(spark, path, SCHEMA, layout_at(spark, path, layout))
 
     def build(self, observations: DataFrame) -> None:
@@ -33,7 +36,7 @@ class PriceMart:
         """Merge new market rows, rewriting only the partitions that they or their means reach."""
         self.table.finish_rewrites()
         new = new_observations.where(IS_HOME_PRICE).select("area_id", "ts", "value", "ingested_at")
-        reached = days_of(new, each_day(utc_day(), utc_day(plus_hours("ts", HOURS_PER_WEEK - 1))))
+        reached = self._reached_days(new)
         if not reached:
             return
         days = self.table.layout.whole_partitions(reached)
@@ -41,6 +44,17 @@ class PriceMart:
         prices = stored.selectExpr("area_id", "ts", "price AS value", "ingested_at").unionByName(new)
         self.table.rewrite(_mart_rows(prices).where(on_days(days)))
 
+    def _reached_days(self, new: DataFrame) -> set[date]:
+        """The days of the new rows, and those on which their area has a stored hour whose means cover them."""
+        reach = (
+            new.groupBy(*exprs("area_id", f"{utc_day()} AS day"))
+            .agg(*exprs(f"{plus_hours('max(ts)', HOURS_PER_WEEK - 1)} AS until"))
+            .selectExpr("area_id", f"{each_day('day', utc_day('until'))} AS day", "until")
+        )
+        stored = self.table.read(days_of(reach, "day")).groupBy(*exprs("area_id", f"{utc_day()} AS day"))
+        covered = stored.agg(*exprs("min(ts) AS first_ts")).join(reach, ["area_id", "day"]).where("first_ts <= until")
+        return days_of(new) | days_of(covered, "day")
+
 
 def _mart_rows(prices: DataFrame) -> DataFrame:
     current = winning_rows(prices, ["area_id"], "ingested_at").withColumnRenamed("value", "price")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake import clock
 from wattlake.functions.sql import literal
-from wattlake.session import work_folder
+from wattlake.session import materialize, work_folder
+from wattlake.sources.lake import Lake
+from wattlake.sources.partitioned import DAILY, Layout
 from wattlake.sources.tables import Tables
 from wattlake.warehouse import marts, staging
 from wattlake.warehouse.build import Warehouse
@@ -70,21 +72,51 @@ def fct_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.ml_features(hourly, fct_weather_features(spark, data_dir))
 
 
+def neighbour_spread_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each neighbouring zone's price spread a day earlier, for every row of the feature table."""
+    tables = Tables(spark, data_dir)
+    return marts.spread_lags(staging.current_market(tables.market, aligned=True), tables.catalog)
+
+
 def warehouse_build(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: datetime = clock.FRESHNESS_CHECK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    as_of: datetime = clock.FRESHNESS_CHECK,
+    layout: Layout = DAILY,
 ) -> DataFrame:
     """Write and test all ten tables, and report each one's size, span and key violations."""
     tables = Tables(spark, data_dir)
     root = root or work_folder(spark, "warehouse")
-    return Warehouse(spark, root, tables.catalog, tables.sites, tables.layout).build(tables.lake(), as_of)
+    return Warehouse(spark, root, tables.catalog, tables.sites, layout).build(tables.lake(), as_of)
+
+
+def warehouse_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    last_merge: datetime = clock.LAST_MERGE,
+    as_of: datetime = clock.FRESHNESS_CHECK,
+    layout: Layout = DAILY,
+) -> DataFrame:
+    """Store the warehouse as of the last merge, refresh it with the later loads, and total each day both times."""
+    tables = Tables(spark, data_dir)
+    warehouse = Warehouse(spark, root or work_folder(spark, "warehouse"), tables.catalog, tables.sites, layout)
+    earlier = (rows.where(f"ingested_at < {literal(last_merge)}") for rows in (tables.market, tables.weather))
+    warehouse.catch_up(Lake(spark, work_folder(spark, "lake"), *earlier), last_merge)
+    before = materialize(warehouse.daily_totals().toDF("table_name", "day", "rows_before", "sum_before"))
+    warehouse.catch_up(tables.lake(), as_of)
+    return before.join(warehouse.daily_totals(), ["table_name", "day"], "right").fillna(0)
 
 
 def incremental_price_mart(
-    spark: SparkSession, data_dir: str, *, last_merge: datetime = clock.LAST_MERGE
+    spark: SparkSession, data_dir: str, *, last_merge: datetime = clock.LAST_MERGE, layout: Layout = DAILY
 ) -> DataFrame:
     """Store the price mart as of the last merge, refresh it with the later loads and flag what they reach."""
     tables = Tables(spark, data_dir)
-    mart = PriceMart(spark, work_folder(spark, "price-mart"), tables.layout)
+    mart = PriceMart(spark, work_folder(spark, "price-mart"), layout)
     mart.build(tables.market.where(f"ingested_at < {literal(last_merge)}"))
     mart.refresh(tables.market.where(f"ingested_at >= {literal(last_merge)}"))
     return mart.table.read().selectExpr(
