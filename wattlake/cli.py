@@ -23,8 +23,13 @@ _RANGE = {bound: {"type": datetime.fromisoformat, "required": True} for bound in
 _JOB_OPTIONS = {
     "read_market": {**_RANGE, "signal": {}, "resolution": {"choices": RESOLUTIONS, "default": "hour"}},
     "read_weather": _RANGE,
-    "ingest": {"start_date": {"type": date.fromisoformat}, "end_date": {"type": date.fromisoformat}},
+    "ingest": {
+        "start_date": {"type": date.fromisoformat},
+        "end_date": {"type": date.fromisoformat},
+        "overwrite": {"action": "store_true", "help": "fetch stored days again and replace their outdated rows"},
+    },
     "repair": {},
+    "top_up": {},
     "refresh": {},
     "retrain": {},
     "morning": {},

@@ -4,7 +4,7 @@ No job reads the wall clock: each takes its dates as arguments, so any run can b
 the defaults of those arguments.
 """
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 DAILY_RUN = datetime(2025, 4, 8, 6, tzinfo=UTC)
 WEEKLY_TRAINING = datetime(2025, 4, 7, 7, tzinfo=UTC)
@@ -23,3 +23,8 @@ DELIVERY_END = datetime(2025, 4, 7, 22, tzinfo=UTC)
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A datetime without a zone is taken to be UTC already."""
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
+
+
+def last_training(moment: datetime) -> datetime:
+    """The latest weekly training, on a Monday at 07:00 UTC, that is not after the moment."""
+    return as_utc(moment) - (as_utc(moment) - WEEKLY_TRAINING) % timedelta(weeks=1)

@@ -4,13 +4,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.forecasting import inference, training
+from wattlake.forecasting import training
 from wattlake.forecasting.registry import Registry
 from wattlake.functions.sql import literal
-from wattlake.functions.time import widen
 from wattlake.jobs.feeds import MarketFeed, WeatherFeed
 from wattlake.jobs.ingest import ingest
 from wattlake.jobs.morning import morning_run
+from wattlake.jobs.outlook import outlook
+from wattlake.jobs.refetch import top_up_archive
 from wattlake.jobs.revisions import repair_market
 from wattlake.jobs.scans import scan_market, scan_weather
 from wattlake.plans.market import for_each_signal
@@ -18,7 +19,6 @@ from wattlake.plans.weather import weather_requests
 from wattlake.sources.http import Fetcher
 from wattlake.sources.live import LiveSource
 from wattlake.sources.tables import Tables
-from wattlake.warehouse import marts, staging
 from wattlake.warehouse.build import Warehouse
 from wattlake.warehouse.database import Database, publish_warehouse
 
@@ -42,7 +42,7 @@ class Deployment:
         self.market_feed = MarketFeed(self.source, tables.catalog)
         self.weather_feed = WeatherFeed(self.source, tables.sites, now)
         self.lake = tables.lake(self.root)
-        self.warehouse = Warehouse(spark, f"{self.root}/warehouse", tables.catalog, tables.sites, tables.layout)
+        self.warehouse = Warehouse(spark, f"{self.root}/warehouse", tables.catalog, tables.sites)
         self.registry = Registry(spark, f"{self.root}/models")
 
     def read_market(
@@ -60,9 +60,14 @@ class Deployment:
         self.lake.reports.file_failures("dropped_weather_reads", scan.failures)
         return scan.rows
 
-    def ingest(self, start_date: date | None = None, end_date: date | None = None) -> None:
-        """Backfill a range of days, or without dates refresh yesterday and today."""
-        ingest(self.lake, [self.market_feed, self.weather_feed], self.tables.areas, self.now, start_date, end_date)
+    def ingest(self, start_date: date | None = None, end_date: date | None = None, overwrite: bool = False) -> None:
+        """Backfill a range of days or overwrite it, or without dates refresh yesterday and today."""
+        feeds = [self.market_feed, self.weather_feed]
+        ingest(self.lake, feeds, self.tables.areas, self.now, start_date, end_date, overwrite)
+
+    def top_up(self) -> DataFrame:
+        """Fetch archive weather for the stored days that still rest on forecasts."""
+        return top_up_archive(self.lake, self.source, self.tables.sites, self.now)
 
     def repair(self) -> DataFrame:
         """Refetch the stored market days that have missing or null hours."""
@@ -84,17 +89,7 @@ class Deployment:
 
     def forecast(self, day: date) -> DataFrame:
         """Forecast a day's prices and output with the latest models and that day's newest weather."""
-        fetched = self.weather_feed.fetch(self.tables.areas.selectExpr("area_id", f"{literal(day)} AS day"))
-        readings = self.lake.weather.read([day]).unionByName(fetched.rows.select(*self.lake.weather.columns))
-        weather = marts.weather_features(staging.current_weather(readings, self.tables.sites))
-        market = self.lake.market.read(widen([day], before=marts.LOOK_BACK_DAYS))
-        prices, output = (
-            inference.store_forecasts(
-                forecast(self.registry, day, market, weather, self.tables.catalog), f"{self.root}/forecasts/{name}", day
-            )
-            for name, forecast in (("price", inference.forecast_prices), ("generation", inference.forecast_generation))
-        )
-        return prices.join(output, ["area_id", "ts"], "full")
+        return outlook(self.lake, self.weather_feed, self.registry, self.tables.catalog, self.tables.areas, day)
 
     def publish(self, url: str) -> DataFrame:
         """Send the warehouse's changed days to the database at a JDBC URL."""

@@ -1,9 +1,10 @@
-"""Forecast a target day with the latest saved models.
+"""Forecast target days with the latest saved models.
 
 `weather` is a frame like the wide weather table; for a future day it holds forecasts. Of the market
-observations only the week before the target day is read.
+observations only the week before each target day is read.
 """
 
+from collections.abc import Collection
 from datetime import date, timedelta
 from functools import partial
 
@@ -11,30 +12,49 @@ from pyspark.sql import DataFrame
 
 from wattlake.analytics.prices import known_prices
 from wattlake.catalog import Catalog
-from wattlake.forecasting.models import PRICE, SOLAR, WIND
+from wattlake.forecasting.models import PRICE, SOLAR, WIND, Forecaster
 from wattlake.forecasting.registry import Registry
-from wattlake.functions.sql import literal
-from wattlake.functions.time import HOURS_PER_DAY, hour_start, within_days
-from wattlake.session import run_together
-from wattlake.sources.partitioned import DAILY, PartitionedTable
-from wattlake.warehouse.marts import LOOK_BACK_DAYS, hourly_market, ml_features
+from wattlake.functions.sql import exprs, literal
+from wattlake.functions.time import HOURS_PER_DAY, hour_start, on_days, utc_day, widen, within_days
+from wattlake.operators.joins import narrow_to
+from wattlake.plans.runs import AREA_DAY
+from wattlake.session import materialize, run_together
+from wattlake.sources.partitioned import DAILY, PartitionedTable, days_of
+from wattlake.warehouse.marts import LAGS, LOOK_BACK_DAYS, hourly_market, ml_features
 from wattlake.warehouse.staging import current_market
 
 
-def target_day_features(
-    areas: DataFrame, day: date, observations: DataFrame, weather: DataFrame, catalog: Catalog
-) -> DataFrame:
-    """The 24 feature rows of each area for a day, built as for training but without knowing that day."""
-    week_before = observations.where(within_days(day - timedelta(LOOK_BACK_DAYS), day - timedelta(1)))
-    hours = (
-        areas.select("area_id")
-        .distinct()
-        .selectExpr("area_id", f"{literal(day)} AS day", f"explode(sequence(0, {HOURS_PER_DAY - 1})) AS hour")
-        .selectExpr("area_id", "day", f"{hour_start(f'unix_date(day) * {HOURS_PER_DAY}L + hour')} AS ts")
+def target_features(targets: DataFrame, observations: DataFrame, weather: DataFrame, catalog: Catalog) -> DataFrame:
+    """The 24 feature rows of each `area_id` and `day` of `targets`, built as for training but without the targets.
+
+    Every market input ends before the row's day, so a day's rows do not depend on the other days asked for.
+    """
+    targets = materialize(targets.select(*AREA_DAY).distinct())
+    days = days_of(targets, "day")
+    hours = targets.selectExpr("*", f"explode(sequence(0, {HOURS_PER_DAY - 1})) AS hour").selectExpr(
+        *AREA_DAY, f"{hour_start(f'unix_date(day) * {HOURS_PER_DAY}L + hour')} AS ts"
     )
-    known = hourly_market(current_market(week_before, aligned=True), catalog)
-    on_day = within_days(day, day)
-    return ml_features(known.unionByName(hours, allowMissingColumns=True), weather.where(on_day)).where(on_day)
+    weeks_before = observations.where(on_days(widen(days, before=LOOK_BACK_DAYS, after=-1)))
+    hourly = (
+        hourly_market(current_market(weeks_before, aligned=True), catalog)
+        .unionByName(hours, allowMissingColumns=True)
+        .groupBy(*AREA_DAY, "ts")
+        .agg(*exprs(*(f"max({figure}) AS {figure}" for figure in LAGS.values())))
+    )
+    features = ml_features(hourly, weather.where(on_days(days))).drop(*LAGS.values())
+    return narrow_to(features.selectExpr("*", f"{utc_day()} AS day"), targets)
+
+
+def forecast_days(
+    registry: Registry, targets: DataFrame, observations: DataFrame, weather: DataFrame, catalog: Catalog
+) -> DataFrame:
+    """Hourly price, wind and solar for any batch of areas and days, beside the inputs that they were made from.
+
+    Missing inputs drop no row. A missing model is an error.
+    """
+    price, wind, solar = run_together(registry.spark, *(partial(registry.load, spec) for spec in (PRICE, WIND, SOLAR)))
+    features = target_features(targets, observations, weather, catalog)
+    return _with_prices(solar.predict(wind.predict(features, "wind_mw"), "solar_mw"), price)
 
 
 def forecast_prices(
@@ -44,15 +64,8 @@ def forecast_prices(
     model = registry.load(PRICE)
     eve = day - timedelta(1)
     areas = known_prices(observations.where(within_days(eve, eve)))
-    low, high = map(literal, model.error_range)
-    return model.predict(target_day_features(areas, day, observations, weather, catalog)).selectExpr(
-        "area_id",
-        "ts",
-        "predicted AS predicted_price",
-        f"predicted + {low} AS lower_price",
-        f"predicted + {high} AS upper_price",
-        "avg(predicted) OVER (PARTITION BY area_id) AS day_price",
-    )
+    priced = _with_prices(target_features(_on(areas, day), observations, weather, catalog), model)
+    return priced.select("area_id", "ts", "predicted_price", "lower_price", "upper_price", "day_price")
 
 
 def forecast_generation(
@@ -60,15 +73,30 @@ def forecast_generation(
 ) -> DataFrame:
     """Hourly wind, solar and total output, for the areas that have weather on the day."""
     wind, solar = run_together(registry.spark, partial(registry.load, WIND), partial(registry.load, SOLAR))
-    features = target_day_features(weather.where(within_days(day, day)), day, observations, weather, catalog)
-    return solar.predict(wind.predict(features, "wind"), "solar").selectExpr(
-        "area_id", "ts", "wind AS wind_mw", "solar AS solar_mw", "wind + solar AS total_mw"
+    features = target_features(_on(weather.where(within_days(day, day)), day), observations, weather, catalog)
+    return solar.predict(wind.predict(features, "wind_mw"), "solar_mw").selectExpr(
+        "area_id", "ts", "wind_mw", "solar_mw", "wind_mw + solar_mw AS total_mw"
     )
 
 
-def store_forecasts(forecasts: DataFrame, path: str, day: date) -> DataFrame:
-    """Write a day's forecasts in place of any earlier ones for that day, and return them as stored."""
+def store_forecasts(forecasts: DataFrame, path: str, days: Collection[date]) -> DataFrame:
+    """Write the forecasts of some days in place of any earlier ones for those days, and return them as stored."""
     schema = ", ".join(f"{name} {kind}" for name, kind in forecasts.dtypes)
     table = PartitionedTable(forecasts.sparkSession, path, schema, DAILY)
-    table.replace(forecasts)
-    return table.read([day])
+    table.restate(forecasts, days)
+    return table.read(days)
+
+
+def _on(areas: DataFrame, day: date) -> DataFrame:
+    return areas.selectExpr("area_id", f"{literal(day)} AS day")
+
+
+def _with_prices(features: DataFrame, model: Forecaster) -> DataFrame:
+    """Add the hour's price, its 80 percent range and the mean of the area's day."""
+    low, high = map(literal, model.error_range)
+    return model.predict(features, "predicted_price").selectExpr(
+        "*",
+        f"predicted_price + {low} AS lower_price",
+        f"predicted_price + {high} AS upper_price",
+        "avg(predicted_price) OVER (PARTITION BY area_id, day) AS day_price",
+    )

@@ -1,5 +1,6 @@
 """Forecasting on the tables in a data folder. Models go to the registry at `root`, by default a new one."""
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -7,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake import clock
 from wattlake.forecasting import baselines, inference, training
-from wattlake.forecasting.models import PRICE, SOLAR, WIND
+from wattlake.forecasting.models import PRICE, SOLAR, WIND, ModelSpec
 from wattlake.forecasting.registry import Registry, latest_runs
-from wattlake.functions.time import within_days
+from wattlake.functions.sql import literal
+from wattlake.functions.time import day_start, on_days, utc_day, within_days
+from wattlake.jobs.feeds import MarketFeed, WeatherFeed
+from wattlake.jobs.outlook import outlook
+from wattlake.jobs.revisions import daily_increment
 from wattlake.session import materialize, run_together, work_folder
+from wattlake.sources.partitioned import days_of
 from wattlake.sources.tables import Tables
 from wattlake.warehouse import marts, staging
 from wattlake.warehouse import queries as warehouse
@@ -20,14 +26,14 @@ def price_model(
     spark: SparkSession, data_dir: str, *, root: str | None = None, now: datetime = clock.WEEKLY_TRAINING
 ) -> DataFrame:
     """Train the boosted-tree model of the next day's price, and test it on the last complete week."""
-    return training.train_price_model(_features(spark, data_dir), _registry(spark, root), now)
+    return training.train_price_model(_features(spark, data_dir, PRICE), _registry(spark, root), now)
 
 
 def generation_model(
     spark: SparkSession, data_dir: str, *, root: str | None = None, now: datetime = clock.WEEKLY_TRAINING
 ) -> DataFrame:
     """Train boosted-tree models of next-day wind and solar output, and test them on the last complete week."""
-    return training.train_generation_models(_features(spark, data_dir), _registry(spark, root), now)
+    return training.train_generation_models(_features(spark, data_dir, WIND, SOLAR), _registry(spark, root), now)
 
 
 def spike_warning_model(
@@ -43,7 +49,7 @@ def weekly_retrain(
     """Retrain, register and score all three models, adding the scores to a copy of the folder's training log."""
     registry = _registry(spark, root)
     registry.log_runs(Tables(spark, data_dir).model_runs)
-    return training.retrain(_features(spark, data_dir), registry, now)
+    return training.retrain(_features(spark, data_dir, PRICE, WIND, SOLAR), registry, now)
 
 
 def walk_forward_backtest(
@@ -56,7 +62,7 @@ def walk_forward_backtest(
 ) -> DataFrame:
     """Replay the last weekly trainings of the price model, scoring each version on the week that follows."""
     week_starts = [training.held_out_from(now) - timedelta(weeks=back) for back in reversed(range(weeks))]
-    return training.backtest(_features(spark, data_dir), week_starts, _registry(spark, root).reports)
+    return training.backtest(_features(spark, data_dir, PRICE), week_starts, _registry(spark, root).reports)
 
 
 def price_forecast(
@@ -69,9 +75,9 @@ def price_forecast(
 ) -> DataFrame:
     """Train the price model unless it is saved, then forecast a day's hourly and mean price with a range."""
     tables, registry = Tables(spark, data_dir), _registry(spark, root)
-    training.train(PRICE, _features(spark, data_dir), registry, now)
+    _train_missing(tables, registry, now, PRICE)
     forecasts = inference.forecast_prices(registry, day, tables.market, _weather_on(tables, day), tables.catalog)
-    return inference.store_forecasts(forecasts, f"{registry.root}/forecasts/price", day)
+    return inference.store_forecasts(forecasts, f"{registry.root}/forecasts/price", [day])
 
 
 def generation_forecast(
@@ -84,10 +90,44 @@ def generation_forecast(
 ) -> DataFrame:
     """Train the wind and solar models unless they are saved, then forecast a day's output from its weather."""
     tables, registry = Tables(spark, data_dir), _registry(spark, root)
-    features = _features(spark, data_dir)
-    run_together(spark, *(partial(training.train, spec, features, registry, now) for spec in (WIND, SOLAR)))
+    _train_missing(tables, registry, now, WIND, SOLAR)
     forecasts = inference.forecast_generation(registry, day, tables.market, _weather_on(tables, day), tables.catalog)
-    return inference.store_forecasts(forecasts, f"{registry.root}/forecasts/generation", day)
+    return inference.store_forecasts(forecasts, f"{registry.root}/forecasts/generation", [day])
+
+
+def batch_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    now: datetime = clock.WEEKLY_TRAINING,
+    target_dates: Collection[date] | None = None,
+) -> DataFrame:
+    """Forecast price, wind and solar for many dates from their stored weather; by default all after training."""
+    tables, registry = Tables(spark, data_dir), _registry(spark, root)
+    _train_missing(tables, registry, now, PRICE, WIND, SOLAR)
+    unseen = f"ts >= {day_start(literal(training.held_out_from(now)))}"
+    weather = materialize(_weather(tables, unseen if target_dates is None else on_days(target_dates)))
+    targets = weather.selectExpr("area_id", f"{utc_day()} AS day")
+    forecasts = inference.forecast_days(registry, targets, tables.market, weather, tables.catalog).selectExpr(
+        *("area_id", "ts", "day AS target_date", "price_lag", "wind_lag", "solar_lag"),
+        *("predicted_price", "day_price", "wind_mw", "solar_mw"),
+    )
+    return inference.store_forecasts(forecasts, f"{registry.root}/forecasts/batch", days_of(weather))
+
+
+def next_day_forecast(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, now: datetime = clock.DAILY_RUN
+) -> DataFrame:
+    """Merge the morning's increments, then forecast tomorrow's price, wind and solar from fetched weather."""
+    tables = Tables(spark, data_dir)
+    lake, today = tables.lake(root), clock.as_utc(now).date()
+    registry = Registry(spark, f"{lake.root}/models")
+    _train_missing(tables, registry, clock.last_training(now), PRICE, WIND, SOLAR)
+    weather = WeatherFeed(tables.source, tables.sites, now)
+    feeds = [(MarketFeed(tables.source, tables.catalog), tables.index_responses), (weather, tables.sites)]
+    run_together(spark, *(partial(daily_increment, lake, feed, areas, now) for feed, areas in feeds))
+    return outlook(lake, weather, registry, tables.catalog, tables.areas, today + timedelta(1))
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +151,28 @@ def model_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_runs(Tables(spark, data_dir).model_runs)
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(warehouse.fct_ml_features(spark, data_dir))
+def _features(spark: SparkSession, data_dir: str, *specs: ModelSpec) -> DataFrame:
+    """The columns of the feature table that the models need, stored."""
+    features = warehouse.fct_ml_features(spark, data_dir)
+    return materialize(features.select([name for name in features.columns if any(spec.reads(name) for spec in specs)]))
+
+
+def _train_missing(tables: Tables, registry: Registry, now: datetime, *specs: ModelSpec) -> None:
+    """Train and register those of the models that the training at `now` has not saved yet."""
+    if missing := [spec for spec in specs if not registry.versions(spec, now)]:
+        features = _features(tables.spark, tables.folder, *missing)
+        run_together(tables.spark, *(partial(training.train, spec, features, registry, now) for spec in missing))
+    for spec in specs:
+        registry.promote_newest(spec)
 
 
 def _registry(spark: SparkSession, root: str | None) -> Registry:
     return Registry(spark, root or work_folder(spark, "models"))
 
 
+def _weather(tables: Tables, when: str) -> DataFrame:
+    return marts.weather_features(staging.current_weather(tables.weather.where(when), tables.sites))
+
+
 def _weather_on(tables: Tables, day: date) -> DataFrame:
-    return marts.weather_features(staging.current_weather(tables.weather.where(within_days(day, day)), tables.sites))
+    return _weather(tables, within_days(day, day))
