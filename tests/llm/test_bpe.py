@@ -17,7 +17,7 @@ from wattlake.llm import bpe, queries
 from wattlake.llm.chunking import content_defined_chunks
 from wattlake.llm.tokenizer import BatchTokenizer
 
-PIECES = [*"ab1.'Σİß中😀\0̣́한  \x1c", "'s", "'ll", "the", "ing", "<|endoftext|>"]
+PIECES = [*"ab1.,'(ΣİßÉÿЯ中😀\0̣́한  \x1c", "'s", "'ll", "The", "ing", "<|endoftext|>"]
 
 
 def packed(model: Tokenizer, text: str | None) -> bytes:

@@ -25,6 +25,9 @@ from wattlake.session import materialize
 Piece = tuple[str, bytes | None]
 """A stretch of text and, once it is encoded, its packed ids."""
 
+# The more text is encoded at once, the more of its words are repeats.
+_PART_BYTES = 2**22
+
 _WORD_END = re.compile("[!-~](?= )")
 _LAST_WORD_END = re.compile(".*[!-~](?= )", re.DOTALL)
 
@@ -49,7 +52,7 @@ def encode(docs: DataFrame, tokenizer_file: str, decoded: bool = False, max_shar
         tokenizer = None
         for batch in batches:
             tokenizer, first = tokenizer or BatchTokenizer(definition), 0
-            for texts in in_parts(batch["text"]):
+            for texts in in_parts(batch["text"], _PART_BYTES):
                 ids = splice(texts, shared.value, tokenizer)
                 more = {"decoded": tokenizer.decode(ids)} if decoded else {}
                 yield pa.record_batch({"doc_id": batch["doc_id"].slice(first, len(ids)), "ids": ids, **more})
@@ -96,7 +99,7 @@ def shared_chunks(docs: DataFrame, tokenizer_file: str, max_bytes: int) -> DataF
         tokenizer = None
         for texts in batches:
             tokenizer = tokenizer or BatchTokenizer(definition)
-            yield pa.concat_arrays([tokenizer.encode(part) for part in in_parts(texts)])
+            yield pa.concat_arrays([tokenizer.encode(part) for part in in_parts(texts, _PART_BYTES)])
 
     chosen = F.broadcast(repeated.where(F.col("level") > left_out).select("digest"))
     once = chunks.join(chosen, "digest", "left_semi").dropDuplicates(["digest"])

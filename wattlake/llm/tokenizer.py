@@ -1,7 +1,15 @@
-"""A `tokenizers` model that encodes and decodes Arrow arrays. Ids are packed as little-endian 32-bit integers."""
+"""Encode and decode Arrow arrays as a `tokenizers` model does. Ids are packed as little-endian 32-bit integers.
 
+Texts are split into words, and each distinct word is encoded once. Words of plain letters, whose normal form
+is known, are merged in NumPy; the model itself handles the rest. Either shortcut is only taken if the
+model's normalizer and pre-tokenizer are seen to allow it.
+"""
+
+import json
 import os
+import re
 import struct
+from collections.abc import Callable
 from itertools import product
 
 import numpy as np
@@ -11,16 +19,26 @@ from tokenizers import Tokenizer
 
 from wattlake.llm.arrays import as_lists
 from wattlake.llm.chunking import flat_bytes, split_at
+from wattlake.llm.merges import BYTE_CHARACTERS, MergeTable
+from wattlake.llm.words import byte_set
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 _LONGEST_CACHED = 64
 
+# Latin and Cyrillic letters that Unicode composition leaves alone and that change case one to one.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿА-я]"
+_PLAIN_WORD = f"^ ?{_PLAIN_LETTER}{{1,32}}$"
+_IS_PLAIN = np.array([re.match(_PLAIN_LETTER, chr(code)) is not None for code in range(2**11)])
+_WORD_ENDS = '.,;:!?"()*#$%& \n'
+
 # One of each kind of character that normalizers and pre-tokenizers treat differently.
 _PROBE_CHARACTERS = "aZ7.' \n\té中\N{NO-BREAK SPACE}\N{COMBINING ACUTE ACCENT}"
 
+Normalize = Callable[[pa.StringArray], pa.StringArray]
+
 
 class BatchTokenizer:
-    """One task's tokenizer, with a bounded cache of the words that it has encoded."""
+    """One task's tokenizer, with a bounded cache of the unusual words that it has encoded."""
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -31,6 +49,8 @@ class BatchTokenizer:
         self._tokens = pa.array(map(self._model.id_to_token, range(self._model.get_vocab_size())), pa.string())
         self._cache: dict[str, bytes] = {}
         self.splits_at_spaces = self._splits_at_spaces()
+        self._merges = MergeTable.of(json.loads(self._model.to_str())["model"])
+        self._normalize = self._plain_normalizer() if self.splits_at_spaces and self._merges else None
 
     def encode_afresh(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text, by the model alone."""
@@ -38,19 +58,12 @@ class BatchTokenizer:
         return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
 
     def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
-        """The packed ids of each text, word by word through the cache if no token can span a space."""
+        """The packed ids of each text, word by word if no token can span two words."""
         if not self.splits_at_spaces:
             return pa.array(self.encode_afresh(texts.to_pylist()), pa.binary())
-        words = _spaced_words(texts)
+        words = _split_words(texts)
         coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        packed = list(map(self._cache.get, distinct))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self.encode_afresh([distinct[place] for place in unknown])):
-            packed[place] = ids
-            if len(self._cache) < _CACHED_WORDS and len(distinct[place]) <= _LONGEST_CACHED:
-                self._cache[distinct[place]] = ids
-        by_word = pa.array(packed, pa.binary()).take(coded.indices)
+        by_word = self._encode_distinct(coded.dictionary).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, by_word), b"")
 
     def decode(self, packed: pa.BinaryArray) -> pa.StringArray:
@@ -63,26 +76,71 @@ class BatchTokenizer:
         texts = self._model.decode_batch(as_lists(ids, sizes).to_pylist(), skip_special_tokens=False)
         return pa.array(texts, pa.string())
 
-    def _splits_at_spaces(self) -> bool:
-        """Whether the model sees the same pieces in a text as in its words, with any characters around a space."""
-        normalizer, splitter = self._model.normalizer, self._model.pre_tokenizer
-        added = self._model.get_added_tokens_decoder().values()
-        if splitter is None or any(" " in token.content or token.lstrip or token.rstrip for token in added):
-            return False
-
-        def pieces(text: str) -> list[str]:
-            normalized = normalizer.normalize_str(text) if normalizer else text
-            return [piece for piece, _ in splitter.pre_tokenize_str(normalized)]
+    def _encode_distinct(self, words: pa.StringArray) -> pa.BinaryArray:
+        if not self._normalize:
+            return self._encode_cached(words.to_pylist())
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        merged = self._merges.encode(self._normalize(words.filter(plain)))
+        both = pa.concat_arrays([merged, self._encode_cached(words.filter(~plain).to_pylist())])
+        return both.take(np.where(plain, np.cumsum(plain), len(merged) + np.cumsum(~plain)) - 1)
 
-        probe = "".join(f"{a}{b} {c}" for a, b, c in product(_PROBE_CHARACTERS, repeat=3))
-        words = _spaced_words(pa.array([probe])).values.to_pylist()
-        return pieces(probe) == [piece for word in words for piece in pieces(word)]
+    def _encode_cached(self, words: list[str]) -> pa.BinaryArray:
+        packed = list(map(self._cache.get, words))
+        unknown = [place for place, ids in enumerate(packed) if ids is None]
+        for place, ids in zip(unknown, self.encode_afresh([words[place] for place in unknown])):
+            packed[place] = ids
+            if len(self._cache) < _CACHED_WORDS and len(words[place]) <= _LONGEST_CACHED:
+                self._cache[words[place]] = ids
+        return pa.array(packed, pa.binary())
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the model's normalizer and pre-tokenizer make of a text. Merges stay within these pieces."""
+        normalized = self._model.normalizer.normalize_str(text) if self._model.normalizer else text
+        return [piece for piece, _ in self._model.pre_tokenizer.pre_tokenize_str(normalized)]
 
-def _spaced_words(texts: pa.StringArray) -> pa.ListArray:
-    """Each text cut before every space that has a visible ASCII character beside it."""
+    def _splits_at_spaces(self) -> bool:
+        """Whether a text has the same pieces as its words, whatever stands around their edges."""
+        if self._model.pre_tokenizer is None:
+            return False
+        for token in self._model.get_added_tokens_decoder().values():
+            like_a_word = re.match(_PLAIN_LETTER, token.content) or set(token.content) & set(_WORD_ENDS)
+            if like_a_word or token.lstrip or token.rstrip or token.single_word:
+                return False
+        probe = "".join(f"{a}{b}{blank}{c}" for a, b, c in product(_PROBE_CHARACTERS, repeat=3) for blank in " \n")
+        probe += "".join(f"a{end}{after}" for end in _WORD_ENDS for after in _PROBE_CHARACTERS)
+        words = _split_words(pa.array([probe])).values.to_pylist()
+        return self._pieces(probe) == [piece for word in words for piece in self._pieces(word)]
+
+    def _plain_normalizer(self) -> Normalize | None:
+        """How a plain word becomes the model's one piece for it: unchanged, or in lower case without its space."""
+        letters = map(chr, np.flatnonzero(_IS_PLAIN))
+        probes = [word for letter in letters for word in (f"{letter}a{letter}", f" {letter}Z{letter}")]
+        pieces = list(map(self._pieces, probes))
+        for normalize in (lambda words: words, lambda words: pc.utf8_lower(pc.ascii_ltrim(words, " "))):
+            spelled = (word.encode() for word in normalize(pa.array(probes)).to_pylist())
+            if pieces == [["".join(BYTE_CHARACTERS[byte] for byte in word)] for word in spelled]:
+                return normalize
+        return None
+
+
+def _split_words(texts: pa.StringArray) -> pa.ListArray:
+    """Cut each text before a blank that ends or starts a word, and between a plain word and the mark after it.
+
+    A word keeps the space before it, but not a line break.
+    """
     data, offsets = flat_bytes(texts)
-    visible = (data > ord(" ")) & (data <= ord("~"))
-    after_visible, before_visible = np.append(False, visible), np.append(visible, False)
-    after_visible[offsets] = before_visible[offsets] = False
-    return split_at(data, offsets, np.flatnonzero((data == ord(" ")) & (after_visible[:-1] | before_visible[1:])))
+    letter = (data | 32) - np.uint8(ord("a")) < 26
+    pairs = np.flatnonzero(data >> 5 == 0b110)
+    letter[pairs] = letter[pairs + 1] = _IS_PLAIN[(data[pairs] & 31).astype(int) << 6 | data[pairs + 1] & 63]
+    visible = letter | (data > ord(" ")) & (data <= ord("~"))
+    line_break = data == ord("\n")
+
+    def beside(marked: np.ndarray, side: int) -> np.ndarray:
+        """Whether each byte has a marked one of its own text before it (-1) or after it (1)."""
+        shifted = np.append(False, marked) if side < 0 else np.append(marked, False)
+        shifted[offsets] = False
+        return shifted[:-1] if side < 0 else shifted[1:]
+
+    cuts = (line_break | (data == ord(" "))) & (beside(visible, -1) | beside(letter, 1))
+    cuts |= beside(letter, -1) & byte_set(_WORD_ENDS).take(data) | beside(line_break, -1) & letter
+    return split_at(data, offsets, np.flatnonzero(cuts))
