@@ -32,6 +32,7 @@ _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # A token's shape has a bit for each of these groups that it holds, one for other letters and one for a first capital.
 _SHAPE_GROUPS = (digits, ascii_uppercase, ".", "@", "-_/", "+(")
 _SHAPE_BITS = sum(byte_set(group) << bit for bit, group in enumerate(_SHAPE_GROUPS)).astype(np.uint8)
+_ANY_DIGIT, _OTHER_LETTER, _FIRST_CAPITAL = 1, 64, 128
 _IS_CAPITAL = np.array([chr(code).isupper() for code in range(2**11)])
 
 # The punctuation beside a token is told apart by these groups; all other bytes are one more.
@@ -39,11 +40,11 @@ _MARK_GROUPS = (" ", "\n", ".!?", ",;", ":", "=", "\"'")
 _MARKS = sum(byte_set(group) * number for number, group in enumerate(_MARK_GROUPS, 1))
 
 _LENGTH_STEPS = np.searchsorted([1, 2, 10, 20, 36], np.arange(38))
-_MAX_CUES = 510
+_MAX_CUES = 511
 
-# The number of values of each kind of feature: three shapes, three sizes, four words, the word before
-# with the mark after it, the marks on both sides, and the patterns' verdict.
-_FEATURE_VALUES = (*[257] * 3, *[127] * 3, *[512] * 4, 512 * 8, 8 * 8, len(LABELS))
+# The number of values of each kind of feature: three shapes, three sizes, the two cues before, the nearer one
+# with the mark after it, the token's own cue, the marks on both sides, and the patterns' verdict.
+_FEATURE_VALUES = (*[257] * 3, *[127] * 3, 512, 512, 512 * 8, 512, 8 * 8, len(LABELS))
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}))
 
@@ -99,36 +100,37 @@ class _Tokens:
 
     def graph(self, cues: pd.Index, matched: np.ndarray) -> TokenGraph:
         """The features and edges of the tokens, given the labels that the patterns have `matched`."""
+        words, (shape, size) = self.words, self._shapes_and_sizes()
+        cue = cues.get_indexer(words.hashes) + 1
+        before, after = _MARKS[self.data[words.starts - 1]], _MARKS[self.data[words.ends]]
+        lead_in = np.vstack([words.neighbours(cue, (-2, -1), outside=0), words.neighbours(cue * 8 + after, (-1,), 0)])
+        # What announces the first word of a name announces the second too.
+        capital = shape & _FIRST_CAPITAL > 0
+        second = 1 + np.flatnonzero((capital & (cue == 0) & (self.data[words.ends] == ord(" ")))[:-1] & capital[1:])
+        lead_in[:, second] = lead_in[:, second - 1] * (words.starts[second] == words.ends[second - 1] + 1)
+        around = words.neighbours(shape, (-1, 0, 1), outside=256), words.neighbours(size, (-1, 0, 1), outside=126)
+        features = np.vstack([*around, lead_in, cue, before * 8 + after, matched])
+        features += offsets_of(_FEATURE_VALUES)[:-1, None]
+
+        # Only words that stand out can be twins, and one that is merely said twice in a row cannot.
+        hashes, text = words.hashes.view(np.int64), owners_of(words.counts)
+        stutters = (words.neighbours(hashes, (-1, 1), outside=0) == hashes).any(axis=0)
+        marked = np.flatnonzero((capital | (shape & _ANY_DIGIT > 0)) & (words.ends - words.starts > 2) & ~stutters)
+        return TokenGraph(features, np.flatnonzero(np.diff(text)), *self._twins(marked, text[marked]))
+
+    def _shapes_and_sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's kinds of characters as bits, and its number of digits and rough length as one number."""
         data, words = self.data, self.words
         lengths, special = words.ends - words.starts, np.flatnonzero(_SHAPE_BITS.take(data))
         holder = np.searchsorted(words.ends, special, "right")
         inside = np.append(words.starts, len(data))[holder] <= special
         special, holder = data[special[inside]], holder[inside]
         first, second = data[words.starts].astype(int), data[words.starts + 1]
-        capital = _IS_CAPITAL[np.where(first >> 5 == 0b110, (first & 31) << 6 | second & 63, first)]
-        shape = (np.bincount(holder, minlength=len(lengths)) < lengths) << 6 | capital << 7
+        shape = _FIRST_CAPITAL * _IS_CAPITAL[np.where(first >> 5 == 0b110, (first & 31) << 6 | second & 63, first)]
+        shape |= _OTHER_LETTER * (np.bincount(holder, minlength=len(lengths)) < lengths)
         np.bitwise_or.at(shape, holder, _SHAPE_BITS[special].astype(int))
         n_digits = np.bincount(holder[_DIGITS[special]], minlength=len(lengths))
-        size = np.minimum(n_digits, 20) * 6 + _LENGTH_STEPS.take(lengths, mode="clip")
-        word = cues.get_indexer(words.hashes) + 1
-        before, after = _MARKS[data[words.starts - 1]], _MARKS[data[words.ends]]
-        features = np.vstack(
-            [
-                words.neighbours(shape, (-1, 0, 1), outside=256),
-                words.neighbours(size, (-1, 0, 1), outside=126),
-                words.neighbours(word, (-3, -2, -1, 0), outside=511),
-                words.neighbours(word * 8 + after, (-1,), outside=511 * 8),
-                before * 8 + after,
-                matched,
-            ]
-        )
-        features += offsets_of(_FEATURE_VALUES)[:-1, None]
-        text = owners_of(words.counts)
-        # Only words that stand out can be twins, and one that is merely said twice in a row cannot.
-        hashes = words.hashes.view(np.int64)
-        stutters = (words.neighbours(hashes, (-1, 1), outside=0) == hashes).any(axis=0)
-        marked = np.flatnonzero((capital | (n_digits > 0)) & (lengths > 2) & ~stutters)
-        return TokenGraph(features, np.flatnonzero(np.diff(text)), *self._twins(marked, text[marked]))
+        return shape, np.minimum(n_digits, 20) * 6 + _LENGTH_STEPS.take(lengths, mode="clip")
 
     def _twins(self, tokens: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of the tokens that differ from another in their text only in case and punctuation, and their groups."""

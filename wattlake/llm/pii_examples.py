@@ -42,6 +42,7 @@ _LOOK_ALIKES = (
     *("version #.#", "v#.#.#", "in 19##", "20##-0#-1#", "##.0#.20##", "#,###.##", "##:##", "#", "##", "###", "(##)"),
     *("page ###-###", "order ########", "#.#.", "#" * 13, "commit " + "%" * 40, "checksum " + "%" * 32, "^#"),
     *("in ^", "from ^ ^", "by ^", "it is ^", "^: ^", "the token ~", "a password ~", "dear ~", "Dear ~", "dear. ^"),
+    *("~~", "~~~~", "~~~~~~~~", "~.~/~/~", "~_~_~", "~-~"),
 )
 _TITLES = ("^", "^", "^", "^ ^", "^ ^ ^", "^. ^", "^. ^. ^")
 
@@ -55,11 +56,10 @@ def weak_examples(docs: DataFrame, count: int = 1200, seed: int = 0) -> list[Exa
     Words with a digit or an at sign are left out of the passages, since nobody knows their labels.
     """
     words = F.split(F.coalesce("text", F.lit("")), " ")
-    first = 1 + F.pmod(F.hash("doc_id"), F.greatest(F.size("words") - _PASSAGE_WORDS, F.lit(1)))
-    sample = bounded_sample(docs.select("doc_id", "text"), count, "doc_id").select("doc_id", words.alias("words"))
-    passages = [row[0] for row in sample.select(F.slice("words", first, _PASSAGE_WORDS)).collect()]
-    passages = [[word for word in passage if re.fullmatch("[^0-9@]{1,40}", word)] for passage in passages]
-    passages = [passage for passage in passages if passage] or [_FILLER]
+    first = 1 + F.pmod(F.hash("doc_id"), F.greatest(F.size(words) - _PASSAGE_WORDS, F.lit(1)))
+    passage = F.filter(F.slice(words, first, _PASSAGE_WORDS), lambda word: word.rlike(r"\A[^0-9@]{1,40}\z"))
+    sample = bounded_sample(docs.select("doc_id", passage.alias("passage")), count, "doc_id")
+    passages = [row["passage"] for row in sample.collect() if row["passage"]] or [_FILLER]
     generator = random.Random(seed)
     return [_example(passages[number % len(passages)], generator) for number in range(count)]
 
