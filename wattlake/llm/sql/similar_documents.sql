@@ -1,7 +1,7 @@
 WITH RECURSIVE shingles AS MATERIALIZED (
     SELECT doc_id, shingle, count(*) OVER (PARTITION BY doc_id) AS size
     FROM (SELECT DISTINCT doc_id,
-                 unnest(list_transform(range(greatest(len(words) - 4, 1)), i -> words[i + 1 : i + 5])) AS shingle
+                 unnest(list_transform(range(greatest(len(words) - 4, 1)), lambda i: words[i + 1 : i + 5])) AS shingle
           FROM (SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^ \t-\r]+') AS words FROM documents))
 ), links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
