@@ -25,12 +25,12 @@ from wattlake.catalog import Catalog, Signal
 from wattlake.functions.time import date_range
 from wattlake.quality.checks import count_violations
 from wattlake.schemas import MARKET_OBSERVATIONS, WEATHER_SITES
-from wattlake.sources.lake import latest_market_rows, latest_weather_rows
+from wattlake.sources.lake import Lake, latest_market_rows, latest_weather_rows
 from wattlake.sources.partitioned import MONTHLY
 from wattlake.sources.tables import Tables
 from wattlake.statements import statement
 from wattlake.warehouse.build import Warehouse
-from wattlake.warehouse.database import Database, publish
+from wattlake.warehouse.database import Database, publish, publish_table
 from wattlake.warehouse.price_mart import PriceMart
 
 
@@ -149,3 +149,17 @@ def test_publishing_sends_changed_days_and_is_all_or_nothing(spark, tmp_path, mo
     assert publish(database, "facts", market(spark, second[24:]), [date(2024, 1, 2)]) == ("facts", 1, 1, 49)
     assert publish(database, "facts", market(spark, second)) == ("facts", 1, 0, 25)
     assert published() == second
+
+
+def test_a_stored_table_is_published_in_batches_and_unchanged_partitions_are_not_read(spark, tmp_path):
+    database = Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", batch_rows=40)
+    table = Lake(spark, str(tmp_path)).market
+    rows = market_rows(1, "SOLAR", "2024-01-01", [1.0] * 72)
+    table.replace(market(spark, rows))
+    assert publish_table(database, "facts", table) == ("facts", 3, 72, 72)
+
+    (first_day,) = tmp_path.rglob("day=01/*.parquet")
+    first_day.write_text("corrupted on purpose, so that reading it would fail")
+    table.restate(market(spark, rows[24:25]), [date(2024, 1, 2), date(2024, 1, 3)])
+    assert publish_table(database, "facts", table) == ("facts", 2, 1, 25)
+    assert tuples(database.read("facts").drop("utc_day")) == rows[:25]
