@@ -63,7 +63,8 @@ def test_a_cut_inside_a_word_is_repaired_and_one_between_words_reuses_its_chunk(
     batch, spaced = BatchTokenizer(model.to_str()), prose(1, 500)
     unspaced = spaced.replace(" ", "")
     shared = {md5(chunk.encode()).digest(): packed(model, chunk) for chunk in chunks(unspaced)[0]}
-    assert b"".join(shared.values()) != packed(model, unspaced) == bpe.splice(pa.array([unspaced]), shared, batch)[0].as_py()
+    assert b"".join(shared.values()) != packed(model, unspaced)
+    assert bpe.splice(pa.array([unspaced]), shared, batch).to_pylist() == [packed(model, unspaced)]
 
     marked = {md5(chunks(spaced)[0][2].encode()).digest(): b"MARK"}
     assert b"MARK" in bpe.splice(pa.array([spaced]), marked, batch)[0].as_py()

@@ -52,8 +52,9 @@ def test_classes_and_link_counts_match_brute_force(spark, monkeypatch):
     rows.append((2000, dict(rows)[1003] + " and a few more words"))
 
     sets = {number: shingles(text) for number, text in rows if number is not None}
-    links = [(a, b) for a, b in combinations(sets, 2) if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
-    expected = sorted((number, first, count, number == first) for number, (first, count) in link_classes(sets, links).items())
+    common = {(one, other): len(sets[one] & sets[other]) for one, other in combinations(sets, 2)}
+    links = [(a, b) for (a, b), both in common.items() if 5 * both >= 4 * (len(sets[a]) + len(sets[b]) - both)]
+    expected = sorted((at, first, count, at == first) for at, (first, count) in link_classes(sets, links).items())
     docs = documents(spark, rows)
     classes = materialize(similarity_classes(docs))
     assert tuples(classes) == expected

@@ -23,8 +23,11 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
         for line in set(lines):
             holders[key(line)].add(rank)
     owners = {line: max(some) for line, some in holders.items() if len(line) >= 20 and len(some) >= 3}
-    kept = [[line for line in lines if owners.get(key(line), rank) == rank] for _, rank, lines in split]
-    return [(doc_id, "\n".join(rest), len(lines), len(lines) - len(rest)) for (doc_id, _, lines), rest in zip(split, kept)]
+    cleaned = []
+    for doc_id, rank, lines in split:
+        kept = [line for line in lines if owners.get(key(line), rank) == rank]
+        cleaned.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
+    return cleaned
 
 
 def test_bitmaps_are_runs_of_kept_lines(spark, plans):
@@ -37,7 +40,7 @@ def test_bitmaps_are_runs_of_kept_lines(spark, plans):
         (5, None),
     ]
     bitmaps = keep_bitmaps(documents(spark, rows))
-    assert tuples(bitmaps, "doc_id", "n_lines", "n_dropped", "transform(keep, run -> array(run.start, run.length))") == [
+    assert tuples(bitmaps, "doc_id", "n_lines", "n_dropped", "transform(keep, r -> array(r.start, r.length))") == [
         (1, 6, 2, [[0, 1], [2, 2], [5, 1]]),
         (2, 6, 2, [[2, 4]]),
         (3, 2, 2, []),
@@ -50,7 +53,8 @@ def test_bitmaps_are_runs_of_kept_lines(spark, plans):
 
 def test_odd_rows_and_a_line_in_every_document_match_brute_force(spark):
     generator = random.Random(2)
-    pool = [prose(seed, 8) for seed in range(400)] + ["", "short", "Ünïcode Line That Repeats", "ÜNïCODE LINE THAT REPEATS"]
+    pool = [prose(seed, 8) for seed in range(400)]
+    pool += ["", "short", "Ünïcode Line That Repeats", "ÜNïCODE LINE THAT REPEATS"]
     rows = [(doc_id, "\n".join([*generator.choices(pool, k=2), FOOTER])) for doc_id in range(600)]
     rows += [*odd_texts(1000), rows[0], (1, FOOTER), (None, FOOTER), (None, f"a\n{FOOTER}"), (599, f"{FOOTER}\nb")]
     docs = documents(spark, rows)

@@ -79,7 +79,8 @@ def test_beliefs_equal_exact_marginals_where_the_skip_edge_closes_no_loop():
     chain, skip, unary = crf.tables
     exact = np.zeros((3, 4))
     for a, b, c, d in product(range(3), repeat=4):
-        exact[[a, b, c, d], range(4)] += np.exp(unary[range(4), [a, b, c, d]].sum() + chain[a, b] + skip[b, c] + chain[c, d])
+        score = unary[range(4), [a, b, c, d]].sum() + chain[a, b] + skip[b, c] + chain[c, d]
+        exact[[a, b, c, d], range(4)] += np.exp(score)
     assert crf.marginals(graph) == pytest.approx(exact / exact.sum(axis=0), abs=1e-5)
 
 
@@ -95,7 +96,8 @@ def test_skip_edges_carry_a_name_through_its_document_and_no_further(tagger):
 
 
 def test_the_field_adds_what_the_patterns_miss(tagger):
-    text = '😀 é call (415) 555-0132, or write to a@b.org from 10.0.0.1 with “token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"”'
+    text = '😀 é call (415) 555-0132, or write to a@b.org from 10.0.0.1'
+    text += ' with “token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"”'
     assert mentions(tagger, text, "my name is Ada Quill, and in 1984 version 2.0 of it made Quill rich") == [
         [
             ("email", "a@b.org"),

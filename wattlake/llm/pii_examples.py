@@ -5,7 +5,6 @@ and often again without one, and so are look-alikes that are not personal. Only
 """
 
 import random
-import re
 from collections.abc import Sequence
 from string import ascii_letters, digits
 

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `documents`, `labels` or `embeddings`, which lies in the folder as `<name>.parquet`."""
+def bound_batches(spark: SparkSession) -> None:
+    """Send Python workers a few megabytes at a time, unless the session's owner has chosen a size."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "4m")
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table `documents`, `labels` or `embeddings`, which lies in the folder as `<name>.parquet`."""
+    bound_batches(spark)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
