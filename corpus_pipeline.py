@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, remove repeated lines and near copies, mix and encode.
 
 Each stage takes the documents that the one before it kept. Its result is stored in the shared folder and
-read again, so a lost executor never repeats more than a stage's own work.
+read again, so a lost executor never repeats more than a stage's own work, and what a stage stored on
+its way can be removed as soon as it ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from wattlake.llm import bpe, jaccard, line_dedup, mixing, quality
 from wattlake.llm.queries import MIX_SCALE, MIX_WEIGHTS, TOKEN_DIGESTS, default_tokenizer, training_labels
-from wattlake.llm.tables import read_table
-from wattlake.session import work_folder, write_table
+from wattlake.llm.tables import bound_batches, read_table
+from wattlake.session import work_folder, work_scope, write_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,12 +58,14 @@ def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     root = root or work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{root}/{name}")
+        with work_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{root}/{name}")
     return docs
 
 
 def _documents(docs: DataFrame) -> DataFrame:
     """The columns of `documents`; any others are dropped."""
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text", "lang", "source", "n_chars")
 
 
