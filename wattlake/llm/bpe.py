@@ -25,8 +25,10 @@ from wattlake.session import materialize
 Piece = tuple[str, bytes | None]
 """A stretch of text and, once it is encoded, its packed ids."""
 
-# The more text is encoded at once, the more of its words are repeats.
-_PART_BYTES = 2**22
+# The more text is encoded at once, the more of its words are repeats. Ids and decoded text take four times
+# the room of the text, so they are handed on in smaller batches.
+_PART_BYTES = 2**21
+_BATCH_ROWS = 64
 
 _WORD_END = re.compile("[!-~](?= )")
 _LAST_WORD_END = re.compile(".*[!-~](?= )", re.DOTALL)
@@ -51,12 +53,11 @@ def encode(docs: DataFrame, tokenizer_file: str, decoded: bool = False, max_shar
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for batch in batches:
-            tokenizer, first = tokenizer or BatchTokenizer(definition), 0
-            for texts in in_parts(batch["text"], _PART_BYTES):
-                ids = splice(texts, shared.value, tokenizer)
-                more = {"decoded": tokenizer.decode(ids)} if decoded else {}
-                yield pa.record_batch({"doc_id": batch["doc_id"].slice(first, len(ids)), "ids": ids, **more})
-                first += len(ids)
+            tokenizer = tokenizer or BatchTokenizer(definition)
+            parts = in_parts(batch["text"], _PART_BYTES)
+            ids = pa.chunked_array([splice(texts, shared.value, tokenizer) for texts in parts])
+            for some in pa.table({"doc_id": batch["doc_id"], "ids": ids}).to_batches(_BATCH_ROWS):
+                yield some.append_column("decoded", tokenizer.decode(some["ids"])) if decoded else some
 
     rows = docs.mapInArrow(encode_partition, "doc_id LONG, ids BINARY" + (", decoded STRING" if decoded else ""))
     return rows.select("doc_id", F.expr("length(ids) DIV 4 AS n_tokens"), *rows.columns[1:])
@@ -108,7 +109,8 @@ def shared_chunks(docs: DataFrame, tokenizer_file: str, max_bytes: int) -> DataF
 
 def splice(texts: pa.StringArray, shared: Mapping[bytes, bytes], tokenizer: BatchTokenizer) -> pa.BinaryArray:
     """The packed ids of each text, reusing those that `shared` has for the digests of its chunks."""
-    documents = [_pieces(chunks, shared) for chunks in content_defined_chunks(texts).to_pylist()]
+    chunked = (chunks for part in in_parts(texts) for chunks in content_defined_chunks(part).to_pylist())
+    documents = [_pieces(chunks, shared) for chunks in chunked]
     unsettled = documents
     while unsettled:
         _fill_in(unsettled, tokenizer)
