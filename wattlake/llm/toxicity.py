@@ -1,6 +1,6 @@
 """Predict categories of toxicity with a chain of linear classifiers.
 
-Each link is a logistic regression on a text's words and on the probabilities of the categories before it.
+Each link is a logistic regression on a text's words and stems and on the probabilities of earlier categories.
 It is trained on out-of-fold probabilities, which come from models that never saw the row. So it learns how
 far the earlier links can be trusted on new texts, not how well they remember their own.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wattlake.llm.arrays import as_lists, owners_of, rows_as_lists
 from wattlake.llm.fitting import fit_logistic, sigmoid
 from wattlake.llm.sampling import bounded_sample
-from wattlake.llm.words import ALPHANUMERIC, Words, tally, text_function
+from wattlake.llm.words import ALPHANUMERIC, Words, hash_spans, lower_utf8, tally, text_function
 
 # Common English words of abuse, by category. They only sort texts that are labelled toxic; they flag nothing.
 SEED_WORDS = {
@@ -33,9 +33,12 @@ _MIN_EVIDENCE = 19.5
 # Uses of a word count in full in a text up to about this length, and by their density in a longer one.
 _PASSAGE_WORDS = 300
 
+# A longer word also counts as its first bytes, so that what is learnt about one form holds for the others.
+_STEM_BYTES = 5
+
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_labelled: int = 16_000
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_labelled: int = 12_000
 ) -> DataFrame:
     """`doc_id`, `text` and the 0/1 `categories` of at most `max_labelled` documents, to fit a chain on.
 
@@ -143,9 +146,10 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], folds: int = 4) ->
     sample = rows.toArrow().sort_by("doc_id")
     fold = sample["draw"].to_numpy() % folds
     labels = pc.list_flatten(sample["labels"]).to_numpy().reshape(-1, len(categories))
-    hashes, values = (column.to_numpy() for column in pc.list_flatten(sample["bag"]).flatten())
-    word, vocabulary = pd.factorize(hashes)
-    bags = _Bags(len(fold), len(vocabulary), owners_of(pc.list_value_length(sample["bag"]).to_numpy()), word, values)
+    hashes, values = pc.list_flatten(sample["bag"]).flatten()
+    coded = hashes.combine_chunks().dictionary_encode()
+    text = np.arange(len(fold), dtype=np.int32).repeat(pc.list_value_length(sample["bag"]).to_numpy())
+    bags = _Bags(len(fold), len(coded.dictionary), text, coded.indices.to_numpy(), values.to_numpy())
 
     earlier, links = np.ones((bags.rows, 1)), {}
     for name, label in zip(categories, labels.T):
@@ -155,7 +159,7 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], folds: int = 4) ->
 
     used = np.unique(np.concatenate([link.words for link in links.values()]))
     links = {name: replace(link, words=used.searchsorted(link.words)) for name, link in links.items()}
-    return ClassifierChain(pd.Index(vocabulary[used]), links)
+    return ClassifierChain(pd.Index(coded.dictionary.to_numpy()[used]), links)
 
 
 def _out_of_fold(bags: _Bags, earlier: np.ndarray, label: np.ndarray, fold: np.ndarray) -> np.ndarray:
@@ -204,9 +208,12 @@ def _telling_words(bags: _Bags, positive: np.ndarray, negative: np.ndarray) -> t
 
 
 def _word_values(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each distinct word of each text: the text's number, the word's hash and its value as a feature."""
-    words = Words.of(texts, ALPHANUMERIC)
-    text, hashes, uses = tally(owners_of(words.counts), words.hashes)
+    """For each distinct word and stem of each text: the text's number, a hash and its value as a feature."""
+    data, offsets = lower_utf8(texts)
+    words = Words.where(data, offsets, ALPHANUMERIC.take(data))
+    owners, long = owners_of(words.counts), np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
+    stems = hash_spans(data, words.starts[long], words.starts[long] + _STEM_BYTES)
+    text, hashes, uses = tally(np.append(owners, owners[long]), np.append(words.hashes, stems))
     return text, hashes, np.log1p(uses * 2 / (1 + words.counts[text] / _PASSAGE_WORDS)).astype(np.float32)
 
 
