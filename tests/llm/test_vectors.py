@@ -1,6 +1,7 @@
 """Near-duplicate vectors and the top-k search against comparing all pairs."""
 
 import math
+import operator
 
 import numpy as np
 import pytest

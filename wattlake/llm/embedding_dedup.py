@@ -3,6 +3,9 @@
 In each of several tables, a vector's bucket is the side on which it lies of some random hyperplanes. Vectors
 are compared within buckets only, and a pair counts in the first table that brings it together. Exact copies
 are collapsed first, and a crowded bucket is cut into blocks that meet pairwise in tiles.
+
+What enters every table is not the vector but a sketch of 256 more such signs. The vector follows only into
+the tiles where its sketch is close to another, so the shuffle hardly grows with the number of dimensions.
 """
 
 import math
@@ -16,30 +19,51 @@ from pyspark.sql import functions as F
 from wattlake.llm.arrays import as_matrix, rows_as_lists
 from wattlake.llm.links import TILE_REPORT, link_summary, report_tile
 from wattlake.llm.vectors import usable_vectors
-from wattlake.operators.joins import broadcast_if_small
+from wattlake.operators.joins import broadcast_if_small, narrow_to
 from wattlake.session import materialize
 
 # Comparing a vector with this many others costs about as much as shuffling it into one more table.
 _BUCKET_VECTORS = 256
 _BLOCK_VECTORS = 2 * _BUCKET_VECTORS
 _MIN_BITS = 6
+_SKETCH_BITS = 256
+
+# Of the pairs that may be missed, the sketches may lose this share and the tables the rest.
+_SKETCH_MISSES = 0.05
+
+_TILE = ("table", "bucket", "left_block", "right_block")
 
 
 @dataclass(frozen=True)
 class Hyperplanes:
-    """The `normals` of the hyperplanes, by dimension, table and bit."""
+    """The `normals` of the tables' hyperplanes by dimension, table and bit, and those of the sketches."""
 
     normals: np.ndarray
+    sketch_normals: np.ndarray
+    max_distance: int
+    """The number of bits in which the sketches of a similar pair may differ."""
 
     @classmethod
     def choose(cls, vectors: int, width: int, threshold: float, recall: float, seed: int) -> "Hyperplanes":
         """Enough bits to keep buckets small, and enough tables to find a pair at the threshold with that recall."""
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError("The threshold and the recall must be between 0 and 1.")
-        bits = max(_MIN_BITS, (vectors // _BUCKET_VECTORS).bit_length())
-        collision = (1 - math.acos(threshold) / math.pi) ** bits
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-collision))
-        return cls(np.random.default_rng(seed).standard_normal((width, tables, bits)))
+        bits, parted = max(_MIN_BITS, (vectors // _BUCKET_VECTORS).bit_length()), math.acos(threshold) / math.pi
+        tables = math.ceil(math.log((1 - recall) * (1 - _SKETCH_MISSES)) / math.log1p(-((1 - parted) ** bits)))
+        chances = np.polynomial.polynomial.polypow([1 - parted, parted], _SKETCH_BITS)
+        max_distance = np.count_nonzero(np.cumsum(chances[::-1]) > (1 - recall) * _SKETCH_MISSES) - 1
+        normal = np.random.default_rng(seed).standard_normal
+        return cls(normal((width, tables, bits)), normal((width, _SKETCH_BITS)), max_distance)
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's sketch, as a few 64-bit integers."""
+        return np.packbits(vectors @ self.sketch_normals[: vectors.shape[1]] > 0, axis=1).view(np.int64)
+
+    def are_close(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether each of the sketches may belong to a vector that is similar to that of each of the others."""
+        parts = zip(sketches.view(np.uint64).T, others.view(np.uint64).T)
+        distances = sum(np.bitwise_count(one[:, None] ^ other).astype(np.int16) for one, other in parts)
+        return distances <= self.max_distance
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table."""
@@ -71,11 +95,17 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, recall: float
     count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     planes = Hyperplanes.choose(count, width or 0, threshold, recall, seed)
 
+    def screen(key: tuple, tile: pa.Table) -> pa.Table:
+        return _screen(key, tile, planes)
+
     def verify(key: tuple, tile: pa.Table) -> pa.Table:
         return _verify(key, tile, planes, threshold)
 
-    tiles = _tiles(distinct, planes).groupBy("table", "bucket", "left_block", "right_block")
-    summary = link_summary(distinct.drop("vector"), tiles.applyInArrow(verify, TILE_REPORT))
+    tiles = _tiles(distinct, planes)
+    close = materialize(tiles.groupBy(*_TILE).applyInArrow(screen, tiles.drop("sketch").schema))
+    wanted = narrow_to(distinct.drop("digest"), close.select("id"))
+    reports = close.join(wanted, "id").groupBy(*_TILE).applyInArrow(verify, TILE_REPORT)
+    summary = link_summary(distinct.drop("vector"), reports)
     linkable = members.join(summary, "digest").selectExpr("vec_id", "n_links", "component AS component_id")
     alone = members.where(F.col("digest").isNull()).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linkable.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
@@ -88,13 +118,15 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _tiles(distinct: DataFrame, planes: Hyperplanes) -> DataFrame:
-    """Each vector once for every table, and in a crowded bucket once for each of its blocks."""
+    """Each vector's `id` and `sketch` once for every table, and in a crowded bucket once for each of its blocks."""
 
-    def buckets(vectors: pa.Array) -> pa.Array:
-        return rows_as_lists(planes.buckets(_scaled(vectors)))
+    def sign(vectors: pa.Array) -> pa.Array:
+        signs = (rows_as_lists(hashed(_scaled(vectors))) for hashed in (planes.buckets, planes.sketches))
+        return pa.StructArray.from_arrays(list(signs), ["buckets", "sketch"])
 
-    places = F.posexplode_outer(F.arrow_udf(buckets, "array<long>")("vector")).alias("table", "bucket")
-    entries = distinct.select("id", "copies", "vector", places)
+    signs = F.arrow_udf(sign, "struct<buckets: array<long>, sketch: array<long>>")("vector").alias("signs")
+    places = F.posexplode_outer("signs.buckets").alias("table", "bucket")
+    entries = distinct.select("id", signs).select("id", "signs.sketch", places)
     sizes = entries.groupBy("table", "bucket").agg(F.ceil(F.count("*") / _BLOCK_VECTORS).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
     return (
@@ -106,17 +138,28 @@ def _tiles(distinct: DataFrame, planes: Hyperplanes) -> DataFrame:
     )
 
 
+def _sides(key: tuple, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's two blocks, and which of their pairs are due: within one block, each only once."""
+    left, right = (np.flatnonzero(tile["block"].to_numpy() == block.as_py()) for block in key[2:])
+    return left, right, (left[:, None] < right) | (key[2] != key[3])
+
+
+def _screen(key: tuple, tile: pa.Table, planes: Hyperplanes) -> pa.Table:
+    """The rows of a tile whose sketch is close to that of a partner."""
+    left, right, due = _sides(key, tile)
+    sketches = as_matrix(tile["sketch"])
+    close = due & planes.are_close(sketches[left], sketches[right])
+    return tile.drop_columns("sketch").take(np.union1d(left[close.any(axis=1)], right[close.any(axis=0)]))
+
+
 def _verify(key: tuple, tile: pa.Table, planes: Hyperplanes, threshold: float) -> pa.Table:
     """Report the similar pairs of a tile that no earlier table has brought together."""
-    table, _, left_block, right_block = (value.as_py() for value in key)
-    left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (left_block, right_block))
+    left, right, due = _sides(key, tile)
     vectors = _scaled(tile["vector"])
     norms = np.linalg.norm(vectors, axis=1)
-    similar = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
-    if left_block == right_block:
-        similar = np.triu(similar, 1)
+    similar = due & (vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold)
     if similar.any():
-        for buckets in planes.buckets(vectors).T[:table]:
+        for buckets in planes.buckets(vectors).T[: key[0].as_py()]:
             similar &= buckets[left, None] != buckets[right]
     one, other = np.nonzero(similar)
     return report_tile(tile, left[one], right[other])
