@@ -31,7 +31,7 @@ def best_by_brute_force(rows: list[tuple], queries: list[int], k: int) -> list[t
     vectors = {number: [math.floor(256 * value) for value in vector] for number, vector in rows}
     found = []
     for query in queries:
-        scores = [(-math.sumprod(*zip(*zip(vectors[query] + [0], other + [0]))), number) for number, other in vectors.items()]
+        scores = [(-sum(map(operator.mul, vectors[query], other)), number) for number, other in vectors.items()]
         ranked = sorted(score for score in scores if score[1] != query)[:k]
         found += [(query, rank, number, -score) for rank, (score, number) in enumerate(ranked, 1)]
     return found
@@ -42,7 +42,10 @@ def test_pairs_at_the_threshold_collide_with_the_promised_recall(table_size):
     generator = np.random.default_rng(0)
     vectors = unit(generator.normal(size=(3000, 64)))
     planes = Hyperplanes.choose(table_size, 64, threshold=0.9, recall=0.999, seed=0)
-    assert (planes.buckets(vectors) == planes.buckets(turned(vectors, 0.9, generator))).any(axis=1).mean() >= 0.995
+    others = turned(vectors, 0.9, generator)
+    close = planes.are_close(planes.sketches(vectors), planes.sketches(others))
+    assert ((planes.buckets(vectors) == planes.buckets(others)).any(axis=1) & close.diagonal()).mean() >= 0.995
+    assert np.triu(close, 1).sum() < 10
 
 
 def test_links_and_components_match_brute_force(spark, monkeypatch):
@@ -71,7 +74,8 @@ def test_the_search_is_exact_with_ties_huge_values_and_tiles(spark, monkeypatch)
     generator = np.random.default_rng(2)
     vectors = generator.normal(size=(200, 8)) * generator.uniform(0.1, 3, (200, 1))
     vectors = generator.permutation(np.vstack([vectors, np.tile(4 * vectors[0], (100, 1))]))
-    rows = [*enumerate(vectors.tolist()), (-3, [0.0] * 8), (300, []), (303, [0.5]), (306, [1e7 + 0.01]), (307, [1e7 + 0.03])]
+    rows = [*enumerate(vectors.tolist()), (-3, [0.0] * 8), (300, []), (303, [0.5])]
+    rows += [(306, [1e7 + 0.01]), (307, [1e7 + 0.03])]
     quantized = quantize(embeddings(spark, [*rows, *UNUSABLE, rows[3], (309, [1e30])]), 256)
     queries = sorted(number for number, _ in rows if number % 3 == 0)
     assert tuples(top_k(quantized.where("vec_id % 3 = 0"), quantized, 5)) == best_by_brute_force(rows, queries, 5)
@@ -82,11 +86,10 @@ def test_clustered_candidates_go_to_few_groups(spark):
     vectors = np.repeat(unit(generator.normal(size=(8, 16))), 60, axis=0) + generator.normal(0, 0.01, (480, 16))
     rows = list(enumerate(vectors.tolist()))
     candidates = quantize(embeddings(spark, rows), 256)
-    queries = candidates.where("vec_id % 10 = 0")
-    plan = VoronoiPlan.fit(queries, candidates, 5, pivots=40)
+    plan = VoronoiPlan.fit(candidates, candidates, 5)
     (copies,) = candidates.select(F.size(plan.destinations()).alias("copies")).agg(F.avg("copies")).first()
-    assert copies < np.count_nonzero(plan.groups.count) / 4
-    assert tuples(top_k(queries, candidates, 5, pivots=40)) == best_by_brute_force(rows, range(0, 480, 10), 5)
+    assert len(plan.offered) == 3 and copies < 1.3
+    assert tuples(top_k(candidates, candidates, 5)) == best_by_brute_force(rows, range(480), 5)
 
 
 def test_fewer_candidates_than_asked_for_are_all_returned(spark):

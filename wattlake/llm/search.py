@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, as a join of Voronoi cells.
 
-Queries and candidates are grouped by their nearest pivot. The radii of the groups bound every distance,
-and so every inner product, between two of them. That gives each group of queries a score which k
-candidates are sure to reach, and a candidate is sent only to the groups where it could reach it too.
+Queries and candidates fall into the cell of their nearest pivot. The radii of the cells bound every distance,
+and so every inner product, between two of them. That gives each cell of queries a score which k candidates
+are sure to reach. Neighbouring cells form a group, and a candidate is sent only to the groups in which it
+could reach that score too.
 """
 
 import math
@@ -48,7 +49,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, pivots: int | None
     zeros. Without queries or candidates there are no rows.
 
     The result is exact whatever the `pivots`, a sample of at most `MAX_PIVOTS` candidates. More of them prune
-    more where the vectors form clusters, but replicate more where they do not.
+    more where the vectors form clusters; where they form none, every group needs every candidate.
     """
     if k < 1:
         raise ValueError(f"At least one neighbour must be asked for, not {k}.")
@@ -74,8 +75,8 @@ class _Cells:
     @classmethod
     def of(cls, rows: DataFrame, pivots: np.ndarray) -> "_Cells":
         figures = np.zeros((3, len(pivots)))
-        placed = rows.select(_place(pivots).alias("place")).select("place.*")
-        for pivot, *row in placed.groupBy("pivot").agg(F.count("*"), F.max("distance"), F.max("length")).collect():
+        placed = rows.select(_place(pivots, np.arange(len(pivots))).alias("place")).select("place.*")
+        for pivot, *row in placed.groupBy("label").agg(F.count("*"), F.max("distance"), F.max("length")).collect():
             figures[:, pivot] = row
         count, radius, longest = figures
         return cls(count, radius + _SLACK * (radius + longest), longest)
@@ -83,14 +84,15 @@ class _Cells:
 
 @dataclass(frozen=True)
 class VoronoiPlan:
-    """The pivots, and for the group of queries around each what it needs."""
+    """The pivots, the cell of queries that is `asking` around each, and the `group` that it belongs to."""
 
     pivots: np.ndarray
-    groups: _Cells
+    asking: _Cells
+    group: np.ndarray
     floor: np.ndarray
-    """A score that the k-th best of every query in the group reaches."""
+    """Per cell, a score that the k-th best of each of its queries reaches."""
     offered: np.ndarray
-    """The most candidates that can reach it."""
+    """Per group, the most candidates that can reach the floor of one of its cells."""
 
     @classmethod
     def fit(cls, queries: DataFrame, candidates: DataFrame, k: int, pivots: int | None = None) -> "VoronoiPlan | None":
@@ -99,25 +101,30 @@ class VoronoiPlan:
         width = candidates.agg(F.max(F.size("vector"))).first()[0]
         if not n_queries or width is None:
             return None
-        sample = bounded_sample(candidates, min(pivots or 2 + math.isqrt(n_queries) // 2, MAX_PIVOTS), "vec_id")
+        sample = bounded_sample(candidates, min(pivots or 8 * math.isqrt(n_queries), MAX_PIVOTS), "vec_id")
         centres = np.unique(as_matrix(sample.toArrow()["vector"], max(width, query_width, 1)), axis=0).astype(float)
-        groups, cells = _Cells.of(queries, centres), _Cells.of(candidates, centres)
+        asking, cells = _Cells.of(queries, centres), _Cells.of(candidates, centres)
 
         # With q = p + a and x = c + b, q.x - p.c = p.b + a.x, and each term is at most its product of lengths.
         products, lengths = centres @ centres.T, np.linalg.norm(centres, axis=1)
-        spread = np.outer(lengths, cells.radius) + np.outer(groups.radius, cells.longest)
+        spread = np.outer(lengths, cells.radius) + np.outer(asking.radius, cells.longest)
         # Each pivot is a candidate itself, for which b is 0. One of the sure ones may be the query's own row.
-        sure = np.hstack([products - np.outer(groups.radius, lengths), products - spread])
+        sure = np.hstack([products - np.outer(asking.radius, lengths), products - spread])
         floor = _weighted_largest(sure, np.concatenate([np.ones(len(centres)), np.maximum(cells.count - 1, 0)]), k + 1)
-        return cls(centres, groups, floor, (products + spread >= floor[:, None]) @ cells.count)
+        floor[asking.count == 0] = np.inf
+
+        # Larger groups replicate less and smaller ones compute less; the square root lets both grow slowly.
+        group = _group_neighbours(centres, asking.count, 8 * math.isqrt(n_queries))
+        needed = _in_any_cell((products + spread).T >= floor, group)
+        return cls(centres, asking, group, floor, cells.count @ needed)
 
     def destinations(self) -> Column:
         """The groups in which a candidate's `vector` could be among the best of some query."""
 
         def reachable(vectors: pa.Array) -> pa.Array:
             matrix = as_matrix(vectors, self.pivots.shape[1]).astype(float)
-            most = matrix @ self.pivots.T + np.outer(np.linalg.norm(matrix, axis=1), self.groups.radius)
-            needed = (most >= self.floor) & (self.groups.count > 0)
+            most = matrix @ self.pivots.T + np.outer(np.linalg.norm(matrix, axis=1), self.asking.radius)
+            needed = _in_any_cell(most >= self.floor, self.group)
             return as_lists(np.nonzero(needed)[1], needed.sum(axis=1))
 
         return F.arrow_udf(reachable, "array<long>")("vector")
@@ -125,8 +132,9 @@ class VoronoiPlan:
     def tiles(self, queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Both sides by `group`, `slice` of its queries and `shard` of its candidates, so that no tile is large."""
         rows = max(_TILE_VALUES // self.pivots.shape[1], 1)
-        slices, shards = (count.astype(np.int64) // rows + 1 for count in (self.groups.count, self.offered))
-        cuts = pa.table({"group": np.arange(len(self.pivots)), "slice": slices, "shard": shards})
+        counts = np.bincount(self.group, self.asking.count), self.offered
+        slices, shards = (count.astype(np.int64) // rows + 1 for count in counts)
+        cuts = pa.table({"group": np.arange(len(slices)), "slice": slices, "shard": shards})
         cuts = F.broadcast(queries.sparkSession.createDataFrame(cuts))
 
         def deal(rows: DataFrame, group: Column, one: str, every: str) -> DataFrame:
@@ -138,21 +146,38 @@ class VoronoiPlan:
             )
 
         return (
-            deal(queries, _place(self.pivots)["pivot"], "slice", "shard"),
+            deal(queries, _place(self.pivots, self.group)["label"], "slice", "shard"),
             deal(candidates, F.explode(self.destinations()), "shard", "slice"),
         )
 
 
-def _place(pivots: np.ndarray) -> Column:
-    """A `vector`'s nearest `pivot`, its `distance` from it and its `length`."""
+def _place(pivots: np.ndarray, labels: np.ndarray) -> Column:
+    """The `label` of a `vector`'s nearest pivot, its `distance` from it and its `length`."""
 
     def nearest(vectors: pa.Array) -> pa.Array:
         matrix = as_matrix(vectors, pivots.shape[1]).astype(float)
         pivot = np.argmax(matrix @ pivots.T - (pivots**2).sum(axis=1) / 2, axis=1)
-        figures = pivot, np.linalg.norm(matrix - pivots[pivot], axis=1), np.linalg.norm(matrix, axis=1)
-        return pa.StructArray.from_arrays(figures, ["pivot", "distance", "length"])
+        figures = labels[pivot], np.linalg.norm(matrix - pivots[pivot], axis=1), np.linalg.norm(matrix, axis=1)
+        return pa.StructArray.from_arrays(figures, ["label", "distance", "length"])
+
+    return F.arrow_udf(nearest, "struct<label: long, distance: double, length: double>")("vector")
+
+
+def _group_neighbours(pivots: np.ndarray, queries: np.ndarray, size: int) -> np.ndarray:
+    """Each cell's group: a walk from pivot to nearest unvisited pivot, cut after about every `size` queries."""
+    squares = (pivots**2).sum(axis=1)
+    distances = squares[:, None] + squares - 2 * pivots @ pivots.T
+    group, unvisited, cell, passed = np.zeros(len(pivots), int), queries > 0, 0, 0
+    while unvisited.any():
+        cell = np.argmin(np.where(unvisited, distances[cell], np.inf))
+        group[cell], unvisited[cell] = passed // size, False
+        passed += queries[cell]
+    return np.unique(group, return_inverse=True)[1]
+
 
-    return F.arrow_udf(nearest, "struct<pivot: long, distance: double, length: double>")("vector")
+def _in_any_cell(holds: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """From a column for each cell to one for each group, which is true where any of its cells' is."""
+    return holds.astype(np.float32) @ np.eye(group.max() + 1, dtype=np.float32)[group] > 0
 
 
 def _weighted_largest(values: np.ndarray, counts: np.ndarray, rank: int) -> np.ndarray:
