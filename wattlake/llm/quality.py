@@ -11,14 +11,13 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.arrays import as_matrix, owners_of, rows_as_lists
-from wattlake.llm.fitting import fit_logistic
+from wattlake.llm.fitting import fit_logistic, sigmoid
 from wattlake.llm.sampling import bounded_sample
 from wattlake.llm.words import ALPHANUMERIC, NOT_ASCII, NOT_SPACE, Words, byte_set, tally, text_function, utf8
-from wattlake.operators.quantiles import exact_quantiles
 from wattlake.session import materialize
 
 _PROSE_MARKS = byte_set(".,;:?'\"()-")
@@ -34,8 +33,8 @@ _BYTE_SHARES = {
 # Each feature enters as ramps between these quantiles of its training values, so merit need not be linear in it.
 _KNOT_LEVELS = (0.0, 0.02, 0.1, 0.3, 0.5, 0.7, 0.9, 0.98, 1.0)
 
-# Rounded merits have few distinct values, which bounds what the exact quantile has to sort.
-_MERIT_DIGITS = 4
+# The weights bound the merits. Rounded, they have a histogram whose size no number of documents can raise.
+_MERIT_DIGITS = 3
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -130,10 +129,12 @@ def fit_to_labels(
     pairs = pairs_per_row * len(good) if 0 < good.sum() < len(good) else 0
     random = np.random.default_rng(0)
     ranker = Ranker.fit(features, *(random.choice(np.flatnonzero(side), pairs) for side in (good, ~good)))
-    ranked = materialize(ranker.rank(measured))
+    merits, counts = _histogram(ranker, measured)
     if reject_share is None:
-        reject_share = ranked.agg(F.avg(_chance_of(~good, ranker.merits(features)))).first()[0] or 0
-    return _at_quantile(ranker, ranked, float(reject_share))
+        design = np.column_stack([ranker.merits(features), np.ones(len(good))])
+        slope, intercept = fit_logistic(design.dot, design.T.dot, ~good, penalty=0.01)
+        reject_share = sigmoid(slope * merits + intercept) @ counts / max(counts.sum(), 1)
+    return QualityClassifier(ranker, _quantile(merits, counts, reject_share))
 
 
 def fit_to_preferences(
@@ -149,7 +150,7 @@ def fit_to_preferences(
     ids, judged = sample["doc_id"].to_numpy(), np.stack([side.to_numpy() for side in pairs.toArrow().columns])
     better, worse = np.searchsorted(ids, judged[:, np.isin(judged, ids).all(axis=0)])
     ranker = Ranker.fit(as_matrix(sample["features"]), better, worse)
-    return _at_quantile(ranker, materialize(ranker.rank(measured)), reject_share)
+    return QualityClassifier(ranker, _quantile(*_histogram(ranker, measured), reject_share))
 
 
 def _with_features(sample: DataFrame, measured: DataFrame) -> pa.Table:
@@ -158,21 +159,20 @@ def _with_features(sample: DataFrame, measured: DataFrame) -> pa.Table:
     return found.agg(F.min("features").alias("features")).toArrow().sort_by([(c, "ascending") for c in sample.columns])
 
 
-def _chance_of(outcomes: np.ndarray, merits: np.ndarray) -> Column:
-    """The chance of the outcome at a `merit`, by a logistic curve through the sample.
-
-    It is a decimal, so that its mean does not depend on the order of the rows.
-    """
-    design = np.column_stack([merits, np.ones(len(merits))])
-    slope, intercept = fit_logistic(design.dot, design.T.dot, outcomes, penalty=0.01).tolist()
-    return (1 / (1 + F.exp(-slope * F.col("merit") - intercept))).cast("decimal(10, 9)")
+def _histogram(ranker: Ranker, measured: DataFrame) -> list[np.ndarray]:
+    """The distinct merits of all documents in ascending order, and how many have each."""
+    return [column.to_numpy() for column in ranker.rank(measured).groupBy("merit").count().toArrow().sort_by("merit")]
 
 
-def _at_quantile(ranker: Ranker, ranked: DataFrame, reject_share: float) -> QualityClassifier:
-    if not 0 <= reject_share <= 1:
-        raise ValueError(f"The share to reject must be from 0 to 1, not {reject_share}.")
-    found = exact_quantiles(ranked, [], "merit", threshold=reject_share).first()
-    return QualityClassifier(ranker, found["threshold"] if found else -math.inf)
+def _quantile(merits: np.ndarray, counts: np.ndarray, level: float) -> float:
+    """The exact quantile of a histogram, interpolated linearly. Without documents, any merit passes."""
+    if not 0 <= level <= 1:
+        raise ValueError(f"The share to reject must be from 0 to 1, not {level}.")
+    if not len(merits):
+        return -math.inf
+    place = level * (counts.sum() - 1)
+    low, high = merits[np.searchsorted(np.cumsum(counts), [math.floor(place), math.ceil(place)], "right")]
+    return float(low + (high - low) * (place % 1))
 
 
 def _ramps(features: np.ndarray, feature: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
