@@ -1,5 +1,6 @@
 """Partitioned tables, the lake, and the readers and writers of files."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -27,7 +28,7 @@ from wattlake.cli import all_queries
 from wattlake.jobs.exports import export_in_time_order
 from wattlake.quality.profiles import weather_by_month
 from wattlake.quality.responses import quarantine
-from wattlake.session import materialize, work_scope
+from wattlake.session import materialize, run_together, work_scope
 from wattlake.sources.lake import Lake, latest_market_rows
 from wattlake.sources.legacy import RowsLost, migrate, read_legacy
 from wattlake.sources.partitioned import PartitionedTable
@@ -182,12 +183,15 @@ def test_each_response_is_either_accepted_or_quarantined(spark, odd_data, tmp_pa
 
 
 def test_a_work_scope_removes_its_own_folders_and_no_others(spark):
-    outside = materialize(spark.range(1))
-    with work_scope(spark):
-        inside = Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
-        assert inside.exists()
-    assert not inside.exists()
-    assert outside.count() == 1
+    def store() -> Path:
+        return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+
+    earlier = store()
+    with work_scope(spark), ThreadPoolExecutor() as elsewhere:
+        inside, unrelated = [store(), *run_together(spark, store)], elsewhere.submit(store).result()
+        assert all(path.exists() for path in inside)
+    assert not any(path.exists() for path in inside)
+    assert earlier.exists() and unrelated.exists()
 
 
 @pytest.mark.parametrize("name", ["bulk_fetch", "response_quarantine", "time_order", "load_shape_clusters"])

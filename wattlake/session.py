@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,7 +34,7 @@ TUNING = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-_scopes: list[str] = []
+_scope: ContextVar[str | None] = ContextVar("work_scope", default=None)
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -68,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder in the shared folder."""
-    parent = _scopes[-1] if _scopes else f"{shared_folder(spark)}/wattlake-{spark.sparkContext.applicationId}"
+    parent = _scope.get() or f"{shared_folder(spark)}/wattlake-{spark.sparkContext.applicationId}"
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
@@ -79,13 +80,16 @@ def run_folder(spark: SparkSession, root: str | None, label: str) -> str:
 
 @contextmanager
 def work_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the work folders made inside the block once it succeeds. Consume lazy results before leaving."""
+    """Remove the work folders made inside the block once it succeeds. Consume lazy results before leaving.
+
+    Jobs on other threads are not affected, unless the block started them with `run_together`.
+    """
     with staging_folder(spark, shared_folder(spark)) as folder:
-        _scopes.append(folder)
+        outer = _scope.set(folder)
         try:
             yield
         finally:
-            _scopes.remove(folder)
+            _scope.reset(outer)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -113,7 +117,7 @@ def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once. All of them finish before the first error is raised."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
 
