@@ -1,12 +1,14 @@
 """The pipeline from end to end: every stage's decisions must show in the next one's input."""
 
 from collections import Counter
+from functools import partial
 
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import documents, labels, odd_texts, prose, words
 from tests.rows import tuples
+from wattlake.session import run_together
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 FOOTER = "All rights are reserved by nobody."
@@ -43,11 +45,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, tokenizer
     assert ids == sorted((at, model.encode(text, add_special_tokens=False).ids) for at, text in mixed)
 
 
-def test_odd_rows_pass_through_all_stages(spark, tmp_path):
-    encoded = corpus_pipeline.run(spark, write(spark, tmp_path, odd_texts(0), []))
-    assert {number for (number,) in tuples(encoded, "doc_id")} == {None, 3, 4, 5, 6, 7}
-
-
-def test_no_documents_give_no_rows_at_any_stage(spark, tmp_path):
-    encoded = corpus_pipeline.run(spark, write(spark, tmp_path, [], []))
-    assert encoded.columns[:2] == ["doc_id", "n_tokens"] and encoded.isEmpty()
+def test_odd_rows_pass_through_all_stages_and_no_rows_give_none(spark, tmp_path):
+    folders = write(spark, tmp_path / "odd", odd_texts(0), []), write(spark, tmp_path / "empty", [], [])
+    odd, empty = run_together(spark, *(partial(corpus_pipeline.run, spark, folder) for folder in folders))
+    assert {number for (number,) in tuples(odd, "doc_id")} == {None, 3, 4, 5, 6, 7}
+    assert empty.schema == odd.schema and empty.isEmpty()
