@@ -3,7 +3,8 @@
 Exact copies are collapsed first. Only band hashes are shuffled for all texts; the words travel only for
 those that share a bucket. Each such text is put in one block, with others of its largest bucket, and two
 blocks meet in a tile if a bucket touches both. So a pair is verified once however many bands it shares,
-and a huge group of near copies is spread over tiles of bounded size.
+and a huge group of near copies is spread over tiles of bounded size. Counting its links exactly does take
+all of those tiles, so that work grows with the square of the group's distinct texts.
 """
 
 import math
@@ -134,11 +135,13 @@ def _with_partners(placed: DataFrame) -> DataFrame:
         .groupBy("block", "partner")
         .agg(F.collect_list("bucket").alias("common"))
     )
+    # Grouping by the block too would tie the join to its partitioning, and a block with many partners to one task.
+    own = (F.first(name).alias(name) for name in ("digest", "copies", "block"))
     return materialize(
         placed.join(meetings, "block")
         .where(F.arrays_overlap("buckets", "common"))
-        .groupBy("id", "digest", "copies", "block")
-        .agg(F.collect_list("partner").alias("partners"))
+        .groupBy("id")
+        .agg(*own, F.collect_list("partner").alias("partners"))
     )
 
 
