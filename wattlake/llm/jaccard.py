@@ -71,7 +71,8 @@ def similarity_classes(docs: DataFrame, n: int = 5, threshold: float = 0.8, reca
     def verify(blocks: tuple, tile: pa.Table) -> pa.Table:
         return _verify(blocks, tile, n, threshold)
 
-    tiles = _tiles(docs, _with_partners(_in_blocks(distinct)))
+    # Tiles hold from two texts to hundreds. Ranges are cut by rows, so they fill tasks more evenly than hashes.
+    tiles = _tiles(docs, _with_partners(_in_blocks(distinct))).repartitionByRange("left_block", "right_block")
     reports = tiles.groupBy("left_block", "right_block").applyInArrow(verify, TILE_REPORT)
     return members.join(link_summary(distinct.select("id", "digest", "copies"), reports), "digest").selectExpr(
         "doc_id", "component AS class_id", "n_links", "doc_id = component AS kept"
