@@ -33,6 +33,11 @@ def chunks(*texts: str) -> list[list[str]]:
     return content_defined_chunks(pa.array(texts)).to_pylist()
 
 
+def shared_table(ids: dict[str, bytes]) -> pa.Table:
+    digests = [md5(chunk.encode()).digest() for chunk in ids]
+    return pa.table({"digest": pa.array(digests, pa.binary()), "ids": pa.array(list(ids.values()), pa.binary())})
+
+
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json", "across spaces"])
 def tokenizers(request, tokenizer_files):
     if request.param == "across spaces":
@@ -53,7 +58,7 @@ def test_splicing_any_of_the_chunks_gives_the_ids_of_the_whole_text(tokenizers,
     generator = random.Random(seed)
     texts = ["".join(generator.choices([*PIECES, *spaces], k=length)) for length in (1500, 0, 3, 700)]
     known = [chunk for some in chunks(*texts) for chunk in some if generator.random() < 0.8]
-    ids = bpe.splice(pa.array(texts), {md5(chunk.encode()).digest(): packed(model, chunk) for chunk in known}, batch)
+    ids = bpe.splice(pa.array(texts), shared_table({chunk: packed(model, chunk) for chunk in known}), batch)
     assert ids.to_pylist() == [packed(model, text) for text in texts]
     assert batch.decode(ids).to_pylist() == [decoded(model, some) for some in ids.to_pylist()]
 
@@ -62,11 +67,11 @@ def test_a_cut_inside_a_word_is_repaired_and_one_between_words_reuses_its_chunk(
     model = Tokenizer.from_file(str(tokenizer_files / "word_bpe_49k.json"))
     batch, spaced = BatchTokenizer(model.to_str()), prose(1, 500)
     unspaced = spaced.replace(" ", "")
-    shared = {md5(chunk.encode()).digest(): packed(model, chunk) for chunk in chunks(unspaced)[0]}
-    assert b"".join(shared.values()) != packed(model, unspaced)
+    shared = shared_table({chunk: packed(model, chunk) for chunk in chunks(unspaced)[0]})
+    assert b"".join(shared["ids"].to_pylist()) != packed(model, unspaced)
     assert bpe.splice(pa.array([unspaced]), shared, batch).to_pylist() == [packed(model, unspaced)]
 
-    marked = {md5(chunks(spaced)[0][2].encode()).digest(): b"MARK"}
+    marked = shared_table({chunks(spaced)[0][2]: b"MARK"})
     assert b"MARK" in bpe.splice(pa.array([spaced]), marked, batch)[0].as_py()
 
 

@@ -8,12 +8,13 @@ but one copy of each shared chunk.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from hashlib import md5
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +48,7 @@ def encode(docs: DataFrame, tokenizer_file: str, decoded: bool = False, max_shar
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    table = shared_chunks(docs, tokenizer_file, max_shared_bytes).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(*(column.to_pylist() for column in table.columns))))
+    shared = docs.sparkSession.sparkContext.broadcast(shared_chunks(docs, tokenizer_file, max_shared_bytes).toArrow())
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
@@ -107,11 +107,9 @@ def shared_chunks(docs: DataFrame, tokenizer_file: str, max_bytes: int) -> DataF
     return once.select("digest", F.arrow_udf(encode_partition, "binary")("chunk").alias("ids"))
 
 
-def splice(texts: pa.StringArray, shared: Mapping[bytes, bytes], tokenizer: BatchTokenizer) -> pa.BinaryArray:
-    """The packed ids of each text, reusing those that `shared` has for the digests of its chunks."""
-    chunked = (chunks for part in in_parts(texts) for chunks in content_defined_chunks(part).to_pylist())
-    documents = [_pieces(chunks, shared) for chunks in chunked]
-    unsettled = documents
+def splice(texts: pa.StringArray, shared: pa.Table, tokenizer: BatchTokenizer) -> pa.BinaryArray:
+    """The packed ids of each text, reusing those of its chunks that are among the `shared_chunks`."""
+    unsettled = documents = _pieces(texts, shared)
     while unsettled:
         _fill_in(unsettled, tokenizer)
         seams = [[_seam(left, right, tokenizer) for (left, _), (right, _) in pairwise(pieces)] for pieces in unsettled]
@@ -123,10 +121,14 @@ def splice(texts: pa.StringArray, shared: Mapping[bytes, bytes], tokenizer: Batc
     return pa.array([b"".join(ids for _, ids in pieces) for pieces in documents], pa.binary())
 
 
-def _pieces(chunks: list[str], shared: Mapping[bytes, bytes]) -> list[Piece]:
-    """The shared chunks with their ids, and each stretch of other chunks as one piece without."""
-    pieces = [(chunk, shared.get(md5(chunk.encode(), usedforsecurity=False).digest())) for chunk in chunks]
-    return _fused(pieces, [left is None and right is None for (_, left), (_, right) in pairwise(pieces)])
+def _pieces(texts: pa.StringArray, shared: pa.Table) -> list[list[Piece]]:
+    """For each text, its shared chunks with their ids, and each stretch of other chunks as one piece without."""
+    chunked = [chunks for part in in_parts(texts) for chunks in content_defined_chunks(part).to_pylist()]
+    digests = [md5(chunk.encode(), usedforsecurity=False).digest() for chunks in chunked for chunk in chunks]
+    rows, ids = pc.index_in(pa.array(digests, pa.binary()), shared["digest"]).to_pylist(), shared["ids"]
+    known = (None if row is None else ids[row].as_py() for row in rows)
+    documents = [list(zip(chunks, known)) for chunks in chunked]
+    return [_fused(pieces, [a is None and b is None for (_, a), (_, b) in pairwise(pieces)]) for pieces in documents]
 
 
 def _fused(pieces: list[Piece], joins: list[bool]) -> list[Piece]:
