@@ -8,7 +8,7 @@ but one copy of each shared chunk.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import md5
 from itertools import pairwise
 from pathlib import Path
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.chunking import MIN_CHUNK_BYTES, content_defined_chunks
+from wattlake.llm.memory import release_free_memory
 from wattlake.llm.tokenizer import BatchTokenizer
 from wattlake.llm.words import in_parts, text_function
 from wattlake.session import materialize
@@ -28,7 +29,7 @@ Piece = tuple[str, bytes | None]
 
 # The more text is encoded at once, the more of its words are repeats. Ids and decoded text take four times
 # the room of the text, so they are handed on in smaller batches.
-_PART_BYTES = 2**21
+_PART_BYTES = 2**20
 _BATCH_ROWS = 64
 
 _WORD_END = re.compile("[!-~](?= )")
@@ -50,16 +51,14 @@ def encode(docs: DataFrame, tokenizer_file: str, decoded: bool = False, max_shar
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(shared_chunks(docs, tokenizer_file, max_shared_bytes).toArrow())
 
-    def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
-        for batch in batches:
-            tokenizer = tokenizer or BatchTokenizer(definition)
-            parts = in_parts(batch["text"], _PART_BYTES)
-            ids = pa.chunked_array([splice(texts, shared.value, tokenizer) for texts in parts])
-            for some in pa.table({"doc_id": batch["doc_id"], "ids": ids}).to_batches(_BATCH_ROWS):
-                yield some.append_column("decoded", tokenizer.decode(some["ids"])) if decoded else some
+    def encode_batch(tokenizer: BatchTokenizer, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        parts = in_parts(batch["text"], _PART_BYTES)
+        ids = pa.chunked_array([splice(texts, shared.value, tokenizer) for texts in parts])
+        for some in pa.table({"doc_id": batch["doc_id"], "ids": ids}).to_batches(_BATCH_ROWS):
+            yield some.append_column("decoded", tokenizer.decode(some["ids"])) if decoded else some
 
-    rows = docs.mapInArrow(encode_partition, "doc_id LONG, ids BINARY" + (", decoded STRING" if decoded else ""))
+    schema = "doc_id LONG, ids BINARY" + (", decoded STRING" if decoded else "")
+    rows = docs.mapInArrow(_task(definition, encode_batch), schema)
     return rows.select("doc_id", F.expr("length(ids) DIV 4 AS n_tokens"), *rows.columns[1:])
 
 
@@ -69,14 +68,8 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     Null or empty ids give an empty text, and ids beyond the vocabulary are skipped.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-
-    def decode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = None
-        for ids in batches:
-            tokenizer = tokenizer or BatchTokenizer(definition)
-            yield tokenizer.decode(ids.fill_null(b""))
-
-    return encoded.select("doc_id", F.arrow_udf(decode_partition, "string")("ids").alias("decoded"))
+    decode_ids = _task(definition, lambda tokenizer, ids: [tokenizer.decode(ids.fill_null(b""))])
+    return encoded.select("doc_id", F.arrow_udf(decode_ids, "string")("ids").alias("decoded"))
 
 
 def shared_chunks(docs: DataFrame, tokenizer_file: str, max_bytes: int) -> DataFrame:
@@ -96,15 +89,12 @@ def shared_chunks(docs: DataFrame, tokenizer_file: str, max_bytes: int) -> DataF
             left_out = number
             break
 
-    def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = None
-        for texts in batches:
-            tokenizer = tokenizer or BatchTokenizer(definition)
-            yield pa.concat_arrays([tokenizer.encode(part) for part in in_parts(texts, _PART_BYTES)])
+    def encode_batch(tokenizer: BatchTokenizer, texts: pa.Array) -> Iterator[pa.Array]:
+        yield pa.concat_arrays([tokenizer.encode(part) for part in in_parts(texts, _PART_BYTES)])
 
     chosen = F.broadcast(repeated.where(F.col("level") > left_out).select("digest"))
     once = chunks.join(chosen, "digest", "left_semi").dropDuplicates(["digest"])
-    return once.select("digest", F.arrow_udf(encode_partition, "binary")("chunk").alias("ids"))
+    return once.select("digest", F.arrow_udf(_task(definition, encode_batch), "binary")("chunk").alias("ids"))
 
 
 def splice(texts: pa.StringArray, shared: pa.Table, tokenizer: BatchTokenizer) -> pa.BinaryArray:
@@ -121,6 +111,21 @@ def splice(texts: pa.StringArray, shared: pa.Table, tokenizer: BatchTokenizer) -
     return pa.array([b"".join(ids for _, ids in pieces) for pieces in documents], pa.binary())
 
 
+def _task(definition: str, handle: Callable[..., Iterable]) -> Callable[[Iterator], Iterator]:
+    """A function of a task's batches that hands each to `handle` with the tokenizer, which an empty task skips."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = None
+        for batch in batches:
+            tokenizer = tokenizer or BatchTokenizer(definition)
+            release_free_memory()
+            yield from handle(tokenizer, batch)
+        del tokenizer
+        release_free_memory()
+
+    return run
+
+
 def _pieces(texts: pa.StringArray, shared: pa.Table) -> list[list[Piece]]:
     """For each text, its shared chunks with their ids, and each stretch of other chunks as one piece without."""
     chunked = [chunks for part in in_parts(texts) for chunks in content_defined_chunks(part).to_pylist()]

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattlake.llm.arrays import GOLDEN, offsets_of, owners_of, places_of, scramble
+from wattlake.llm.memory import release_free_memory
 
 # The arrays made from this much text fit in a core's cache.
 _PART_BYTES = 2**18
@@ -43,7 +44,9 @@ def text_function(function: Callable[[pa.StringArray], pa.Array], return_type: s
     """Make a column function of one that gives a value for each text in a part."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in in_parts(texts)])
+        results = pa.concat_arrays([function(part) for part in in_parts(texts)])
+        release_free_memory()
+        return results
 
     return F.arrow_udf(apply, return_type)
 
