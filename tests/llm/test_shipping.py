@@ -9,6 +9,7 @@ from wattlake.llm import bpe, embedding_dedup, jaccard, language_model, pii, qua
 
 ON_EXECUTORS = [
     bpe.splice,
+    embedding_dedup._angles,
     embedding_dedup._screen,
     embedding_dedup._verify,
     jaccard._band_hashes,

@@ -2,7 +2,8 @@
 
 In each of several tables, a vector's bucket is the side on which it lies of some random hyperplanes. Vectors
 are compared within buckets only, and a pair counts in the first table that brings it together. Exact copies
-are collapsed first, and a crowded bucket is cut into blocks that meet pairwise in tiles.
+are collapsed first, and a crowded bucket is cut into blocks that meet pairwise in tiles. The blocks of a core
+of near copies never meet each other, because their exact cosines with its centre prove that they all link.
 
 What enters every table is not the vector but a sketch of 256 more such signs. The vector follows only into
 the tiles where its sketch is close to another, so the shuffle hardly grows with the number of dimensions.
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.arrays import as_matrix, rows_as_lists
+from wattlake.llm.cores import find_cores, report_cores
 from wattlake.llm.links import TILE_REPORT, link_summary, report_tile
 from wattlake.llm.vectors import usable_vectors
 from wattlake.operators.joins import broadcast_if_small, narrow_to
@@ -31,7 +33,8 @@ _SKETCH_BITS = 256
 # Of the pairs that may be missed, the sketches may lose this share and the tables the rest.
 _SKETCH_MISSES = 0.05
 
-_TILE = ("table", "bucket", "left_block", "right_block")
+_BUCKET = ("table", "bucket")
+_TILE = (*_BUCKET, "left_block", "right_block")
 
 
 @dataclass(frozen=True)
@@ -101,11 +104,20 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, recall: float
     def verify(key: tuple, tile: pa.Table) -> pa.Table:
         return _verify(key, tile, planes, threshold)
 
-    tiles = _tiles(distinct, planes)
+    signed = materialize(_signed(distinct, planes))
+    crowded = materialize(_entries(signed).groupBy(*_BUCKET).count().where(F.col("count") > _BLOCK_VECTORS))
+    in_crowded = _entries(signed).drop("sketch").join(broadcast_if_small(crowded), list(_BUCKET))
+    cores = find_cores(
+        in_crowded.withColumns({"bucket": F.xxhash64(*_BUCKET), "load": F.lit(1 / _BLOCK_VECTORS)}),
+        lambda items: items.join(distinct.drop("digest"), "id"),
+        _angles,
+        math.acos(threshold),
+    )
+    tiles = _tiles(signed, in_crowded, cores)
     close = materialize(tiles.groupBy(*_TILE).applyInArrow(screen, tiles.drop("sketch").schema))
     wanted = narrow_to(distinct.drop("digest"), close.select("id"))
     reports = close.join(wanted, "id").groupBy(*_TILE).applyInArrow(verify, TILE_REPORT)
-    summary = link_summary(distinct.drop("vector"), reports)
+    summary = link_summary(distinct.drop("vector"), reports.unionByName(report_cores(cores)))
     linkable = members.join(summary, "digest").selectExpr("vec_id", "n_links", "component AS component_id")
     alone = members.where(F.col("digest").isNull()).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linkable.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
@@ -117,31 +129,69 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True, initial=0))[1])
 
 
-def _tiles(distinct: DataFrame, planes: Hyperplanes) -> DataFrame:
-    """Each vector's `id` and `sketch` once for every table, and in a crowded bucket once for each of its blocks."""
+def _angles(block: pa.Table, centre: int) -> np.ndarray:
+    """The angle between each row's vector and that of the row `centre`."""
+    vectors = _scaled(block["vector"])
+    norms = np.linalg.norm(vectors, axis=1)
+    return np.arccos(np.clip(vectors @ vectors[centre] / (norms * norms[centre]), -1, 1))
+
+
+def _signed(distinct: DataFrame, planes: Hyperplanes) -> DataFrame:
+    """Each vector's `id`, its `buckets` in all tables and its `sketch`."""
 
     def sign(vectors: pa.Array) -> pa.Array:
         signs = (rows_as_lists(hashed(_scaled(vectors))) for hashed in (planes.buckets, planes.sketches))
         return pa.StructArray.from_arrays(list(signs), ["buckets", "sketch"])
 
     signs = F.arrow_udf(sign, "struct<buckets: array<long>, sketch: array<long>>")("vector").alias("signs")
-    places = F.posexplode_outer("signs.buckets").alias("table", "bucket")
-    entries = distinct.select("id", signs).select("id", "signs.sketch", places)
-    sizes = entries.groupBy("table", "bucket").agg(F.ceil(F.count("*") / _BLOCK_VECTORS).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
+    return distinct.select("id", signs).select("id", "signs.*")
+
+
+def _entries(signed: DataFrame) -> DataFrame:
+    """Each signed vector once for every `table`, with its `bucket` there."""
+    return signed.select("*", F.posexplode_outer("buckets").alias(*_BUCKET)).drop("buckets")
+
+
+def _tiles(signed: DataFrame, in_crowded: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each vector's `id`, `core` and `sketch`, once for every tile that it takes part in.
+
+    In a crowded bucket, the largest core has blocks of its own, numbered below zero, which meet only the others.
+    """
+    cores = broadcast_if_small(cores.drop("copies"))
+    layouts = broadcast_if_small(materialize(_layouts(in_crowded.join(cores, "id", "left"))))
+    in_main_core = F.col("core") == F.col("main_core")
+    blocks, draw = F.col("blocks"), F.xxhash64("id")
+    block = F.when(in_main_core, -1 - F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, blocks))
+    partners = F.sequence(F.when(in_main_core, 0).otherwise(-F.col("core_blocks")), blocks - 1)
     return (
-        entries.join(broadcast_if_small(materialize(sizes.where("blocks > 1"))), ["table", "bucket"], "left")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        _entries(signed.join(cores, "id", "left"))
+        .join(layouts, list(_BUCKET), "left")
+        .fillna({"blocks": 1, "core_blocks": 0})
+        .where(blocks > 0)
+        .select(*_BUCKET, "id", "core", "sketch", block.alias("block"), F.explode(partners).alias("partner"))
         .withColumns({"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+        .drop("partner")
+    )
+
+
+def _layouts(entries: DataFrame) -> DataFrame:
+    """For each bucket its `main_core`, the `core_blocks` which that fills, and the `blocks` of all other vectors."""
+    main = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core")))
+    sizes = entries.groupBy(*_BUCKET, "core").count().groupBy(*_BUCKET)
+    return sizes.agg(F.sum("count").alias("total"), main.alias("main")).selectExpr(
+        *_BUCKET,
+        "main.core AS main_core",
+        f"ceil(coalesce(main.count, 0) / {_BLOCK_VECTORS}) AS core_blocks",
+        f"ceil((total - coalesce(main.count, 0)) / {_BLOCK_VECTORS}) AS blocks",
     )
 
 
 def _sides(key: tuple, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile's two blocks, and which of their pairs are due: within one block, each only once."""
+    """The rows of a tile's two blocks, and which of their pairs are due: each only once, and none within a core."""
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block.as_py()) for block in key[2:])
-    return left, right, (left[:, None] < right) | (key[2] != key[3])
+    core, in_core = tile["core"].fill_null(0).to_numpy(), tile["core"].is_valid().to_numpy()
+    same_core = (core[left, None] == core[right]) & in_core[left, None] & in_core[right]
+    return left, right, ((left[:, None] < right) | (key[2] != key[3])) & ~same_core
 
 
 def _screen(key: tuple, tile: pa.Table, planes: Hyperplanes) -> pa.Table:

@@ -3,8 +3,8 @@
 Exact copies are collapsed first. Only band hashes are shuffled for all texts; the words travel only for
 those that share a bucket. Each such text is put in one block, with others of its largest bucket, and two
 blocks meet in a tile if a bucket touches both. So a pair is verified once however many bands it shares,
-and a huge group of near copies is spread over tiles of bounded size. Counting its links exactly does take
-all of those tiles, so that work grows with the square of the group's distinct texts.
+and a huge group of near copies is spread over tiles of bounded size. The blocks of such a group's core never
+meet each other, because the full n-gram sets of its texts are so close to its centre's that they all link.
 """
 
 import math
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.arrays import offsets_of, owners_of, rows_as_lists, scramble
+from wattlake.llm.cores import find_cores, report_cores
 from wattlake.llm.links import TILE_REPORT, link_summary, report_tile
 from wattlake.llm.words import Words, tally, text_function
 from wattlake.operators.joins import broadcast_if_small
@@ -25,6 +26,8 @@ _BLOCK_TEXTS = 256
 _BLOCK_BYTES = 2**21
 _NGRAMS_AT_ONCE = 4096
 
+_TILE = ("left_block", "right_block")
+
 
 def choose_banding(threshold: float, recall: float, max_hashes: int = 192) -> tuple[int, int]:
     """The bands, and rows in each, with which a pair at the threshold shares a bucket with the chance `recall`.
@@ -71,9 +74,16 @@ def similarity_classes(docs: DataFrame, n: int = 5, threshold: float = 0.8, reca
     def verify(blocks: tuple, tile: pa.Table) -> pa.Table:
         return _verify(blocks, tile, n, threshold)
 
+    def distances(block: pa.Table, centre: int) -> np.ndarray:
+        return 1 - _similarities(block, np.array([centre]), np.arange(len(block)), n)[0]
+
+    candidates = _candidates(distinct)
+    crowded = candidates.select("id", "load", F.inline("crowded"))
+    own = candidates.where(F.size("crowded") > 0).select("id", "digest", "copies")
+    cores = find_cores(crowded, lambda items: items.join(_with_texts(docs, own), "id"), distances, 1 - threshold)
     # Tiles hold from two texts to hundreds. Ranges are cut by rows, so they fill tasks more evenly than hashes.
-    tiles = _tiles(docs, _with_partners(_in_blocks(distinct))).repartitionByRange("left_block", "right_block")
-    reports = tiles.groupBy("left_block", "right_block").applyInArrow(verify, TILE_REPORT)
+    tiles = _tiles(docs, _with_partners(_in_blocks(candidates, cores))).repartitionByRange(*_TILE)
+    reports = tiles.groupBy(*_TILE).applyInArrow(verify, TILE_REPORT).unionByName(report_cores(cores))
     return members.join(link_summary(distinct.select("id", "digest", "copies"), reports), "digest").selectExpr(
         "doc_id", "component AS class_id", "n_links", "doc_id = component AS kept"
     )
@@ -111,28 +121,47 @@ def _band_hashes(texts: pa.StringArray, n: int, bands: int, rows: int) -> pa.Lis
     return rows_as_lists(hashes.view(np.int64))
 
 
-def _in_blocks(distinct: DataFrame) -> DataFrame:
-    """The texts that share a bucket, each with its shared `buckets` and its `block`."""
+def _candidates(distinct: DataFrame) -> DataFrame:
+    """The texts that share a bucket, with their shared `buckets`, the `crowded` ones and the largest as `home`.
+
+    `load` is the share of a block that a text fills.
+    """
     entries = distinct.select("id", F.explode("buckets").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    candidates = materialize(
+    sized = F.struct("count", "bucket")
+    return materialize(
         entries.join(shared.hint("shuffle_hash"), "bucket")
         .groupBy("id")
-        .agg(F.collect_list("bucket").alias("buckets"), F.max(F.struct("count", "bucket"))["bucket"].alias("home"))
+        .agg(
+            F.collect_list("bucket").alias("buckets"),
+            F.collect_list(F.when(F.col("count") > _BLOCK_TEXTS, sized)).alias("crowded"),
+            F.max(sized)["bucket"].alias("home"),
+        )
         .join(distinct.drop("buckets"), "id")
+        .withColumn("load", F.greatest(F.lit(1 / _BLOCK_TEXTS), F.col("bytes") / _BLOCK_BYTES))
     )
-    blocks = F.ceil(F.greatest(F.count("*") / _BLOCK_TEXTS, F.sum("bytes") / _BLOCK_BYTES))
-    crowded = materialize(candidates.groupBy("home").agg(blocks.alias("blocks")).where("blocks > 1"))
+
+
+def _in_blocks(candidates: DataFrame, cores: DataFrame) -> DataFrame:
+    """Give each candidate its `core`, if any, and a `block` with others of that core or else of its home."""
+    home = F.xxhash64(F.col("core").isNull(), F.coalesce("core", "home"))
+    homed = candidates.join(broadcast_if_small(cores.drop("copies")), "id", "left").withColumn("home", home)
+    large = materialize(homed.groupBy("home").agg(F.ceil(F.sum("load")).alias("blocks")).where("blocks > 1"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))))
-    placed = candidates.join(broadcast_if_small(crowded), "home", "left")
-    return placed.select("id", "digest", "copies", "buckets", block.alias("block"))
+    placed = homed.join(broadcast_if_small(large), "home", "left")
+    return placed.select("id", "digest", "copies", "buckets", "core", block.alias("block"))
 
 
 def _with_partners(placed: DataFrame) -> DataFrame:
-    """Give each text its `partners`: the blocks, its own among them, that have a text in one of its buckets."""
-    touched = materialize(placed.select(F.explode("buckets").alias("bucket"), "block").distinct())
+    """Give each text its `partners`: the blocks that have a text in one of its buckets, but none of its own core."""
+    touched = materialize(placed.select(F.explode("buckets").alias("bucket"), "core", "block").distinct())
+    # A core's blocks stand as one party until it is ruled out, so that they are never paired with each other.
+    touched = touched.withColumn("party", F.coalesce("core", "block"))
     meetings = (
-        touched.join(touched.withColumnRenamed("block", "partner"), "bucket")
+        touched.drop("party")
+        .join(materialize(touched.select("bucket", "party").distinct()), "bucket")
+        .where(~F.col("core").eqNullSafe(F.col("party")))
+        .join(touched.select("bucket", "party", F.col("block").alias("partner")), ["bucket", "party"])
         .groupBy("block", "partner")
         .agg(F.collect_list("bucket").alias("common"))
     )
@@ -146,15 +175,16 @@ def _with_partners(placed: DataFrame) -> DataFrame:
     )
 
 
+def _with_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add to each candidate the text of its `id` and `digest`. No other texts are shuffled while they are few."""
+    wanted = docs.withColumnRenamed("doc_id", "id").join(broadcast_if_small(candidates.select("id")), "id", "left_semi")
+    return wanted.dropDuplicates(["id", "digest"]).join(candidates, ["id", "digest"])
+
+
 def _tiles(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each candidate with its text, once for every tile that it takes part in."""
-    texts = (
-        docs.withColumnRenamed("doc_id", "id")
-        .join(broadcast_if_small(candidates.select("id")), "id", "left_semi")
-        .dropDuplicates(["id", "digest"])
-    )
     return (
-        texts.join(candidates, ["id", "digest"])
+        _with_texts(docs, candidates)
         .select("id", "copies", "text", "block", F.explode("partners").alias("partner"))
         .withColumns({"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")})
         .drop("partner")
@@ -164,13 +194,18 @@ def _tiles(docs: DataFrame, candidates: DataFrame) -> DataFrame:
 def _verify(blocks: tuple, tile: pa.Table, n: int, threshold: float) -> pa.Table:
     """Report the pairs between the tile's two blocks, or within its one, whose full n-gram sets are similar."""
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block.as_py()) for block in blocks)
-    ngrams, counts = Words.of(tile["text"].combine_chunks().cast(pa.string()).fill_null("")).ngrams(n)
+    similar = _similarities(tile, left, right, n) >= threshold
+    one, other = np.nonzero(np.triu(similar, 1) if blocks[0] == blocks[1] else similar)
+    return report_tile(tile, left[one], right[other])
+
+
+def _similarities(rows: pa.Table, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """The Jaccard similarity of the full n-gram set of each left row's text with that of each other right one."""
+    ngrams, counts = Words.of(rows["text"].combine_chunks().cast(pa.string()).fill_null("")).ngrams(n)
     text, ngram, _ = tally(owners_of(counts), pd.factorize(ngrams)[0])
     sizes = np.bincount(text)
     common = _intersections(text, ngram, left, right)
-    similar = common / (sizes[left, None] + sizes[right] - common) >= threshold
-    one, other = np.nonzero(np.triu(similar, 1) if blocks[0] == blocks[1] else similar)
-    return report_tile(tile, left[one], right[other])
+    return common / (sizes[left, None] + sizes[right] - common)
 
 
 def _intersections(text: np.ndarray, ngram: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
