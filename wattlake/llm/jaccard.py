@@ -176,7 +176,7 @@ def _with_partners(placed: DataFrame) -> DataFrame:
 
 
 def _with_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add to each candidate the text of its `id` and `digest`. No other texts are shuffled while they are few."""
+    """Add to each candidate the text of its `id` and `digest`."""
     wanted = docs.withColumnRenamed("doc_id", "id").join(broadcast_if_small(candidates.select("id")), "id", "left_semi")
     return wanted.dropDuplicates(["id", "digest"]).join(candidates, ["id", "digest"])
 
