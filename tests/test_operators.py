@@ -52,6 +52,15 @@ def test_winning_rows_and_current_values(versions):
     assert current == [(series, ts, ts.date(), value) for series, ts, _, value, _ in winners]
 
 
+def test_winners_without_labels_are_chosen_without_a_sort(versions, capsys):
+    rows, by_key = versions
+    winners = winning_rows(rows, ["s"], "load")
+    expected = sorted((*key, *max(found, key=nulls_first)[:2]) for key, found in by_key.items())
+    assert tuples(winners, "s", "ts", "load", "value") == expected
+    winners.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_first_and_last_versions(versions):
     rows, by_key = versions
 

@@ -80,8 +80,12 @@ def winning_rows(rows: DataFrame, series: Sequence[str], rank: str, labels: Sequ
     """
 
     def winner(hour: int) -> str:
-        fields = ", ".join([rank, f"h{hour} AS value", *labels])
-        return f"max(struct({fields})) FILTER (WHERE h{hour} IS NOT NULL)"
+        loaded = f"FILTER (WHERE h{hour} IS NOT NULL)"
+        if labels:
+            return f"max(struct({rank}, h{hour} AS value, {', '.join(labels)})) {loaded}"
+        # Numbers can be aggregated in a hash table, whereas the greatest struct takes a sort.
+        fields = f"max({rank}) {loaded} AS {rank}, max_by(h{hour}, {rank}) {loaded} AS value"
+        return f"IF(max({rank}) {loaded} IS NULL, NULL, struct({fields}))"
 
     days = _choose(_fold(rows, series, [rank, *labels]), series, [winner(hour) for hour in HOURS])
     value = f"nullif(winner.value, {NULL_VALUE}) AS value"
