@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,21 @@ def test_words_are_counted_over_all_rows_and_the_vocabulary_is_bounded(spark):
     assert vocabulary.class_counts[vocabulary.classes].tolist() == [4, 3, 3 + 1]
 
 
+@pytest.mark.parametrize("max_words", [1, 4, 1000])
+def test_every_word_gets_its_own_share_however_few_are_held_in_memory(spark, max_words):
+    uses = Counter(the=60, of=30, heron=9, egret=4, ibis=2, stork=1)
+    # Without an epoch the network ignores the neighbours, so a word's probability is its share of the corpus.
+    by_counts = train(documents(spark, list(enumerate(uses.elements()))), epochs=0, max_words=max_words)
+    rows = [(1, "heron"), (1, "ibis"), (2, "stork"), (3, "unseen"), (4, None), *[(None, "Egret the egret of ibis")] * 2]
+    scored = by_counts.score(documents(spark, rows)).orderBy("doc_id", "log_likelihood").collect()
+    expected = sorted(
+        (doc_id or 0, sum(math.log(max(uses[word], 1) / (uses.total() + 1)) for word in (text or "").lower().split()))
+        for doc_id, text in rows
+    )
+    assert [row["doc_id"] for row in scored] == [None, None, 1, 1, 2, 3, 4]
+    assert [row["log_likelihood"] for row in scored] == pytest.approx([total for _, total in expected], abs=5e-3)
+
+
 def test_odd_rows_are_trained_on_and_scored(spark):
     rows = odd_texts(0)
     docs = documents(spark, rows)

@@ -3,10 +3,13 @@
 Each word is hidden in turn and predicted from the two words on either side of it. The network sums a vector
 for each neighbour and side, and gives the hidden word's frequency class; the word's share of its class comes
 from the corpus counts. Every task trains the same weights on its own documents, and Spark averages them.
+
+The counts of the common words travel with the tasks. Those of the rare words stay in a table that grows with
+the corpus, and each document's rare words are joined to it.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,9 +20,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.arrays import owners_of
+from wattlake.llm.arrays import as_lists, owners_of
 from wattlake.llm.fitting import Adagrad
-from wattlake.llm.words import NOT_SPACE, Words, in_parts, lower_utf8, text_function
+from wattlake.llm.words import NOT_SPACE, Words, in_parts, lower_utf8, tally, text_function
 from wattlake.session import materialize
 
 _SHIFTS = (-2, -1, 1, 2)
@@ -35,26 +38,33 @@ _BATCH_WORDS = 4096
 _COUNTED_AT_ONCE = 2**22
 _WEIGHT_BLOCKS = 32
 
+# Logarithms are summed across tasks as whole multiples of this, so that the order of the rows cannot change a score.
+_LOG_UNIT = 2.0**-27
+
+_SCORES = "struct<n_tokens: long, log_likelihood: double, rare: array<struct<word: long, times: long>>>"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known words, commonest first. The last entry of each array is for any other word."""
+    """The hashes of the common words, commonest first. The last entry of each array is for any other word."""
 
     hashes: pd.Index
     classes: np.ndarray
     log_shares: np.ndarray
-    """The logarithm of each word's probability within its class."""
+    """The logarithm of each word's probability within its class. The last is that of a word used once."""
     class_counts: np.ndarray
+    rare_words: DataFrame | None
+    """`word` and `uses` of all other words that are used more than once. The copy that tasks get has none."""
 
-    def windows(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The number of words in each text, every word's entry, and for each side the vector of its neighbour."""
+    def windows(self, texts: pa.StringArray) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The words of the texts, every word's entry, and for each side the vector of its neighbour."""
         data, offsets = lower_utf8(texts)
         words = Words.where(data, offsets, NOT_SPACE.take(data))
         entries = self.hashes.get_indexer(words.hashes)
         ending = data[words.ends - 1] + 37 * data[np.maximum(words.ends - 2, words.starts)].astype(np.int32)
         by_ending = _OWN_VECTORS + ending % (_VECTORS - _OWN_VECTORS - 1)
         vectors = np.where((entries >= 0) & (entries < _OWN_VECTORS), entries, by_ending)
-        return words.counts, entries, words.neighbours(vectors, _SHIFTS, outside=_VECTORS - 1)
+        return words, entries, words.neighbours(vectors, _SHIFTS, outside=_VECTORS - 1)
 
 
 class WindowNetwork:
@@ -96,67 +106,86 @@ class WindowNetwork:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A vocabulary and the weights of the network over it."""
+class _TaskModel:
+    """A vocabulary and the weights of the network over it, with no code that needs a Spark session."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
 
+    def _scores(self, texts: pa.StringArray) -> pa.StructArray:
+        """Each text's number of words, its score if the corpus used every rare word once, and its rare words."""
+        words, entries, neighbours = self.vocabulary.windows(texts)
+        network, scores = WindowNetwork(self.weights), self.vocabulary.log_shares[entries]
+        for batch in (slice(first, first + _BATCH_WORDS) for first in range(0, len(entries), _BATCH_WORDS)):
+            classes = self.vocabulary.classes[entries[batch]]
+            scores[batch] += network.forward(neighbours[:, batch])[1][classes, np.arange(len(classes))]
+        owners = owners_of(words.counts)
+        totals = np.bincount(owners, scores, len(texts)).astype(float)
+        rare = _tally_by_text(owners[entries < 0], words.hashes[entries < 0].view(np.int64), len(texts))
+        return pa.StructArray.from_arrays([words.counts, totals, rare], ["n_tokens", "log_likelihood", "rare"])
+
+
+class LanguageModel(_TaskModel):
+    """The network and the counts of all words, common and rare."""
+
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `n_tokens`, `log_likelihood` and `perplexity` for every row, from all words of its text.
 
         The pseudo-log-likelihood sums the natural logarithms of each word's probability given its neighbours.
         Words are lower-cased and separated by ASCII white space. A null, empty or blank text has 0 tokens, a
         log-likelihood of 0 and no perplexity. Null ids and repeated rows are scored like any others, and no
-        rows give none.
+        rows give none. A word that the model's corpus lacks counts as used once.
         """
-        scores = text_function(self._scores, "struct<n_tokens: long, log_likelihood: double>")
-        scored = docs.select("doc_id", scores("text").alias("scores")).select("doc_id", "scores.*")
+        scores = text_function(self._for_tasks()._scores, _SCORES)
+        rows = docs.select("doc_id", scores("text").alias("scores")).select("doc_id", "scores.*")
+        # Ids may be null or repeated, so rows get numbers, and storing them keeps those the same for both readers.
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+        rare = rows.select("row", F.inline("rare")).join(self.vocabulary.rare_words, "word")
+        gains = rare.groupBy("row").agg(F.sum(F.col("times") * F.floor(F.log("uses") / _LOG_UNIT + 0.5)).alias("gain"))
+        total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0)) * _LOG_UNIT
+        scored = rows.join(gains, "row", "left").select("doc_id", "n_tokens", total.alias("log_likelihood"))
         return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
-    def _scores(self, texts: pa.StringArray) -> pa.StructArray:
-        counts, entries, neighbours = self.vocabulary.windows(texts)
-        network, scores = WindowNetwork(self.weights), self.vocabulary.log_shares[entries]
-        for batch in (slice(first, first + _BATCH_WORDS) for first in range(0, len(entries), _BATCH_WORDS)):
-            classes = self.vocabulary.classes[entries[batch]]
-            scores[batch] += network.forward(neighbours[:, batch])[1][classes, np.arange(len(classes))]
-        totals = np.bincount(owners_of(counts), scores, len(counts)).astype(float)
-        return pa.StructArray.from_arrays([counts, totals], ["n_tokens", "log_likelihood"])
+    def _for_tasks(self) -> _TaskModel:
+        """The model without its table of rare words, which a task cannot carry."""
+        return _TaskModel(replace(self.vocabulary, rare_words=None), self.weights)
 
 
 def count_vocabulary(docs: DataFrame, max_words: int) -> Vocabulary:
-    """Count all words. Those seen twice and at least once in `max_words` are known, so no more than that are.
+    """Count all words. Those seen twice and at least once in `max_words` are common, so no more than that are.
 
-    Known words fill classes of about equal mass. The others share the last class equally, with one
-    share left for words that the corpus lacks.
+    Common words fill classes of about equal mass, and the rare ones form the last class. Every word's share of
+    its class follows its own count; in the last, one use is left for words that the corpus lacks.
     """
     counted = docs.select("text").mapInArrow(_count_words, "word LONG, uses LONG")
     counts = materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
-    distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0))).first()
-    known = counts.where(F.col("uses") >= max(total / max_words, 2)).toArrow()
-    hashes, uses = (column.to_numpy() for column in known.sort_by([("uses", "descending"), ("word", "ascending")]))
+    (total,) = counts.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()
+    is_common = F.col("uses") >= max(total / max_words, 2)
+    common, rare = counts.where(is_common).toArrow(), counts.where(~is_common & (F.col("uses") > 1))
+    hashes, uses = (column.to_numpy() for column in common.sort_by([("uses", "descending"), ("word", "ascending")]))
 
     classes, start = np.zeros(len(uses), int), 0
     for number in range(_CLASSES - 1):
         classes[start:] = number
         start += 1 + np.searchsorted(np.cumsum(uses[start:]), uses[start:].sum() / (_CLASSES - 1 - number))
     class_counts = np.append(np.bincount(classes, uses, _CLASSES - 1), total - uses.sum() + 1)
-    log_shares = np.append(np.log(uses / class_counts[classes]), -np.log(distinct - len(uses) + 1))
-    return Vocabulary(pd.Index(hashes.view(np.uint64)), np.append(classes, _CLASSES - 1), log_shares, class_counts)
+    log_shares = np.append(np.log(uses / class_counts[classes]), -np.log(class_counts[-1]))
+    classes = np.append(classes, _CLASSES - 1)
+    return Vocabulary(pd.Index(hashes.view(np.uint64)), classes, log_shares, class_counts, rare)
 
 
 def train(docs: DataFrame, epochs: int = 1, rounds: int = 3, max_words: int = 1_000_000) -> LanguageModel:
     """Train on every word of every document, `epochs` times, averaging the tasks' weights `rounds` times an epoch.
 
-    Only the weights, which have a fixed size, and at most `max_words` words leave the cluster. A corpus
-    without words gives the untrained model.
+    Only the weights, which have a fixed size, and at most `max_words` words leave the cluster. The counts of
+    the others stay in the session's shared folder. A corpus without words gives the untrained model.
     """
     vocabulary = count_vocabulary(docs, max_words)
     model = LanguageModel(vocabulary, WindowNetwork.untrained(vocabulary.class_counts).weights)
     mean = vector_to_array(Summarizer.mean(array_to_vector("weights"), F.col("words")), "float32")
     for number in range(epochs * rounds):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number % rounds).select("text")
-        learn = partial(_train_partition, model=model, rate=0.15 / (1 + number) ** 0.5)
+        learn = partial(_train_partition, model=model._for_tasks(), rate=0.15 / (1 + number) ** 0.5)
         trained = share.mapInArrow(learn, "block LONG, weights ARRAY<FLOAT>, words DOUBLE")
         blocks = trained.groupBy("block").agg(mean.alias("weights")).toArrow().sort_by("block")
         if blocks.num_rows:
@@ -176,7 +205,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "uses": uses})
 
 
-def _train_partition(batches: Iterator[pa.RecordBatch], model: LanguageModel, rate: float) -> Iterator[pa.RecordBatch]:
+def _tally_by_text(owners: np.ndarray, hashes: np.ndarray, n_texts: int) -> pa.ListArray:
+    """For each text, the distinct words that it owns and how many times it has each."""
+    codes, distinct = pd.factorize(hashes)
+    owners, codes, times = tally(owners, codes)
+    pairs = pa.StructArray.from_arrays([distinct[codes], times], ["word", "times"])
+    return as_lists(pairs, np.bincount(owners, minlength=n_texts))
+
+
+def _train_partition(batches: Iterator[pa.RecordBatch], model: _TaskModel, rate: float) -> Iterator[pa.RecordBatch]:
     """The model's weights after a pass over the texts, in blocks, with the number of words that they have seen."""
     network, seen = WindowNetwork(model.weights.copy()), 0
     optimizer = Adagrad(network.weights, rate, damping=4.0)
