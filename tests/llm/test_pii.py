@@ -84,6 +84,14 @@ def test_beliefs_equal_exact_marginals_where_the_skip_edge_closes_no_loop():
     assert crf.marginals(graph) == pytest.approx(exact / exact.sum(axis=0), abs=1e-5)
 
 
+def test_sweeps_go_on_until_evidence_has_crossed_a_long_chain():
+    # Only the first token has evidence, and each next one keeps the label with odds of e ** 3 to 1.
+    none = np.zeros(0, int)
+    graph = TokenGraph(np.minimum(np.arange(30), 1)[None], breaks=none, twins=none, groups=none)
+    crf = SkipChainCrf(np.array([[3, 0], [0, 3], [0, 0], [0, 0], [0, 20], [0, 0]], np.float32))
+    assert crf.marginals(graph)[1] == pytest.approx((1 + np.tanh(1.5) ** np.arange(30)) / 2, abs=1e-4)
+
+
 def test_skip_edges_carry_a_name_through_its_document_and_no_further(tagger):
     filler = prose(7, 3000)
     introduced = f"We met Mr. Tamura at noon. {filler} Later, Tamura left for Lisbon. {filler} So TAMURA said."
@@ -95,6 +103,20 @@ def test_skip_edges_carry_a_name_through_its_document_and_no_further(tagger):
     assert mentions(replace(tagger, crf=chain_only), introduced) == [[("name", "Tamura")]]
 
 
+@pytest.mark.parametrize("before, after", [(0, 40), (0, 400), (400, 0), (10_000, 10_000)])
+def test_one_cue_marks_any_number_of_bare_repeats(tagger, before, after):
+    bare = "Later, Tamura left for the coast. "
+    introduced = f"{bare * before}We met Mr. Tamura at noon. {bare * after}"
+    with_cue, without = mentions(tagger, introduced, bare * (before + after))
+    assert len(with_cue) == before + 1 + after and set(with_cue) == {("name", "Tamura")}
+    assert without == []
+
+
+def test_repeats_beside_other_personal_data_do_not_outvote_the_cue(tagger):
+    text = "We met Mr. Tamura at noon. " + "ask Tamura a@b.org now. " * 200
+    assert mentions(tagger, text) == [[("email", "a@b.org")] * 200 + [("name", "Tamura")] * 201]
+
+
 def test_the_field_adds_what_the_patterns_miss(tagger):
     text = '😀 é call (415) 555-0132, or write to a@b.org from 10.0.0.1'
     text += ' with “token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"”'

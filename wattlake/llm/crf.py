@@ -1,8 +1,9 @@
 """A skip-chain conditional random field, with inference by loopy belief propagation.
 
 Besides the chain of neighbouring tokens, skip edges join distant tokens that are alike, here called twins.
-Their potential punishes disagreement, so evidence at one mention reaches the others. The edges close loops,
-which is why messages are passed for several sweeps instead of once in each direction.
+Their potential punishes disagreement, so evidence at one mention reaches the others. The first of a group of
+twins is its hub and has an edge to each of the others, so no two are more than two edges apart, however many
+there are. The edges close loops, which is why messages are passed in sweeps until the beliefs settle.
 
 Label 0 is the background, and all log-potentials are relative to it.
 """
@@ -13,9 +14,10 @@ import numpy as np
 
 from wattlake.llm.fitting import Rprop
 
-# A sweep carries evidence one token along the chain, and this many mentions along the skip edges.
-_SWEEPS = 4
-_SKIPS_PER_SWEEP = 4
+# A sweep carries evidence one token along the chain and to all twins. Sweeps end when no belief moves by more
+# than the tolerance. Around loops, beliefs can also swing for ever, which only the limit ends.
+_TOLERANCE = 1e-4
+_MAX_SWEEPS = 200
 
 # Within these limits on log-potentials, products of messages stay in the range of 32-bit floats.
 _MAX_UNARY_GAP = 30.0
@@ -36,12 +38,13 @@ class TokenGraph:
     twins: np.ndarray
     """The tokens that are like others, group after group."""
     groups: np.ndarray
-    """The group of each twin. A skip edge joins it to the next one of its group."""
+    """The group of each twin. A skip edge joins the first of a group, its hub, to each of the others."""
 
     @property
     def skips(self) -> np.ndarray:
-        """The places in `twins` where a skip edge starts."""
-        return np.flatnonzero(np.diff(self.groups) == 0)
+        """The places in `twins` of each skip edge's hub (one row) and of its other end (another)."""
+        _, firsts, sizes = np.unique(self.groups, return_index=True, return_counts=True)
+        return np.stack([firsts.repeat(sizes - 1), np.delete(np.arange(len(self.groups)), firsts)])
 
 
 @dataclass(frozen=True)
@@ -60,13 +63,15 @@ class SkipChainCrf:
         disagree = 1 - np.eye(n_labels)
         skip[:] = -0.75 * _MAX_SKIP_WEIGHT * disagree
         prior, truth = model.weights.copy(), np.eye(n_labels, dtype=np.float32).take(labels, axis=1)
-        chained = np.delete(np.arange(len(labels) - 1), graph.breaks)
+        chained = np.delete(np.arange(len(labels) - 1), graph.breaks) + np.arange(2)[:, None]
+        chain_truth, skip_truth = ([truth[:, end] for end in ends] for ends in (chained, graph.twins[graph.skips]))
         optimizer = Rprop(model.weights, first_step=0.2, max_step=0.5)
         for _ in range(steps):
-            scores, slopes = model._scores(graph)
-            beliefs, along_chain, along_skips = model._propagate(graph, scores)
-            chain_gradient[1:, 1:] = _pair_errors(chain, beliefs / along_chain, truth, chained)[1:, 1:]
-            errors = _pair_errors(skip, beliefs[:, graph.twins] / along_skips, truth[:, graph.twins], graph.skips)
+            scores, shares, slopes = model._scores(graph)
+            beliefs, along_chain, skip_cavities = model._propagate(graph, scores, shares)
+            chain_cavities = [(beliefs / messages)[:, end] for messages, end in zip(along_chain, chained)]
+            chain_gradient[1:, 1:] = _pair_errors(chain, chain_cavities, chain_truth)[1:, 1:]
+            errors = _pair_errors(skip, skip_cavities, skip_truth)
             skip_gradient[:] = (errors + errors.T) * disagree
             errors = beliefs - truth
             errors[:, graph.twins] *= slopes
@@ -87,38 +92,46 @@ class SkipChainCrf:
 
     def marginals(self, graph: TokenGraph) -> np.ndarray:
         """The probability of each label (a row) for each token (a column)."""
-        return self._propagate(graph, self._scores(graph)[0])[0]
+        return self._propagate(graph, *self._scores(graph)[:2])[0]
 
-    def _scores(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's own log-potentials, and the factors that were applied to those of the twins.
+    def _scores(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's own log-potentials, each twin's share, and the factors that were applied to its potentials.
 
         Where one of a group of twins speaks for a label, the group shares what speaks against it. A name is
-        introduced once and then used bare, and ten bare uses must not outvote the introduction.
+        introduced once and then used bare, and the bare uses must not outvote the introduction: however many
+        there are, together they weigh what a single one would, and nothing against one that needs no help.
         """
         chain, _, unary = self.tables
         scores = sum(unary.take(kind, axis=0) for kind in graph.features).T.copy()
         _, firsts, sizes = np.unique(graph.groups, return_index=True, return_counts=True)
         own = scores[:, graph.twins]
+        strongest = np.maximum.reduceat(own, firsts, axis=1).repeat(sizes, axis=1)
         # The second word of a name speaks for it only with the help of the first.
-        strongest = np.maximum.reduceat(own, firsts, axis=1) + np.maximum(chain.diagonal(), 0)[:, None]
-        shares = np.where(strongest > 0, 1 / sizes, 1)
-        slopes = np.where(own < 0, shares.repeat(sizes, axis=1), 1)
+        spoken_for = strongest + np.maximum(chain.diagonal(), 0)[:, None] > 0
+        shares = np.where(spoken_for, 1 / (sizes - 1).repeat(sizes), 1)
+        slopes = np.select([(own >= 0) | ~spoken_for, strongest > 0], [1, 0], shares / 2)
         scores[:, graph.twins] *= slopes
-        return scores, slopes
+        return scores, shares, slopes
 
-    def _propagate(self, graph: TokenGraph, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The beliefs, the messages to each token from its right and left, and to each twin from its two others."""
+    def _propagate(
+        self, graph: TokenGraph, scores: np.ndarray, shares: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The beliefs, the messages to each token from its right and left, and the cavities of the skip edges."""
         chain, skip = map(np.exp, self.tables[:2])
-        evidence = np.exp(np.maximum(scores - scores.max(axis=0), -_MAX_UNARY_GAP))
-        own, group_ends = evidence.take(graph.twins, axis=1), np.flatnonzero(np.diff(graph.groups))
-        along_chain, along_skips = (np.ones((2, *nodes.shape), np.float32) for nodes in (evidence, own))
-        for _ in range(_SWEEPS):
+        evidence = _from_logs(scores)
+        own, skips = scores.take(graph.twins, axis=1), graph.skips
+        along_chain, beliefs = np.ones((2, *evidence.shape), np.float32), np.zeros_like(evidence)
+        for _ in range(_MAX_SWEEPS):
             _pass_on(along_chain, evidence, chain, graph.breaks)
-            local = _normalized(own * along_chain.take(graph.twins, axis=2).prod(axis=0))
-            for _ in range(_SKIPS_PER_SWEEP):
-                _pass_on(along_skips, local, skip, group_ends)
-            evidence[:, graph.twins] = _normalized(own * along_skips.prod(axis=0))
-        return _normalized(evidence * along_chain.prod(axis=0)), along_chain, along_skips
+            heard = np.log(along_chain.take(graph.twins, axis=2).prod(axis=0), dtype=float)
+            # What the twins' neighbours say against a label is shared too, or it would grow with their number.
+            local = own + (shares - 1) * np.minimum(heard - heard[0], 0)
+            received, cavities = _pass_through_hubs(_from_logs(local + heard), skip, *skips)
+            evidence[:, graph.twins] = _from_logs(local + received)
+            earlier, beliefs = beliefs, _normalized(evidence * along_chain.prod(axis=0))
+            if np.abs(beliefs - earlier).max(initial=0) < _TOLERANCE:
+                break
+        return beliefs, along_chain, cavities
 
 
 def _pass_on(messages: np.ndarray, evidence: np.ndarray, potentials: np.ndarray, breaks: np.ndarray) -> None:
@@ -129,16 +142,32 @@ def _pass_on(messages: np.ndarray, evidence: np.ndarray, potentials: np.ndarray,
     from_next[:, breaks] = from_previous[:, breaks + 1] = 1
 
 
+def _pass_through_hubs(
+    evidence: np.ndarray, potentials: np.ndarray, hubs: np.ndarray, others: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Pass messages in to the hubs and out again: the logarithm of all that each twin receives, and the cavities."""
+    outer = evidence.take(others, axis=1)
+    inward = np.log(potentials @ outer)
+    received = np.array([np.bincount(hubs, label, evidence.shape[1]) for label in inward], float)
+    inner = _from_logs((np.log(evidence) + received).take(hubs, axis=1) - inward)
+    received[:, others] = np.log(potentials.T @ inner)
+    return received, [inner, outer]
+
+
+def _from_logs(columns: np.ndarray) -> np.ndarray:
+    return np.exp(np.maximum(columns - columns.max(axis=0), -_MAX_UNARY_GAP))
+
+
 def _normalized(columns: np.ndarray) -> np.ndarray:
     columns *= 1 / columns.sum(axis=0)
     return columns
 
 
-def _pair_errors(weights: np.ndarray, cavities: np.ndarray, truth: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Expected minus true counts of label pairs on the edges from some nodes to their next ones.
+def _pair_errors(weights: np.ndarray, cavities: list[np.ndarray], truth: list[np.ndarray]) -> np.ndarray:
+    """Expected minus true counts of label pairs on some edges, from the `cavities` and the `truth` at both ends.
 
-    `cavities` are the beliefs without the message from the next node, and without that from the previous one.
+    A cavity is the belief at one end of an edge without the message from the other end.
     """
-    potentials, first, second = np.exp(weights), cavities[0].take(edges, axis=1), cavities[1].take(edges + 1, axis=1)
+    potentials, (first, second) = np.exp(weights), cavities
     totals = (first * (potentials @ second)).sum(axis=0)
-    return potentials * (first / totals @ second.T) - truth.take(edges, axis=1) @ truth.take(edges + 1, axis=1).T
+    return potentials * (first / totals @ second.T) - truth[0] @ truth[1].T

@@ -27,6 +27,7 @@ LABELS = ("none", *PATTERN_KINDS, "name", "secret")
 _DIGITS = byte_set(digits)
 _JOINERS = byte_set(".@_-+/")
 _OPENERS = byte_set("+(")
+_CLAUSE_ENDS = byte_set(".!?,;")
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 # A token's shape has a bit for each of these groups that it holds, one for other letters and one for a first capital.
@@ -116,7 +117,10 @@ class _Tokens:
         hashes, text = words.hashes.view(np.int64), owners_of(words.counts)
         stutters = (words.neighbours(hashes, (-1, 1), outside=0) == hashes).any(axis=0)
         marked = np.flatnonzero((capital | (shape & _ANY_DIGIT > 0)) & (words.ends - words.starts > 2) & ~stutters)
-        return TokenGraph(features, np.flatnonzero(np.diff(text)), *self._twins(marked, text[marked]))
+        # The chain ends with a clause, or every "Later, Tamura" would add to the evidence that "Later" is a name.
+        # It also ends with a pattern's match, which does not speak against a name beside it.
+        breaks = np.flatnonzero(np.diff(text) | np.diff(matched) | _CLAUSE_ENDS[self.data[words.ends[:-1]]])
+        return TokenGraph(features, breaks, *self._twins(marked, text[marked]))
 
     def _shapes_and_sizes(self) -> tuple[np.ndarray, np.ndarray]:
         """Each token's kinds of characters as bits, and its number of digits and rough length as one number."""
