@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wattlake.functions.sql import exprs
-from wattlake.operators.joins import join_facts
+from wattlake.operators.joins import join_facts, never_broadcast
 
 _BUCKET_DAYS = 8
 _MAX_TILE_BUCKETS = 64
@@ -33,7 +33,7 @@ def join_tiles(ranges: DataFrame, tiles: DataFrame, keys: Sequence[str], bucket_
     return (
         ranges.where("range_from <= range_to")
         .selectExpr("*", f"explode({range_buckets}) AS _bucket")
-        .join(tiles.selectExpr("*", f"explode({tile_buckets}) AS _bucket"), [*keys, "_bucket"])
+        .join(never_broadcast(tiles.selectExpr("*", f"explode({tile_buckets}) AS _bucket")), [*keys, "_bucket"])
         .where("coalesce(tile_from <= range_to, TRUE) AND coalesce(tile_until > range_from, TRUE)")
         .where(f"_bucket IN ({_LONG_TILES}, {bucket('greatest(tile_from, range_from)')})")
         .drop("_bucket")

@@ -27,6 +27,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join with these rows shuffle both of its sides.
+
+    The planner judges a side by the bytes of its files and does not count what a generator adds. So it takes
+    millions of exploded or very regular rows for a small table, and gathers them in one process.
+    """
+    return rows.hint("merge")
+
+
 def join_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Join a narrow frame that has one row per key, although one key may have a large share of the `rows`.
 

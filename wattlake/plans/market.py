@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from wattlake.catalog import RESOLUTIONS, Catalog, Signal
-from wattlake.functions.sql import literal
+from wattlake.functions.sql import exprs, literal
 from wattlake.functions.time import SECONDS_PER_DAY
 from wattlake.operators.intervals import join_tiles
+from wattlake.operators.joins import never_broadcast
 from wattlake.sources.market import INDEX_PATH, REGION_CODE, index_tiles, parse_indexes
 from wattlake.sources.responses import INDEX_REQUEST, answers_to
 
@@ -41,6 +42,11 @@ def plan_chunks(wanted: DataFrame, index_responses: DataFrame) -> DataFrame:
     """
     indexes = parse_indexes(answers_to(wanted, index_responses, INDEX_REQUEST))
     ranges = wanted.selectExpr("*", "unix_millis(range_start) AS range_from", "unix_millis(range_end) AS range_to")
-    return join_tiles(ranges, index_tiles(indexes), INDEX_REQUEST, _BUCKET_MS).selectExpr(
+    # An index lists years of chunks. Only those within the span of its ranges need to be shuffled.
+    spans = ranges.groupBy(*INDEX_REQUEST).agg(*exprs("min(range_from) AS span_from", "max(range_to) AS span_to"))
+    tiles = index_tiles(indexes.join(never_broadcast(spans), INDEX_REQUEST), "span_from", "span_to").where(
+        "coalesce(tile_from <= span_to, TRUE) AND coalesce(tile_until > span_from, TRUE)"
+    )
+    return join_tiles(ranges, tiles, INDEX_REQUEST, _BUCKET_MS).selectExpr(
         *wanted.columns, "tile_from AS chunk_ms", "index_problem"
     )

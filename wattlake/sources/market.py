@@ -68,19 +68,20 @@ def decode_chunks(responses: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def index_tiles(indexes: DataFrame) -> DataFrame:
+def index_tiles(indexes: DataFrame, *kept: str) -> DataFrame:
     """Cover all time for each parsed index: a tile before its first chunk, then one for each chunk.
 
     A tile runs from `tile_from` until `tile_until`, null being open. An index that lists nothing is one
-    open tile whose `index_problem` says why.
+    open tile whose `index_problem` says why. Every tile also has the `kept` columns of its index.
     """
     return indexes.selectExpr(
         *INDEX_REQUEST,
+        *kept,
         """CASE WHEN problem = 'absent' THEN 'index_absent'
                 WHEN problem IS NOT NULL THEN 'index_failed'
                 WHEN size(chunk_starts) = 0 THEN 'index_empty' END AS index_problem""",
         "arrays_zip(array_prepend(chunk_starts, bigint(NULL)), chunk_starts) AS tiles",
-    ).selectExpr(*INDEX_REQUEST, "index_problem", "inline_outer(tiles) AS (tile_from, tile_until)")
+    ).selectExpr(*INDEX_REQUEST, *kept, "index_problem", "inline_outer(tiles) AS (tile_from, tile_until)")
 
 
 def list_chunks(indexes: DataFrame, catalog: Catalog) -> DataFrame:
