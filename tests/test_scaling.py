@@ -13,8 +13,9 @@ from tests.rows import (
     index_response,
     write_tables,
 )
+from wattlake.jobs.feeds import MarketFeed
 from wattlake.plans.market import for_each_signal, plan_chunks
-from wattlake.plans.runs import run_ranges
+from wattlake.plans.runs import backfill_days, run_ranges
 from wattlake.sources.tables import Tables
 
 MONDAY = at("2024-01-08").date()
@@ -48,3 +49,9 @@ def test_the_chunks_that_indexes_list_are_narrowed_and_never_broadcast(one_run,
     text = plan(planned)
     assert "Broadcast" not in text and re.search("Filter.*tile_from.*span_to", text)
     assert [row.chunk_ms for row in planned.collect()] == [at("2024-01-08").timestamp() * 1000]
+
+
+def test_neither_the_plan_nor_the_chunks_of_a_scan_are_broadcast(one_run, plan):
+    rows = MarketFeed(one_run.source, one_run.catalog).fetch(backfill_days(one_run.runs)).rows
+    assert not re.search("BroadcastHashJoin.*chunk_ms", plan(rows))
+    assert rows.count() == 24
