@@ -13,6 +13,8 @@ from tests.rows import (
     index_response,
     write_tables,
 )
+from wattlake import session
+from wattlake.jobs import queries as jobs
 from wattlake.jobs.feeds import MarketFeed
 from wattlake.plans.market import for_each_signal, plan_chunks
 from wattlake.plans.runs import backfill_days, run_ranges
@@ -55,3 +57,22 @@ def test_neither_the_plan_nor_the_chunks_of_a_scan_are_broadcast(one_run, plan):
     rows = MarketFeed(one_run.source, one_run.catalog).fetch(backfill_days(one_run.runs)).rows
     assert not re.search("BroadcastHashJoin.*chunk_ms", plan(rows))
     assert rows.count() == 24
+
+
+@pytest.fixture
+def stored_steps(monkeypatch) -> list[DataFrame]:
+    """The frames that jobs materialize."""
+    steps, write = [], session.write_table
+    monkeypatch.setattr(session, "write_table", lambda rows, path: steps.append(rows) or write(rows, path))
+    return steps
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (jobs.failure_isolation, 0),
+    ],
+)
+def test_jobs_plan_their_chunks_in_a_shuffle(spark, one_run, stored_steps, plan, job, rows):
+    assert job(spark, one_run.folder).count() == rows
+    assert re.findall(r"(\w+Join) .*_bucket", "".join(map(plan, stored_steps))) == ["SortMergeJoin"]
