@@ -72,6 +72,7 @@ def stored_steps(monkeypatch) -> list[DataFrame]:
     [
         (jobs.failure_isolation, 0),
         (jobs.market_range_scan, 24),
+        (jobs.ingest_backfill, 2),
     ],
 )
 def test_jobs_plan_their_chunks_in_a_shuffle(spark, one_run, stored_steps, plan, job, rows):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from wattlake.functions.sql import exprs, literal, literal_frame
 from wattlake.jobs.feeds import Feed
 from wattlake.jobs.scans import Scan
+from wattlake.operators.joins import never_broadcast
 from wattlake.plans.runs import AREA_DAY, backfill_days, rejected_runs
 from wattlake.session import materialize, run_together, write_table
 from wattlake.sources import files
@@ -80,7 +81,7 @@ def backfill(lake: Lake, feed: Feed, requested: DataFrame, commit_points: Sequen
     table.finish_rewrites()
     journal = Journal(lake, feed.dataset)
     attempt = journal.next_attempt()
-    _discard(lake, feed, journal.unfinished_days().join(requested, AREA_DAY, "left_semi"))
+    _discard(lake, feed, journal.unfinished_days().join(never_broadcast(requested), AREA_DAY, "left_semi"))
     stored = feed.stored_days(table.read(days_of(requested, "day"))).selectExpr("*", "TRUE AS stored")
     days = materialize(requested.join(stored, AREA_DAY, "left"))
 
