@@ -6,21 +6,29 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.rows import (
+    DAY,
     FETCHED,
     SIGNALS,
     at,
     chunk_response,
+    frame,
     index_response,
+    market_rows,
+    tuples,
     write_tables,
 )
 from wattlake import session
 from wattlake.jobs import queries as jobs
 from wattlake.jobs.feeds import MarketFeed
+from wattlake.operators import joins
 from wattlake.plans.market import for_each_signal, plan_chunks
 from wattlake.plans.runs import backfill_days, run_ranges
 from wattlake.sources.tables import Tables
 
 MONDAY = at("2024-01-08").date()
+HALF_DAY = market_rows(1, "SOLAR", "2024-01-08", [1.0] * 12)
+OTHER_SIGNAL = market_rows(1, "NATURAL_GAS", "2024-01-08", [2.0])
+OTHER_AREA = market_rows(2, "SOLAR", "2024-01-08", [3.0] * 24)
 
 
 @pytest.fixture
@@ -39,6 +47,7 @@ def one_run(spark, tmp_path) -> Tables:
     folder = write_tables(
         tmp_path / "data",
         signal_catalog=SIGNALS[:1],
+        market_observations=HALF_DAY + OTHER_SIGNAL + OTHER_AREA,
         ingest_runs=[(1, 1, MONDAY, MONDAY, FETCHED)],
         index_responses=[index_response(1, 1, weeks)],
         chunk_responses=[chunk_response(1, 1, week, [5.0] * 168) for week in weeks],
@@ -78,3 +87,24 @@ def stored_steps(monkeypatch) -> list[DataFrame]:
 def test_jobs_plan_their_chunks_in_a_shuffle(spark, one_run, stored_steps, plan, job, rows):
     assert job(spark, one_run.folder).count() == rows
     assert re.findall(r"(\w+Join) .*_bucket", "".join(map(plan, stored_steps))) == ["SortMergeJoin"]
+
+
+@pytest.mark.parametrize(("limit", "join"), [(8, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_many_days_of_a_key_count_as_few_rows(spark, monkeypatch, plan, limit, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    days = [(key, at("1970-01-01").date() + offset * DAY) for key in (1, 2) for offset in range(-70, 70)]
+    chosen, odd = days[:140:3], [(None, MONDAY), (1, None)]
+    rows, keys = (frame(spark, "k INT, day DATE", listed + odd) for listed in (days, chosen * 2))
+    matching, others = joins.split_by_days(rows, keys, "day")
+    assert join in plan(matching)
+    assert tuples(matching) == chosen
+    assert tuples(others) == odd + [row for row in days if row not in chosen]
+
+
+@pytest.mark.parametrize("job", [jobs.partial_day_repair])
+def test_only_the_history_of_changed_areas_is_copied_into_the_lake(spark, one_run, tmp_path, job):
+    job(spark, one_run.folder, root=str(tmp_path / "lake"))
+    table = one_run.lake(str(tmp_path / "lake")).market
+    changed = OTHER_SIGNAL + market_rows(1, "SOLAR", "2024-01-08", [5.0] * 24, FETCHED)
+    assert tuples(table.written()) == changed
+    assert tuples(table.read()) == changed + OTHER_AREA
