@@ -101,7 +101,7 @@ def test_many_days_of_a_key_count_as_few_rows(spark, monkeypatch, plan, limit, j
     assert tuples(others) == odd + [row for row in days if row not in chosen]
 
 
-@pytest.mark.parametrize("job", [jobs.partial_day_repair])
+@pytest.mark.parametrize("job", [jobs.partial_day_repair, jobs.range_refetch])
 def test_only_the_history_of_changed_areas_is_copied_into_the_lake(spark, one_run, tmp_path, job):
     job(spark, one_run.folder, root=str(tmp_path / "lake"))
     table = one_run.lake(str(tmp_path / "lake")).market

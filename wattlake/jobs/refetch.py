@@ -40,13 +40,14 @@ def refetch(lake: Lake, feed: Feed, requested: DataFrame) -> DataFrame:
     lake.reports.file_failures(f"dropped_{feed.dataset}_series", scan.failures)
     fetched = materialize(scan.rows)
     days = days_of(fetched, "day")
-    outdated, kept = split_by(table.read(days), fetched.select(*feed.key))
+    touched, others = table.read_to_change(days, materialize(table.series_days(fetched, [table.owner])))
+    outdated, kept = split_by(touched, fetched.select(*feed.key))
     replaced = materialize(_per_day(feed.locate(outdated), "count(*) AS replaced_rows"))
     if days:
-        table.rewrite(kept.unionByName(fetched.select(*table.columns)))
+        table.rewrite(kept.unionByName(others).unionByName(fetched.select(*table.columns)))
 
-    stored = narrow_to(feed.locate(table.read(days_of(requested, "day"))), requested)
-    figures = [_per_day(fetched, "count(*) AS fetched_rows"), replaced, _per_day(stored, *_CONTENTS)]
+    stored = narrow_to(_per_day(feed.locate(table.read(days_of(requested, "day"))), *_CONTENTS), requested)
+    figures = [_per_day(fetched, "count(*) AS fetched_rows"), replaced, stored]
     listed = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), figures, requested)
     names = listed.drop(*AREA_DAY).columns
     totals = _per_day(listed, *(f"coalesce(sum({name}), 0) AS {name}" for name in names))
