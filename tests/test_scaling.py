@@ -13,6 +13,7 @@ from tests.rows import (
     chunk_response,
     frame,
     index_response,
+    market,
     market_rows,
     tuples,
     write_tables,
@@ -20,7 +21,7 @@ from tests.rows import (
 from wattlake import session
 from wattlake.jobs import queries as jobs
 from wattlake.jobs.feeds import MarketFeed
-from wattlake.operators import joins
+from wattlake.operators import joins, versions
 from wattlake.plans.market import for_each_signal, plan_chunks
 from wattlake.plans.runs import backfill_days, run_ranges
 from wattlake.sources.tables import Tables
@@ -108,3 +109,21 @@ def test_only_the_history_of_changed_areas_is_copied_into_the_lake(spark, one_ru
     changed = OTHER_SIGNAL + market_rows(1, "SOLAR", "2024-01-08", [5.0] * 24, FETCHED)
     assert tuples(table.written()) == changed
     assert tuples(table.read()) == changed + OTHER_AREA
+
+
+def test_known_keys_are_found_with_one_entry_per_day(spark, plan):
+    arriving = market_rows(1, "SOLAR", "2024-01-08T11:00", [None, 1.0])
+    off_the_hour = market_rows(1, "SOLAR", "2024-01-08T10:30", [1.0])
+    rows, earlier = market(spark, arriving, arriving, off_the_hour), market(spark, HALF_DAY, OTHER_AREA)
+    keys = versions.flag_known_keys(rows, earlier, ["area_id", "signal"])
+    assert not re.search(r"keys?=\[[^]]*\bts#", plan(keys))
+    assert tuples(keys, "area_id", "ts", "known") == [
+        (1, at("2024-01-08T10:30"), False),
+        (1, at("2024-01-08T11:00"), True),
+        (1, at("2024-01-08T12:00"), False),
+    ]
+
+
+def test_choosing_winners_with_labels_sorts_only_the_loads(spark, plan):
+    winners = versions.winning_rows(market(spark, HALF_DAY), ["area_id", "signal"], "ingested_at", ["unit"])
+    assert plan(winners).count("Sort [") == 1
