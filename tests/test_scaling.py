@@ -127,3 +127,11 @@ def test_known_keys_are_found_with_one_entry_per_day(spark, plan):
 def test_choosing_winners_with_labels_sorts_only_the_loads(spark, plan):
     winners = versions.winning_rows(market(spark, HALF_DAY), ["area_id", "signal"], "ingested_at", ["unit"])
     assert plan(winners).count("Sort [") == 1
+
+
+def test_a_larger_shuffle_gets_more_tasks_instead_of_larger_ones(spark):
+    tuned = session.tune(spark.newSession())
+    tuned.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    rows = tuned.range(0, 2_000_000, numPartitions=8).selectExpr("id % 64 AS day", "xxhash64(id) AS value")
+    tasks = rows.hint("rebalance", "day").selectExpr("value", "spark_partition_id() AS task").toPandas().task
+    assert tasks.value_counts().max() < 1_000_000

@@ -28,6 +28,11 @@ TUNING = {
     # and anything larger only once a shuffle has measured it.
     "spark.sql.autoBroadcastJoinThreshold": "512k",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Tasks are sized by compressed bytes too. A row takes about 2 in a file and 12 in a shuffle, but over 100
+    # in a sort, so Spark's usual sizes would let one task grow to gigabytes.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Parquet can only skip row groups by time if timestamps are 64-bit integers.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # An object that repeats a key is still JSON; the last value counts.
