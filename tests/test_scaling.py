@@ -1,6 +1,7 @@
 """What keeps memory and shuffles bounded on large tables, shown on a few made-up rows."""
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from tests.rows import (
     market,
     market_rows,
     tuples,
+    weather_response,
+    weather_rows,
     write_tables,
 )
 from wattlake import session
@@ -25,6 +28,7 @@ from wattlake.operators import joins, versions
 from wattlake.plans.market import for_each_signal, plan_chunks
 from wattlake.plans.runs import backfill_days, run_ranges
 from wattlake.sources.tables import Tables
+from wattlake.warehouse import staging
 
 MONDAY = at("2024-01-08").date()
 HALF_DAY = market_rows(1, "SOLAR", "2024-01-08", [1.0] * 12)
@@ -135,3 +139,33 @@ def test_a_larger_shuffle_gets_more_tasks_instead_of_larger_ones(spark):
     rows = tuned.range(0, 2_000_000, numPartitions=8).selectExpr("id % 64 AS day", "xxhash64(id) AS value")
     tasks = rows.hint("rebalance", "day").selectExpr("value", "spark_partition_id() AS task").toPandas().task
     assert tasks.value_counts().max() < 1_000_000
+
+
+def test_days_on_forecasts_agree_with_staging_for_every_mix_of_versions(spark, one_run):
+    kinds = list(product(["archive", "forecast"], [None, 1.0]))
+    rows = [
+        row
+        for site, (place, (endpoint, value)) in product(range(1, 16), enumerate(kinds))
+        if site >> place & 1
+        for row in weather_rows(site, "cloud_cover", "2024-01-08T23:00", [value], endpoint)
+    ]
+    observations = frame(spark, one_run.lake().weather.schema, rows)
+    expected = tuples(staging.stage_weather(observations).where("endpoint = 'forecast'"), "site_id")
+    assert tuples(staging.days_on_forecasts(observations)) == [(site, MONDAY) for (site,) in expected]
+    assert len(expected) == 5
+
+
+def test_a_top_up_leaves_the_history_of_settled_sites_where_it_is(spark, tmp_path):
+    forecast = weather_rows(1, "cloud_cover", "2024-01-08", [1.0] * 24, "forecast")
+    settled = weather_rows(2, "cloud_cover", "2024-01-08", [2.0] * 24)
+    folder = write_tables(
+        tmp_path / "data",
+        weather_sites=[(site, site, "wind_a", "Site", 50.0, 10.0) for site in (1, 2)],
+        weather_observations=forecast + settled,
+        weather_responses=[weather_response(1, "archive", "2024-01-08", 1, 3.0)],
+    )
+    result = jobs.weather_archive_topup(spark, folder, root=str(tmp_path / "lake"))
+    assert tuples(result, "site_id", "value", "previous_value") == [(1, 3.0, 1.0)] * 24
+    table = Tables(spark, folder).lake(str(tmp_path / "lake")).weather
+    assert tuples(table.written(), "site_id") == [(1,)] * 48
+    assert tuples(table.read().where("site_id = 2")) == settled

@@ -13,16 +13,16 @@ from wattlake.functions.sql import exprs, literal
 from wattlake.functions.time import day_start, utc_day
 from wattlake.jobs.feeds import Feed
 from wattlake.jobs.scans import scan_weather_days
-from wattlake.operators.joins import narrow_to, split_by
+from wattlake.operators.joins import narrow_to, never_broadcast, split_by
 from wattlake.plans.runs import AREA_DAY
 from wattlake.plans.weather import ARCHIVE_LAG_HOURS
 from wattlake.session import materialize
 from wattlake.sources.lake import Lake
 from wattlake.sources.partitioned import days_of
 from wattlake.sources.responses import Source
-from wattlake.warehouse.staging import WEATHER_SERIES, stage_weather
+from wattlake.warehouse.staging import WEATHER_SERIES, days_on_forecasts, stage_weather
 
-SITE_DAY = ["site_id", "day"]
+SITE = ["site_id"]
 
 _CONTENTS = ("count(*) AS row_count", "count_if(value IS NULL) AS null_values", "sum(abs(value)) AS value_sum")
 
@@ -66,29 +66,27 @@ def top_up_archive(lake: Lake, source: Source, sites: DataFrame, now: datetime)
     cutoff = as_utc(now) - timedelta(hours=ARCHIVE_LAG_HOURS)
     covered = f"ts < {literal(cutoff + timedelta(1))} AND {day_start(utc_day())} < {literal(cutoff)}"
     days = days_of(table.read().where(f"endpoint = 'forecast' AND {covered}"))
-    before = materialize(_with_day(stage_weather(table.read(days))))
-    due = before.where("endpoint = 'forecast'").select(*SITE_DAY).distinct()
-    due = materialize(due.join(sites.select("site_id", "area_id"), "site_id"))
+    due = materialize(days_on_forecasts(table.read(days)).join(sites.select("site_id", "area_id"), "site_id"))
+    due_days = due.selectExpr("site_id", "day AS _day")
+    before = materialize(table.read_to_change(days, due_days)[0])
     scan = scan_weather_days(source, due.selectExpr("*", "'archive' AS endpoint"))
     lake.reports.file_failures("missing_archive_days", scan.failures)
 
     fetched = materialize(scan.rows.select(*table.columns))
-    archived = narrow_to(_with_day(table.read(days).where("endpoint = 'archive'")), due.select(*SITE_DAY)).drop("day")
-    old, new = (stage_weather(rows).drop("ingested_at") for rows in (archived, archived.unionByName(fetched)))
-    news = materialize(_with_day(new.subtract(old)).select(*SITE_DAY).distinct())
-    if changed := days_of(news, "day"):
-        added = narrow_to(_with_day(fetched), news).select(*table.columns).exceptAll(archived.select(*table.columns))
-        table.rewrite(table.read(changed).unionByName(added))
+    archived = before.where("endpoint = 'archive'")
+    # Only the days that already have archive rows need comparing; on the others, every answer is new.
+    again, first = table.split(fetched, table.series_days(archived, SITE))
+    old, new = (stage_weather(rows).drop("ingested_at") for rows in (archived, archived.unionByName(again)))
+    news = materialize(table.series_days(first.unionByName(new.subtract(old), allowMissingColumns=True), SITE))
+    if changed := days_of(news, "_day"):
+        revised = table.split(again, news)[0].exceptAll(archived)
+        table.rewrite(reduce(DataFrame.unionByName, [*table.read_to_change(changed, news), first, revised]))
 
     key = [*WEATHER_SERIES, "ts"]
-    after = stage_weather(narrow_to(_with_day(table.read(days)), due.select(*SITE_DAY))).drop("ingested_at")
-    previous = before.selectExpr(*key, "value AS previous_value", "endpoint AS previous_endpoint")
-    return lake.reports.file("archive_top_up", after.join(previous, key, "left"))
+    after = stage_weather(table.read_to_change(days, due_days)[0]).drop("ingested_at")
+    previous = stage_weather(before).selectExpr(*key, "value AS previous_value", "endpoint AS previous_endpoint")
+    return lake.reports.file("archive_top_up", after.join(never_broadcast(previous), key, "left"))
 
 
 def _per_day(rows: DataFrame, *figures: str) -> DataFrame:
     return rows.groupBy(*AREA_DAY).agg(*exprs(*figures))
-
-
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"{utc_day()} AS day")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from wattlake.catalog import HOME_PRICE, Catalog
-from wattlake.functions.sql import literal
-from wattlake.operators.versions import current_days, current_values, unfold, winning_rows
+from wattlake.functions.sql import exprs, literal
+from wattlake.functions.time import utc_day
+from wattlake.operators.versions import current_days, current_values, split_off_hour, unfold, winning_rows
 
 MARKET_SERIES = ["area_id", "signal"]
 WEATHER_SERIES = ["site_id", "signal_type"]
@@ -87,6 +88,24 @@ def stage_weather(observations: DataFrame, loaded_at: str = "ingested_at") -> Da
     )
 
 
+def days_on_forecasts(observations: DataFrame) -> DataFrame:
+    """Each `site_id` and `day` for which `stage_weather` picks any forecast, found without picking the rows."""
+
+    def hours(condition: str) -> str:
+        return f"bit_or(IF({condition}, shiftleft(1, hour_slot), 0))"
+
+    archived, measured = "endpoint = 'archive'", "value IS NOT NULL"
+    settled = f"{hours(f'{archived} AND {measured}')} | ({hours(archived)} & ~{hours(measured)})"
+    return (
+        split_off_hour(observations)
+        .groupBy("day_anchor", *WEATHER_SERIES)
+        .agg(*exprs(f"{hours('TRUE')} != ({settled}) AS unsettled"))
+        .where("unsettled")
+        .selectExpr("site_id", f"{utc_day('timestamp_micros(day_anchor)')} AS day")
+        .distinct()
+    )
+
+
 def _locate(rows: DataFrame, sites: DataFrame) -> DataFrame:
     return rows.join(sites.select("site_id", "area_id", "slot"), "site_id")
 
