@@ -27,7 +27,9 @@ from wattlake.jobs.feeds import MarketFeed
 from wattlake.operators import joins, versions
 from wattlake.plans.market import for_each_signal, plan_chunks
 from wattlake.plans.runs import backfill_days, run_ranges
+from wattlake.sources.partitioned import PartitionedTable
 from wattlake.sources.tables import Tables
+from wattlake.warehouse import queries as warehouse
 from wattlake.warehouse import staging
 
 MONDAY = at("2024-01-08").date()
@@ -169,3 +171,19 @@ def test_a_top_up_leaves_the_history_of_settled_sites_where_it_is(spark, tmp_pat
     table = Tables(spark, folder).lake(str(tmp_path / "lake")).weather
     assert tuples(table.written(), "site_id") == [(1,)] * 48
     assert tuples(table.read().where("site_id = 2")) == settled
+
+
+def test_the_long_tables_of_the_warehouse_are_only_shuffled_while_folded(spark, one_run, monkeypatch, plan):
+    writes, swap_in = {}, PartitionedTable._swap_in
+
+    def record(table: PartitionedTable, rows: DataFrame) -> None:
+        writes[table.path.rpartition("/")[2]] = table, rows
+        swap_in(table, rows)
+
+    monkeypatch.setattr(PartitionedTable, "_swap_in", record)
+    warehouse.warehouse_build(spark, one_run.folder)
+    for table, rows in (writes["stg_generation"], writes["fct_energy_generation"]):
+        text = plan(rows)
+        assert not table.rebalance and text.index("Generate") < text.index("Exchange")
+        assert re.search(r"Exchange \w+\((\w+)", text)[1] == "day"
+        assert (table.read().count(), len(table.read([MONDAY]).inputFiles())) == (36, 1)
