@@ -1,6 +1,7 @@
 """What keeps memory and shuffles bounded on large tables, shown on a few made-up rows."""
 
 import re
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -187,3 +188,11 @@ def test_the_long_tables_of_the_warehouse_are_only_shuffled_while_folded(spark,
         assert not table.rebalance and text.index("Generate") < text.index("Exchange")
         assert re.search(r"Exchange \w+\((\w+)", text)[1] == "day"
         assert (table.read().count(), len(table.read([MONDAY]).inputFiles())) == (36, 1)
+
+
+def test_more_versions_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(versions, "VERSIONS_PER_TASK", 240)
+    rows = market(spark, market_rows(1, "SOLAR", "2024-01-01", [1.0] * 4800))
+    ends = versions.first_and_last_versions(rows, ["area_id", "signal"], "ingested_at")
+    tasks = Counter(tuples(ends, "spark_partition_id()"))
+    assert tasks.total() == 4800 and max(tasks.values()) <= 600

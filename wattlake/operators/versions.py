@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from wattlake.functions.sql import exprs
 from wattlake.functions.time import HOURS_PER_DAY, SECONDS_PER_HOUR, utc_day
+from wattlake.session import tasks_for
 
 HOURS = range(HOURS_PER_DAY)
 
@@ -23,6 +24,9 @@ DAY_KEY = ["day", "day_anchor"]
 # While folded, a null cell means "no row"; a row with a null value holds this, which loses every tie.
 NULL_VALUE = "double('-Infinity')"
 
+# Both ends of 24 hours take over a kilobyte, so the days of this many rows take about a hundred megabytes.
+VERSIONS_PER_TASK = 1_000_000
+
 _HOUR_MICROS = f"{SECONDS_PER_HOUR * 1_000_000}L"
 _DAY = f"{utc_day('timestamp_micros(day_anchor)')} AS day"
 
@@ -120,7 +124,8 @@ def first_and_last_versions(rows: DataFrame, series: Sequence[str], rank: str) -
         )
         return f"IF(min({rank}) {loaded} IS NULL, NULL, struct({fields}))"
 
-    days = _choose(_fold(rows, series, [rank]), series, [ends(hour) for hour in HOURS])
+    loads = _fold(rows, series, [rank]).repartition(tasks_for(rows, VERSIONS_PER_TASK), *series, "day")
+    days = _choose(loads, series, [ends(hour) for hour in HOURS])
     return _unfold(
         days,
         ["winners"],

@@ -1,5 +1,6 @@
 """Session settings, shared work folders and helpers for jobs that take several Spark actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -119,6 +120,11 @@ def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_table(rows, folder)
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """How many partitions keep each to about `rows_per_task` of a frame that is cheap to count, and all cores busy."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once. All of them finish before the first error is raised."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
