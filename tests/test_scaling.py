@@ -28,6 +28,7 @@ from wattlake.jobs.feeds import MarketFeed
 from wattlake.operators import joins, versions
 from wattlake.plans.market import for_each_signal, plan_chunks
 from wattlake.plans.runs import backfill_days, run_ranges
+from wattlake.quality import responses
 from wattlake.sources.partitioned import PartitionedTable
 from wattlake.sources.tables import Tables
 from wattlake.warehouse import queries as warehouse
@@ -196,3 +197,10 @@ def test_more_versions_are_compared_in_more_tasks(spark, monkeypatch):
     ends = versions.first_and_last_versions(rows, ["area_id", "signal"], "ingested_at")
     tasks = Counter(tuples(ends, "spark_partition_id()"))
     assert tasks.total() == 4800 and max(tasks.values()) <= 600
+
+
+def test_more_responses_are_validated_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(responses, "RESPONSES_PER_TASK", 40)
+    folder = write_tables(tmp_path, chunk_responses=[chunk_response(1, 1, "2024-01-08", [1.0]) for _ in range(400)] * 2)
+    tasks = Counter(tuples(responses.validate_responses(Tables(spark, folder).source), "spark_partition_id()"))
+    assert tasks.total() == 400 and max(tasks.values()) <= 40

@@ -6,17 +6,26 @@ from pyspark.sql import DataFrame
 
 from wattlake.functions.sql import exprs
 from wattlake.functions.time import utc_day
+from wattlake.session import tasks_for
 from wattlake.sources.responses import RecordedSource, distinct_responses, parse_bodies
 from wattlake.sources.weather import parse_weather
 
+# A task sorts its bodies twice, to drop repeats and to file them. This many take some tens of megabytes.
+RESPONSES_PER_TASK = 10_000
+
 
 def validate_responses(logs: RecordedSource) -> DataFrame:
     """Every distinct response of the three feeds, with its request, body and the `reason` it is unusable."""
+
+    def distinct(feed: str) -> DataFrame:
+        log = logs.log(feed)
+        return distinct_responses(log.repartition(tasks_for(log, RESPONSES_PER_TASK), "response_id"))
+
     # Any JSON object is a usable market payload, so their lists are left undecoded.
     feeds = {
-        "index": parse_bodies(distinct_responses(logs.log("index")), "timestamps: VARIANT").drop("payload"),
-        "chunk": parse_bodies(distinct_responses(logs.log("chunk")), "series: VARIANT").drop("payload"),
-        "weather": parse_weather(distinct_responses(logs.log("weather"))).drop("times", "variables"),
+        "index": parse_bodies(distinct("index"), "timestamps: VARIANT").drop("payload"),
+        "chunk": parse_bodies(distinct("chunk"), "series: VARIANT").drop("payload"),
+        "weather": parse_weather(distinct("weather")).drop("times", "variables"),
     }
     return _all_feeds(feeds).withColumnRenamed("problem", "reason")
 
