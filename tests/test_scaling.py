@@ -29,7 +29,9 @@ from wattlake.operators import joins, versions
 from wattlake.plans.market import for_each_signal, plan_chunks
 from wattlake.plans.runs import backfill_days, run_ranges
 from wattlake.quality import responses
+from wattlake.sources import trees
 from wattlake.sources.partitioned import PartitionedTable
+from wattlake.sources.payload_files import read_chunk_files
 from wattlake.sources.tables import Tables
 from wattlake.warehouse import queries as warehouse
 from wattlake.warehouse import staging
@@ -204,3 +206,25 @@ def test_more_responses_are_validated_in_more_tasks(spark, tmp_path, monkeypatch
     folder = write_tables(tmp_path, chunk_responses=[chunk_response(1, 1, "2024-01-08", [1.0]) for _ in range(400)] * 2)
     tasks = Counter(tuples(responses.validate_responses(Tables(spark, folder).source), "spark_partition_id()"))
     assert tasks.total() == 400 and max(tasks.values()) <= 40
+
+
+def test_tasks_find_the_same_chunk_files_as_a_central_listing(spark, tmp_path, monkeypatch):
+    # Made-up payloads; the second is no valid UTF-8 on purpose.
+    bodies = {
+        "7/3/DE/3_DE_hour_1.json": b"{}",
+        "deep/er/7/3/DE/3_DE_a b+c%_2.json": b"\xff\n",
+        "7/3/DE/3_DE_hour_3.json": b"",
+        "_temporary/7/3/DE/3_DE_hour_4.json": b"{}",
+        "notes.json": b"{}",
+    }
+    root = tmp_path / "chunk files"
+    for name, body in bodies.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(body)
+    columns = ("chunk_ms", "resolution", "hex(body)", "area_id", "filter_id", "fetched_at")
+    found = read_chunk_files(spark, str(root))
+    assert not [path for path in found.inputFiles() if path.endswith(".json")]
+    rows = tuples(found, *columns)
+    assert [row[:3] for row in rows] == [(1, "hour", "7B7D"), (2, "a b+c%", "FF0A")]
+    monkeypatch.setattr(trees, "_is_arrow_folder", lambda uri: False)
+    assert tuples(read_chunk_files(spark, str(root)), *columns) == rows

@@ -10,6 +10,7 @@ from wattlake.functions.sql import exprs
 from wattlake.session import materialize
 from wattlake.sources.market import explode_pairs, parse_chunks
 from wattlake.sources.reports import Reports
+from wattlake.sources.trees import read_texts
 
 _PATH = r"r'/(-?\d+)/(-?\d+)/([^/]+)/\2_\3_([^/]*)_(-?\d+)\.json$'"
 _SERIES = ("area_id", "signal", "resolution")
@@ -21,11 +22,8 @@ def read_chunk_files(spark: SparkSession, root: str) -> DataFrame:
     def part(number: int) -> str:
         return f"regexp_extract(path, {_PATH}, {number})"
 
-    texts = spark.read.schema("value STRING").text(
-        root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
-    )
     return (
-        texts.selectExpr("_metadata.file_path AS path", "_metadata.file_modification_time AS fetched_at", "value")
+        read_texts(spark, root, ".json")
         .where(f"path RLIKE {_PATH}")
         .selectExpr(
             "xxhash64(path) AS response_id",
@@ -33,7 +31,7 @@ def read_chunk_files(spark: SparkSession, root: str) -> DataFrame:
             f"bigint({part(2)}) AS filter_id",
             f"url_decode(replace({part(4)}, '+', '%2B')) AS resolution",
             f"bigint({part(5)}) AS chunk_ms",
-            *("fetched_at", "200 AS status", "value AS body", "path"),
+            *("modified_at AS fetched_at", "200 AS status", "text AS body", "path"),
         )
     )
 
