@@ -13,6 +13,8 @@ from tests.rows import (
     SIGNALS,
     at,
     chunk_response,
+    data_files,
+    folders_of,
     frame,
     index_response,
     market,
@@ -30,11 +32,11 @@ from wattlake.plans.market import for_each_signal, plan_chunks
 from wattlake.plans.runs import backfill_days, run_ranges
 from wattlake.quality import responses
 from wattlake.sources import trees
-from wattlake.sources.partitioned import PartitionedTable
+from wattlake.sources.partitioned import DAILY, PartitionedTable, days_of
 from wattlake.sources.payload_files import read_chunk_files
 from wattlake.sources.tables import Tables
+from wattlake.warehouse import build, staging
 from wattlake.warehouse import queries as warehouse
-from wattlake.warehouse import staging
 
 MONDAY = at("2024-01-08").date()
 HALF_DAY = market_rows(1, "SOLAR", "2024-01-08", [1.0] * 12)
@@ -228,3 +230,15 @@ def test_tasks_find_the_same_chunk_files_as_a_central_listing(spark, tmp_path, m
     assert [row[:3] for row in rows] == [(1, "hour", "7B7D"), (2, "a b+c%", "FF0A")]
     monkeypatch.setattr(trees, "_is_arrow_folder", lambda uri: False)
     assert tuples(read_chunk_files(spark, str(root)), *columns) == rows
+
+
+def test_a_refresh_finds_the_differing_days_without_shuffling_their_rows(spark, tmp_path, monkeypatch, plan):
+    table = PartitionedTable(spark, str(tmp_path / "table"), "ts TIMESTAMP, wind DOUBLE, solar DOUBLE", DAILY)
+    same, moved = (at("2024-01-07"), 1.0, 2.0), (at("2024-01-08"), None, 1.0)
+    table.replace(frame(spark, table.schema, [same, (at("2024-01-08"), 1.0, None)]))
+    before, plans = data_files(table.path), []
+    monkeypatch.setattr(build, "days_of", lambda rows, day: plans.append(plan(rows)) or days_of(rows, day))
+    build._restate_differences(table, frame(spark, table.schema, [same, moved]), None)
+    assert not re.search("Exchange.*wind", plans[0])
+    assert folders_of(before ^ data_files(table.path)) == {"utc_day=2024-01-08"}
+    assert tuples(table.read()) == [same, moved]
