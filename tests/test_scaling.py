@@ -242,3 +242,12 @@ def test_a_refresh_finds_the_differing_days_without_shuffling_their_rows(spark,
     assert not re.search("Exchange.*wind", plans[0])
     assert folders_of(before ^ data_files(table.path)) == {"utc_day=2024-01-08"}
     assert tuples(table.read()) == [same, moved]
+
+
+def test_history_is_not_shuffled_to_drop_the_days_that_the_lake_has_replaced(spark, one_run, plan):
+    unmeasured = spark.newSession()
+    unmeasured.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = Tables(unmeasured, one_run.folder).lake().market
+    table.append(market(unmeasured, OTHER_SIGNAL))
+    assert re.findall(r"\w+Join", plan(table.read())) == ["BroadcastHashJoin"]
+    assert tuples(table.read()) == OTHER_SIGNAL + OTHER_AREA
